@@ -1,12 +1,12 @@
 """What incremental loads and refreshes leave behind, measured on the fetch logs."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import day_of, month_start, seconds_between
+from tallyhouse.functions.dates import day_of, elapsed, month_start
 from tallyhouse.functions.expressions import literal, named
 from tallyhouse.functions.parsing import TIME, parse_time
 from tallyhouse.landing.marks import CLOCKS
@@ -16,8 +16,6 @@ from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.folders import materialise
 from tallyhouse.sources.schemas import VERSIONED_BY
 
-SECONDS_PER_DAY = 86_400
-
 
 class Watched(NamedTuple):
     """The time by which a source's table is refreshed, and the columns in which it can go stale."""
@@ -38,41 +36,32 @@ WATCHED = {
 
 def refresh_drift(exports: Exports, cutover: datetime) -> DataFrame:
     """The rows that a table built before ``cutover`` and then refreshed would lack or hold stale."""
-    versions = stacked(
-        *(
-            exports.read(name).select(
-                "load_seq",
-                *named(
-                    source_table=literal(name),
-                    record_id=VERSIONED_BY[name],
-                    is_built=f"fetched_at < {literal(cutover)}",
-                    state=f"struct({time} AS time, {status} AS status, array({', '.join(details)}) AS details)",
-                ),
-            )
-            for name, (time, status, details) in WATCHED.items()
-        )
-    )
     states = named(
-        built="max_by(state, load_seq) FILTER (WHERE is_built)", latest="max_by(state, load_seq)"
+        built=f"max_by(state, load_seq) FILTER (WHERE fetched_at < {literal(cutover)})",
+        latest="max_by(state, load_seq)",
     )
+    versions = stacked(*(_watched_states(exports, name) for name in WATCHED))
     records = versions.groupBy("source_table", "record_id").agg(*states)
-    # One row for each of the watched sources.
-    marks = F.broadcast(records.groupBy("source_table").agg(*named(mark="max(built.time)")))
-    is_same = "built.status <=> latest.status AND built.details <=> latest.details"
-    return (
-        records.where(f"built IS NULL OR NOT ({is_same})")
-        .join(marks, "source_table")
-        .where("(latest.time > mark) IS NOT TRUE")
-        .select(
-            "source_table",
-            "record_id",
-            *named(
-                drift="IF(built IS NULL, 'missing', 'stale')",
-                stored_status="built.status",
-                current_status="latest.status",
-            ),
-        )
+
+    # Unchanged records matter only for the mark, so they collapse into one row per source.
+    is_unchanged = "built.status <=> latest.status AND built.details <=> latest.details"
+    findings = {
+        "record_id": "record_id",
+        "drift": "IF(built IS NULL, 'missing', 'stale')",
+        "stored_status": "built.status",
+        "current_status": "latest.status",
+    }
+    if_changed = {
+        name: f"IF({is_unchanged}, NULL, {value})"
+        for name, value in {**findings, "changed_at": "latest.time"}.items()
+    }
+    changes = materialise(
+        records.groupBy("source_table", *named(**if_changed)).agg(*named(built_at="max(built.time)"))
     )
+    # One row for each of the watched sources.
+    marks = F.broadcast(changes.groupBy("source_table").agg(*named(mark="max(built_at)")))
+    missed = changes.join(marks, "source_table").where("drift IS NOT NULL AND (changed_at > mark) IS NOT TRUE")
+    return missed.select("source_table", *findings)
 
 
 def lookback_misses(exports: Exports) -> DataFrame:
@@ -107,7 +96,7 @@ def lookback_misses(exports: Exports) -> DataFrame:
             fetch_month=month_start("fetched_at"),
             is_untimed="time IS NULL",
             missed_id=f"IF({is_missed}, record_id, NULL)",
-            days_behind=f"IF({is_missed}, {seconds_between('time', 'mark')} / {SECONDS_PER_DAY}, NULL)",
+            days_behind=f"IF({is_missed}, {elapsed('time', 'mark', timedelta(days=1))}, NULL)",
         ),
     )
     figures = named(
@@ -118,3 +107,10 @@ def lookback_misses(exports: Exports) -> DataFrame:
         max_days_behind="max(days_behind)",
     )
     return verdicts.distinct().groupBy("source_table", "fetch_month").agg(*figures)
+
+
+def _watched_states(exports: Exports, name: str) -> DataFrame:
+    time, status, details = WATCHED[name]
+    state = f"struct({time} AS time, {status} AS status, array({', '.join(details)}) AS details)"
+    columns = named(source_table=literal(name), record_id=VERSIONED_BY[name], state=state)
+    return exports.read(name).select("load_seq", "fetched_at", *columns)

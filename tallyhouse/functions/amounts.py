@@ -44,11 +44,15 @@ def rounded_quotient(part: str, whole: str, *, times: int, digits: int, precisio
 
     Decimal division rounds to six places, and rounding that again would carry 12.3449996 up to
     12.35. So the quotient is cut off exactly, one digit past the last one wanted, and rounded once.
+    That is done in whole cents where they fit a long, which is many times faster than in decimals.
     """
     shift = 10 ** (digits + 1)
-    scaled = f"({as_total(part)} * {times * shift})"
-    divisor = f"nullif({as_total(whole)}, 0)"
-    cut_off = f"({scaled} - {scaled} % {divisor}) / {divisor} / {shift}"
+    part, whole = as_total(part), f"nullif({as_total(whole)}, 0)"
+    cents = [f"try_cast({amount} * 100 AS BIGINT)" for amount in (part, whole)]
+    in_longs = f"try_multiply({cents[0]}, {times * shift}) div {cents[1]}"
+    scaled = f"({part} * {times * shift})"
+    in_decimals = f"CAST(({scaled} - {scaled} % {whole}) / {whole} AS DECIMAL(32,0))"
+    cut_off = f"coalesce({in_longs}, {in_decimals}) * {1 / shift:.{digits + 1}f}"
     return f"try_cast({cut_off} AS DECIMAL({precision},{digits}))"
 
 

@@ -1,6 +1,6 @@
 """Calendar fields and durations of zone-less times; none depends on the session's time zone."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from tallyhouse.functions.expressions import literal
 
@@ -30,14 +30,15 @@ def months_before(today: date, months: int) -> str:
     return f"add_months({literal(today)}, {-months})"
 
 
-def seconds_between(start: str, end: str) -> str:
-    """Seconds from ``start`` to ``end``, with their fraction."""
-    return f"CAST(CAST({end} - {start} AS DECIMAL(24,6)) AS DOUBLE)"
+def elapsed(start: str, end: str, unit: timedelta) -> str:
+    """How many times ``unit`` fits between two times, with its fraction and rounded only once."""
+    microseconds = f"CAST(CAST({end} - {start} AS DECIMAL(18,6)) * 1000000 AS BIGINT)"
+    return f"{microseconds} / {unit // timedelta(microseconds=1)}"
 
 
 def minutes_between(start: str, end: str) -> str:
     """Minutes from ``start`` to ``end``, with their fraction."""
-    return f"{seconds_between(start, end)} / 60"
+    return elapsed(start, end, timedelta(minutes=1))
 
 
 def iso_seconds(time: str) -> str:

@@ -36,6 +36,12 @@ def one_of(expression: str, values: Iterable[str]) -> str:
     return f"{expression} IN ({', '.join(map(literal, values))})"
 
 
+def by_value(expression: str, conditions: Mapping[str, str]) -> str:
+    """Whether a row meets the condition listed for its value of ``expression``; false if none is."""
+    choices = (f"({expression} = {literal(value)} AND {test})" for value, test in conditions.items())
+    return " OR ".join(choices) or "false"
+
+
 def label_by_value(
     expression: str, labels: Mapping[str, Iterable[str]], otherwise: str | None = None
 ) -> str:

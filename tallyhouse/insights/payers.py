@@ -7,7 +7,7 @@ from tallyhouse.functions.text import unless_blank
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.operators.shaping import evaluate_once
-from tallyhouse.sources.folders import materialise
+from tallyhouse.sources.folders import materialise, scratch_folder
 
 IDENTIFIERS = {
     "email": unless_blank("lower(payer_email)"),
@@ -18,19 +18,21 @@ IDENTIFIERS = {
 
 def payer_clusters(payments: DataFrame) -> DataFrame:
     """Each payer with the cluster of all payers that any chain of shared identifiers reaches."""
-    sightings = materialise(
-        evaluate_once(payments, customer_code="payer_customer_code")
-        .where("customer_code != ''")
-        .groupBy("customer_code", *named(**IDENTIFIERS))
-        .agg(*named(successes="count_if(txn_status = 'success')"))
-    )
-    roots = connected_components(_links(sightings)).toDF("customer_code", "root")
-    payers = materialise(
-        sightings.groupBy("customer_code")
-        .agg(*named(successes="sum(successes)"))
-        .join(roots, "customer_code", "left")
-        .select("customer_code", *named(cluster_id="coalesce(root, customer_code)"), "successes")
-    )
+    with scratch_folder(payments.sparkSession) as scratch:
+        sightings = materialise(
+            evaluate_once(payments, customer_code="payer_customer_code")
+            .where("customer_code != ''")
+            .groupBy("customer_code", *named(**IDENTIFIERS))
+            .agg(*named(successes="count_if(txn_status = 'success')")),
+            scratch,
+        )
+        roots = connected_components(_links(sightings), scratch).toDF("customer_code", "root")
+        payers = materialise(
+            sightings.groupBy("customer_code")
+            .agg(*named(successes="sum(successes)"))
+            .join(roots, "customer_code", "left")
+            .select("customer_code", *named(cluster_id="coalesce(root, customer_code)"), "successes")
+        )
     clusters = payers.groupBy("cluster_id").agg(
         *named(cluster_size="count(*)", cluster_payments="sum(successes)")
     )

@@ -6,10 +6,20 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.expressions import identifier, literal, named
+from tallyhouse.functions.expressions import by_value, identifier, literal, named
 from tallyhouse.functions.json_text import member
 from tallyhouse.functions.parsing import BOOLEAN, TEXT, parse_time
-from tallyhouse.landing.loads import IfExists, Increment, Load, Loads, failed_loads, load_whole, run_loads
+from tallyhouse.landing.loads import (
+    IfExists,
+    Increment,
+    Load,
+    Loads,
+    failed_loads,
+    is_recent,
+    is_unread,
+    load_whole,
+    run_loads,
+)
 from tallyhouse.operators.evolution import NUMBER_TYPES, common_type
 from tallyhouse.operators.projection import Field, stored_fields, stored_text
 from tallyhouse.sources.documents import ID_FIELD, StagedDocuments, read_documents
@@ -58,13 +68,16 @@ def update_collections(run: Increment, collections: Collection[str]) -> Loads:
     starts, errors = attempt_all(spark, {c: partial(fetch_from, table) for c, table in ready.items()})
     failed |= failed_loads({collection_table(c): error for c, error in errors.items()})
 
+    updated_at = parse_time(member("record", UPDATED_KEY))
+    unread = by_value("collection_name", {c: is_unread(tables[c]) for c in starts})
+    recent = by_value("collection_name", {c: is_recent(updated_at, start) for c, start in starts.items()})
     with scratch_folder(spark) as scratch:
-        staged = StagedDocuments(_updated_since(read_documents(run.news, starts), starts), scratch)
+        staged = StagedDocuments(read_documents(run.news).where(unread).where(recent), scratch)
 
         def upsert(collection: str) -> Load:
             table, found = tables[collection], staged.types(collection)
             fields = plan_fields(_widened(_known_fields(table), found), dict.fromkeys(found, TEXT))
-            change = table.upsert(staged.table(collection, fields), [ID_FIELD.column])
+            change = table.upsert(staged.table(collection, fields), [ID_FIELD.column], progress=run.progress)
             return Load(collection_table(collection), change, starts[collection])
 
         return failed | run_loads(spark, {collection_table(c): partial(upsert, c) for c in starts})
@@ -103,11 +116,3 @@ def _known_fields(table: Table) -> list[Field]:
 def _widened(known: list[Field], found: Mapping[str, str | None]) -> list[Field]:
     """The ``known`` fields, each with a type that also holds the values ``found`` for it."""
     return [f._replace(type=common_type(f.type, found.get(f.key) or f.type)) for f in known]
-
-
-def _updated_since(documents: DataFrame, starts: Mapping[str, datetime | None]) -> DataFrame:
-    marked = " ".join(f"WHEN {literal(c)} THEN {literal(at)}" for c, at in starts.items() if at)
-    if not marked:
-        return documents
-    start = f"CASE collection_name {marked} END"
-    return documents.where(f"{start} IS NULL OR {parse_time(member('record', UPDATED_KEY))} >= {start}")

@@ -7,9 +7,9 @@ from math import ceil
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.expressions import identifier, literal, named
+from tallyhouse.functions.expressions import by_value, identifier, literal, named
 from tallyhouse.functions.parsing import parse_time
-from tallyhouse.landing.loads import Increment, Load, Loads, at_or_after, run_loads
+from tallyhouse.landing.loads import Increment, Load, Loads, is_recent, is_unread, run_loads
 from tallyhouse.operators.projection import Field, stored_fields
 from tallyhouse.operators.ranking import latest_per_key
 from tallyhouse.operators.shaping import clear_sentinels
@@ -18,7 +18,7 @@ from tallyhouse.sources.api_pages import CARD_TRANSACTIONS, RECORD_ORDER, Feed
 from tallyhouse.sources.folders import materialise, scratch_folder
 from tallyhouse.sources.registry import EXPORTED_TABLES, LOGS, RAW
 from tallyhouse.sources.schemas import FETCH_COLUMNS, VERSIONED_BY
-from tallyhouse.sources.tables import Store, Table
+from tallyhouse.sources.tables import NO_PROGRESS, Store, Table
 from tallyhouse.steps import run_all
 
 STAGING = "staging"
@@ -103,7 +103,7 @@ class StagedPages:
         known = [*feed.fields, *(field for field in stored if field.key not in declared)]
         fields = records.plan_fields(known, self._keys.get(feed.table, {}))
         packed = self.accepted.where(f"table_name = {literal(feed.table)}")
-        recent = at_or_after(packed, parse_time(records.packed_value(feed.time_key)), start)
+        recent = packed.where(is_recent(parse_time(records.packed_value(feed.time_key)), start))
         rows = recent.select(*records.unpacked_columns(fields), *FETCH_COLUMNS, "page_position")
         return latest_per_key(rows, [feed.id_field.column], RECORD_ORDER).drop("page_position")
 
@@ -116,6 +116,7 @@ def land_feeds(
     *,
     fetch_from: Callable[[Feed, Table], datetime | None] = lambda feed, table: None,
     prepare: Prepare = lambda feed, table, rows: rows,
+    progress: str = NO_PROGRESS,
 ) -> Loads:
     """Upsert each feed into its raw table, and what cannot land into the log table ``rejects``."""
 
@@ -123,7 +124,7 @@ def land_feeds(
         table = store.table(RAW, feed.table)
         version, start = table.version(), fetch_from(feed, table)
         rows = staged.table(feed, stored_fields(version.schema) if version else (), start)
-        change = table.upsert(prepare(feed, table, rows), [feed.id_field.column])
+        change = table.upsert(prepare(feed, table, rows), [feed.id_field.column], progress=progress)
         return Load(feed.table, change, start, **staged.set_aside(feed))
 
     def keep_rejects() -> Loads:
@@ -147,17 +148,11 @@ def load_provider(
     stopped goes on from there; one that succeeds clears the saved progress.
     """
     staging = store.table(STAGING, provider)
-    saved = staging.version()
-    done = saved.progress if saved else None
+    for last in _step_ends(pages.where(is_unread(staging)), pages_per_step):
+        step = pages.where(f"{is_unread(staging)} AND load_seq <= {last}")
+        staging.append(page_entries(step), progress="max(load_seq)")
 
-    def remaining() -> DataFrame:
-        return pages if done is None else pages.where(f"load_seq > {done}")
-
-    for last in _step_ends(remaining(), pages_per_step):
-        staging.append(page_entries(remaining().where(f"load_seq <= {last}")), progress=last)
-        done = last
-
-    staged = StagedPages(page_entries(pages.limit(0)) if done is None else staging.read())
+    staged = StagedPages(staging.read() if staging.exists() else page_entries(pages))
     loads = land_feeds(staged, store, feeds or staged.feeds, rejects_table(provider))
     if not any(load.error for load in loads.values()):
         staging.clear()
@@ -184,10 +179,13 @@ def update_feeds(
         column = next((field.column for field in fields if field.key == feed.time_key), None)
         return run.fetch_from(table, parse_time(identifier(column))) if column else None
 
+    unread = by_value("feed", {feed.name: is_unread(run.store.table(RAW, feed.table)) for feed in feeds})
     with scratch_folder(run.store.spark) as scratch:
-        staged = StagedPages(materialise(page_entries(pages), scratch))
+        staged = StagedPages(materialise(page_entries(pages.where(unread)), scratch))
         rejects = rejects_table(feeds[0].provider)
-        return land_feeds(staged, run.store, feeds, rejects, fetch_from=fetch_from, prepare=prepare)
+        return land_feeds(
+            staged, run.store, feeds, rejects, fetch_from=fetch_from, prepare=prepare, progress=run.progress
+        )
 
 
 def rejects_table(source: str) -> str:

@@ -9,6 +9,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.expressions import literal
+from tallyhouse.operators.ranking import latest_per_key
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.incremental import high_water_mark
 from tallyhouse.sources.registry import LOGS, RAW
@@ -104,9 +105,15 @@ def load_whole(store: Store, name: str, rows: DataFrame, if_exists: IfExists = "
     return Load(name, write(rows))
 
 
-def at_or_after(rows: DataFrame, time: str, start: datetime | None) -> DataFrame:
-    """The rows whose ``time`` is known and not before ``start``; all rows if there is no start."""
-    return rows.where(f"{time} >= {literal(start)}") if start else rows
+def is_recent(time: str, start: datetime | None) -> str:
+    """The condition that ``time`` is known and not before ``start``; without a start, any will do."""
+    return f"{time} >= {literal(start)}" if start else "true"
+
+
+def is_unread(table: Table) -> str:
+    """The condition that a row comes later in its fetch log than the progress saved in ``table``."""
+    version = table.version()
+    return "true" if version is None or version.progress is None else f"load_seq > {version.progress}"
 
 
 @dataclass(frozen=True)
@@ -115,6 +122,9 @@ class Increment:
 
     A raw table that does not exist yet is first filled with its history, the rows fetched earlier.
     With ``lookback_days`` None, every new row is taken however old it is.
+
+    Each table remembers the last row that such a run landed in it. The next run reads the log only
+    from there, so a repeated run changes nothing.
     """
 
     exports: Exports
@@ -130,6 +140,31 @@ class Increment:
     def news(self) -> Exports:
         return self.exports.since(self.cutover)
 
+    @property
+    def progress(self) -> str:
+        """How far into the news a batch goes, as an aggregate over it."""
+        return f"max(IF(fetched_at >= {literal(self.cutover)}, load_seq, NULL))"
+
+    def update_orders(
+        self,
+        name: str,
+        export: str,
+        key: str,
+        shape: Callable[[DataFrame], DataFrame],
+        shape_batch: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> Load:
+        """Upsert the orders of an export that were updated since the mark of the raw table ``name``.
+
+        ``shape`` turns orders into the table's rows, and ``shape_batch`` then adjusts the new ones.
+        """
+        table = self.store.table(RAW, name)
+        if not table.exists():
+            table.replace(shape(self.history.current(export)))
+        start = self.fetch_from(table, "updated_at")
+        changed = self.news.read(export).where(f"{is_unread(table)} AND {is_recent('updated_at', start)}")
+        batch = shape_batch(shape(latest_per_key(changed, ["order_id"])))
+        return Load(name, table.upsert(batch, [key], progress=self.progress), start)
+
     def fetch_from(self, table: Table, time: str) -> datetime | None:
         """The stored table's high-water mark less the lookback, or None if it has no mark."""
         if self.lookback_days is None or not table.exists():

@@ -5,11 +5,10 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from tallyhouse.landing.collections import load_collections, update_collections
-from tallyhouse.landing.loads import IfExists, Increment, Load, Loads, at_or_after, load_whole, run_loads
-from tallyhouse.operators.ranking import latest_per_key
+from tallyhouse.landing.loads import IfExists, Increment, Load, Loads, load_whole, run_loads
 from tallyhouse.operators.shaping import clear_sentinels
 from tallyhouse.sources.exports import Exports
-from tallyhouse.sources.registry import MARKETPLACE_COLLECTIONS, RAW
+from tallyhouse.sources.registry import MARKETPLACE_COLLECTIONS
 from tallyhouse.sources.tables import Store
 
 ORDERS = "marketplace.orders"
@@ -17,15 +16,15 @@ CUSTOMERS = "marketplace.customers"
 DOCUMENTS = "marketplace documents"
 
 
-def raw_orders(fetched: DataFrame) -> DataFrame:
-    """The latest of the ``fetched`` rows of each order, without sentinels."""
-    return clear_sentinels(latest_per_key(fetched, ["order_id"]), keep=["order_id"])
+def raw_orders(orders: DataFrame) -> DataFrame:
+    """``orders`` as the raw table holds them: without sentinels."""
+    return clear_sentinels(orders, keep=["order_id"])
 
 
 def load(exports: Exports, store: Store, collections: Collection[str], if_exists: IfExists) -> Loads:
     """Land the orders and some ``collections`` whole."""
     steps = {
-        ORDERS: lambda: load_whole(store, ORDERS, raw_orders(exports.read("market_orders")), if_exists),
+        ORDERS: lambda: load_whole(store, ORDERS, raw_orders(exports.current("market_orders")), if_exists),
         DOCUMENTS: lambda: load_collections(exports, store, collections, if_exists),
     }
     return run_loads(store.spark, steps)
@@ -33,20 +32,14 @@ def load(exports: Exports, store: Store, collections: Collection[str], if_exists
 
 def update(run: Increment) -> Loads:
     """Upsert changed orders and documents. The restaurants are a snapshot, and land whole."""
+
+    def load_customers() -> Load:
+        customers = clear_sentinels(run.exports.read("market_customers"), keep=["customer_id"])
+        return load_whole(run.store, CUSTOMERS, customers)
+
     steps = {
-        ORDERS: lambda: _update_orders(run),
+        ORDERS: lambda: run.update_orders(ORDERS, "market_orders", "order_id", raw_orders),
         DOCUMENTS: lambda: update_collections(run, MARKETPLACE_COLLECTIONS),
-        CUSTOMERS: lambda: load_whole(
-            run.store, CUSTOMERS, clear_sentinels(run.exports.read("market_customers"), keep=["customer_id"])
-        ),
+        CUSTOMERS: load_customers,
     }
     return run_loads(run.store.spark, steps)
-
-
-def _update_orders(run: Increment) -> Load:
-    table = run.store.table(RAW, ORDERS)
-    if not table.exists():
-        table.replace(raw_orders(run.history.read("market_orders")))
-    start = run.fetch_from(table, "updated_at")
-    batch = raw_orders(at_or_after(run.news.read("market_orders"), "updated_at", start))
-    return Load(ORDERS, table.upsert(batch, ["order_id"]), start)

@@ -1,6 +1,5 @@
 """Landing the procurement line. Its orders are kept twice: whole as receipts, and line by line."""
 
-from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -8,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.expressions import named
 from tallyhouse.landing.collections import update_collections
-from tallyhouse.landing.loads import Increment, Load, Loads, at_or_after, load_whole, run_loads
+from tallyhouse.landing.loads import Increment, Load, Loads, load_whole, run_loads
 from tallyhouse.operators.ranking import drop_superseded, is_complete, latest_per_key
 from tallyhouse.operators.shaping import clear_sentinels, fill_missing_times
 from tallyhouse.sources.procurement import (
@@ -18,7 +17,7 @@ from tallyhouse.sources.procurement import (
     order_lines,
     standard_catalog,
 )
-from tallyhouse.sources.registry import EXPORTED_TABLES, ORDER_LINES, PROCUREMENT_COLLECTIONS, RAW
+from tallyhouse.sources.registry import EXPORTED_TABLES, ORDER_LINES, PROCUREMENT_COLLECTIONS
 from tallyhouse.sources.tables import Table
 
 RECEIPTS = "procurement.receipts"
@@ -44,8 +43,9 @@ def update(run: Increment, default_time: datetime | None = DEFAULT_TIME) -> Load
     ``default_time`` fills missing times in new lines and in the catalog; None leaves them null.
     """
 
-    def new_lines(orders: DataFrame) -> DataFrame:
-        return fill_missing_times(_distinct_lines(orders), default_time)
+    def update_lines() -> Load:
+        fill = partial(fill_missing_times, default=default_time)
+        return run.update_orders(ORDER_LINES, "procure_orders", "line_key", _distinct_lines, fill)
 
     def load_snapshot(name: str) -> Load:
         rows = run.exports.read(EXPORTED_TABLES[name])
@@ -53,8 +53,8 @@ def update(run: Increment, default_time: datetime | None = DEFAULT_TIME) -> Load
         return load_whole(run.store, name, clear_sentinels(rows, keep=rows.columns[:1]))
 
     steps = {
-        ORDER_LINES: lambda: _update_orders(run, ORDER_LINES, "line_key", _distinct_lines, new_lines),
-        RECEIPTS: lambda: _update_orders(run, RECEIPTS, "order_id", flat_receipts, flat_receipts),
+        ORDER_LINES: update_lines,
+        RECEIPTS: lambda: run.update_orders(RECEIPTS, "procure_orders", "order_id", flat_receipts),
         "procurement documents": lambda: update_collections(run, PROCUREMENT_COLLECTIONS),
         **{name: partial(load_snapshot, name) for name in SNAPSHOTS},
     }
@@ -74,18 +74,3 @@ def repair_lines(table: Table) -> DataFrame:
 def _distinct_lines(orders: DataFrame) -> DataFrame:
     # The orders are already partitioned by id, so naming it here saves a second shuffle.
     return latest_per_key(raw_lines(orders), ["order_id", "line_key"], ["line_no"])
-
-
-def _update_orders(
-    run: Increment,
-    name: str,
-    key: str,
-    shape_history: Callable[[DataFrame], DataFrame],
-    shape_batch: Callable[[DataFrame], DataFrame],
-) -> Load:
-    table = run.store.table(RAW, name)
-    if not table.exists():
-        table.replace(shape_history(run.history.current("procure_orders")))
-    start = run.fetch_from(table, "updated_at")
-    changed = at_or_after(run.news.read("procure_orders"), "updated_at", start)
-    return Load(name, table.upsert(shape_batch(latest_per_key(changed, ["order_id"])), [key]), start)

@@ -11,13 +11,17 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.expressions import literal, named
 from tallyhouse.functions.text import stripped
+from tallyhouse.operators.shaping import evaluate_once
 from tallyhouse.sources.exports import Exports
 
 UNCATEGORIZED = "Uncategorized"
 INWARD_TRANSFER = "Inward Transfer"
 
 # The book is compiled into the query plan, so it must be of a size that people write by hand.
-MAX_RULES = 10_000
+MAX_RULES = 5000
+
+# At most this many patterns are searched for together.
+_RUN_LENGTH = 12
 
 # Word characters include all Unicode letters and digits, and only a line feed ends a line.
 _REGEX_FLAGS = "(?Ud)"
@@ -44,7 +48,8 @@ class RuleBook:
         self.rules = sorted(rules, key=lambda rule: (rule.priority, rule.rule_no))
         # Neighbours that differ only in their pattern are searched for in one pass over the text.
         alike = groupby(self.rules, lambda rule: (rule.category, rule.veto_regex, rule.credit_only))
-        self._runs = [list(run) for _, run in alike]
+        runs = [list(run) for _, run in alike]
+        self._runs = [run[n : n + _RUN_LENGTH] for run in runs for n in range(0, len(run), _RUN_LENGTH)]
 
     @classmethod
     def read(cls, exports: Exports) -> RuleBook:
@@ -90,18 +95,31 @@ class RuleBook:
 
 
 def _with_text(transactions: DataFrame, narration: str) -> DataFrame:
-    return transactions.select("*", *named(**{_TEXT: f"coalesce(lower({narration}), 'none')"}))
+    return evaluate_once(transactions, **{_TEXT: f"coalesce(lower({narration}), 'none')"})
 
 
 def _any_applies(run: Sequence[Rule], txn_type: str) -> str:
-    tests = [_finds(_any_of([rule.match_regex for rule in run]))]
+    """The tests for a run of alike rules, the cheapest first."""
+    patterns = [rule.match_regex for rule in run]
+    stems = dict.fromkeys(map(_required_text, patterns))
+    tests = [f"{txn_type} = 'credit'"] if run[0].credit_only else []
+    if all(stems):
+        tests.append("(" + " OR ".join(f"contains({_TEXT}, {literal(stem)})" for stem in stems) + ")")
+    tests.append(_finds(_any_of(patterns)))
     if run[0].veto_regex is not None:
         tests.append(f"NOT {_finds(run[0].veto_regex)}")
-    if run[0].credit_only:
-        tests.insert(0, f"{txn_type} = 'credit'")
     return " AND ".join(tests)
 
 
+def _required_text(pattern: str) -> str:
+    """Plain text without which ``pattern`` cannot match, or '' if none is evident.
+
+    Looking for it costs a fraction of the regular expression, and rules out nearly every narration.
+    """
+    start = re.match(r"(?:\\b|\^)?([\w#&/ -]+)(?![?*{])", pattern)
+    return start[1] if start and "|" not in pattern else ""
+
+
 def _finds(pattern: str) -> str:
     return f"{_TEXT} RLIKE {literal(_REGEX_FLAGS + pattern)}"
 

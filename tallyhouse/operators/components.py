@@ -1,54 +1,72 @@
 """Connected components by alternating large-star and small-star steps.
 
-See Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). Each step shortens
-every chain by a constant factor, never adds edges, and never gathers a node's neighbours in one task.
+See Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). A pair of steps about
+halves every chain, never adds links, and never gathers a node's neighbours in one task.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.expressions import named
 from tallyhouse.operators.joins import balanced_join
-from tallyhouse.sources.folders import materialise, scratch_folder
+from tallyhouse.sources.folders import materialise
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, folder: str) -> DataFrame:
     """Each ``node`` of a two-column edge list with the ``root`` of its component, its smallest node.
 
-    The roots themselves get no row.
+    The roots themselves get no row. Every step is written to ``folder``, so a lost executor costs
+    one step and not all of them.
     """
-    oriented = (
-        edges.toDF("a", "b")
-        .where("a != b")
-        .select(*named(node="greatest(a, b)", target="least(a, b)", moved="true"))
-    )
-    with scratch_folder(edges.sparkSession) as scratch:
-        links = materialise(_merged(oriented), scratch)
-        steps, quiet_steps = [_large_star, _small_star], 0
-        while quiet_steps < len(steps):
-            links = materialise(_merged(steps[0](links)), scratch)
-            quiet_steps = quiet_steps + 1 if links.where("moved").isEmpty() else 0
-            steps.reverse()
-        return materialise(links.select("node", *named(root="target")))
+    oriented = edges.toDF("a", "b").where("a != b").select(*named(node="greatest(a, b)", target="least(a, b)"))
+    links = materialise(_shortened_locally(materialise(oriented, folder)).distinct(), folder)
+    while not _are_stars(links):
+        links = materialise(_large_star(links), folder)
+        links = materialise(_small_star(links), folder)
+    return links.withColumnRenamed("target", "root")
+
+
+def _shortened_locally(links: DataFrame) -> DataFrame:
+    """Solve each Arrow batch of neighbouring links on its own, which leaves the steps less to do."""
+
+    def point_to_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes = pc.unique(pa.concat_arrays(batch.columns)).sort()
+            ends = np.array([pc.index_in(column, nodes).to_numpy() for column in batch.columns])
+            root = np.arange(len(nodes))
+            while (root[ends[0]] != root[ends[1]]).any():
+                np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+                while (root[root] != root).any():
+                    root = root[root]
+            members = np.flatnonzero(root != np.arange(len(nodes)))
+            yield pa.record_batch([nodes.take(members), nodes.take(root[members])], schema=batch.schema)
+
+    ordered = links.repartitionByRange("target", "node").sortWithinPartitions("target")
+    return ordered.mapInArrow(point_to_roots, links.schema)
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every link on to the smallest node that its target points to."""
     onward = _smallest_targets(links).withColumnRenamed("node", "target")
-    return balanced_join(links, onward, ["target"], "left", spread_by=["node"]).select(
-        "node", *named(target="coalesce(smallest, target)", moved="smallest IS NOT NULL")
-    )
+    joined = balanced_join(links, onward, ["target"], "left", spread_by=["node"])
+    return joined.select("node", *named(target="coalesce(smallest, target)")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Leave each node only the link to its smallest target, and point its other targets there too."""
-    return balanced_join(links, _smallest_targets(links), ["node"], "inner", spread_by=["target"]).select(
-        *named(node="IF(target = smallest, node, target)", target="smallest", moved="target != smallest")
-    )
+    joined = balanced_join(links, _smallest_targets(links), ["node"], "inner", spread_by=["target"])
+    return joined.select(*named(node="IF(target = smallest, node, target)", target="smallest")).distinct()
 
 
 def _smallest_targets(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(*named(smallest="min(target)"))
 
 
-def _merged(links: DataFrame) -> DataFrame:
-    return links.groupBy("node", "target").agg(*named(moved="any(moved)"))
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node that points somewhere has no other link, in either direction."""
+    ends = links.selectExpr("stack(2, node, true, target, false) AS (node, points)")
+    return ends.groupBy("node").agg(*named(is_inside="any(points) AND count(*) > 1")).where("is_inside").isEmpty()

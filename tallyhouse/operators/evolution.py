@@ -31,6 +31,11 @@ def merged_schema(stored: StructType, batch: StructType) -> StructType:
     return StructType(list(fields.values()))
 
 
+def changes_types(stored: StructType, merged: StructType) -> bool:
+    """Whether a stored column was widened, so that its files no longer fit the merged schema."""
+    return any(old.dataType.simpleString() != new.dataType.simpleString() for old, new in zip(stored, merged))
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """``rows`` with exactly the columns and types of ``schema``; missing columns are null."""
     present = dict(rows.dtypes)

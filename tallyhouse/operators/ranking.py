@@ -33,6 +33,18 @@ def latest_per_key(
     return top_per_group(rows, keys, [F.desc(name) for name in sequence], 1).drop("rank_no")
 
 
+def latest_where(rows: DataFrame, keys: Sequence[str], condition: str) -> DataFrame:
+    """Each key's latest row, if that row meets ``condition``.
+
+    Filtering first would let an older row stand in for a later one. But the other rows are needed
+    only to outrank it, so just their keys and ``load_seq`` are read and shuffled.
+    """
+    wanted = rows.where(condition).selectExpr("*", "true AS _wanted")
+    rivals = rows.where(f"({condition}) IS NOT TRUE").select(*keys, "load_seq")
+    both = wanted.unionByName(rivals, allowMissingColumns=True)
+    return latest_per_key(both, keys).where("_wanted").drop("_wanted")
+
+
 def is_complete(keys: Sequence[str]) -> str:
     """Whether no part of a composite key is null."""
     return " AND ".join(f"{identifier(key)} IS NOT NULL" for key in keys)

@@ -3,55 +3,30 @@
 A table that does not exist yet is first built from the rows fetched before ``cutover``.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.defaults import CUTOVER, TODAY
 from tallyhouse.functions.dates import day_of
 from tallyhouse.functions.expressions import named
-from tallyhouse.gold import marketplace
-from tallyhouse.gold.models import gold_models
-from tallyhouse.gold.views import gold_view
 from tallyhouse.operators.shaping import stacked
+from tallyhouse.refresh.single import SingleRefresh
 from tallyhouse.sources.exports import Exports
-from tallyhouse.sources.registry import BUSINESS_VAULT, GOLD, LOGS
-from tallyhouse.sources.tables import Change, Store, Table
+from tallyhouse.sources.registry import LOGS
+from tallyhouse.sources.tables import Store
 from tallyhouse.steps import run_all
 from tallyhouse.vault import bank
-from tallyhouse.vault.business import REFRESH_RULES, Vault
-
-
-@dataclass(frozen=True)
-class _Refresh:
-    exports: Exports
-    store: Store
-    cutover: datetime
-
-    def vault_table(self, name: str) -> Change:
-        table = self.built(BUSINESS_VAULT, name, lambda vault: vault.as_stored(name))
-        return REFRESH_RULES[name].refresh(table, Vault(self.exports).as_stored(name))
-
-    def gold_table(self, name: str) -> Change:
-        table = self.built(GOLD, name, lambda vault: gold_view(vault, name))
-        rule = gold_models(TODAY)[name].incremental
-        return rule.refresh(table, gold_view(Vault(self.exports), name))
-
-    def built(self, layer: str, name: str, view: Callable[[Vault], DataFrame]) -> Table:
-        table = self.store.table(layer, name)
-        if not table.exists():
-            table.replace(view(Vault(self.exports.before(self.cutover))))
-        return table
+from tallyhouse.vault.business import Vault
+from tallyhouse.vault.entity import unreadable_values
 
 
 def refresh_marketplace_orders(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, cutover: datetime = CUTOVER
 ) -> DataFrame:
     """Refresh the vault's marketplace orders, replacing those updated after its mark."""
-    refresh = _Refresh(Exports(spark, data_dir), Store(spark, out_dir), cutover)
-    orders = refresh.vault_table("marketplace.orders").flagged("refreshed")
+    refresh = SingleRefresh(Exports(spark, data_dir), Store(spark, out_dir), cutover)
+    orders = refresh.vault_table("marketplace.orders").rows
     return orders.select(
         "order_id",
         "customer_id",
@@ -68,12 +43,12 @@ def refresh_procurement_lines(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, cutover: datetime = CUTOVER
 ) -> DataFrame:
     """Refresh the vault's procurement lines and receipts, replacing each changed order whole."""
-    refresh = _Refresh(Exports(spark, data_dir), Store(spark, out_dir), cutover)
+    refresh = SingleRefresh(Exports(spark, data_dir), Store(spark, out_dir), cutover)
     steps = {
         "lines": lambda: refresh.vault_table("procurement.lines"),
         "receipts": lambda: refresh.vault_table("procurement.receipts"),
     }
-    lines = run_all(spark, steps)["lines"].flagged("refreshed")
+    lines = run_all(spark, steps)["lines"].rows
     return lines.select(
         "order_id",
         "line_no",
@@ -91,24 +66,25 @@ def refresh_bank_transactions(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, cutover: datetime = CUTOVER
 ) -> DataFrame:
     """Refresh the vault's bank transactions by initiation time; log the values that did not parse."""
-    refresh = _Refresh(Exports(spark, data_dir), Store(spark, out_dir), cutover)
-    unparseable = bank.unparseable_values(refresh.exports.current("bank_transactions"))
-    steps = {
-        "transactions": lambda: refresh.vault_table("bank.transactions"),
-        "unparseable": lambda: refresh.store.table(LOGS, "bank.unparseable").replace(unparseable),
-    }
-    transactions = run_all(spark, steps)["transactions"].flagged("refreshed")
+    refresh = SingleRefresh(Exports(spark, data_dir), Store(spark, out_dir), cutover)
+    transactions = refresh.vault_table("bank.transactions").rows
+    refresh.store.table(LOGS, "bank.transactions.unreadable").replace(unreadable_values(transactions))
     return transactions.select(
         "txn_id", "account_id", "txn_type", "txn_status", *bank.TRANSACTIONS.derived, "refreshed"
     )
 
 
 def refresh_order_line_items(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, cutover: datetime = CUTOVER
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    cutover: datetime = CUTOVER,
+    today: date = TODAY,
 ) -> DataFrame:
     """Refresh the line item report by order reference and product; removed products linger."""
-    refresh = _Refresh(Exports(spark, data_dir), Store(spark, out_dir), cutover)
-    lines = refresh.gold_table("order_line_items_report").flagged("refreshed")
+    refresh = SingleRefresh(Exports(spark, data_dir), Store(spark, out_dir), cutover)
+    lines = refresh.gold_table("order_line_items_report", today).rows
     return lines.select(
         "order_id",
         "refreshed",
@@ -129,18 +105,13 @@ def refresh_platform_fee(
 
     ``changed_amount`` is what a day would show if only its changed entries were added up.
     """
-    refresh = _Refresh(Exports(spark, data_dir), Store(spark, out_dir), cutover)
-
-    def refresh_fees() -> DataFrame:
-        name = "fact_platform_fee"
-        rule = gold_models(TODAY)[name].incremental
-        table = refresh.built(GOLD, name, lambda vault: gold_view(vault, name))
-        ledger = Vault(refresh.exports)["marketplace.revenueledgers"]
-        changed = ledger.where(rule.is_changed(rule.mark_of(table), ledger))
-        days = rule.refresh(table, marketplace.platform_fees(ledger)).flagged("refreshed")
-        entries = changed.select(*named(fee_date=day_of("created_at"), entry="amount"))
-        figures = named(amount="max(amount)", refreshed="any(refreshed)", changed_amount="sum(entry)")
-        return stacked(days, entries).groupBy("fee_date").agg(*figures)
-
-    steps = {"fees": refresh_fees, "wallets": lambda: refresh.gold_table("fact_wallet_balances")}
-    return run_all(spark, steps)["fees"]
+    refresh = SingleRefresh(Exports(spark, data_dir), Store(spark, out_dir), cutover)
+    steps = {
+        "fees": lambda: refresh.gold_table("fact_platform_fee"),
+        "wallets": lambda: refresh.gold_table("fact_wallet_balances"),
+    }
+    days = run_all(spark, steps)["fees"]
+    changed = Vault(refresh.exports)["marketplace.revenueledgers"].where(days.is_changed)
+    entries = changed.select(*named(fee_date=day_of("created_at"), entry="amount"))
+    figures = named(amount="max(amount)", refreshed="any(refreshed)", changed_amount="sum(entry)")
+    return stacked(days.rows, entries).groupBy("fee_date").agg(*figures)

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.expressions import literal
-from tallyhouse.operators.ranking import latest_per_key
+from tallyhouse.operators.ranking import latest_per_key, latest_where
 from tallyhouse.sources.folders import SharedPath
 from tallyhouse.sources.schemas import FETCH_LOGS, SCHEMAS, VERSIONED_BY
 
@@ -27,6 +27,7 @@ class Exports:
     folder: str
     fetched_from: datetime | None = None
     fetched_before: datetime | None = None
+    orders_updated_after: date | None = None
 
     def before(self, moment: datetime) -> Exports:
         """The exports as they stood just before ``moment``."""
@@ -36,6 +37,10 @@ class Exports:
         """What was fetched from ``moment`` on."""
         return replace(self, fetched_from=moment)
 
+    def changed_after(self, mark: date | None) -> Exports:
+        """The same exports, in which only the orders last updated after ``mark`` count as current."""
+        return replace(self, orders_updated_after=mark)
+
     def has(self, name: str) -> bool:
         """Whether the folder holds an export of that name."""
         return any(self._exists(name, file_format) for file_format in FILE_FORMATS)
@@ -49,7 +54,12 @@ class Exports:
     def current(self, name: str) -> DataFrame:
         """One row per id: the last one fetched, where the export holds several."""
         rows = self.read(name)
-        return latest_per_key(rows, [VERSIONED_BY[name]]) if name in VERSIONED_BY else rows
+        if name not in VERSIONED_BY:
+            return rows
+        if self.orders_updated_after and "updated_at" in rows.columns:
+            changed = f"updated_at > CAST({literal(self.orders_updated_after)} AS TIMESTAMP_NTZ)"
+            return latest_where(rows, [VERSIONED_BY[name]], changed)
+        return latest_per_key(rows, [VERSIONED_BY[name]])
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """An export as a stream of the files that arrive in it."""

@@ -18,6 +18,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def matching_names(self) -> list[str]:
+        """The names of the files and folders that this pattern matches, in order."""
+        return [status.getPath().getName() for status in self._files.globStatus(self._path) or ()]
+
     def read_last_match(self) -> str | None:
         """The text of the last file by name that this pattern matches, if it matches any."""
         matches = self._files.globStatus(self._path)

@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.expressions import literal, named
-from tallyhouse.functions.parsing import TIME
 from tallyhouse.sources.tables import Change, Table
 
 
@@ -34,20 +33,20 @@ class Incremental:
     def mark_of(self, table: Table) -> date | None:
         return high_water_mark(table.read(), self.mark or self.changed_at)
 
-    def is_changed(self, mark: date | None, rows: DataFrame) -> str:
-        """The condition that one of ``rows`` changed after ``mark``; without a mark none has."""
-        kind = TIME if dict(rows.dtypes)[self.changed_at] == TIME else "date"
-        return f"{self.changed_at} > CAST({literal(mark)} AS {kind})"
+    def is_changed(self, mark: date | None) -> str:
+        """The condition that a row changed after ``mark``; without a mark none has."""
+        return f"{self.changed_at} > {literal(mark)}"
 
     def refresh(self, table: Table, rebuilt: DataFrame) -> Change:
-        """Bring ``table`` up to date from ``rebuilt``, the plan of a full rebuild.
+        """Bring ``table`` up to date from ``rebuilt``, the plan of a full rebuild, or create it."""
+        return self.apply(table, rebuilt, self.mark_of(table)) if table.exists() else table.replace(rebuilt)
 
-        Spark pushes the condition down that plan, so only the changed rows are worked out. A table
-        that does not exist yet takes them all.
+    def apply(self, table: Table, rebuilt: DataFrame, mark: date | None) -> Change:
+        """Write the rows that changed after ``mark``.
+
+        Spark pushes that condition down the plan, so the other rows are never worked out.
         """
-        if not table.exists():
-            return table.replace(rebuilt)
-        changed = self.is_changed(self.mark_of(table), rebuilt)
+        changed = self.is_changed(mark)
         if self.totals:
             changed = f"bool_or({changed}) OVER (PARTITION BY {', '.join(self.keys)})"
         changes = rebuilt.select("*", *named(_changed=changed)).where("_changed").drop("_changed")

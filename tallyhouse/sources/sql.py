@@ -144,7 +144,7 @@ PAGES = f"""(
                 WHEN 'pos_terminals' THEN 'terminals'
                 WHEN 'virtual_account_transactions' THEN 'transactions'
                 WHEN 'pos_transactions' THEN 'transactions'
-                ELSE feed END)
+                ELSE replace(replace(feed, '~', '~0'), '/', '~1') END)
         END AS listed,
         json_extract(listed, '$[*]') AS items
     FROM (

@@ -11,6 +11,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.expressions import named
-from tallyhouse.operators.evolution import conform, merged_schema
+from tallyhouse.operators.evolution import changes_types, conform, merged_schema
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.sources.folders import SharedPath, new_folder
 
@@ -29,6 +30,8 @@ SMALL_TABLE_ROWS = 1_000_000
 # Smaller files are rewritten by every upsert, which packs them into larger ones.
 SMALL_FILE_BYTES = 8 * 1024 * 1024
 
+NO_PROGRESS = "NULL"
+
 # Joins stored rows to the keys of a batch, in the way named by the third argument.
 KeyJoin = Callable[[DataFrame, DataFrame, str], DataFrame]
 
@@ -71,26 +74,27 @@ class Table:
 
     def scan(self, schema: StructType, paths: Iterable[str]) -> DataFrame:
         """The rows of some of the table's files. Columns added after a file was written are null."""
-        return self.spark.read.schema(schema).parquet(*[f"{self.folder}/{path}" for path in paths])
+        return self.spark.read.schema(schema).parquet(*[f"{self.folder}/data/{path}" for path in paths])
 
-    def replace(self, rows: DataFrame, *, progress: int | None = None) -> Change:
-        """Make ``rows`` the whole table."""
-        old = self.version()
-        path, count = self._write(rows)
-        new = self._commit(old, rows.schema, [path], count, progress)
-        return Change(self, old, new, path, count)
+    def replace(self, rows: DataFrame, *, progress: str = NO_PROGRESS) -> Change:
+        """Make ``rows`` the whole table.
+
+        Here and below, ``progress`` is a constant or an aggregate over ``rows``. Its value is saved
+        in the new version, so the rows and the note of how far they go appear together.
+        """
+        old, batch = self.version(), self._write(rows, progress)
+        new = self._commit(old, rows.schema, [batch.path], batch.rows, batch.progress)
+        return Change(self, old, new, batch.path, batch.rows)
 
-    def append(self, rows: DataFrame, *, progress: int | None = None) -> Change:
+    def append(self, rows: DataFrame, *, progress: str = NO_PROGRESS) -> Change:
         """Add ``rows`` to the table, creating or widening it as needed."""
         return self._merge(rows, (), None, progress)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> Change:
+    def upsert(self, rows: DataFrame, keys: Sequence[str], *, progress: str = NO_PROGRESS) -> Change:
         """Insert or replace ``rows`` in a table that, like them, has one row per key."""
-        return self._merge(rows, keys, lambda stored, batch, how: stored.join(batch, [*keys], how))
+        return self._merge(rows, keys, lambda stored, batch, how: stored.join(batch, [*keys], how), progress)
 
-    def replace_keys(
-        self, rows: DataFrame, keys: Sequence[str], *, nulls_match: bool = False
-    ) -> Change:
+    def replace_keys(self, rows: DataFrame, keys: Sequence[str], *, nulls_match: bool = False) -> Change:
         """Delete all stored rows whose key occurs in ``rows``, then insert all of ``rows``.
 
         A key may have any number of rows on either side.
@@ -101,54 +105,52 @@ class Table:
                 stored, batch.distinct(), keys, how, spread_by=stored.columns, nulls_match=nulls_match
             )
 
-        return self._merge(rows, keys, join)
+        return self._merge(rows, keys, join, NO_PROGRESS)
 
     def clear(self) -> None:
         """Leave the table without rows and without saved progress."""
         if old := self.version():
-            self._commit(old, old.schema, [], 0)
-
-    def _merge(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        join: KeyJoin | None,
-        progress: int | None = None,
-    ) -> Change:
+            self._commit(old, old.schema, [], 0, None)
+
+    def superseded_folders(self) -> list[str]:
+        """The data folders that the current version does not use.
+
+        They can be deleted while no job is writing the table or still reading an earlier version.
+        """
+        version = self.version()
+        used = {_folder_of(path) for path in version.paths} if version else set()
+        names = SharedPath(self.spark, f"{self.folder}/data/*").matching_names()
+        return [f"{self.folder}/data/{name}" for name in names if name not in used]
+
+    def _merge(self, rows: DataFrame, keys: Sequence[str], join: KeyJoin | None, progress: str) -> Change:
         old = self.version()
         if old is None:
             return self.replace(rows, progress=progress)
 
         schema = merged_schema(old.schema, rows.schema)
-        path, count = self._write(conform(rows, schema))
-        if count == 0 and progress is None:
-            return Change(self, old, old, path, 0)
-        batch_keys = self.scan(schema, [path]).select(*keys)
-
-        widened = any(
-            before.dataType.simpleString() != after.dataType.simpleString()
-            for before, after in zip(old.schema, schema)
-        )
-        if widened or (join and old.rows <= SMALL_TABLE_ROWS):
+        batch = self._write(conform(rows, schema), progress)
+        if batch.rows == 0:
+            return Change(self, old, old, batch.path, 0)
+        batch_keys = self.scan(schema, [batch.path]).select(*keys)
+
+        if changes_types(old.schema, schema) or (join and old.rows <= SMALL_TABLE_ROWS):
             stale, paths, kept = old.paths, [], 0
         elif join:
             stale, paths, kept = self._sort_out_files(old, batch_keys, join)
         else:
-            stale, paths, kept = [], [*old.paths], old.rows
+            stale, paths, kept = [], old.paths, old.rows
 
         if stale:
-            survivors = conform(self.scan(old.schema, stale), schema)
-            if join:
-                survivors = join(survivors, batch_keys, "left_anti")
-            rewritten, survivor_count = self._write(survivors)
-            paths, kept = [*paths, rewritten], kept + survivor_count
-        new = self._commit(old, schema, [*paths, path], kept + count, progress)
-        return Change(self, old, new, path, count)
+            stored = conform(self.scan(old.schema, stale), schema)
+            survivors = self._write(join(stored, batch_keys, "left_anti") if join else stored, NO_PROGRESS)
+            paths, kept = [*paths, survivors.path], kept + survivors.rows
+        new = self._commit(old, schema, [*paths, batch.path], kept + batch.rows, batch.progress)
+        return Change(self, old, new, batch.path, batch.rows)
 
     def _sort_out_files(
         self, old: Version, batch_keys: DataFrame, join: KeyJoin
     ) -> tuple[list[str], list[str], int]:
-        """The files to rewrite, the files to keep and the rows in those, from the keys alone."""
+        """The files to rewrite, the paths to keep and the rows in those, found from the keys alone."""
         stored = self.scan(old.schema, old.paths).select(
             *batch_keys.columns,
             *named(
@@ -161,20 +163,19 @@ class Table:
         stale = {file for file, small, _ in files if small}
         stale.update(file for (file,) in touched.distinct().collect())
         kept = {file: count for file, _, count in files if file not in stale}
-        return sorted(stale), sorted(kept), sum(kept.values())
+        # A folder is listed as one path for as long as all of its files are current.
+        intact = set(old.paths).difference(map(_folder_of, stale))
+        paths = {_folder_of(file) if _folder_of(file) in intact else file for file in kept}
+        return sorted(stale), sorted(paths), sum(kept.values())
 
-    def _write(self, rows: DataFrame) -> tuple[str, int]:
-        path, written = uuid.uuid4().hex, Observation()
-        rows.observe(written, *named(rows="count(1)")).write.parquet(f"{self.folder}/{path}")
-        return path, written.get["rows"]
+    def _write(self, rows: DataFrame, progress: str) -> _Written:
+        path, observed = uuid.uuid4().hex, Observation()
+        metrics = named(rows="count(1)", progress=f"CAST({progress} AS BIGINT)")
+        rows.observe(observed, *metrics).write.parquet(f"{self.folder}/data/{path}")
+        return _Written(path, **observed.get)
 
     def _commit(
-        self,
-        old: Version | None,
-        schema: StructType,
-        paths: Sequence[str],
-        rows: int,
-        progress: int | None = None,
+        self, old: Version | None, schema: StructType, paths: Sequence[str], rows: int, progress: int | None
     ) -> Version:
         new = Version(old.number + 1 if old else 1, schema, paths, rows, progress)
         text = json.dumps({**vars(new), "schema": schema.jsonValue()})
@@ -182,6 +183,16 @@ class Table:
         return new
 
 
+class _Written(NamedTuple):
+    path: str
+    rows: int
+    progress: int | None
+
+
+def _folder_of(path: str) -> str:
+    return path.partition("/")[0]
+
+
 @dataclass(frozen=True)
 class Change:
     """What one write did to a table."""

@@ -11,6 +11,9 @@ from tallyhouse.sources.tables import Store
 from tallyhouse.streaming.upserts import LiveTotals
 from tallyhouse.vault.bank import TRANSACTIONS
 
+# All that must be remembered of a transaction to withdraw it from the cash position again.
+POSITION_COLUMNS = ("txn_id", "load_seq", "account_id", "txn_type", "txn_status", "amount", "completed_at")
+
 
 def latest_typed(fetched: DataFrame) -> DataFrame:
     """The latest of the ``fetched`` rows of each transaction, typed, with its ``load_seq``."""

@@ -12,6 +12,7 @@ from tallyhouse.functions.expressions import named
 from tallyhouse.gold.procurement import MILESTONES
 from tallyhouse.landing.marketplace import ORDERS, raw_orders
 from tallyhouse.narrations.rules import RuleBook
+from tallyhouse.operators.ranking import latest_per_key
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.registry import LIVE, LOGS, RAW
 from tallyhouse.sources.tables import Store
@@ -32,7 +33,8 @@ def stream_order_upsert(
     table = Store(spark, out_dir).table(RAW, ORDERS)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(newer_than_stored(raw_orders(batch), table, "order_id"), ["order_id"])
+        latest = raw_orders(latest_per_key(batch, ["order_id"]))
+        table.upsert(newer_than_stored(latest, table, "order_id"), ["order_id"])
 
     orders = Exports(spark, data_dir).stream("market_orders", files_per_batch)
     return run_stream(orders, table, upsert, every).select(
@@ -76,7 +78,7 @@ def stream_cash_position(
     positions = bank.account_positions(Store(spark, out_dir))
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        positions.apply(bank.latest_typed(batch).drop("narration", "txn_ref", "fee", "initiated_at"))
+        positions.apply(bank.latest_typed(batch).select(*bank.POSITION_COLUMNS))
 
     transactions = Exports(spark, data_dir).stream("bank_transactions", files_per_batch)
     return run_stream(transactions, positions.totals, count, every)

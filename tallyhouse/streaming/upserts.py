@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.amounts import total
-from tallyhouse.functions.expressions import named
+from tallyhouse.functions.expressions import literal, named
 from tallyhouse.operators.shaping import stacked
 from tallyhouse.sources.folders import materialise, scratch_folder
 from tallyhouse.sources.tables import Table
@@ -60,7 +60,7 @@ class LiveTotals:
                 if stored:
                     replaced = stored_rows_of(winners, self.transactions, "txn_id")
                     parts += [self._signed(replaced, -1), self.totals.read()]
-                self.totals.replace(self._added_up(stacked(*parts)), progress=upcoming)
+                self.totals.replace(self._added_up(stacked(*parts)), progress=literal(upcoming))
             self.transactions.upsert(winners, ["txn_id"])
 
     def _signed(self, transactions: DataFrame, sign: int) -> DataFrame:

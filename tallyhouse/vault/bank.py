@@ -1,21 +1,21 @@
 """The bank's business vault tables."""
 
-from pyspark.sql import DataFrame
-
-from tallyhouse.functions.expressions import named
 from tallyhouse.functions.json_text import parse_json, text_struct
 from tallyhouse.functions.parsing import BOOLEAN, MONEY, TIME, parse_money, parse_time
 from tallyhouse.operators.projection import Field
 from tallyhouse.vault.entity import Entity
 
+_TYPED = {
+    "amount": parse_money("amount"),
+    "fee": parse_money("fee"),
+    "initiated_at": parse_time("initiated_at"),
+    "completed_at": parse_time("completed_at"),
+}
+
 TRANSACTIONS = Entity(
     copied=("txn_id", "account_id", "txn_type", "txn_status", "narration", "txn_ref"),
-    derived={
-        "amount": parse_money("amount"),
-        "fee": parse_money("fee"),
-        "initiated_at": parse_time("initiated_at"),
-        "completed_at": parse_time("completed_at"),
-    },
+    derived=_TYPED,
+    checked=_TYPED,
 )
 
 ACCOUNTS = Entity(
@@ -51,17 +51,17 @@ RECIPIENTS = Entity(
     derived={column: f"account.{key}" for column, key in _RECIPIENT_ACCOUNT.items()},
 )
 
-_RECORD = (Field("record_id", "id", is_id=True), Field("status", "status"))
-
-_PAYMENT = (
-    *_RECORD,
-    Field("txn_type", "type"),
+# What a record of any side feed may have.
+_RECORD = (
+    Field("record_id", "id", is_id=True),
+    Field("status", "status"),
     Field("amount", "amount", MONEY),
     Field("currency", "currency"),
     Field("narration", "narration"),
-    Field("txn_ref", "reference"),
 )
 
+_PAYMENT = (*_RECORD, Field("txn_type", "type"), Field("txn_ref", "reference"))
+
 BILLS = Entity(
     fields=(
         *_PAYMENT,
@@ -100,7 +100,6 @@ VIRTUAL_ACCOUNTS = Entity(
         Field("account_number", "accountNumber"),
         Field("bank_name", "bankName"),
         Field("bank_code", "bankCode"),
-        Field("currency", "currency"),
         Field("is_permanent", "isPermanent", BOOLEAN),
         Field("tracking_ref", "trackingReference"),
         Field("created_at", "createdAt", TIME),
@@ -117,12 +116,3 @@ VIRTUAL_ACCOUNT_TRANSACTIONS = Entity(
         Field("transacted_at", "datetime", TIME),
     )
 )
-
-
-def unparseable_values(raw_transactions: DataFrame) -> DataFrame:
-    """For each typed column of the transactions, how many values were there but did not parse."""
-    counts = {
-        column: f"count_if({column} IS NOT NULL AND {typed} IS NULL)"
-        for column, typed in TRANSACTIONS.derived.items()
-    }
-    return raw_transactions.agg(*named(**counts)).unpivot([], [*counts], "column_name", "rejected")

@@ -3,16 +3,12 @@
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
-
 from tallyhouse.functions.amounts import from_hundredths
-from tallyhouse.functions.expressions import identifier, named
+from tallyhouse.functions.expressions import identifier
 from tallyhouse.functions.json_text import parse_json, text_struct
 from tallyhouse.functions.parsing import parse_time
 from tallyhouse.vault.entity import Entity
 
-DOCUMENT_COLUMNS = ("customer_json", "authorization_json", "source_json", "metadata_json")
-
 # The keys that are taken from each of a payment's JSON documents.
 _PAYER = ("id", "email", "first_name", "last_name", "phone", "customer_code", "risk_action")
 _CARD = (
@@ -85,13 +81,10 @@ TRANSACTIONS = Entity(
         **_members("schedule_", "meta.`order`.scheduleDetails", _SCHEDULE),
         "order_products": "meta.`order`.products",
     },
+    checked={
+        "customer_json": "payer",
+        "authorization_json": "card",
+        "source_json": "origin",
+        "metadata_json": "meta",
+    },
 )
-
-
-def invalid_documents(raw_payments: DataFrame) -> DataFrame:
-    """For each JSON column of the payments, how many values were there but empty or invalid."""
-    counts = {
-        column: f"count_if({column} IS NOT NULL AND {parse_json(column)} IS NULL)"
-        for column in DOCUMENT_COLUMNS
-    }
-    return raw_payments.agg(*named(**counts)).unpivot([], [*counts], "column_name", "rejected")

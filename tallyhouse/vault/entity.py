@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.expressions import named
+from tallyhouse.functions.expressions import literal, named
 from tallyhouse.functions.parsing import BIGINT, TIME
 from tallyhouse.operators.projection import Field, typed_columns
 
@@ -25,12 +25,16 @@ class Entity:
 
     ``copied`` columns are taken as they are, ``fields`` are typed from JSON keys, and ``derived``
     columns are expressions over those, over the raw columns and over the ``parsed`` helpers.
+
+    ``checked`` maps raw columns to what is read from them. Each row lists in ``unreadable`` those that
+    held something and yielded nothing.
     """
 
     copied: Sequence[str] = ()
     fields: Sequence[Field] = ()
     parsed: Mapping[str, str] = field(default_factory=dict)
     derived: Mapping[str, str] = field(default_factory=dict)
+    checked: Mapping[str, str] = field(default_factory=dict)
 
     def build(self, raw: DataFrame, *, keep: Sequence[str] = ()) -> DataFrame:
         """The typed table, with the raw table's stamps and its ``keep`` columns at the end."""
@@ -40,4 +44,16 @@ class Entity:
         if self.parsed:
             raw = raw.select("*", *named(**self.parsed))
         typed = [field.column for field in self.fields]
-        return raw.select(*self.copied, *typed, *named(**self.derived), *stamps)
+        derived = dict(self.derived)
+        if self.checked:
+            losses = (
+                f"IF({column} IS NOT NULL AND {value} IS NULL, {literal(column)}, NULL)"
+                for column, value in self.checked.items()
+            )
+            derived["unreadable"] = f"nullif(concat_ws(',', {', '.join(losses)}), '')"
+        return raw.select(*self.copied, *typed, *named(**derived), *stamps)
+
+
+def unreadable_values(typed: DataFrame) -> DataFrame:
+    """How many values of each checked column could not be read."""
+    return typed.selectExpr("explode(split(unreadable, ',')) AS column_name").groupBy("column_name").count()

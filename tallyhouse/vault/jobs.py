@@ -22,6 +22,7 @@ from tallyhouse.sources.tables import Change, Store, small_frame
 from tallyhouse.steps import run_all, utc_now
 from tallyhouse.vault import card
 from tallyhouse.vault.business import ENTITIES, Vault
+from tallyhouse.vault.entity import unreadable_values
 from tallyhouse.vault.raw import RawSources, stamped
 
 # The column of each side feed that links a record to something else, and the one that dates it.
@@ -85,14 +86,9 @@ def vault_card_transactions(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Write the card payments with payer, card, source and order details; log invalid documents."""
-    store, raw = Store(spark, out_dir), Exports(spark, data_dir).current("card_transactions")
-    table = store.table(BUSINESS_VAULT, "card.transactions")
-    report = store.table(LOGS, "card.invalid_documents")
-    steps = {
-        "payments": lambda: table.replace(card.TRANSACTIONS.build(raw)),
-        "invalid documents": lambda: report.replace(card.invalid_documents(raw)),
-    }
-    payments = run_all(spark, steps)["payments"].read()
+    store, name = Store(spark, out_dir), "card.transactions"
+    payments = store.table(BUSINESS_VAULT, name).replace(Vault.over(spark, data_dir)[name]).read()
+    store.table(LOGS, f"{name}.unreadable").replace(unreadable_values(payments))
     return payments.select("txn_id", "txn_status", "txn_ref", *card.TRANSACTIONS.derived)
 
 
