@@ -1,14 +1,18 @@
 """Comparing Spark results with DuckDB's, and writing small exports."""
 
+import io
+import itertools
 import json
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -62,6 +66,37 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as output:
+        frame.explain()
+    return output.getvalue()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Settings that the tests otherwise leave at their defaults, for the length of a block."""
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
+
+
+def failing(table_class: type, method: str, name: str, *, after: int = 0) -> AbstractContextManager:
+    """Make a write to the table ``name`` fail for the length of a block, once ``after`` have worked."""
+    original, calls = getattr(table_class, method), itertools.count()
+
+    def write(table, *arguments, **options):
+        if table.folder.endswith(name) and next(calls) >= after:
+            raise OSError("stopped by the test")
+        return original(table, *arguments, **options)
+
+    return patch.object(table_class, method, write)
+
+
 def write_export(path: Path, name: str, rows: Iterable[Mapping]) -> None:
     """Write ``rows`` to the file ``path`` with the schema of an export; missing columns are null."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
