@@ -9,7 +9,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.defaults import TODAY
+from tallyhouse.defaults import CUTOVER, TODAY
 from tallyhouse.reports.periods import Period, standard_periods
 from tallyhouse.session import build_session
 from tallyhouse.sources.csv_files import export_csv
@@ -38,7 +38,10 @@ OPTIONS = {
     "data_dir": {"help": "the folder with the exports"},
     "out_dir": {"help": "the folder with the tables (default: a new one in spark.checkpoint.dir)"},
     "today": {"type": date.fromisoformat, "help": f"the reporting date (default: {TODAY})"},
-    "cutover": {"type": datetime.fromisoformat, "help": "rows fetched earlier are history"},
+    "cutover": {
+        "type": lambda text: None if text == "none" else datetime.fromisoformat(text),
+        "help": f"missing tables start from the rows fetched before this, or 'none' (default: {CUTOVER})",
+    },
     "period": {"help": _PERIOD_HELP},
     "custom_range": {"help": _PERIOD_HELP},
     "service_lines": {"nargs": "*", "choices": SERVICE_LINES},
@@ -50,6 +53,7 @@ OPTIONS = {
     "lookback_days": {"type": int, "help": "how far before the high-water mark to read again"},
     "default_missing_times": {"action": argparse.BooleanOptionalAction},
     "from_landed": {"action": "store_true", "help": "read the raw tables in the output folder"},
+    "from_gold": {"action": "store_true", "help": "read the facts in the output folder"},
     "pages_per_step": {"type": int, "help": "save progress after this many pages"},
     "files_per_batch": {"type": int},
     "every": {"help": "keep running, and look for new files at this interval, such as '1 minute'"},

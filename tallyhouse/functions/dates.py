@@ -1,6 +1,6 @@
 """Calendar fields and durations of zone-less times; none depends on the session's time zone."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from tallyhouse.functions.expressions import literal
 
@@ -30,6 +30,11 @@ def months_before(today: date, months: int) -> str:
     return f"add_months({literal(today)}, {-months})"
 
 
+def is_recent(time: str, start: datetime | None) -> str:
+    """Whether ``time`` is known and not before ``start``. Without a start, any time will do."""
+    return f"{time} >= {literal(start)}" if start else "true"
+
+
 def elapsed(start: str, end: str, unit: timedelta) -> str:
     """How many times ``unit`` fits between two times, with its fraction and rounded only once."""
     microseconds = f"CAST(CAST({end} - {start} AS DECIMAL(18,6)) * 1000000 AS BIGINT)"

@@ -33,7 +33,8 @@ def named(**expressions: str) -> list[Column]:
 
 def one_of(expression: str, values: Iterable[str]) -> str:
     """Whether ``expression`` equals any of ``values``; null if it is null."""
-    return f"{expression} IN ({', '.join(map(literal, values))})"
+    listed = ", ".join(map(literal, values))
+    return f"{expression} IN ({listed})" if listed else "false"
 
 
 def by_value(expression: str, conditions: Mapping[str, str]) -> str:

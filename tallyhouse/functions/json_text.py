@@ -10,15 +10,12 @@ from collections.abc import Iterable
 from tallyhouse.functions.expressions import identifier, literal
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
 
 def parse_json(text: str, data_type: str = "variant") -> str:
-    """JSON ``text`` as ``data_type``: null if it is invalid, and null in each part that won't fit.
-
-    The parser stops after the first value, so the text is wrapped to make trailing junk an error.
-    """
-    wrapped = f"""concat('[{{"v":', {text}, '}}]')"""
-    return f"try_variant_get(try_parse_json({wrapped}), '$[0].v', {literal(data_type)})"
+    """JSON ``text`` as ``data_type``: null if it is invalid, and null in each part that won't fit."""
+    return f"try_variant_get(try_parse_json({_wrapped(text)}), '$[0].v', {literal(data_type)})"
 
 
 def text_struct(keys: Iterable[str], **nested: str) -> str:
@@ -48,15 +45,25 @@ def bare_nan_to_null(text: str) -> str:
     return rf"""regexp_replace({text}, r'\G((?:[^"N]++|{_STRING})*+)NaN', '$1null')"""
 
 
+def quote_numbers(text: str, keys: Iterable[str]) -> str:
+    """JSON ``text`` with the bare numbers under ``keys`` quoted, so that 10.50 is not read as 10.5."""
+    entry = rf'("(?:{"|".join(keys)})"\s*:\s*)({_NUMBER})(?=\s*[,}}])'
+    return f"""regexp_replace({text}, r'{entry}', '$1"$2"')"""
+
+
 def first_entry(text: str) -> tuple[str, str]:
     """The first key of a JSON object and its value, as written; null if there is no such entry.
 
     A variant sorts its keys and normalises its numbers, so this reads the text as a map instead.
     """
     strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-    wrapped = f"""concat('[{{"v":', {text}, '}}]')"""
-    parsed = f"from_json({wrapped}, 'array<map<string, map<string, string>>>', {strict})"
+    parsed = f"from_json({_wrapped(text)}, 'array<map<string, map<string, string>>>', {strict})"
     entry = f"get(map_entries(get({parsed}, 0)['v']), 0)"
-    number = rf"regexp_extract({text}, r'^\s*\{{\s*{_STRING}\s*:\s*(-?\d[\d.eE+-]*)', 1)"
+    number = rf"regexp_extract({text}, r'^\s*\{{\s*{_STRING}\s*:\s*({_NUMBER})', 1)"
     value = f"IF({entry} IS NULL, NULL, coalesce(nullif({number}, ''), {entry}.value))"
     return f"{entry}.key", value
+
+
+def _wrapped(text: str) -> str:
+    """Spark's parsers stop after the first value. Inside a wrapper, junk after it is an error."""
+    return f"""concat('[{{"v":', {text}, '}}]')"""

@@ -18,6 +18,7 @@ from tallyhouse.sources.sql import (
     money_field,
     number,
     rounded,
+    sorted_json,
     text_field,
     time_field,
     total,
@@ -238,7 +239,7 @@ SELECT order_id, line_no, order_ref, customer_id, business_name,
         ELSE strftime(created_at, '%b %d, %Y') END AS created_label,
     updated_at, product_id, {field('productDetails.name')} AS product_name, quantity, price,
     (price::DECIMAL(28,2) * quantity)::DECIMAL(28,2) AS amount,
-    {field('productDetails.discounts')} AS discounts
+    {sorted_json(field('productDetails.discounts'))} AS discounts
 FROM {dishes_of(MARKET_ORDERS)}
 LEFT JOIN (SELECT customer_id, business_name FROM market_customers) USING (customer_id)
 LEFT JOIN (

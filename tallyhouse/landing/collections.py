@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.functions.dates import is_recent
 from tallyhouse.functions.expressions import by_value, identifier, literal, named
 from tallyhouse.functions.json_text import member
 from tallyhouse.functions.parsing import BOOLEAN, TEXT, parse_time
@@ -15,17 +16,17 @@ from tallyhouse.landing.loads import (
     Load,
     Loads,
     failed_loads,
-    is_recent,
     is_unread,
     load_whole,
     run_loads,
+    upsert_fetched,
 )
 from tallyhouse.operators.evolution import NUMBER_TYPES, common_type
 from tallyhouse.operators.projection import Field, stored_fields, stored_text
 from tallyhouse.sources.documents import ID_FIELD, StagedDocuments, read_documents
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.folders import scratch_folder
-from tallyhouse.sources.records import plan_fields
+from tallyhouse.sources.records import fields_of, plan_fields
 from tallyhouse.sources.registry import RAW, collection_table
 from tallyhouse.sources.tables import Change, Store, Table
 from tallyhouse.steps import attempt_all
@@ -41,11 +42,10 @@ def load_collections(
         staged = StagedDocuments(read_documents(exports, collections), scratch)
 
         def load(collection: str) -> Load:
-            name = collection_table(collection)
-            known = _known_fields(store.table(RAW, name)) if if_exists == "append" else [ID_FIELD]
-            fields = _widened(known, staged.types(collection))
-            rows = staged.table(collection, plan_fields(fields, staged.types(collection)))
-            return load_whole(store, name, rows, if_exists)
+            name, found = collection_table(collection), staged.types(collection)
+            stored = fields_of(store.table(RAW, name)) if if_exists == "append" else []
+            fields = plan_fields(_widened(stored or [ID_FIELD], found), found)
+            return load_whole(store, name, staged.table(collection, fields), if_exists)
 
         return run_loads(store.spark, {collection_table(c): partial(load, c) for c in collections})
 
@@ -76,8 +76,8 @@ def update_collections(run: Increment, collections: Collection[str]) -> Loads:
 
         def upsert(collection: str) -> Load:
             table, found = tables[collection], staged.types(collection)
-            fields = plan_fields(_widened(_known_fields(table), found), dict.fromkeys(found, TEXT))
-            change = table.upsert(staged.table(collection, fields), [ID_FIELD.column], progress=run.progress)
+            fields = plan_fields(_widened(fields_of(table), found), dict.fromkeys(found, TEXT))
+            change = upsert_fetched(table, staged.table(collection, fields), ID_FIELD.column, run.progress)
             return Load(collection_table(collection), change, starts[collection])
 
         return failed | run_loads(spark, {collection_table(c): partial(upsert, c) for c in starts})
@@ -108,11 +108,6 @@ def _kind(field: Field) -> str:
     return "boolean" if field.type == BOOLEAN else "text"
 
 
-def _known_fields(table: Table) -> list[Field]:
-    version = table.version()
-    return stored_fields(version.schema) if version else [ID_FIELD]
-
-
 def _widened(known: list[Field], found: Mapping[str, str | None]) -> list[Field]:
     """The ``known`` fields, each with a type that also holds the values ``found`` for it."""
     return [f._replace(type=common_type(f.type, found.get(f.key) or f.type)) for f in known]

@@ -1,148 +1,36 @@
 """Landing the feeds of the bank and the gateways from their response pages."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 from functools import partial
 from math import ceil
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.expressions import by_value, identifier, literal, named
+from tallyhouse.functions.expressions import by_value, identifier, named
 from tallyhouse.functions.parsing import parse_time
-from tallyhouse.landing.loads import Increment, Load, Loads, is_recent, is_unread, run_loads
-from tallyhouse.operators.projection import Field, stored_fields
-from tallyhouse.operators.ranking import latest_per_key
+from tallyhouse.landing.loads import Increment, Load, Loads, is_unread, run_loads, upsert_fetched
 from tallyhouse.operators.shaping import clear_sentinels
-from tallyhouse.sources import api_pages, records
-from tallyhouse.sources.api_pages import CARD_TRANSACTIONS, RECORD_ORDER, Feed
+from tallyhouse.sources.api_pages import RECORD_ORDER, Feed
 from tallyhouse.sources.folders import materialise, scratch_folder
-from tallyhouse.sources.registry import EXPORTED_TABLES, LOGS, RAW
-from tallyhouse.sources.schemas import FETCH_COLUMNS, VERSIONED_BY
-from tallyhouse.sources.tables import NO_PROGRESS, Store, Table
-from tallyhouse.steps import run_all
-
-STAGING = "staging"
+from tallyhouse.sources.records import fields_of
+from tallyhouse.sources.registry import EXPORTED_TABLES, LOGS, RAW, STAGING
+from tallyhouse.sources.schemas import VERSIONED_BY
+from tallyhouse.sources.staged_pages import StagedPages, page_entries
+from tallyhouse.sources.tables import Store, Table
 
 # A full load saves its progress after about this many pages.
 PAGES_PER_STEP = 2_000_000
 
-# Given a feed, its raw table and its new rows, returns the rows to upsert.
-Prepare = Callable[[Feed, Table, DataFrame], DataFrame]
-
-
-def page_entries(pages: DataFrame, typed_feeds: Iterable[Feed] = (CARD_TRANSACTIONS,)) -> DataFrame:
-    """One packed row per record, and one for each page without any, at position -1.
-
-    ``rejection`` says why a page or record cannot land. In ``typed_feeds`` an id must also parse.
-    """
-    unusable_id = " ".join(
-        f"WHEN table_name = {literal(feed.table)} AND {feed.id_field.parse('record_id')} IS NULL "
-        "THEN 'unusable id'"
-        for feed in typed_feeds
-    )
-    rejection = f"""CASE
-        WHEN record IS NULL THEN failure
-        WHEN record_id IS NULL THEN 'no id'
-        {unusable_id}
-    END"""
-    return (
-        api_pages.open_pages(pages)
-        .withColumn("payload", *named(payload="IF(failure IS NULL, NULL, payload)"))
-        .selectExpr("*", "posexplode_outer(records) AS (page_position, record)")
-        .select("*", *named(table_name="concat(provider, '.', feed)", record_id=api_pages.record_id("record")))
-        .select(
-            "table_name",
-            "provider",
-            "feed",
-            *FETCH_COLUMNS,
-            "page_no",
-            "payload",
-            "record_id",
-            *named(page_position="coalesce(page_position, -1)", rejection=rejection),
-            records.packed_values(),
-        )
-    )
-
-
-class StagedPages:
-    """Page entries that were parsed once and written, from which each feed takes its own records."""
-
-    def __init__(self, entries: DataFrame):
-        self.accepted = entries.where("page_position >= 0 AND rejection IS NULL")
-        self.rejected = latest_per_key(entries.where("rejection IS NOT NULL"), RECORD_ORDER)
-        # Copies of a page share their place in the log, so each rejection is counted once.
-        place = {name: f"IF(rejection IS NULL, NULL, {name})" for name in RECORD_ORDER}
-        census = (
-            entries.select("provider", "feed", *named(**place))
-            .distinct()
-            .groupBy("provider", "feed")
-            .agg(*named(pages="count_if(page_position < 0)", records="count_if(page_position >= 0)"))
-        )
-        found = run_all(
-            entries.sparkSession,
-            {"feeds": census.collect, "keys": partial(records.discover, self.accepted, "table_name")},
-        )
-        self._set_aside = {(provider, feed): counts for provider, feed, *counts in found["feeds"]}
-        self._keys = found["keys"]
-
-    @property
-    def feeds(self) -> list[Feed]:
-        """The feeds that have pages."""
-        return [api_pages.feed_named(*name) for name in sorted(self._set_aside)]
-
-    def set_aside(self, feed: Feed) -> dict[str, int]:
-        """How many of a feed's pages failed, and how many of its records were rejected."""
-        pages, rejected = self._set_aside.get((feed.provider, feed.name), (0, 0))
-        return {"failed_pages": pages, "rejected_records": rejected}
-
-    def table(
-        self, feed: Feed, stored: Iterable[Field] = (), start: datetime | None = None
-    ) -> DataFrame:
-        """The latest record of each id, among those from ``start`` on, with all of its keys."""
-        declared = {field.key for field in feed.fields}
-        known = [*feed.fields, *(field for field in stored if field.key not in declared)]
-        fields = records.plan_fields(known, self._keys.get(feed.table, {}))
-        packed = self.accepted.where(f"table_name = {literal(feed.table)}")
-        recent = packed.where(is_recent(parse_time(records.packed_value(feed.time_key)), start))
-        rows = recent.select(*records.unpacked_columns(fields), *FETCH_COLUMNS, "page_position")
-        return latest_per_key(rows, [feed.id_field.column], RECORD_ORDER).drop("page_position")
-
-
-def land_feeds(
-    staged: StagedPages,
-    store: Store,
-    feeds: Iterable[Feed],
-    rejects: str,
-    *,
-    fetch_from: Callable[[Feed, Table], datetime | None] = lambda feed, table: None,
-    prepare: Prepare = lambda feed, table, rows: rows,
-    progress: str = NO_PROGRESS,
-) -> Loads:
-    """Upsert each feed into its raw table, and what cannot land into the log table ``rejects``."""
-
-    def upsert(feed: Feed) -> Load:
-        table = store.table(RAW, feed.table)
-        version, start = table.version(), fetch_from(feed, table)
-        rows = staged.table(feed, stored_fields(version.schema) if version else (), start)
-        change = table.upsert(prepare(feed, table, rows), [feed.id_field.column], progress=progress)
-        return Load(feed.table, change, start, **staged.set_aside(feed))
-
-    def keep_rejects() -> Loads:
-        store.table(LOGS, rejects).upsert(staged.rejected, RECORD_ORDER)
-        return {}
-
-    steps = {feed.table: partial(upsert, feed) for feed in feeds}
-    return run_loads(store.spark, {**steps, rejects: keep_rejects})
-
 
 def load_provider(
     pages: DataFrame,
     store: Store,
     provider: str,
-    feeds: Iterable[Feed] | None = None,
+    feeds: Sequence[Feed] = (),
     pages_per_step: int = PAGES_PER_STEP,
 ) -> tuple[Loads, StagedPages]:
-    """Land all of a provider's ``pages``, of the given ``feeds`` or of every feed among them.
+    """Land all of a provider's ``pages``, of the given ``feeds`` or else of every feed among them.
 
     Pages are parsed in steps, and each step is saved with the last page it covers. A run that was
     stopped goes on from there; one that succeeds clears the saved progress.
@@ -151,9 +39,13 @@ def load_provider(
     for last in _step_ends(pages.where(is_unread(staging)), pages_per_step):
         step = pages.where(f"{is_unread(staging)} AND load_seq <= {last}")
         staging.append(page_entries(step), progress="max(load_seq)")
-
     staged = StagedPages(staging.read() if staging.exists() else page_entries(pages))
-    loads = land_feeds(staged, store, feeds or staged.feeds, rejects_table(provider))
+
+    def load(feed: Feed, table: Table) -> Load:
+        change = upsert_fetched(table, staged.table(feed, fields_of(table)), feed.id_field.column)
+        return Load(feed.table, change, set_aside=staged.set_aside(feed))
+
+    loads = land_feeds(staged, store, provider, feeds or staged.feeds, load)
     if not any(load.error for load in loads.values()):
         staging.clear()
     return loads, staged
@@ -162,68 +54,57 @@ def load_provider(
 def update_feeds(
     run: Increment,
     pages: DataFrame,
-    feeds: list[Feed],
-    prepare: Prepare = lambda feed, table, rows: rows,
+    feeds: Sequence[Feed],
+    enrich: Callable[[Feed, DataFrame], DataFrame] = lambda feed, rows: rows,
 ) -> Loads:
-    """Upsert the records dated since each feed's mark. A feed without a mark or dates lands whole.
-
-    A feed that continues an exported table starts from that table's rows.
-    """
-
-    def fetch_from(feed: Feed, table: Table) -> datetime | None:
-        export = EXPORTED_TABLES.get(feed.table)
-        if export in VERSIONED_BY and not table.exists() and run.exports.has(export):
-            table.replace(clear_sentinels(run.exports.current(export), keep=[feed.id_field.column]))
-        version = table.version()
-        fields = [*feed.fields, *stored_fields(version.schema)] if version else []
-        column = next((field.column for field in fields if field.key == feed.time_key), None)
-        return run.fetch_from(table, parse_time(identifier(column))) if column else None
-
+    """Upsert one provider's records dated since each feed's mark; all, where a feed has no mark."""
     unread = by_value("feed", {feed.name: is_unread(run.store.table(RAW, feed.table)) for feed in feeds})
     with scratch_folder(run.store.spark) as scratch:
         staged = StagedPages(materialise(page_entries(pages.where(unread)), scratch))
-        rejects = rejects_table(feeds[0].provider)
-        return land_feeds(
-            staged, run.store, feeds, rejects, fetch_from=fetch_from, prepare=prepare, progress=run.progress
-        )
-
-
-def rejects_table(source: str) -> str:
-    """The log table that keeps a source's failed pages and rejected records."""
-    return f"{source}.rejects"
-
-
-def run_log(pages: DataFrame) -> DataFrame:
-    """Pages, failures, records and outcome of every run of every feed, from the responses alone."""
-    ids = f"transform(records, item -> {api_pages.record_id('item')})"
-    summaries = api_pages.open_pages(pages).select(
-        "provider", "feed", "load_seq", "page_no", *named(run_at="fetched_at", good="failure IS NULL", ids=ids)
-    )
-    each_id = "posexplode_outer(ids) AS (page_position, record_id)"
-    starts_page = "coalesce(page_position, 0) = 0"
-    status = "CASE WHEN NOT any(good) THEN 'failed' WHEN count(page_position) = 0 THEN 'empty' ELSE 'success' END"
-    return (
-        latest_per_key(summaries, ["load_seq"])
-        .selectExpr("*", each_id)
-        .groupBy("provider", "feed", "run_at")
-        .agg(
-            *named(
-                pages=f"count_if({starts_page})",
-                failed_pages=f"count_if({starts_page} AND NOT good)",
-                rows_fetched="count(page_position)",
-                distinct_ids="count(DISTINCT record_id)",
-                next_page="coalesce(max(IF(good, page_no, NULL)) + 1, 1)",
-                status=status,
-            )
-        )
-    )
+
+        def update(feed: Feed, table: Table) -> Load:
+            _start_from_export(run, feed, table)
+            start = _fetch_from(run, feed, table)
+            rows = enrich(feed, staged.table(feed, fields_of(table), start))
+            change = upsert_fetched(table, rows, feed.id_field.column, run.progress)
+            return Load(feed.table, change, start, staged.set_aside(feed))
+
+        return land_feeds(staged, run.store, feeds[0].provider, feeds, update)
+
+
+def land_feeds(
+    staged: StagedPages, store: Store, source: str, feeds: Iterable[Feed], land: Callable[[Feed, Table], Load]
+) -> Loads:
+    """``land`` each feed in its raw table, and keep what was rejected in the log ``<source>.rejects``."""
+    rejects = f"{source}.rejects"
+
+    def keep_rejects() -> Loads:
+        store.table(LOGS, rejects).upsert(staged.rejected, RECORD_ORDER)
+        return {}
+
+    steps = {feed.table: partial(land, feed, store.table(RAW, feed.table)) for feed in feeds}
+    return run_loads(store.spark, {**steps, rejects: keep_rejects})
+
+
+def _start_from_export(run: Increment, feed: Feed, table: Table) -> None:
+    """Fill the missing table of a feed that continues an exported fetch log with that log's rows."""
+    export = EXPORTED_TABLES.get(feed.table)
+    if export in VERSIONED_BY and not table.exists() and run.exports.has(export):
+        table.replace(clear_sentinels(run.exports.current(export), keep=[feed.id_field.column]))
+
+
+def _fetch_from(run: Increment, feed: Feed, table: Table) -> datetime | None:
+    for field in (*feed.fields, *fields_of(table)):
+        if field.key == feed.time_key:
+            return run.fetch_from(table, parse_time(identifier(field.column)))
+    return None
 
 
 def _step_ends(pages: DataFrame, pages_per_step: int) -> list[int]:
     """The ``load_seq`` at which each step ends, in order."""
     count, last = pages.agg(*named(pages="count(*)", last="max(load_seq)")).first()
+    if count <= pages_per_step:
+        return [last] if count else []
     steps = ceil(count / pages_per_step)
-    if steps <= 1:
-        return [last] * steps
     inner = pages.approxQuantile("load_seq", [n / steps for n in range(1, steps)], 0.1 / steps)
     return sorted({*(min(int(end), last) for end in inner), last})

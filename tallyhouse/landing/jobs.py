@@ -14,8 +14,9 @@ from tallyhouse.functions.expressions import identifier, literal, named
 from tallyhouse.functions.json_text import parse_json, text_struct
 from tallyhouse.functions.parsing import MONEY, TIME
 from tallyhouse.landing import feeds, marketplace, marks, payments, procurement
+from tallyhouse.landing.api_runs import api_runs
 from tallyhouse.landing.collections import schema_changes, update_collections
-from tallyhouse.landing.loads import LOOKBACK_DAYS, IfExists, Increment, conclude, load_whole, run_loads
+from tallyhouse.landing.loads import LOOKBACK_DAYS, IfExists, Increment, Load, conclude, load_whole, run_loads
 from tallyhouse.operators.projection import JSON_KEY, Field, typed_columns
 from tallyhouse.operators.shaping import stacked
 from tallyhouse.sources import procurement as flatten
@@ -57,7 +58,7 @@ def marketplace_incremental_load(
     data_dir: str,
     *,
     out_dir: str | None = None,
-    cutover: datetime = CUTOVER,
+    cutover: datetime | None = CUTOVER,
     lookback_days: int = LOOKBACK_DAYS["marketplace"],
 ) -> DataFrame:
     """Bring the raw marketplace tables up to date; return the orders and what happened to each."""
@@ -86,7 +87,7 @@ def procurement_full_load(
     """Land all procurement orders as a flat table with one row per product line."""
     store = Store(spark, out_dir)
 
-    def land_lines():
+    def land_lines() -> Load:
         lines = procurement.raw_lines(Exports(spark, data_dir).current("procure_orders"))
         return load_whole(store, ORDER_LINES, lines, if_exists)
 
@@ -115,7 +116,7 @@ def procurement_incremental_load(
     data_dir: str,
     *,
     out_dir: str | None = None,
-    cutover: datetime = CUTOVER,
+    cutover: datetime | None = CUTOVER,
     lookback_days: int = LOOKBACK_DAYS["procurement"],
     default_missing_times: bool = True,
 ) -> DataFrame:
@@ -252,7 +253,7 @@ def wallet_gateway_incremental_load(
     data_dir: str,
     *,
     out_dir: str | None = None,
-    cutover: datetime = CUTOVER,
+    cutover: datetime | None = CUTOVER,
     lookback_days: int = LOOKBACK_DAYS["wallet_gateway"],
 ) -> DataFrame:
     """Bring the raw wallet transactions up to date; ``last_run`` is 2 in the rows this run wrote."""
@@ -274,7 +275,7 @@ def wallet_gateway_incremental_load(
 
 
 def schema_evolution(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, cutover: datetime = CUTOVER
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, cutover: datetime | None = CUTOVER
 ) -> DataFrame:
     """Merge all newly fetched documents into their tables; report the columns added and widened."""
     run = Increment(Exports(spark, data_dir), Store(spark, out_dir), cutover, lookback_days=None)
@@ -332,7 +333,7 @@ def high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def api_run_log(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Rebuild the log of every API run from its responses: pages, failures, records and outcome."""
-    runs = feeds.run_log(Exports(spark, data_dir).read("api_pages"))
+    runs = api_runs(Exports(spark, data_dir).read("api_pages"))
     return Store(spark, out_dir).table(LOGS, "api_runs").replace(runs).read()
 
 

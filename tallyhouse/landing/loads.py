@@ -8,12 +8,13 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.expressions import literal
+from tallyhouse.functions.dates import is_recent
 from tallyhouse.operators.ranking import latest_per_key
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.incremental import high_water_mark
 from tallyhouse.sources.registry import LOGS, RAW
-from tallyhouse.sources.tables import Change, Store, Table, small_frame
+from tallyhouse.sources.staged_pages import SetAside
+from tallyhouse.sources.tables import NO_PROGRESS, Change, Store, Table, small_frame
 from tallyhouse.steps import StepsFailed, attempt_all, utc_now
 
 log = logging.getLogger(__name__)
@@ -43,9 +44,8 @@ class Load:
     table: str
     change: Change | None = None
     fetch_from: datetime | None = None
+    set_aside: SetAside = SetAside()
     error: str | None = None
-    failed_pages: int = 0
-    rejected_records: int = 0
 
     @property
     def mode(self) -> str | None:
@@ -84,16 +84,21 @@ def failed_loads(errors: Mapping[str, str]) -> Loads:
 def conclude(store: Store, loads: Loads) -> Loads:
     """Append the outcome of every load to the log, then raise if any of them failed."""
     store.table(LOGS, LOAD_LOG).append(_log_rows(store.spark, loads.values()))
+    raise_if_failed(loads)
+    return loads
+
+
+def raise_if_failed(loads: Loads) -> None:
+    """Raise ``StepsFailed`` with the error of every load that has one."""
     if errors := {table: load.error for table, load in loads.items() if load.error}:
         raise StepsFailed(errors)
-    return loads
 
 
 def _log_rows(spark: SparkSession, loads: Iterable[Load]) -> DataFrame:
     run_at, rows = utc_now(), []
     for load in loads:
         log.info("%s: %s, %s rows fetched", load.table, load.status, load.rows_fetched)
-        counts = (load.rows_fetched, load.failed_pages, load.rejected_records)
+        counts = (load.rows_fetched, *load.set_aside)
         rows.append((load.table, load.mode, load.fetch_from, *counts, load.status, load.error, run_at))
     return small_frame(spark, rows, _LOAD_LOG_SCHEMA)
 
@@ -105,9 +110,9 @@ def load_whole(store: Store, name: str, rows: DataFrame, if_exists: IfExists = "
     return Load(name, write(rows))
 
 
-def is_recent(time: str, start: datetime | None) -> str:
-    """The condition that ``time`` is known and not before ``start``; without a start, any will do."""
-    return f"{time} >= {literal(start)}" if start else "true"
+def upsert_fetched(table: Table, rows: DataFrame, key: str, progress: str = NO_PROGRESS) -> Change:
+    """Upsert rows from a fetch log. Recently fetched rows change most, so they are kept together."""
+    return table.upsert(rows, [key], cluster_by="load_seq", progress=progress)
 
 
 def is_unread(table: Table) -> str:
@@ -120,8 +125,8 @@ def is_unread(table: Table) -> str:
 class Increment:
     """One incremental run over the rows fetched from ``cutover`` on.
 
-    A raw table that does not exist yet is first filled with its history, the rows fetched earlier.
-    With ``lookback_days`` None, every new row is taken however old it is.
+    A raw table that does not exist yet is first filled with its history, the rows fetched earlier
+    or, without a cutover, all rows. With ``lookback_days`` None, a new row may be of any age.
 
     Each table remembers the last row that such a run landed in it. The next run reads the log only
     from there, so a repeated run changes nothing.
@@ -129,7 +134,7 @@ class Increment:
 
     exports: Exports
     store: Store
-    cutover: datetime
+    cutover: datetime | None
     lookback_days: int | None
 
     @property
@@ -143,7 +148,7 @@ class Increment:
     @property
     def progress(self) -> str:
         """How far into the news a batch goes, as an aggregate over it."""
-        return f"max(IF(fetched_at >= {literal(self.cutover)}, load_seq, NULL))"
+        return f"max(IF({is_recent('fetched_at', self.cutover)}, load_seq, NULL))"
 
     def update_orders(
         self,
@@ -163,7 +168,7 @@ class Increment:
         start = self.fetch_from(table, "updated_at")
         changed = self.news.read(export).where(f"{is_unread(table)} AND {is_recent('updated_at', start)}")
         batch = shape_batch(shape(latest_per_key(changed, ["order_id"])))
-        return Load(name, table.upsert(batch, [key], progress=self.progress), start)
+        return Load(name, upsert_fetched(table, batch, key, self.progress), start)
 
     def fetch_from(self, table: Table, time: str) -> datetime | None:
         """The stored table's high-water mark less the lookback, or None if it has no mark."""

@@ -15,7 +15,6 @@ from tallyhouse.sources.api_pages import (
 )
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.registry import RAW
-from tallyhouse.sources.tables import Table
 
 # Recipients, bills and terminal payments are only taken by the full load.
 ROUTINE_BANK_FEEDS = (
@@ -30,7 +29,7 @@ ROUTINE_BANK_FEEDS = (
 def update_bank(run: Increment) -> Loads:
     """Upsert the bank's routine feeds, categorising the transactions on their way in."""
 
-    def categorise(feed: Feed, table: Table, rows: DataFrame) -> DataFrame:
+    def categorise(feed: Feed, rows: DataFrame) -> DataFrame:
         return RuleBook.read(run.exports).categorise(rows) if feed == BANK_TRANSACTIONS else rows
 
     feeds = [feed_named("bank", name) for name in ROUTINE_BANK_FEEDS]

@@ -17,6 +17,7 @@ from tallyhouse.sources.sql import (
     money_field,
     number,
     records,
+    sorted_json,
     stripped,
     text,
     text_field,
@@ -173,7 +174,8 @@ _CARD_TIMES = f"{text_field('paid_at')} AS paid_at, {text_field('created_at')} A
 CARD_GATEWAY_FULL_LOAD = f"""
 SELECT {CARD_ID} AS txn_id, load_seq, {_CARD_PAYMENT},
     {text_field('gateway_response')} AS gateway_response, {_CARD_TIMES},
-    {text_field('customer')} AS customer_json, {text_field('metadata')} AS metadata_json
+    {sorted_json(text_field('customer'))} AS customer_json,
+    {sorted_json(text_field('metadata'))} AS metadata_json
 FROM {records(_CARD, CARD_ID)}
 """
 

@@ -13,11 +13,11 @@ from tallyhouse.functions.expressions import identifier, named
 
 
 def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int, into: str = "rank_no"
 ) -> DataFrame:
-    """The first ``limit`` rows of each group, numbered from 1 in ``rank_no``."""
+    """The first ``limit`` rows of each group, numbered from 1 in the column ``into``."""
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("rank_no", rank).where(f"rank_no <= {limit}")
+    return rows.withColumn(into, rank).where(f"{into} <= {limit}")
 
 
 def top(rows: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:
@@ -30,7 +30,7 @@ def latest_per_key(
     rows: DataFrame, keys: Sequence[str], sequence: Sequence[str] = ("load_seq",)
 ) -> DataFrame:
     """Each key's row with the greatest ``sequence``."""
-    return top_per_group(rows, keys, [F.desc(name) for name in sequence], 1).drop("rank_no")
+    return top_per_group(rows, keys, [F.desc(name) for name in sequence], 1, "_rank").drop("_rank")
 
 
 def latest_where(rows: DataFrame, keys: Sequence[str], condition: str) -> DataFrame:

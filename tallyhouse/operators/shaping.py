@@ -63,7 +63,7 @@ def nested_to_json(rows: DataFrame) -> DataFrame:
     for field in rows.schema:
         column = identifier(field.name)
         if isinstance(field.dataType, (ArrayType, StructType)):
-            column = f"to_json({_without_nan(column, field.dataType)})"
+            column = f"to_json({_without_nan(column, field.dataType)}, map('ignoreNullFields', 'false'))"
         columns[field.name] = column
     return rows.select(*named(**columns))
 

@@ -1,6 +1,6 @@
 """Everything that the finance dashboard shows, from six facts that are written once."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from functools import partial
 from typing import NamedTuple
@@ -34,37 +34,42 @@ class Download(NamedTuple):
     """A report that is offered as CSV: the column that is totalled, and the order of its rows."""
 
     amount: str
-    order: str
+    order: Sequence[str]
     ascending: bool = True
 
 
 DOWNLOADS = {
-    "daily_cash": Download("net_movement", "position_date"),
-    "top_customers_profit": Download("revenue", "rank_no"),
-    "expenses_by_category": Download("amount", "amount", ascending=False),
-    "expense_detail": Download("amount", "rank_no"),
-    "ar_top_customers": Download("outstanding", "rank_no"),
-    "ar_overdue_export": Download("amount", "invoice_date"),
-    "ar_detail": Download("amount", "invoice_date"),
+    "daily_cash": Download("net_movement", ["position_date"]),
+    "top_customers_profit": Download("revenue", ["rank_no"]),
+    "expenses_by_category": Download("amount", ["amount", "category"], ascending=False),
+    "expense_detail": Download("amount", ["rank_no"]),
+    "ar_top_customers": Download("outstanding", ["rank_no"]),
+    "ar_overdue_export": Download("amount", receivables.OLDEST_FIRST),
+    "ar_detail": Download("amount", receivables.OLDEST_FIRST),
 }
 
 
-def refresh_dashboard(
-    vault: Vault, store: Store, today: date, period: Period, service_lines: Collection[str]
-) -> DataFrame:
-    """Write the facts, every report and the downloads; return the downloads' control totals."""
+def write_finance_facts(vault: Vault, store: Store, today: date) -> None:
+    """Build the dashboard's facts straight from the exports."""
+
+    def write(name: str) -> None:
+        store.table(GOLD, name).replace(gold_view(vault, name, today))
 
-    def write_fact(name: str) -> DataFrame:
-        return store.table(GOLD, name).replace(gold_view(vault, name, today)).read()
+    run_all(store.spark, {name: partial(write, name) for name in FinanceFacts._fields})
 
-    facts = run_all(store.spark, {name: partial(write_fact, name) for name in FinanceFacts._fields})
-    reports = _reports(FinanceFacts(**facts), vault["bank.accounts"], today, period, service_lines)
+
+def refresh_dashboard(
+    store: Store, accounts: DataFrame, today: date, period: Period, service_lines: Collection[str]
+) -> DataFrame:
+    """Write every report and download from the stored facts; return the downloads' control totals."""
+    facts = FinanceFacts(*(store.table(GOLD, name).read() for name in FinanceFacts._fields))
+    reports = _reports(facts, accounts, today, period, service_lines)
     folder = new_download_folder(store)
 
     def write_report(name: str) -> DataFrame:
         stored = store.table(REPORTS, name).replace(reports[name]()).read()
         if download := DOWNLOADS.get(name):
-            ordered = stored.orderBy(download.order, ascending=download.ascending)
+            ordered = stored.orderBy(*download.order, ascending=download.ascending)
             return export_csv(ordered, f"{folder}/{name}")
         return stored
 

@@ -14,7 +14,7 @@ from tallyhouse.landing import marketplace, procurement
 from tallyhouse.landing.loads import Increment, conclude
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.shaping import stacked
-from tallyhouse.plans.dashboard import refresh_dashboard
+from tallyhouse.plans.dashboard import refresh_dashboard, write_finance_facts
 from tallyhouse.plans.landing_run import land_all_sources
 from tallyhouse.plans.totals import control_totals
 from tallyhouse.plans.warehouse import BUILD_LOG, build_warehouse
@@ -41,7 +41,7 @@ CONTROL_COLUMNS = {
 
 
 def scheduled_landing_run(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, cutover: datetime = CUTOVER
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, cutover: datetime | None = CUTOVER
 ) -> DataFrame:
     """Run all five incremental loads in order; one that fails is reported and the rest still run."""
     summary = land_all_sources(Exports(spark, data_dir), Store(spark, out_dir), cutover)
@@ -73,17 +73,18 @@ def warehouse_incremental_refresh(
     *,
     out_dir: str | None = None,
     today: date = TODAY,
-    cutover: datetime = CUTOVER,
+    cutover: datetime | None = CUTOVER,
     from_landed: bool = False,
     side_feeds: Collection[str] = SIDE_FEEDS,
 ) -> DataFrame:
     """Refresh seventeen tables by key and rebuild the rest; report what happened to each table.
 
-    Where ``out_dir`` holds no warehouse yet, it is first built as of ``cutover``.
+    Where ``out_dir`` holds no warehouse yet, it is first built as of ``cutover``. With no cutover,
+    or ``from_landed``, a missing table takes its whole source instead.
     """
     exports, store = Exports(spark, data_dir), Store(spark, out_dir)
     sources = _sources_with(side_feeds)
-    if not from_landed and not store.table(LOGS, BUILD_LOG).exists():
+    if cutover and not from_landed and not store.table(LOGS, BUILD_LOG).exists():
         build_warehouse(exports.before(cutover), store, today, sources=sources)
     log = build_warehouse(
         exports, store, today, sources=sources, from_landed=from_landed, incrementally=True
@@ -97,7 +98,7 @@ def marketplace_land_and_build(
     *,
     out_dir: str | None = None,
     today: date = TODAY,
-    cutover: datetime = CUTOVER,
+    cutover: datetime | None = CUTOVER,
     lookback_days: int = STAND_ALONE_LOOKBACK_DAYS,
 ) -> DataFrame:
     """Land the marketplace and, if that worked, rebuild its models; sum orders by day and status."""
@@ -123,7 +124,7 @@ def procurement_land_and_build(
     *,
     out_dir: str | None = None,
     today: date = TODAY,
-    cutover: datetime = CUTOVER,
+    cutover: datetime | None = CUTOVER,
     lookback_days: int = STAND_ALONE_LOOKBACK_DAYS,
 ) -> DataFrame:
     """Land procurement and, if that worked, rebuild its models; sum orders by month."""
@@ -156,10 +157,16 @@ def dashboard_refresh(
     today: date = TODAY,
     period: Period | None = None,
     service_lines: Collection[str] = (),
+    from_gold: bool = False,
 ) -> DataFrame:
-    """Store every dashboard report and export seven as CSV; return each export's count and total."""
+    """Store every dashboard report and export seven as CSV; return each export's count and total.
+
+    The six finance facts are written first, unless ``from_gold`` takes those that ``out_dir`` has.
+    """
     vault, store = Vault.over(spark, data_dir), Store(spark, out_dir)
-    totals = refresh_dashboard(vault, store, today, period or year_to_date(today), service_lines)
+    if not from_gold:
+        write_finance_facts(vault, store, today)
+    totals = refresh_dashboard(store, vault["bank.accounts"], today, period or year_to_date(today), service_lines)
     return totals.toDF("export_name", "row_count", "amount_total")
 
 

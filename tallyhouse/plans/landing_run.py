@@ -34,7 +34,7 @@ _RUN_LOG_SCHEMA = """
 """
 
 
-def land_all_sources(exports: Exports, store: Store, cutover: datetime) -> DataFrame:
+def land_all_sources(exports: Exports, store: Store, cutover: datetime | None) -> DataFrame:
     """Run each source in turn, whatever became of those before it; log and return the summary."""
     rows = []
     for run_order, (source, (update, main_table)) in enumerate(SOURCES.items(), 1):

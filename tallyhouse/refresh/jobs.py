@@ -1,6 +1,7 @@
 """Jobs that refresh one table under ``out_dir`` and return it, with ``refreshed`` on the new rows.
 
-A table that does not exist yet is first built from the rows fetched before ``cutover``.
+A table that does not exist yet is first built from the rows fetched before ``cutover``, or from the
+whole source if that is None.
 """
 
 from datetime import date, datetime
@@ -22,7 +23,7 @@ from tallyhouse.vault.entity import unreadable_values
 
 
 def refresh_marketplace_orders(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, cutover: datetime = CUTOVER
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, cutover: datetime | None = CUTOVER
 ) -> DataFrame:
     """Refresh the vault's marketplace orders, replacing those updated after its mark."""
     refresh = SingleRefresh(Exports(spark, data_dir), Store(spark, out_dir), cutover)
@@ -40,7 +41,7 @@ def refresh_marketplace_orders(
 
 
 def refresh_procurement_lines(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, cutover: datetime = CUTOVER
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, cutover: datetime | None = CUTOVER
 ) -> DataFrame:
     """Refresh the vault's procurement lines and receipts, replacing each changed order whole."""
     refresh = SingleRefresh(Exports(spark, data_dir), Store(spark, out_dir), cutover)
@@ -63,7 +64,7 @@ def refresh_procurement_lines(
 
 
 def refresh_bank_transactions(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, cutover: datetime = CUTOVER
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, cutover: datetime | None = CUTOVER
 ) -> DataFrame:
     """Refresh the vault's bank transactions by initiation time; log the values that did not parse."""
     refresh = SingleRefresh(Exports(spark, data_dir), Store(spark, out_dir), cutover)
@@ -79,7 +80,7 @@ def refresh_order_line_items(
     data_dir: str,
     *,
     out_dir: str | None = None,
-    cutover: datetime = CUTOVER,
+    cutover: datetime | None = CUTOVER,
     today: date = TODAY,
 ) -> DataFrame:
     """Refresh the line item report by order reference and product; removed products linger."""
@@ -99,7 +100,7 @@ def refresh_order_line_items(
 
 
 def refresh_platform_fee(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, cutover: datetime = CUTOVER
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, cutover: datetime | None = CUTOVER
 ) -> DataFrame:
     """Refresh daily fees and wallet balances, recomputing every affected total in full.
 

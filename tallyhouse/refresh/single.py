@@ -30,7 +30,7 @@ class SingleRefresh:
 
     exports: Exports
     store: Store
-    cutover: datetime
+    cutover: datetime | None
 
     def vault_table(self, name: str) -> Refreshed:
         table = self.store.table(BUSINESS_VAULT, name)

@@ -18,6 +18,9 @@ DAYS_PER_YEAR = 365
 # The alert that is raised when more than this percentage of receivables is overdue, gravest first.
 ALERT_LEVELS = {"error": 30, "warning": 15}
 
+# The id also lets the sort split a day that has very many invoices.
+OLDEST_FIRST = ("invoice_date", "order_id")
+
 _IS_OVERDUE = f"bucket = {literal(OVERDUE_BUCKET)}"
 _COUNTS = {"invoices": "count(*)", "customers": "count(DISTINCT customer_id)"}
 
@@ -78,7 +81,7 @@ def detail(receivables: DataFrame) -> DataFrame:
         "days_outstanding",
         "bucket",
         "amount",
-    ).orderBy("invoice_date", "order_id")
+    ).orderBy(*OLDEST_FIRST)
 
 
 def overdue(receivables: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Of a key that a JSON object repeats, take the last value instead of calling the object invalid.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -23,7 +25,7 @@ def build_session(
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to spark-submit applies.
 
-    The library needs none of these settings for right results and runs on any classic session.
+    The jobs also run on any other classic session, whatever its time zone and ANSI mode.
     """
     builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.expressions import label_by_value, literal, named, one_of
-from tallyhouse.functions.json_text import is_object, member, parse_json
+from tallyhouse.functions.json_text import is_object, member, parse_json, quote_numbers
 from tallyhouse.functions.parsing import BIGINT, MONEY, TEXT, TIME
 from tallyhouse.operators.projection import Field
 from tallyhouse.operators.ranking import latest_per_key
@@ -141,7 +141,9 @@ def open_pages(pages: DataFrame) -> DataFrame:
 
     A page is good if its status is 200 and its payload a valid JSON object.
     """
-    body = parse_json("IF(http_status = 200, payload, NULL)", "struct<data: variant>")
+    # The bank's amounts are landed as text, and must read as on its statements.
+    payload = f"IF(provider = 'bank', {quote_numbers('payload', ('amount', 'fee'))}, payload)"
+    body = parse_json(f"IF(http_status = 200, {payload}, NULL)", "struct<data: variant>")
     list_key = f"coalesce({label_by_value('feed', LIST_KEYS)}, feed)"
     listed = f"""coalesce(
         try_variant_get(body.data, '$', 'array<variant>'),

@@ -24,7 +24,7 @@ def read_documents(exports: Exports, collections: Collection[str] | None = None)
     """Every fetched version of every document, parsed into ``record``. None means all collections."""
     log = exports.read("store_documents")
     if collections is not None:
-        log = log.where(one_of("collection_name", collections) if collections else "false")
+        log = log.where(one_of("collection_name", collections))
     parsed = evaluate_once(log, record=parse_json("doc")).drop("doc")
     identified = evaluate_once(parsed, document_id=member_of_kind("record", "_id", TEXT))
     return identified.where("document_id IS NOT NULL")

@@ -50,4 +50,4 @@ class Incremental:
         if self.totals:
             changed = f"bool_or({changed}) OVER (PARTITION BY {', '.join(self.keys)})"
         changes = rebuilt.select("*", *named(_changed=changed)).where("_changed").drop("_changed")
-        return table.replace_keys(changes, self.keys, nulls_match=self.totals)
+        return table.replace_keys(changes, self.keys, cluster_by=self.changed_at, nulls_match=self.totals)

@@ -17,9 +17,10 @@ from tallyhouse.functions.json_text import member, member_of_kind
 from tallyhouse.functions.parsing import BIGINT, BOOLEAN, DOUBLE, FRACTION, TEXT
 from tallyhouse.functions.text import SENTINELS
 from tallyhouse.operators.evolution import common_type
-from tallyhouse.operators.projection import JSON_KEY, Field
+from tallyhouse.operators.projection import JSON_KEY, Field, stored_fields
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.sources.schemas import FETCH_COLUMNS
+from tallyhouse.sources.tables import Table
 
 # More keys than this means that a source uses values as keys, and no table can hold it.
 MAX_COLUMNS = 5000
@@ -75,6 +76,12 @@ def discover(packed: DataFrame, table_column: str) -> dict[str, dict[str, str |
     return tables
 
 
+def fields_of(table: Table) -> list[Field]:
+    """The columns that a raw table already has for JSON keys; none if it does not exist."""
+    version = table.version()
+    return stored_fields(version.schema) if version else []
+
+
 def plan_fields(known: Sequence[Field], found: Mapping[str, str | None]) -> list[Field]:
     """The ``known`` fields followed by a field for every other key that was ``found``.
 

@@ -9,6 +9,8 @@ MARKETPLACE = "marketplace"
 PROCUREMENT = "procurement"
 SERVICE_LINES = (MARKETPLACE, PROCUREMENT)
 
+# The layers of a store.
+STAGING = "staging"
 RAW = "raw"
 RAW_VAULT = "raw_vault"
 BUSINESS_VAULT = "business_vault"

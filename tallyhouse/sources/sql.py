@@ -62,6 +62,12 @@ def json_of(value: str, kind: str) -> str:
     return f"CASE WHEN json_type(try_cast({value} AS JSON)) = '{kind}' THEN try_cast({value} AS JSON) END"
 
 
+def sorted_json(value: str) -> str:
+    """Text that is a JSON object or array with its keys sorted, as Spark writes it; other text as it is."""
+    nested = f"coalesce({json_of(value, 'OBJECT')}, {json_of(value, 'ARRAY')})"
+    return f"coalesce(json_normalize({nested})::VARCHAR, {value})"
+
+
 def total(value: str, where: str = "true") -> str:
     """A sum of money, 0 if empty."""
     return f"coalesce(sum({value}) FILTER ({where}), 0)::DECIMAL(28,2)"

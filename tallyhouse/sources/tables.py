@@ -8,14 +8,16 @@ a job that stops midway leaves the table as it was. A table has one writer at a
 from __future__ import annotations
 
 import json
+import re
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -32,9 +34,6 @@ SMALL_FILE_BYTES = 8 * 1024 * 1024
 
 NO_PROGRESS = "NULL"
 
-# Joins stored rows to the keys of a batch, in the way named by the third argument.
-KeyJoin = Callable[[DataFrame, DataFrame, str], DataFrame]
-
 
 @dataclass(frozen=True)
 class Version:
@@ -88,24 +87,27 @@ class Table:
 
     def append(self, rows: DataFrame, *, progress: str = NO_PROGRESS) -> Change:
         """Add ``rows`` to the table, creating or widening it as needed."""
-        return self._merge(rows, (), None, progress)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], *, progress: str = NO_PROGRESS) -> Change:
-        """Insert or replace ``rows`` in a table that, like them, has one row per key."""
-        return self._merge(rows, keys, lambda stored, batch, how: stored.join(batch, [*keys], how), progress)
+        return self._merge(rows, None, progress)
 
-    def replace_keys(self, rows: DataFrame, keys: Sequence[str], *, nulls_match: bool = False) -> Change:
-        """Delete all stored rows whose key occurs in ``rows``, then insert all of ``rows``.
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], *, cluster_by: str | None = None, progress: str = NO_PROGRESS
+    ) -> Change:
+        """Insert or replace ``rows`` in a table that, like them, has one row per key.
 
-        A key may have any number of rows on either side.
+        The rewritten part of a large table is laid out in ranges of ``cluster_by``. If that is a row's
+        age, settled rows gather in files that later batches leave alone.
         """
+        return self._merge(rows, _Matching(keys, cluster_by), progress)
 
-        def join(stored: DataFrame, batch: DataFrame, how: str) -> DataFrame:
-            return balanced_join(
-                stored, batch.distinct(), keys, how, spread_by=stored.columns, nulls_match=nulls_match
-            )
+    def replace_keys(
+        self, rows: DataFrame, keys: Sequence[str], *, cluster_by: str | None = None, nulls_match: bool = False
+    ) -> Change:
+        """Delete all stored rows whose key occurs in ``rows``, then insert all of ``rows``.
 
-        return self._merge(rows, keys, join, NO_PROGRESS)
+        Unlike in an upsert, a key may have any number of rows on either side.
+        """
+        matching = _Matching(keys, cluster_by, keys_repeat=True, nulls_match=nulls_match)
+        return self._merge(rows, matching, NO_PROGRESS)
 
     def clear(self) -> None:
         """Leave the table without rows and without saved progress."""
@@ -122,7 +124,7 @@ class Table:
         names = SharedPath(self.spark, f"{self.folder}/data/*").matching_names()
         return [f"{self.folder}/data/{name}" for name in names if name not in used]
 
-    def _merge(self, rows: DataFrame, keys: Sequence[str], join: KeyJoin | None, progress: str) -> Change:
+    def _merge(self, rows: DataFrame, matching: _Matching | None, progress: str) -> Change:
         old = self.version()
         if old is None:
             return self.replace(rows, progress=progress)
@@ -131,35 +133,45 @@ class Table:
         batch = self._write(conform(rows, schema), progress)
         if batch.rows == 0:
             return Change(self, old, old, batch.path, 0)
-        batch_keys = self.scan(schema, [batch.path]).select(*keys)
+        paths, kept = self._carry_over(old, schema, self.scan(schema, [batch.path]), matching)
+        new = self._commit(old, schema, [*paths, batch.path], kept + batch.rows, batch.progress)
+        return Change(self, old, new, batch.path, batch.rows)
 
-        if changes_types(old.schema, schema) or (join and old.rows <= SMALL_TABLE_ROWS):
+    def _carry_over(
+        self, old: Version, schema: StructType, batch: DataFrame, matching: _Matching | None
+    ) -> tuple[Sequence[str], int]:
+        """The paths and the number of the stored rows that outlive ``batch``, rewritten where they must be."""
+        is_large = old.rows > SMALL_TABLE_ROWS
+        if changes_types(old.schema, schema) or (matching and not is_large):
             stale, paths, kept = old.paths, [], 0
-        elif join:
-            stale, paths, kept = self._sort_out_files(old, batch_keys, join)
+        elif matching:
+            stale, paths, kept = self._sort_out_files(old, batch, matching)
         else:
             stale, paths, kept = [], old.paths, old.rows
+        if not stale:
+            return paths, kept
 
-        if stale:
-            stored = conform(self.scan(old.schema, stale), schema)
-            survivors = self._write(join(stored, batch_keys, "left_anti") if join else stored, NO_PROGRESS)
-            paths, kept = [*paths, survivors.path], kept + survivors.rows
-        new = self._commit(old, schema, [*paths, batch.path], kept + batch.rows, batch.progress)
-        return Change(self, old, new, batch.path, batch.rows)
+        survivors = conform(self.scan(old.schema, stale), schema)
+        if matching:
+            survivors = matching.join(survivors, batch, "left_anti")
+            if is_large and matching.cluster_by:
+                survivors = survivors.repartitionByRange(matching.cluster_by, *matching.keys)
+        rewritten = self._write(survivors, NO_PROGRESS)
+        return [*paths, rewritten.path], kept + rewritten.rows
 
     def _sort_out_files(
-        self, old: Version, batch_keys: DataFrame, join: KeyJoin
+        self, old: Version, batch: DataFrame, matching: _Matching
     ) -> tuple[list[str], list[str], int]:
         """The files to rewrite, the paths to keep and the rows in those, found from the keys alone."""
         stored = self.scan(old.schema, old.paths).select(
-            *batch_keys.columns,
+            *matching.keys,
             *named(
                 _file="substring_index(_metadata.file_path, '/', -2)",
                 _small=f"_metadata.file_size < {SMALL_FILE_BYTES}",
             ),
         )
         files = stored.groupBy("_file", "_small").count().collect()
-        touched = join(stored.where("NOT _small"), batch_keys, "left_semi").select("_file")
+        touched = matching.join(stored.where("NOT _small"), batch, "left_semi").select("_file")
         stale = {file for file, small, _ in files if small}
         stale.update(file for (file,) in touched.distinct().collect())
         kept = {file: count for file, _, count in files if file not in stale}
@@ -183,6 +195,23 @@ class Table:
         return new
 
 
+class _Matching(NamedTuple):
+    """How the rows of a batch find the stored rows that they replace."""
+
+    keys: Sequence[str]
+    cluster_by: str | None
+    keys_repeat: bool = False
+    nulls_match: bool = False
+
+    def join(self, stored: DataFrame, batch: DataFrame, how: str) -> DataFrame:
+        changed = batch.select(*self.keys)
+        if not self.keys_repeat:
+            return stored.join(changed, [*self.keys], how)
+        return balanced_join(
+            stored, changed.distinct(), self.keys, how, spread_by=stored.columns, nulls_match=self.nulls_match
+        )
+
+
 class _Written(NamedTuple):
     path: str
     rows: int
@@ -217,15 +246,15 @@ class Change:
 
     def flagged(self, column: str) -> DataFrame:
         """The table, with a boolean ``column`` that is true in the rows this write brought."""
-        written = self._written().select("*", *named(**{column: "true"}))
-        return self._kept().select("*", *named(**{column: "false"})).unionByName(written)
+        written = self._written().withColumn(column, F.lit(True))
+        return self._kept().withColumn(column, F.lit(False)).unionByName(written)
 
     def with_action(self, key: str) -> DataFrame:
         """The table, with an ``action`` of 'inserted', 'updated' or 'kept' in every row."""
         old = self.table.scan(self.before.schema, self.before.paths) if self.before else self._kept()
-        known = old.selectExpr(key, "'updated' AS action")
-        written = self._written().join(known, key, "left").fillna({"action": "inserted"})
-        return self._kept().selectExpr("*", "'kept' AS action").unionByName(written)
+        compared = self._written().join(old.selectExpr(key, "true AS _known"), key, "left")
+        written = compared.withColumn("action", F.expr("IF(_known, 'updated', 'inserted')")).drop("_known")
+        return self._kept().withColumn("action", F.lit("kept")).unionByName(written)
 
     def _written(self) -> DataFrame:
         return self.table.scan(self.after.schema, [self.batch_path] if self.rows_written else [])
@@ -248,6 +277,16 @@ class Store:
     def table(self, layer: str, name: str) -> Table:
         return Table(self.spark, f"{self.folder}/{layer}/{quote(name, safe='')}")
 
+    def tables(self, layer: str) -> dict[str, Table]:
+        """The tables that have been written to a layer, by name."""
+        names = map(unquote, SharedPath(self.spark, f"{self.folder}/{layer}/*").matching_names())
+        return {name: table for name in names if (table := self.table(layer, name)).exists()}
+
+    def register_views(self, layer: str) -> None:
+        """Make a layer's current tables available to ``spark.sql``, as ``<layer>_<name>``."""
+        for name, table in self.tables(layer).items():
+            table.read().createOrReplaceTempView(re.sub(r"\W", "_", f"{layer}_{name}"))
+
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows, such as those of a run log, as a frame that needs no Python worker to read."""

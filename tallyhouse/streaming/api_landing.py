@@ -4,16 +4,19 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.expressions import literal, named
 from tallyhouse.functions.parsing import MONEY
-from tallyhouse.landing.feeds import StagedPages, land_feeds, page_entries, rejects_table
+from tallyhouse.landing.feeds import land_feeds
+from tallyhouse.landing.loads import Load, raise_if_failed
 from tallyhouse.operators.projection import Field, typed_columns
 from tallyhouse.operators.shaping import stacked
 from tallyhouse.sources.api_pages import Feed, feed_named
 from tallyhouse.sources.folders import materialise, scratch_folder
+from tallyhouse.sources.records import fields_of
 from tallyhouse.sources.registry import LOGS, RAW
 from tallyhouse.sources.schemas import FETCH_COLUMNS
+from tallyhouse.sources.staged_pages import StagedPages, page_entries
 from tallyhouse.sources.tables import Store, Table, small_frame
-from tallyhouse.steps import StepsFailed, utc_now
-from tallyhouse.streaming.upserts import newer_than_stored
+from tallyhouse.steps import utc_now
+from tallyhouse.streaming.upserts import upsert_newer
 
 BATCH_LOG = "stream.batches"
 _BATCH_LOG_SCHEMA = """
@@ -31,24 +34,24 @@ def land_pages(store: Store, pages: DataFrame, batch_id: int) -> None:
 
     A failed feed fails the batch, so that the checkpoint does not move past its pages.
     """
-
-    def newer(feed: Feed, table: Table, rows: DataFrame) -> DataFrame:
-        return newer_than_stored(rows, table, feed.id_field.column)
-
     with scratch_folder(store.spark) as scratch:
         staged = StagedPages(materialise(page_entries(pages, typed_feeds=()), scratch))
+
+        def upsert(feed: Feed, table: Table) -> Load:
+            change = upsert_newer(table, staged.table(feed, fields_of(table)), feed.id_field.column)
+            return Load(feed.table, change, set_aside=staged.set_aside(feed))
+
         feeds = [feed.untyped() for feed in staged.feeds]
-        loads = land_feeds(staged, store, feeds, rejects_table("stream"), prepare=newer)
+        loads = land_feeds(staged, store, "stream", feeds, upsert)
 
     rows, run_at = [], utc_now()
     for feed in feeds:
         load = loads[feed.table]
-        counts = (load.rows_fetched, load.failed_pages, load.rejected_records)
+        counts = (load.rows_fetched, *load.set_aside)
         rows.append((batch_id, feed.provider, feed.name, *counts, load.status, load.error, run_at))
     log = small_frame(store.spark, rows, _BATCH_LOG_SCHEMA)
     store.table(LOGS, BATCH_LOG).upsert(log, ["batch_id", "provider", "feed"])
-    if errors := {table: load.error for table, load in loads.items() if load.error}:
-        raise StepsFailed(errors)
+    raise_if_failed(loads)
 
 
 def landed_records(store: Store) -> DataFrame:

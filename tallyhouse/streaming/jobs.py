@@ -8,8 +8,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.expressions import named
-from tallyhouse.gold.procurement import MILESTONES
 from tallyhouse.landing.marketplace import ORDERS, raw_orders
 from tallyhouse.narrations.rules import RuleBook
 from tallyhouse.operators.ranking import latest_per_key
@@ -17,8 +15,9 @@ from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.registry import LIVE, LOGS, RAW
 from tallyhouse.sources.tables import Store
 from tallyhouse.streaming import api_landing, bank
+from tallyhouse.streaming.milestones import track_milestones
 from tallyhouse.streaming.runner import run_stream
-from tallyhouse.streaming.upserts import newer_than_stored
+from tallyhouse.streaming.upserts import upsert_newer
 
 
 def stream_order_upsert(
@@ -33,8 +32,7 @@ def stream_order_upsert(
     table = Store(spark, out_dir).table(RAW, ORDERS)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        latest = raw_orders(latest_per_key(batch, ["order_id"]))
-        table.upsert(newer_than_stored(latest, table, "order_id"), ["order_id"])
+        upsert_newer(table, raw_orders(latest_per_key(batch, ["order_id"])), "order_id")
 
     orders = Exports(spark, data_dir).stream("market_orders", files_per_batch)
     return run_stream(orders, table, upsert, every).select(
@@ -115,10 +113,4 @@ def stream_order_milestones(
     """Track each procurement order's milestones and current stage from events in any order."""
     table = Store(spark, out_dir).table(LIVE, "order_milestones")
     events = Exports(spark, data_dir).stream("procure_timelines", files_per_batch)
-    last_title = "max_by(title, struct(created_at, event_id)) FILTER (WHERE created_at IS NOT NULL)"
-    figures = named(
-        event_count="count(*)", first_event_at="min(created_at)", **MILESTONES, last_title=last_title
-    )
-    # The state store keeps one small row per order, and each batch emits only those it changed.
-    orders = events.where("order_id IS NOT NULL").groupBy("order_id").agg(*figures)
-    return run_stream(orders, table, lambda changed, _: table.upsert(changed, ["order_id"]), every)
+    return run_stream(events, table, partial(track_milestones, table), every).drop("last_event")

@@ -17,14 +17,10 @@ def run_stream(
     With an interval such as '1 minute' for ``every``, keep looking for new files until stopped.
     The checkpoint lies in the table's folder, so the two can only be moved or dropped together.
     """
-    writer = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{table.folder}/checkpoint")
-        .foreachBatch(write_batch)
-    )
+    writer = stream.writeStream.option("checkpointLocation", f"{table.folder}/checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    writer.start().awaitTermination()
+    writer.foreachBatch(write_batch).start().awaitTermination()
     if not table.exists():
-        # No file has arrived yet. An empty batch gives the table its columns.
-        write_batch(table.scan(stream.schema, []), 0)
+        # No file has arrived yet. An empty batch, numbered before the first, gives the table its columns.
+        write_batch(table.scan(stream.schema, []), -1)
     return table.read()

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.amounts import total
 from tallyhouse.functions.expressions import literal, named
+from tallyhouse.landing.loads import upsert_fetched
 from tallyhouse.operators.shaping import stacked
 from tallyhouse.sources.folders import materialise, scratch_folder
-from tallyhouse.sources.tables import Table
+from tallyhouse.sources.tables import Change, Table
 
 
 def stored_rows_of(rows: DataFrame, table: Table, key: str) -> DataFrame:
@@ -26,6 +27,11 @@ def newer_than_stored(rows: DataFrame, table: Table, key: str) -> DataFrame:
     return compared.where("stored_seq IS NULL OR load_seq > stored_seq").drop("stored_seq")
 
 
+def upsert_newer(table: Table, rows: DataFrame, key: str) -> Change:
+    """Upsert those of ``rows``, one per key, that are newer than what the table holds."""
+    return upsert_fetched(table, newer_than_stored(rows, table, key), key)
+
+
 @dataclass(frozen=True)
 class LiveTotals:
     """A table of ``totals`` that follows a table of ``transactions`` whose rows may be replaced.
@@ -61,7 +67,7 @@ class LiveTotals:
                     replaced = stored_rows_of(winners, self.transactions, "txn_id")
                     parts += [self._signed(replaced, -1), self.totals.read()]
                 self.totals.replace(self._added_up(stacked(*parts)), progress=literal(upcoming))
-            self.transactions.upsert(winners, ["txn_id"])
+            upsert_fetched(self.transactions, winners, "txn_id")
 
     def _signed(self, transactions: DataFrame, sign: int) -> DataFrame:
         amounts = {amount: f"{sign} * {amount}" for amount in self.amounts}

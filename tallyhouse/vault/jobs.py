@@ -1,6 +1,6 @@
 """Jobs that write vault tables under ``out_dir`` and return a view of what they wrote."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +45,7 @@ def raw_vault_build(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     """Copy every exported table and collection into the raw vault; list each row's id and stamps."""
     store, load_time = Store(spark, out_dir), utc_now()
 
-    def copy(table: str, read) -> DataFrame:
+    def copy(table: str, read: Callable[[], DataFrame]) -> DataFrame:
         return store.table(RAW_VAULT, table).replace(stamped(table, read(), load_time)).read()
 
     with scratch_folder(spark) as scratch:

@@ -72,6 +72,7 @@ MENU_CATEGORIES = Entity(
     fields=(
         Field("category_id", "_id", is_id=True),
         Field("category_name", "name"),
+        Field("slug", "slug"),
         Field("description", "description"),
         Field("customer_id", "customer"),
         Field("branch_id", "branch"),
@@ -84,12 +85,17 @@ DISHES = Entity(
         Field("product_id", "_id", is_id=True),
         Field("product_name", "name"),
         Field("description", "description"),
+        Field("slug", "slug"),
+        Field("image", "image"),
         Field("unit_price", "unitPrice", MONEY),
+        Field("stock_value", "totalPrice", MONEY),
         Field("unit", "unit"),
         Field("quantity", "quantity", BIGINT),
         Field("new_quantity", "newQuantity", BIGINT),
         Field("low_stock_level", "lowStockLevel", BIGINT),
+        Field("stock_history", "timeline"),
         Field("is_in_stock", "inStock", BOOLEAN),
+        Field("is_low_stock", "isLowStock", BOOLEAN),
         Field("is_active", "active", BOOLEAN),
         Field("customer_id", "customer"),
         Field("branch_id", "branch"),
@@ -104,6 +110,10 @@ DINERS = Entity(
         Field("last_name", "lastName"),
         Field("email", "email"),
         Field("phone_number", "phoneNumber"),
+        Field("born_at", "dateOfBirth", TIME),
+        Field("profile_photo", "profilePhoto"),
+        Field("customer_id", "customer"),
+        Field("channel", "channel"),
         Field("is_active", "active", BOOLEAN),
         Field("is_unsubscribed", "unsubscribed", BOOLEAN),
         *DOCUMENT_FIELDS,
@@ -126,6 +136,11 @@ DISCOUNTS = Entity(
         Field("usage_limit", "usageLimit", BIGINT),
         Field("usage_count", "usageCount", BIGINT),
         Field("applicable_items", "applicableItems"),
+        Field("minimum_item_quantity", "minQuantityPerItem", BIGINT),
+        Field("combo_items", "comboItems"),
+        Field("allows_partial_combo", "partialComboAllowed", BOOLEAN),
+        Field("partial_combo_threshold", "partialComboThreshold", DOUBLE),
+        Field("is_for_first_orders", "isFirstTimeUserOnly", BOOLEAN),
         Field("is_active", "active", BOOLEAN),
         Field("customer_id", "customer"),
         *DOCUMENT_FIELDS,
@@ -138,6 +153,8 @@ WALLETS = Entity(
         Field("customer_id", "customer"),
         Field("branch_id", "branch"),
         Field("is_active", "active", BOOLEAN),
+        Field("wallet_ref", "reference"),
+        Field("account", "account"),
         Field("balance", "balance", MONEY),
         Field("current_balance", "currentBalance", MONEY),
         Field("temp_balance", "tempBalance", MONEY),
@@ -150,6 +167,7 @@ LEDGER_ENTRIES = Entity(
         Field("entry_id", "_id", is_id=True),
         Field("amount", "amount", MONEY),
         Field("entry_type", "type"),
+        Field("revenue_account", "revenueAccount"),
         Field("description", "description"),
         Field("order_ref", "reference"),
         *DOCUMENT_FIELDS,

@@ -9,7 +9,6 @@ from typing import TypeVar
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.expressions import identifier, literal, named
-from tallyhouse.landing.feeds import StagedPages, page_entries
 from tallyhouse.sources.api_pages import read_pages
 from tallyhouse.sources.documents import StagedDocuments, read_documents
 from tallyhouse.sources.exports import Exports
@@ -24,6 +23,7 @@ from tallyhouse.sources.registry import (
     RAW,
     system_of,
 )
+from tallyhouse.sources.staged_pages import StagedPages, page_entries
 from tallyhouse.sources.tables import Store
 
 T = TypeVar("T")

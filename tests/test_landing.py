@@ -2,13 +2,12 @@
 
 import json
 from datetime import datetime
-from pathlib import Path
 
 import pytest
 
-from tallyhouse.landing import feeds, jobs, sql
+from tallyhouse.landing import jobs, sql
 from tallyhouse.plans.jobs import scheduled_landing_run
-from tallyhouse.sources.registry import LOGS, RAW
+from tallyhouse.sources.registry import LOGS, RAW, STAGING
 from tallyhouse.sources.tables import Table
 from tallyhouse.steps import StepsFailed
 from tests.support import assert_matches_sql, failing, rows_of, write_export, write_exports
@@ -115,7 +114,7 @@ def test_a_stopped_full_load_goes_on_from_its_saved_progress(spark, store, awkwa
     def load():
         return jobs.bank_full_load(spark, awkward_dir, out_dir=store.folder, pages_per_step=100)
 
-    staging = store.table(feeds.STAGING, "bank")
+    staging = store.table(STAGING, "bank")
     with failing(Table, "append", "staging/bank", after=1), pytest.raises(OSError):
         load()
     first_step = staging.version()
@@ -147,6 +146,15 @@ def test_bad_pages_and_records_are_set_aside_with_a_reason(spark, store, tmp_pat
     assert logged(store, "rows_fetched", "failed_pages", "rejected_records") == [(1, 3, 2)]
 
 
+def test_bare_bank_amounts_land_as_written(spark, tmp_path):
+    payload = r'{"data": [{"id": "a", "amount": 10.50, "status": "\"amount\": 1.0,"}, {"id": "b", "amount":1e3}]}'
+    data_dir = write_exports(tmp_path, api_pages=[page(1, payload, "bank")])
+    assert rows_of(jobs.bank_full_load(spark, data_dir), "amount", "status") == [
+        ("10.50", '"amount": 1.0,'),
+        ("1e3", None),
+    ]
+
+
 def test_without_a_stored_table_the_load_is_a_full_one(spark, store, tmp_path):
     write_export(tmp_path / "api_pages.parquet", "api_pages", [page(1, [{"id": 1, "created_at": "soon"}])])
     landed = jobs.card_gateway_incremental_load(spark, str(tmp_path), out_dir=store.folder)
@@ -171,7 +179,7 @@ def test_a_failed_source_is_caught_up_by_the_next_scheduled_run(spark, store, aw
     assert rows_of(second.where("status != 'empty'"), "source", "status") == [("procurement", "success")]
     assert store.table(LOGS, "landing_runs").read().where("duration_seconds > 0").count() == 10
 
-    for folder in Path(store.folder, RAW).iterdir():
-        rows = Table(spark, str(folder)).read()
+    for name, table in store.tables(RAW).items():
+        rows = table.read()
         keys = rows_of(rows, "line_key" if "line_key" in rows.columns else rows.columns[0])
-        assert len(keys) == len(set(keys)) > 0, folder.name
+        assert len(keys) == len(set(keys)) > 0, name

@@ -2,6 +2,7 @@
 
 import shutil
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -57,6 +58,18 @@ def test_a_stream_can_start_before_any_file_has_arrived(spark, awkward_dir, tmp_
     assert getattr(jobs, name)(spark, str(tmp_path)).isEmpty()
 
 
+@pytest.mark.parametrize("name", ["stream_order_milestones", "stream_cash_position"])
+def test_a_batch_that_was_written_but_not_checkpointed_counts_once(spark, store, awkward_dir, name):
+    def stop_after_writing(*arguments, **options):
+        upsert(*arguments, **options)
+        raise OSError("stopped by the test")
+
+    upsert, job = Table.upsert, getattr(jobs, name)
+    with patch.object(Table, "upsert", stop_after_writing), pytest.raises(StreamingQueryException):
+        job(spark, awkward_dir, out_dir=store.folder)
+    assert_matches_sql(job(spark, awkward_dir, out_dir=store.folder), getattr(sql, name.upper()), awkward_dir)
+
+
 def test_streamed_pages_that_cannot_land_are_kept_with_their_reason(spark, store, awkward_dir):
     landed = jobs.stream_api_landing(spark, awkward_dir, out_dir=store.folder)
     reasons = rows_of(store.table(LOGS, "stream.rejects").read().select("rejection").distinct())

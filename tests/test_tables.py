@@ -12,7 +12,7 @@ from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.folders import materialise, new_folder, scratch_folder
 from tallyhouse.sources.incremental import Incremental
 from tallyhouse.sources.tables import Store, small_frame
-from tests.support import rows_of
+from tests.support import rows_of, settings
 
 
 @pytest.fixture
@@ -77,6 +77,19 @@ def test_a_large_table_rewrites_only_the_files_that_a_batch_touches(spark, table
     assert table.version().rows == len(expected)
 
 
+def test_old_rows_of_a_large_table_come_to_rest(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "SMALL_TABLE_ROWS", 0)
+    monkeypatch.setattr(tables, "SMALL_FILE_BYTES", 0)
+    rows = spark.range(800).selectExpr("md5(string(id)) AS key", "id AS age")
+    table.replace(rows.repartition(8, "key"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        first, second = (
+            set(table.upsert(rows.where(f"age >= {start}"), ["key"], cluster_by="age").read().inputFiles())
+            for start in (740, 700)
+        )
+    assert len(first & second) == 7 and rows_of(table.read()) == rows_of(rows)
+
+
 def test_a_refresh_takes_only_rows_strictly_after_the_mark(spark, table):
     def orders(*rows):
         return small_frame(spark, rows, "key string, updated_at date")
@@ -88,6 +101,12 @@ def test_a_refresh_takes_only_rows_strictly_after_the_mark(spark, table):
     assert rule.refresh(table, source).rows_written == 0
 
 
+def test_a_layer_can_be_queried_with_sql(spark, store, table, frame):
+    table.replace(frame(("a", 1), ("b", 2)))
+    store.register_views("layer")
+    assert spark.sql("SELECT sum(value) FROM layer_a_name_with_oddities").first()[0] == 3
+
+
 def test_default_output_and_scratch_lie_in_the_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert Store(spark).folder.startswith(shared) and new_folder(spark) != new_folder(spark)
