@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.audits import freshness, reconciliation
+from tallyhouse.audits import freshness, links, reconciliation
 from tallyhouse.defaults import CUTOVER
 from tallyhouse.sources.exports import Exports
 from tallyhouse.vault.business import Vault
@@ -34,3 +34,8 @@ def platform_fee_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     vault = Vault.over(spark, data_dir)
     orders, ledger = vault["marketplace.orders"], vault["marketplace.revenueledgers"]
     return reconciliation.charges_against_ledger(orders, ledger)
+
+
+def broken_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows whose restaurant, branch, diner, buyer, order, category or account is unknown."""
+    return links.broken_links(Vault.over(spark, data_dir))

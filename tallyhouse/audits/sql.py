@@ -2,10 +2,13 @@
 
 from tallyhouse.refresh.sql import refresh_of
 from tallyhouse.sources.sql import (
+    BANK_TRANSACTIONS,
     CARD_TRANSACTIONS,
     MARKET_ORDERS,
+    PROCURE_ORDERS,
     collection,
     money_field,
+    rounded,
     text_field,
     total,
     wall_clock,
@@ -84,3 +87,51 @@ FULL JOIN (
 USING (order_ref)
 WHERE order_ref IS NOT NULL AND difference != 0
 """
+
+
+def _link(table: str, column: str, target: str, uses: str, ids: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name, '{target}' AS target_table, count(*) AS linked_rows,
+    count(*) FILTER (broken) AS broken_rows, count(DISTINCT id) FILTER (broken) AS broken_ids,
+    {rounded('broken_rows', 'linked_rows')} AS broken_pct
+FROM (SELECT id, id NOT IN (SELECT {ids}) AS broken FROM (SELECT {uses}) uses (id) WHERE id IS NOT NULL)
+HAVING count(*) > 0
+"""
+
+
+_RESTAURANT_IDS = "customer_id FROM market_customers"
+_BRANCH_IDS = f"id FROM {collection('branches')}"
+_WALLETS = collection("wallets")
+
+BROKEN_LINK_AUDIT = "UNION ALL".join(
+    _link(*names.split(), *sides)
+    for names, sides in {
+        "marketplace.orders customer_id marketplace.customers": (f"customer_id FROM {MARKET_ORDERS}", _RESTAURANT_IDS),
+        "marketplace.orders branch_id marketplace.branches": (f"branch_id FROM {MARKET_ORDERS}", _BRANCH_IDS),
+        "marketplace.orders user_id marketplace.users": (
+            f"user_id FROM {MARKET_ORDERS}",
+            f"id FROM {collection('users')}",
+        ),
+        "marketplace.wallets customer_id marketplace.customers": (
+            f"{text_field('customer')} FROM {_WALLETS}",
+            _RESTAURANT_IDS,
+        ),
+        "marketplace.wallets branch_id marketplace.branches": (f"{text_field('branch')} FROM {_WALLETS}", _BRANCH_IDS),
+        "procurement.receipts customer_id procurement.customers": (
+            f"coalesce(customer_id, business_id) FROM {PROCURE_ORDERS}",
+            "customer_id FROM procure_customers",
+        ),
+        "procurement.timelines order_id procurement.receipts": (
+            "order_id FROM procure_timelines",
+            "order_id FROM procure_orders",
+        ),
+        "procurement.products category_id procurement.categories": (
+            "category_id FROM procure_products",
+            f"id FROM {collection('categories')}",
+        ),
+        "bank.transactions account_id bank.accounts": (
+            f"account_id FROM {BANK_TRANSACTIONS}",
+            "account_id FROM bank_accounts",
+        ),
+    }.items()
+)

@@ -91,14 +91,19 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job. The exit status is 1 if any of its steps failed."""
-    options = vars(build_parser().parse_args(arguments))
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("tallyhouse").setLevel(logging.INFO)
-
+    parser = build_parser()
+    options = vars(parser.parse_args(arguments))
     name, csv_folder = options.pop("job"), options.pop("csv", None)
     job = jobs()[name]
     try:
-        result = job(build_session(f"tallyhouse {name}"), **_with_periods(job, options))
+        options = _with_periods(job, options)
+    except ValueError as error:
+        parser.error(f"{error}. A period is {_PERIOD_HELP}")
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tallyhouse").setLevel(logging.INFO)
+    try:
+        result = job(build_session(f"tallyhouse {name}"), **options)
     except StepsFailed as failure:
         log.error("%s did not complete: %s", name, failure)
         return 1
@@ -116,6 +121,6 @@ def _with_periods(job: Callable[..., DataFrame], options: dict) -> dict:
     periods = standard_periods(options.get("today", TODAY))
     options = {"period": "This Year", **options}
     for name in {"period", "custom_range"}.intersection(options):
-        text = options[name]
-        options[name] = periods.get(text) or Period(*map(date.fromisoformat, text.split(":")))
+        start, _, end = options[name].partition(":")
+        options[name] = periods.get(start) or Period(date.fromisoformat(start), date.fromisoformat(end))
     return {name: value for name, value in options.items() if name in parameters}

@@ -7,15 +7,16 @@ from math import ceil
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.expressions import by_value, identifier, named
+from tallyhouse.functions.expressions import by_value, identifier, literal, named
 from tallyhouse.functions.parsing import parse_time
 from tallyhouse.landing.loads import Increment, Load, Loads, is_unread, run_loads, upsert_fetched
+from tallyhouse.operators.projection import Field, typed_columns
 from tallyhouse.operators.shaping import clear_sentinels
 from tallyhouse.sources.api_pages import RECORD_ORDER, Feed
 from tallyhouse.sources.folders import materialise, scratch_folder
 from tallyhouse.sources.records import fields_of
 from tallyhouse.sources.registry import EXPORTED_TABLES, LOGS, RAW, STAGING
-from tallyhouse.sources.schemas import VERSIONED_BY
+from tallyhouse.sources.schemas import FETCH_COLUMNS, VERSIONED_BY
 from tallyhouse.sources.staged_pages import StagedPages, page_entries
 from tallyhouse.sources.tables import Store, Table
 
@@ -23,32 +24,30 @@ from tallyhouse.sources.tables import Store, Table
 PAGES_PER_STEP = 2_000_000
 
 
-def load_provider(
-    pages: DataFrame,
-    store: Store,
-    provider: str,
-    feeds: Sequence[Feed] = (),
-    pages_per_step: int = PAGES_PER_STEP,
-) -> tuple[Loads, StagedPages]:
-    """Land all of a provider's ``pages``, of the given ``feeds`` or else of every feed among them.
-
-    Pages are parsed in steps, and each step is saved with the last page it covers. A run that was
-    stopped goes on from there; one that succeeds clears the saved progress.
+def stage_pages(pages: DataFrame, store: Store, provider: str, pages_per_step: int) -> StagedPages:
+    """The first half of a full load: parse all of a provider's ``pages``.
+
+    That is done in steps, each saved with the last page it covers. A run that was stopped goes on
+    from there.
     """
     staging = store.table(STAGING, provider)
     for last in _step_ends(pages.where(is_unread(staging)), pages_per_step):
         step = pages.where(f"{is_unread(staging)} AND load_seq <= {last}")
         staging.append(page_entries(step), progress="max(load_seq)")
-    staged = StagedPages(staging.read() if staging.exists() else page_entries(pages))
+    return StagedPages(staging.read() if staging.exists() else page_entries(pages))
+
+
+def load_staged(staged: StagedPages, store: Store, provider: str, feeds: Iterable[Feed]) -> Loads:
+    """The second half of a full load: upsert ``feeds``, and clear the saved progress if all worked."""
 
     def load(feed: Feed, table: Table) -> Load:
         change = upsert_fetched(table, staged.table(feed, fields_of(table)), feed.id_field.column)
         return Load(feed.table, change, set_aside=staged.set_aside(feed))
 
-    loads = land_feeds(staged, store, provider, feeds or staged.feeds, load)
+    loads = land_feeds(staged, store, provider, feeds, load)
     if not any(load.error for load in loads.values()):
-        staging.clear()
-    return loads, staged
+        store.table(STAGING, provider).clear()
+    return loads
 
 
 def update_feeds(
@@ -86,6 +85,13 @@ def land_feeds(
     return run_loads(store.spark, {**steps, rejects: keep_rejects})
 
 
+def stored_records(store: Store, feed: Feed, fields: Iterable[Field]) -> DataFrame:
+    """Some ``fields`` of a feed's raw table, with its provider, feed, ``record_id`` and fetch columns."""
+    rows = store.table(RAW, feed.table).read()
+    values = typed_columns(rows, [Field("record_id", feed.id_field.key, is_id=True), *fields])
+    return rows.select(*named(provider=literal(feed.provider), feed=literal(feed.name)), *values, *FETCH_COLUMNS)
+
+
 def _start_from_export(run: Increment, feed: Feed, table: Table) -> None:
     """Fill the missing table of a feed that continues an exported fetch log with that log's rows."""
     export = EXPORTED_TABLES.get(feed.table)

@@ -5,6 +5,7 @@ Every table is attempted and logged. If any failed, the job then raises ``StepsF
 
 from collections.abc import Collection
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,9 +17,9 @@ from tallyhouse.functions.parsing import MONEY, TIME
 from tallyhouse.landing import feeds, marketplace, marks, payments, procurement
 from tallyhouse.landing.api_runs import api_runs
 from tallyhouse.landing.collections import schema_changes, update_collections
-from tallyhouse.landing.loads import LOOKBACK_DAYS, IfExists, Increment, Load, conclude, load_whole, run_loads
+from tallyhouse.landing.loads import LOOKBACK_DAYS, IfExists, Increment, Load, Loads, load_whole, run_logged
 from tallyhouse.operators.projection import JSON_KEY, Field, typed_columns
-from tallyhouse.operators.shaping import stacked
+from tallyhouse.operators.shaping import listing, stacked
 from tallyhouse.sources import procurement as flatten
 from tallyhouse.sources.api_pages import (
     BANK_TRANSACTIONS,
@@ -30,7 +31,8 @@ from tallyhouse.sources.api_pages import (
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.registry import LOGS, ORDER_LINES, RAW, collection_table
 from tallyhouse.sources.schemas import FETCH_COLUMNS
-from tallyhouse.sources.tables import Store, small_frame
+from tallyhouse.sources.staged_pages import StagedPages
+from tallyhouse.sources.tables import Store
 
 _WALLET_ID = Field("txn_id", "transactionId", is_id=True)
 
@@ -44,8 +46,8 @@ def marketplace_full_load(
     if_exists: IfExists = "overwrite",
 ) -> DataFrame:
     """Land the marketplace's orders and some collections whole; count each column's values."""
-    store = Store(spark, out_dir)
-    loads = conclude(store, marketplace.load(Exports(spark, data_dir), store, collections, if_exists))
+    exports, store = Exports(spark, data_dir), Store(spark, out_dir)
+    loads = run_logged(store, "marketplace", lambda: marketplace.load(exports, store, collections, if_exists))
     documents = [
         _filled_counts(name, loads[collection_table(name)].change.read()).where("row_count > 0")
         for name in collections
@@ -63,7 +65,7 @@ def marketplace_incremental_load(
 ) -> DataFrame:
     """Bring the raw marketplace tables up to date; return the orders and what happened to each."""
     run = Increment(Exports(spark, data_dir), Store(spark, out_dir), cutover, lookback_days)
-    orders = conclude(run.store, marketplace.update(run))[marketplace.ORDERS]
+    orders = run_logged(run.store, "marketplace", lambda: marketplace.update(run))[marketplace.ORDERS]
     return orders.change.with_action("order_id").select(
         "order_id",
         "load_seq",
@@ -91,7 +93,7 @@ def procurement_full_load(
         lines = procurement.raw_lines(Exports(spark, data_dir).current("procure_orders"))
         return load_whole(store, ORDER_LINES, lines, if_exists)
 
-    landed = conclude(store, run_loads(spark, {ORDER_LINES: land_lines}))[ORDER_LINES]
+    landed = run_logged(store, ORDER_LINES, land_lines)[ORDER_LINES]
     return landed.change.read().select(
         "order_id",
         "line_no",
@@ -123,7 +125,7 @@ def procurement_incremental_load(
     """Bring the raw procurement tables up to date; return the order lines."""
     run = Increment(Exports(spark, data_dir), Store(spark, out_dir), cutover, lookback_days)
     default_time = flatten.DEFAULT_TIME if default_missing_times else None
-    lines = conclude(run.store, procurement.update(run, default_time))[ORDER_LINES]
+    lines = run_logged(run.store, "procurement", lambda: procurement.update(run, default_time))[ORDER_LINES]
     return lines.change.flagged("from_batch").select(
         "order_id",
         "from_batch",
@@ -146,23 +148,14 @@ def bank_full_load(
 ) -> DataFrame:
     """Land every feed of the bank, resuming a stopped run; list the records and how often each came."""
     store = Store(spark, out_dir)
-    pages = read_pages(Exports(spark, data_dir), "bank")
-    loads, staged = feeds.load_provider(pages, store, "bank", pages_per_step=pages_per_step)
-    conclude(store, loads)
-
-    shown = [Field("record_id", "id", is_id=True), *(Field(k, k) for k in ("status", "amount", "currency"))]
-    listing = "feed string, load_seq bigint, " + ", ".join(f"{field.column} string" for field in shown)
-    landed = [small_frame(spark, [], listing)]
-    for feed in staged.feeds:
-        table = loads[feed.table].change.read()
-        landed.append(table.select(*named(feed=literal(feed.name)), "load_seq", *typed_columns(table, shown)))
-    sightings = staged.accepted.groupBy("feed", "record_id").agg(
-        *named(times_seen="count(DISTINCT load_seq, page_position)")
-    )
-    return (
-        stacked(*landed)
-        .join(sightings, ["feed", "record_id"])
-        .select("feed", "record_id", "load_seq", "times_seen", "status", "amount", "currency")
+    staged = _load_provider(Exports(spark, data_dir), store, "bank", pages_per_step)
+    shown = [Field(key, key) for key in ("status", "amount", "currency")]
+    columns = "feed string, record_id string, load_seq bigint, status string, amount string, currency string"
+    landed = listing(spark, columns, (feeds.stored_records(store, feed, shown) for feed in staged.feeds))
+    times_seen = named(times_seen="count(DISTINCT load_seq, page_position)")
+    sightings = staged.accepted.groupBy("feed", "record_id").agg(*times_seen)
+    return landed.join(sightings, ["feed", "record_id"]).select(
+        "feed", "record_id", "load_seq", "times_seen", "status", "amount", "currency"
     )
 
 
@@ -175,19 +168,11 @@ def bank_incremental_load(
 ) -> DataFrame:
     """Bring the raw bank tables up to date; return the transactions, new ones with a category."""
     run = Increment(Exports(spark, data_dir), Store(spark, out_dir), CUTOVER, lookback_days)
-    landed = conclude(run.store, payments.update_bank(run))[BANK_TRANSACTIONS.table]
+    landed = run_logged(run.store, "bank", lambda: payments.update_bank(run))[BANK_TRANSACTIONS.table]
     # Until a batch brings a transaction, the table has no category column.
-    no_category = small_frame(spark, [], "category string")
-    return stacked(landed.change.with_action("txn_id"), no_category).select(
-        "txn_id",
-        "txn_status",
-        "amount",
-        "narration",
-        "initiated_at",
-        "completed_at",
-        "action",
-        "category",
-    )
+    columns = """txn_id string, txn_status string, amount string, narration string, initiated_at string,
+        completed_at string, action string, category string"""
+    return listing(spark, columns, [landed.change.with_action("txn_id")])
 
 
 def card_gateway_full_load(
@@ -222,7 +207,7 @@ def card_gateway_incremental_load(
 ) -> DataFrame:
     """Bring the raw card payments up to date; return them and what happened to each."""
     run = Increment(Exports(spark, data_dir), Store(spark, out_dir), CUTOVER, lookback_days)
-    landed = conclude(run.store, payments.update_card_gateway(run))[CARD_TRANSACTIONS.table]
+    landed = run_logged(run.store, "card", lambda: payments.update_card_gateway(run))[CARD_TRANSACTIONS.table]
     return landed.change.with_action("txn_id").select(
         "txn_id", "txn_status", "txn_ref", "amount", "fees", "paid_at", "created_at", "action"
     )
@@ -258,7 +243,7 @@ def wallet_gateway_incremental_load(
 ) -> DataFrame:
     """Bring the raw wallet transactions up to date; ``last_run`` is 2 in the rows this run wrote."""
     run = Increment(Exports(spark, data_dir), Store(spark, out_dir), cutover, lookback_days)
-    landed = conclude(run.store, payments.update_wallet_gateway(run))[WALLET_TRANSACTIONS.table]
+    landed = run_logged(run.store, "wallet", lambda: payments.update_wallet_gateway(run))[WALLET_TRANSACTIONS.table]
     table = landed.change.flagged("is_new")
     shown = (
         _WALLET_ID,
@@ -281,11 +266,11 @@ def schema_evolution(
     run = Increment(Exports(spark, data_dir), Store(spark, out_dir), cutover, lookback_days=None)
     names = run.exports.read("store_documents").select("collection_name").distinct()
     collections = sorted(name for (name,) in names.collect())
-    loads = conclude(run.store, update_collections(run, collections))
+    loads = run_logged(run.store, "documents", lambda: update_collections(run, collections))
     columns = """collection_name string, column_name string, stored_type string, change string,
         final_type string, filled_count bigint"""
     changes = [schema_changes(name, loads[collection_table(name)].change) for name in collections]
-    return stacked(small_frame(spark, [], columns), *changes)
+    return listing(spark, columns, changes)
 
 
 def catalog_standardise(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,13 +327,27 @@ def repair_stored_lines(spark: SparkSession, *, out_dir: str) -> DataFrame:
     return procurement.repair_lines(Store(spark, out_dir).table(RAW, ORDER_LINES))
 
 
+def _load_provider(
+    exports: Exports, store: Store, provider: str, pages_per_step: int, only: Feed | None = None
+) -> StagedPages:
+    @cache
+    def staged() -> StagedPages:
+        pages = read_pages(exports, provider, [only.name] if only else None)
+        return feeds.stage_pages(pages, store, provider, pages_per_step)
+
+    def load() -> Loads:
+        return feeds.load_staged(staged(), store, provider, [only] if only else staged().feeds)
+
+    run_logged(store, provider, load)
+    return staged()
+
+
 def _load_feed(
     spark: SparkSession, data_dir: str, out_dir: str | None, feed: Feed, pages_per_step: int
 ) -> DataFrame:
     store = Store(spark, out_dir)
-    pages = read_pages(Exports(spark, data_dir), feed.provider, [feed.name])
-    loads, _ = feeds.load_provider(pages, store, feed.provider, [feed], pages_per_step)
-    return conclude(store, loads)[feed.table].change.read()
+    _load_provider(Exports(spark, data_dir), store, feed.provider, pages_per_step, only=feed)
+    return store.table(RAW, feed.table).read()
 
 
 def _filled_counts(name: str, table: DataFrame) -> DataFrame:

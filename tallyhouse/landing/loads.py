@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import is_recent
 from tallyhouse.operators.ranking import latest_per_key
+from tallyhouse.operators.shaping import small_frame
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.incremental import high_water_mark
 from tallyhouse.sources.registry import LOGS, RAW
 from tallyhouse.sources.staged_pages import SetAside
-from tallyhouse.sources.tables import NO_PROGRESS, Change, Store, Table, small_frame
+from tallyhouse.sources.tables import NO_PROGRESS, Change, Store, Table
 from tallyhouse.steps import StepsFailed, attempt_all, utc_now
 
 log = logging.getLogger(__name__)
@@ -81,8 +82,9 @@ def failed_loads(errors: Mapping[str, str]) -> Loads:
     return {table: Load(table, error=error) for table, error in errors.items()}
 
 
-def conclude(store: Store, loads: Loads) -> Loads:
-    """Append the outcome of every load to the log, then raise if any of them failed."""
+def run_logged(store: Store, source: str, step: Callable[[], Load | Loads]) -> Loads:
+    """Run the loads of a ``source``, append their outcomes to the log, and then raise if any failed."""
+    loads = run_loads(store.spark, {source: step})
     store.table(LOGS, LOAD_LOG).append(_log_rows(store.spark, loads.values()))
     raise_if_failed(loads)
     return loads

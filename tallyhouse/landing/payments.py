@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tallyhouse.landing.feeds import update_feeds
-from tallyhouse.landing.loads import Increment, Loads, conclude
+from tallyhouse.landing.loads import Increment, Loads, run_logged
 from tallyhouse.narrations.rules import RuleBook
 from tallyhouse.sources.api_pages import (
     BANK_TRANSACTIONS,
@@ -51,5 +51,5 @@ def update_wallet_gateway(run: Increment) -> Loads:
         return update_feeds(run, pages, [WALLET_TRANSACTIONS])
 
     if not run.store.table(RAW, WALLET_TRANSACTIONS.table).exists():
-        conclude(run.store, land(run.history))
+        run_logged(run.store, "wallet", lambda: land(run.history))
     return land(run.news)

@@ -7,8 +7,7 @@ from tallyhouse.functions.amounts import rounded_percent, total
 from tallyhouse.functions.expressions import literal, named
 from tallyhouse.functions.text import stripped
 from tallyhouse.narrations.rules import UNCATEGORIZED, RuleBook
-from tallyhouse.operators.shaping import evaluate_once, stacked
-from tallyhouse.sources.tables import small_frame
+from tallyhouse.operators.shaping import small_frame, stacked
 
 # A narration without a purpose field is listed under this many of its characters.
 PHRASE_LENGTH = 80
@@ -35,8 +34,7 @@ def uncategorized_phrases(categorised: DataFrame) -> DataFrame:
 
 def rule_coverage(transactions: DataFrame, book: RuleBook) -> DataFrame:
     """For every rule, how often it applies, wins, and loses to a rule of another category."""
-    matched = evaluate_once(book.with_applying_rules(transactions), hits="rules")
-    hits = matched.selectExpr("amount", "get(hits, 0) AS winner", "inline(hits)")
+    hits = book.with_applying_rules(transactions).selectExpr("amount", "get(rules, 0) AS winner", "inline(rules)")
     every_rule = small_frame(
         transactions.sparkSession,
         [(rule.rule_no, rule.category) for rule in book.rules],

@@ -90,8 +90,8 @@ class RuleBook:
                 for rule in run
             )
             per_run.append(f"IF({_any_applies(run, 'txn_type')}, array({hits}), {nothing})")
-        rules = named(rules=f"array_compact(concat({', '.join(per_run)}))")
-        return _with_text(transactions, "narration").select("*", *rules).drop(_TEXT)
+        rules = f"array_compact(concat({', '.join(per_run)}))"
+        return evaluate_once(_with_text(transactions, "narration"), rules=rules).drop(_TEXT)
 
 
 def _with_text(transactions: DataFrame, narration: str) -> DataFrame:

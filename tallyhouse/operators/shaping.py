@@ -1,10 +1,12 @@
-"""Operators that change the shape of rows without a shuffle of any size."""
+"""Making, stacking and cleaning rows. None of it shuffles more than a summary."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, StringType, StructType
 
 from tallyhouse.functions.expressions import identifier, literal, named
@@ -12,6 +14,13 @@ from tallyhouse.functions.parsing import TIME
 from tallyhouse.functions.text import unless_nan, unless_sentinel
 
 
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows, such as those of a run log, as a frame that needs no Python worker to read."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
 def evaluate_once(rows: DataFrame, **expressions: str) -> DataFrame:
     """Add costly columns, such as parsed JSON, that later filters will use.
 
@@ -27,6 +36,12 @@ def stacked(*frames: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def listing(spark: SparkSession, schema: str, frames: Iterable[DataFrame]) -> DataFrame:
+    """Any number of unlike ``frames`` under the columns of ``schema``, null where a frame lacks one."""
+    header = small_frame(spark, [], schema)
+    return stacked(header, *frames).select(*header.columns)
+
+
 def side_by_side(*summaries: DataFrame) -> DataFrame:
     """One row with the columns of all ``summaries``, each of which has one row or none."""
     rows = stacked(*summaries)

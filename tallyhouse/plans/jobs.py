@@ -11,7 +11,7 @@ from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.expressions import named
 from tallyhouse.gold.models import gold_models
 from tallyhouse.landing import marketplace, procurement
-from tallyhouse.landing.loads import Increment, conclude
+from tallyhouse.landing.loads import Increment, run_logged
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.shaping import stacked
 from tallyhouse.plans.dashboard import refresh_dashboard, write_finance_facts
@@ -103,7 +103,7 @@ def marketplace_land_and_build(
 ) -> DataFrame:
     """Land the marketplace and, if that worked, rebuild its models; sum orders by day and status."""
     run = Increment(Exports(spark, data_dir), Store(spark, out_dir), cutover, lookback_days)
-    conclude(run.store, marketplace.update(run))
+    run_logged(run.store, MARKETPLACE, lambda: marketplace.update(run))
     _rebuild_line(run, MARKETPLACE, today)
 
     orders = run.store.table(GOLD, "fact_marketplace_orders").read()
@@ -130,7 +130,7 @@ def procurement_land_and_build(
     """Land procurement and, if that worked, rebuild its models; sum orders by month."""
     run = Increment(Exports(spark, data_dir), Store(spark, out_dir), cutover, lookback_days)
     # The facts must not see stand-in dates.
-    conclude(run.store, procurement.update(run, default_time=None))
+    run_logged(run.store, PROCUREMENT, lambda: procurement.update(run, default_time=None))
     _rebuild_line(run, PROCUREMENT, today)
 
     receipts = run.store.table(GOLD, "fact_receipts_revenue").read()

@@ -3,16 +3,18 @@
 import logging
 from collections.abc import Callable, Mapping
 from datetime import datetime
+from functools import partial
 from time import monotonic
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.landing import marketplace, payments, procurement
-from tallyhouse.landing.loads import LOOKBACK_DAYS, Increment, Load, Loads, conclude
+from tallyhouse.landing.loads import LOOKBACK_DAYS, Increment, Load, Loads, run_logged
+from tallyhouse.operators.shaping import small_frame
 from tallyhouse.sources.api_pages import BANK_TRANSACTIONS, CARD_TRANSACTIONS, WALLET_TRANSACTIONS
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.registry import LOGS
-from tallyhouse.sources.tables import Store, small_frame
+from tallyhouse.sources.tables import Store
 from tallyhouse.steps import describe, utc_now
 
 log = logging.getLogger(__name__)
@@ -39,9 +41,9 @@ def land_all_sources(exports: Exports, store: Store, cutover: datetime | None) -
     rows = []
     for run_order, (source, (update, main_table)) in enumerate(SOURCES.items(), 1):
         run_at, started = utc_now(), monotonic()
+        run = Increment(exports, store, cutover, LOOKBACK_DAYS[source])
         try:
-            loads = update(Increment(exports, store, cutover, LOOKBACK_DAYS[source]))
-            load = conclude(store, loads)[main_table]
+            load = run_logged(store, source, partial(update, run))[main_table]
         except Exception as error:
             log.exception("Landing %s failed", source)
             load = Load(main_table, error=describe(error))

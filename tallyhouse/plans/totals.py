@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.amounts import as_total, total
 from tallyhouse.functions.expressions import literal, named
-from tallyhouse.operators.shaping import stacked
-from tallyhouse.sources.tables import small_frame
+from tallyhouse.operators.shaping import small_frame, stacked
 
 
 def control_totals(tables: Mapping[str, DataFrame], amounts: Mapping[str, str]) -> DataFrame:

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.gold.models import gold_models
 from tallyhouse.narrations.rules import RuleBook
+from tallyhouse.operators.shaping import small_frame
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.folders import scratch_folder
 from tallyhouse.sources.incremental import Incremental
 from tallyhouse.sources.registry import BUSINESS_VAULT, GOLD, LOGS, RAW_VAULT
-from tallyhouse.sources.tables import Change, Store, small_frame
+from tallyhouse.sources.tables import Change, Store
 from tallyhouse.steps import StepsFailed, attempt_all, utc_now
 from tallyhouse.vault.business import ENTITIES, REFRESH_RULES
 from tallyhouse.vault.raw import SOURCE_TABLES, RawSources, stamped

@@ -15,10 +15,8 @@ from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.expressions import named
@@ -29,6 +27,9 @@ from tallyhouse.sources.folders import SharedPath, new_folder
 # Up to this size, rewriting a table costs less than finding the files that a batch touches.
 SMALL_TABLE_ROWS = 1_000_000
 
+# A small table that appends have spread over this many folders is rewritten into one.
+MAX_SMALL_PATHS = 50
+
 # Smaller files are rewritten by every upsert, which packs them into larger ones.
 SMALL_FILE_BYTES = 8 * 1024 * 1024
 
@@ -142,7 +143,7 @@ class Table:
     ) -> tuple[Sequence[str], int]:
         """The paths and the number of the stored rows that outlive ``batch``, rewritten where they must be."""
         is_large = old.rows > SMALL_TABLE_ROWS
-        if changes_types(old.schema, schema) or (matching and not is_large):
+        if changes_types(old.schema, schema) or (not is_large and (matching or len(old.paths) >= MAX_SMALL_PATHS)):
             stale, paths, kept = old.paths, [], 0
         elif matching:
             stale, paths, kept = self._sort_out_files(old, batch, matching)
@@ -286,10 +287,3 @@ class Store:
         """Make a layer's current tables available to ``spark.sql``, as ``<layer>_<name>``."""
         for name, table in self.tables(layer).items():
             table.read().createOrReplaceTempView(re.sub(r"\W", "_", f"{layer}_{name}"))
-
-
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few rows, such as those of a run log, as a frame that needs no Python worker to read."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

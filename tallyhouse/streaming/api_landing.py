@@ -2,19 +2,17 @@
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.expressions import literal, named
 from tallyhouse.functions.parsing import MONEY
-from tallyhouse.landing.feeds import land_feeds
+from tallyhouse.landing.feeds import land_feeds, stored_records
 from tallyhouse.landing.loads import Load, raise_if_failed
-from tallyhouse.operators.projection import Field, typed_columns
-from tallyhouse.operators.shaping import stacked
+from tallyhouse.operators.projection import Field
+from tallyhouse.operators.shaping import listing, small_frame
 from tallyhouse.sources.api_pages import Feed, feed_named
 from tallyhouse.sources.folders import materialise, scratch_folder
 from tallyhouse.sources.records import fields_of
-from tallyhouse.sources.registry import LOGS, RAW
-from tallyhouse.sources.schemas import FETCH_COLUMNS
+from tallyhouse.sources.registry import LOGS
 from tallyhouse.sources.staged_pages import StagedPages, page_entries
-from tallyhouse.sources.tables import Store, Table, small_frame
+from tallyhouse.sources.tables import Store, Table
 from tallyhouse.steps import utc_now
 from tallyhouse.streaming.upserts import upsert_newer
 
@@ -56,16 +54,6 @@ def land_pages(store: Store, pages: DataFrame, batch_id: int) -> None:
 
 def landed_records(store: Store) -> DataFrame:
     """The id, page, status and amount of every record in the feeds that the stream has met."""
-    listings = [small_frame(store.spark, [], _LISTING_SCHEMA)]
-    feeds = store.table(LOGS, BATCH_LOG).read().select("provider", "feed").distinct()
-    for provider, name in feeds.collect():
-        feed = feed_named(provider, name)
-        table = store.table(RAW, feed.table).read()
-        shown = (
-            Field("record_id", feed.id_field.key, is_id=True),
-            Field("status", "status"),
-            Field("amount", "amount", MONEY),
-        )
-        origin = named(provider=literal(provider), feed=literal(name))
-        listings.append(table.select(*origin, *FETCH_COLUMNS, *typed_columns(table, shown)))
-    return stacked(*listings)
+    met = store.table(LOGS, BATCH_LOG).read().select("provider", "feed").distinct().collect()
+    shown = [Field("status", "status"), Field("amount", "amount", MONEY)]
+    return listing(store.spark, _LISTING_SCHEMA, (stored_records(store, feed_named(*name), shown) for name in met))

@@ -11,7 +11,9 @@ from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.incremental import Incremental
 from tallyhouse.sources.procurement import order_lines
 from tallyhouse.sources.registry import COLLECTION_TABLES, EXPORTED_TABLES, FEED_TABLES, ORDER_LINES
+from tallyhouse.steps import utc_now
 from tallyhouse.vault import bank, card, marketplace, procurement
+from tallyhouse.vault.raw import stamped
 
 ENTITIES = {
     "marketplace.orders": marketplace.ORDERS,
@@ -57,6 +59,7 @@ class Vault:
 
     def __init__(self, exports: Exports):
         self.exports = exports
+        self._load_time = utc_now()
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str) -> "Vault":
@@ -72,8 +75,9 @@ class Vault:
         return RuleBook.read(self.exports).categorise(self["bank.transactions"])
 
     def as_stored(self, table: str) -> DataFrame:
-        """A table with all the columns that the warehouse stores, the bank's categories included."""
-        return self.categorised_transactions if table == "bank.transactions" else self[table]
+        """A table with all the columns that the warehouse stores, stamps and categories included."""
+        rows = self.categorised_transactions if table == "bank.transactions" else self[table]
+        return stamped(table, rows, self._load_time)
 
     def _raw(self, table: str) -> DataFrame:
         fields = ENTITIES[table].fields

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.expressions import identifier, literal, named
 from tallyhouse.functions.parsing import TEXT
-from tallyhouse.operators.shaping import stacked
+from tallyhouse.operators.shaping import listing, small_frame, stacked
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.folders import scratch_folder
 from tallyhouse.sources.registry import (
@@ -18,11 +18,11 @@ from tallyhouse.sources.registry import (
     SIDE_FEEDS,
     collection_table,
 )
-from tallyhouse.sources.tables import Change, Store, small_frame
+from tallyhouse.sources.tables import Change, Store
 from tallyhouse.steps import run_all, utc_now
 from tallyhouse.vault import card
 from tallyhouse.vault.business import ENTITIES, Vault
-from tallyhouse.vault.entity import unreadable_values
+from tallyhouse.vault.entity import STAMPS, unreadable_values
 from tallyhouse.vault.raw import RawSources, stamped
 
 # The column of each side feed that links a record to something else, and the one that dates it.
@@ -59,14 +59,14 @@ def raw_vault_build(spark: SparkSession, data_dir: str, *, out_dir: str | None =
             steps[name] = partial(copy, collection_table(name), partial(documents.table, name))
         tables = run_all(spark, steps)
 
-    listings = (
+    parts = (
         rows.select(
             *named(source_table=literal(source), source_id=f"CAST({identifier(rows.columns[0])} AS STRING)"),
             *(name for name in ("load_seq", "id_hash_key", "record_load_date") if name in rows.columns),
         )
         for source, rows in tables.items()
     )
-    return stacked(*listings)
+    return stacked(*parts)
 
 
 def business_vault_build(
@@ -87,7 +87,7 @@ def vault_card_transactions(
 ) -> DataFrame:
     """Write the card payments with payer, card, source and order details; log invalid documents."""
     store, name = Store(spark, out_dir), "card.transactions"
-    payments = store.table(BUSINESS_VAULT, name).replace(Vault.over(spark, data_dir)[name]).read()
+    payments = _write(Vault.over(spark, data_dir), store, [name])[name].read()
     store.table(LOGS, f"{name}.unreadable").replace(unreadable_values(payments))
     return payments.select("txn_id", "txn_status", "txn_ref", *card.TRANSACTIONS.derived)
 
@@ -96,8 +96,8 @@ def vault_bank_recipients(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Write the saved transfer recipients, with their bank account details as columns."""
-    table = Store(spark, out_dir).table(BUSINESS_VAULT, "bank.recipients")
-    return table.replace(Vault.over(spark, data_dir)["bank.recipients"]).read().drop("bank_account")
+    (recipients,) = _write(Vault.over(spark, data_dir), Store(spark, out_dir), ["bank.recipients"]).values()
+    return recipients.read().drop("bank_account", *STAMPS)
 
 
 def vault_bank_side_feeds(
@@ -109,28 +109,28 @@ def vault_bank_side_feeds(
 ) -> DataFrame:
     """Write a typed table for each of the chosen side feeds of the bank; list all their records."""
     feeds = {f"bank.{feed}": feed for feed in side_feeds}
-    listings = []
+    parts = []
     for table, change in _write(Vault.over(spark, data_dir), Store(spark, out_dir), feeds).items():
         link, time = _SIDE_FEED_LINKS[feeds[table]]
         common = named(feed=literal(feeds[table]), link_ref=link, event_at=time)
-        listings.append(change.read().select("*", *common))
+        parts.append(change.read().select("*", *common))
     columns = """feed string, record_id string, link_ref string, event_at timestamp_ntz,
         status string, currency string, narration string, amount decimal(18,2)"""
-    return _listed(spark, columns, listings)
+    return listing(spark, columns, parts)
 
 
 def vault_parties(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Write restaurants, diners and buyers without their secrets; list them all together."""
     tables = [table for table, _ in _PARTIES.values()]
     written = _write(Vault.over(spark, data_dir), Store(spark, out_dir), tables)
-    listings = [
+    parts = [
         written[table].read().select("*", *named(party_type=literal(party), party_id=key))
         for party, (table, key) in _PARTIES.items()
     ]
     columns = """party_type string, party_id string, business_name string, first_name string,
         last_name string, email string, phone_number string, is_active boolean, is_verified boolean,
         can_buy_on_credit boolean, credit_account decimal(18,2), created_at timestamp_ntz"""
-    return _listed(spark, columns, listings)
+    return listing(spark, columns, parts)
 
 
 def _write(vault: Vault, store: Store, tables: Iterable[str]) -> dict[str, Change]:
@@ -138,9 +138,3 @@ def _write(vault: Vault, store: Store, tables: Iterable[str]) -> dict[str, Chang
         return store.table(BUSINESS_VAULT, table).replace(vault.as_stored(table))
 
     return run_all(store.spark, {table: partial(write, table) for table in tables})
-
-
-def _listed(spark: SparkSession, columns: str, tables: Iterable[DataFrame]) -> DataFrame:
-    """The rows of unlike ``tables`` under the same ``columns``, null where a table lacks one."""
-    header = small_frame(spark, [], columns)
-    return stacked(header, *tables).select(*header.columns)

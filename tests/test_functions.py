@@ -8,7 +8,7 @@ import pytest
 
 from tallyhouse.functions import amounts, dates, json_text, parsing, text
 from tallyhouse.functions.expressions import identifier, literal, named
-from tallyhouse.sources.tables import small_frame
+from tallyhouse.operators.shaping import small_frame
 
 
 def evaluate(spark, expression, values, kind="string"):

@@ -115,8 +115,9 @@ def test_a_stopped_full_load_goes_on_from_its_saved_progress(spark, store, awkwa
         return jobs.bank_full_load(spark, awkward_dir, out_dir=store.folder, pages_per_step=100)
 
     staging = store.table(STAGING, "bank")
-    with failing(Table, "append", "staging/bank", after=1), pytest.raises(OSError):
+    with failing(Table, "append", "staging/bank", after=1), pytest.raises(StepsFailed):
         load()
+    assert logged(store, "table_name", "status") == [("bank", "failed")]
     first_step = staging.version()
     assert first_step.progress is not None
 

@@ -8,8 +8,8 @@ import pytest
 
 from tallyhouse.narrations import jobs, model
 from tallyhouse.narrations.rules import Rule, RuleBook
+from tallyhouse.operators.shaping import small_frame
 from tallyhouse.sources.registry import MODELS, RAW, REPORTS
-from tallyhouse.sources.tables import small_frame
 from tests.support import rows_of
 
 PATTERNS = r"""\bfuel\b \bvans?\b colou?r ab*c ab{0,2}d ^pay pay$ \bcafé\b a.c (?:x|y)z\b \bx|yz \w\s+fee #po-\d+

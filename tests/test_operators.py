@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import balanced_join, hot_keys, lookup
 from tallyhouse.operators.ranking import drop_superseded, latest_per_key, latest_where
-from tallyhouse.operators.shaping import side_by_side
-from tallyhouse.sources.tables import small_frame
+from tallyhouse.operators.shaping import side_by_side, small_frame
 from tests.support import plan_of, rows_of, settings
 
 NO_BROADCAST = {

@@ -98,6 +98,12 @@ def test_the_command_line_lays_periods_out_from_its_date(command, sample_dir, tm
     assert [row["label"] for row in csv.DictReader(path.read_text().splitlines())] == ["Jan 24", "Feb 24"]
 
 
+def test_the_command_line_refuses_an_unknown_period(command, capsys):
+    with pytest.raises(SystemExit):
+        command("cash_kpi", "--data-dir", "anywhere", "--period", "Last Century")
+    assert "Last 90 Days" in capsys.readouterr().err
+
+
 def test_the_command_line_ends_with_a_failure_status(command, awkward_dir, store, tmp_path):
     with failing(Table, "replace", "procurement.lines"):
         assert command("procurement_full_load", "--data-dir", awkward_dir, "--out-dir", store.folder) == 1

@@ -6,12 +6,13 @@ from pathlib import Path
 
 import pytest
 
+from tallyhouse.operators.shaping import small_frame
 from tallyhouse.sources import tables
 from tallyhouse.sources.csv_files import export_csv
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.folders import materialise, new_folder, scratch_folder
 from tallyhouse.sources.incremental import Incremental
-from tallyhouse.sources.tables import Store, small_frame
+from tallyhouse.sources.tables import Store
 from tests.support import rows_of, settings
 
 
@@ -57,6 +58,12 @@ def test_a_write_that_stops_midway_leaves_the_previous_version(spark, table, fra
     assert len(table.superseded_folders()) == 2
 
 
+def test_many_appends_are_compacted(table, frame, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_SMALL_PATHS", 3)
+    assert [len(table.append(frame(("a", n))).after.paths) for n in range(4)] == [1, 2, 3, 2]
+    assert rows_of(table.read()) == [("a", n) for n in range(4)]
+
+
 def test_a_batch_can_add_and_widen_columns(spark, table):
     table.replace(small_frame(spark, [("a", 5, 7, True)], "key string, n bigint, m bigint, flag boolean"))
     drifted = "key string, n string, m decimal(38,18), extra string"
