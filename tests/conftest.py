@@ -24,7 +24,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # No result may depend on the time zone, so the tests take one with daylight saving.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("tallyhouse tests", "local[*]", settings)
+    # A failed task is tried a second time, as on a cluster.
+    session = build_session("tallyhouse tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

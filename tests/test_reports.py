@@ -2,6 +2,7 @@
 
 import csv
 import inspect
+import re
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -91,6 +92,11 @@ def test_every_job_parameter_has_an_option():
     assert "warehouse_build" in cli.build_parser().format_help()
 
 
+def test_every_job_is_in_the_catalog():
+    catalog = Path(__file__).parents[1].joinpath("docs", "jobs.md").read_text("utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", catalog, re.MULTILINE)) == set(cli.jobs())
+
+
 def test_the_command_line_lays_periods_out_from_its_date(command, sample_dir, tmp_path):
     arguments = ("--data-dir", sample_dir, "--today", "2024-02-15", "--csv", f"{tmp_path}/out")
     assert command("mom_growth", *arguments) == 0

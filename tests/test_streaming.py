@@ -1,6 +1,8 @@
 """Streams reach the batch result however their files are cut, ordered, repeated or interrupted."""
 
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from unittest.mock import patch
 
@@ -8,10 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyhouse.sources.registry import LOGS
+from tallyhouse.sources.registry import LOGS, RAW
 from tallyhouse.sources.tables import Table
 from tallyhouse.streaming import jobs, sql
-from tests.support import assert_matches_sql, failing, rows_of
+from tests.support import assert_matches_sql, failing, rows_of, write_export
 
 # Each stream with its export, and the table whose write is interrupted: the last one of a batch.
 STREAMS = {
@@ -70,6 +72,26 @@ def test_a_batch_that_was_written_but_not_checkpointed_counts_once(spark, store,
     assert_matches_sql(job(spark, awkward_dir, out_dir=store.folder), getattr(sql, name.upper()), awkward_dir)
 
 
+def test_a_stream_with_an_interval_takes_files_until_it_is_stopped(spark, store, tmp_path):
+    inbox, table = tmp_path / "market_orders.parquet", store.table(RAW, "marketplace.orders")
+    inbox.mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(jobs.stream_order_upsert, spark, str(tmp_path), out_dir=store.folder, every="1 second")
+        try:
+            for number in (1, 2):
+                write_export(tmp_path / "draft", "market_orders", [{"order_id": str(number), "load_seq": number}])
+                (tmp_path / "draft").rename(inbox / f"{number}.parquet")
+                deadline = time.monotonic() + 60
+                while not (table.exists() and table.version().rows == number):
+                    assert time.monotonic() < deadline and not running.done()
+                    time.sleep(0.2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert rows_of(running.result(), "order_id") == [("1",), ("2",)]
+
+
 def test_streamed_pages_that_cannot_land_are_kept_with_their_reason(spark, store, awkward_dir):
     landed = jobs.stream_api_landing(spark, awkward_dir, out_dir=store.folder)
     reasons = rows_of(store.table(LOGS, "stream.rejects").read().select("rejection").distinct())

@@ -5,6 +5,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from tallyhouse.operators.shaping import small_frame
 from tallyhouse.sources import tables
@@ -58,6 +59,16 @@ def test_a_write_that_stops_midway_leaves_the_previous_version(spark, table, fra
     assert len(table.superseded_folders()) == 2
 
 
+def test_a_retried_task_writes_and_counts_its_rows_once(spark, table):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost by the test")
+
+    change = table.replace(spark.range(0, 50_000, 1, 2).mapInArrow(fail_first_attempt, "id bigint"))
+    assert change.rows_written == table.read().count() == 50_000
+
+
 def test_many_appends_are_compacted(table, frame, monkeypatch):
     monkeypatch.setattr(tables, "MAX_SMALL_PATHS", 3)
     assert [len(table.append(frame(("a", n))).after.paths) for n in range(4)] == [1, 2, 3, 2]
