@@ -53,6 +53,10 @@ def as_text(value: str, data_type: str) -> str:
         return value
     if data_type == FRACTION:
         return rf"regexp_replace(try_cast({value} AS STRING), r'\.?0+\z', '')"
+    if data_type == DOUBLE:
+        # From ten million on, a double prints with an exponent, and that would not read as money.
+        plain = as_text(f"CAST({value} AS {FRACTION})", FRACTION)
+        return f"IF(abs({value}) BETWEEN 1e7 AND 1e19, {plain}, CAST({value} AS STRING))"
     if data_type.startswith(("array", "struct", "map")):
         return f"to_json({value})"
     return f"CAST({value} AS STRING)"

@@ -19,7 +19,7 @@ from tallyhouse.steps import describe, utc_now
 
 log = logging.getLogger(__name__)
 
-# The sources in the order in which they run, each with its load and the table it is judged by.
+# The sources in the order in which they run, each with its load and the table that the summary counts.
 SOURCES: Mapping[str, tuple[Callable[[Increment], Loads], str]] = {
     "marketplace": (marketplace.update, marketplace.ORDERS),
     "procurement": (procurement.update, procurement.RECEIPTS),

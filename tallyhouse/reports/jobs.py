@@ -91,7 +91,7 @@ def cash_flow_trend(spark: SparkSession, data_dir: str, *, period: Period = THIS
 def inflow_by_source(
     spark: SparkSession, data_dir: str, *, period: Period = THIS_YEAR
 ) -> DataFrame:
-    """Where the period's incoming cash came from, judged by bank narrations."""
+    """Where the period's incoming cash came from, going by bank narrations."""
     movements = LiveFacts(spark, data_dir).cash_flow(with_categories=False)
     return cash.inflow_by_source(movements, period)
 

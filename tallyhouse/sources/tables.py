@@ -143,7 +143,8 @@ class Table:
     ) -> tuple[Sequence[str], int]:
         """The paths and the number of the stored rows that outlive ``batch``, rewritten where they must be."""
         is_large = old.rows > SMALL_TABLE_ROWS
-        if changes_types(old.schema, schema) or (not is_large and (matching or len(old.paths) >= MAX_SMALL_PATHS)):
+        needs_rewrite = matching is not None or len(old.paths) >= MAX_SMALL_PATHS
+        if changes_types(old.schema, schema) or (needs_rewrite and not is_large):
             stale, paths, kept = old.paths, [], 0
         elif matching:
             stale, paths, kept = self._sort_out_files(old, batch, matching)

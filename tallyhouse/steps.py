@@ -14,7 +14,7 @@ log = logging.getLogger(__name__)
 T = TypeVar("T")
 
 # Steps submitted to the cluster at one time. Small tables fill the gaps that large ones leave.
-CONCURRENT_STEPS = 8
+CONCURRENT_STEPS = 16
 
 
 class StepsFailed(RuntimeError):

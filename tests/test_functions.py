@@ -50,6 +50,11 @@ def test_a_stored_fraction_becomes_text_without_padding(spark):
     check(spark, parsing.as_text("x", parsing.FRACTION), cases, parsing.FRACTION)
 
 
+def test_a_large_amount_survives_a_column_that_drifted_to_double(spark):
+    cases = {12345678.125: Decimal("12345678.13"), -0.5: Decimal("-0.50"), 1e300: None}
+    check(spark, parsing.parse_money(parsing.as_text("x", parsing.DOUBLE)), cases, parsing.DOUBLE)
+
+
 def test_invalid_json_holds_nothing(spark):
     invalid = ['{"a": 1, "b": {', '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1}]', "{'a': 1}", '{"a": 1,}']
     cases = {
