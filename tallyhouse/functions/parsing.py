@@ -24,7 +24,7 @@ _REAL_NUMBER = r"^-?\d+(?:\.\d+(?:E-?\d+)?)?\z"
 
 def parse_time(text: str) -> str:
     """The wall clock of an ISO date or time. A zone offset is dropped, not applied."""
-    return f"try_cast(nullif(regexp_extract({text}, r'{_WALL_CLOCK}', 1), '') AS {TIME})"
+    return f"try_cast(get(regexp_extract_all({text}, r'{_WALL_CLOCK}', 1), 0) AS {TIME})"
 
 
 def parse_money(text: str) -> str:

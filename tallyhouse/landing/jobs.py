@@ -90,8 +90,8 @@ def procurement_full_load(
     store = Store(spark, out_dir)
 
     def land_lines() -> Load:
-        lines = procurement.raw_lines(Exports(spark, data_dir).current("procure_orders"))
-        return load_whole(store, ORDER_LINES, lines, if_exists)
+        orders = Exports(spark, data_dir).with_all_columns().current("procure_orders")
+        return load_whole(store, ORDER_LINES, procurement.raw_lines(orders), if_exists)
 
     landed = run_logged(store, ORDER_LINES, land_lines)[ORDER_LINES]
     return landed.change.read().select(

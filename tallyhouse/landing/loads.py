@@ -163,12 +163,14 @@ class Increment:
         """Upsert the orders of an export that were updated since the mark of the raw table ``name``.
 
         ``shape`` turns orders into the table's rows, and ``shape_batch`` then adjusts the new ones.
+        Columns that the export has gained are added as text.
         """
         table = self.store.table(RAW, name)
         if not table.exists():
-            table.replace(shape(self.history.current(export)))
+            table.replace(shape(self.history.with_all_columns().current(export)))
         start = self.fetch_from(table, "updated_at")
-        changed = self.news.read(export).where(f"{is_unread(table)} AND {is_recent('updated_at', start)}")
+        fetched = self.news.with_all_columns().read(export)
+        changed = fetched.where(f"{is_unread(table)} AND {is_recent('updated_at', start)}")
         batch = shape_batch(shape(latest_per_key(changed, ["order_id"])))
         return Load(name, upsert_fetched(table, batch, key, self.progress), start)
 

@@ -23,8 +23,13 @@ def raw_orders(orders: DataFrame) -> DataFrame:
 
 def load(exports: Exports, store: Store, collections: Collection[str], if_exists: IfExists) -> Loads:
     """Land the orders and some ``collections`` whole."""
+
+    def load_orders() -> Load:
+        orders = exports.with_all_columns().current("market_orders")
+        return load_whole(store, ORDERS, raw_orders(orders), if_exists)
+
     steps = {
-        ORDERS: lambda: load_whole(store, ORDERS, raw_orders(exports.current("market_orders")), if_exists),
+        ORDERS: load_orders,
         DOCUMENTS: lambda: load_collections(exports, store, collections, if_exists),
     }
     return run_loads(store.spark, steps)

@@ -6,8 +6,10 @@ from dataclasses import dataclass, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tallyhouse.functions.expressions import literal
+from tallyhouse.functions.expressions import identifier, literal, named
+from tallyhouse.functions.parsing import as_text
 from tallyhouse.operators.ranking import latest_per_key, latest_where
 from tallyhouse.sources.folders import SharedPath
 from tallyhouse.sources.schemas import FETCH_LOGS, SCHEMAS, VERSIONED_BY
@@ -28,6 +30,7 @@ class Exports:
     fetched_from: datetime | None = None
     fetched_before: datetime | None = None
     orders_updated_after: date | None = None
+    all_columns: bool = False
 
     def before(self, moment: datetime) -> Exports:
         """The exports as they stood just before ``moment``."""
@@ -41,15 +44,18 @@ class Exports:
         """The same exports, in which only the orders last updated after ``mark`` count as current."""
         return replace(self, orders_updated_after=mark)
 
+    def with_all_columns(self) -> Exports:
+        """The same exports, with any columns that their schemas do not declare kept as text."""
+        return replace(self, all_columns=True)
+
     def has(self, name: str) -> bool:
         """Whether the folder holds an export of that name."""
         return any(self._exists(name, file_format) for file_format in FILE_FORMATS)
 
     def read(self, name: str) -> DataFrame:
         """Every row of an export."""
-        file_format = self._format_of(name)
-        reader = self.spark.read.format(file_format).schema(SCHEMAS[name]).option("mode", "FAILFAST")
-        return self._narrowed(name, reader.load(f"{self.folder}/{name}.{file_format}"))
+        rows = self._load(name, StructType.fromDDL(SCHEMAS[name]))
+        return self._narrowed(name, self._with_undeclared(name, rows) if self.all_columns else rows)
 
     def current(self, name: str) -> DataFrame:
         """One row per id: the last one fetched, where the export holds several."""
@@ -71,6 +77,19 @@ class Exports:
         pattern = f"{self.folder}/{{{name}.{file_format}}}"
         return self._narrowed(name, reader.option("mode", "FAILFAST").load(pattern))
 
+    def _load(self, name: str, schema: StructType | None) -> DataFrame:
+        file_format = self._format_of(name)
+        path = f"{self.folder}/{name}.{file_format}"
+        return self.spark.read.load(path, file_format, schema, mode="FAILFAST", mergeSchema=True)
+
+    def _with_undeclared(self, name: str, declared: DataFrame) -> DataFrame:
+        found = self._load(name, None).schema if declared.inputFiles() else ()
+        extra = [field for field in found if field.name.lower() not in declared.columns]
+        if not extra:
+            return declared
+        texts = {field.name: as_text(identifier(field.name), field.dataType.simpleString()) for field in extra}
+        return self._load(name, StructType([*declared.schema, *extra])).select(*declared.columns, *named(**texts))
+
     def _exists(self, name: str, file_format: str) -> bool:
         return SharedPath(self.spark, f"{self.folder}/{name}.{file_format}").exists()
 

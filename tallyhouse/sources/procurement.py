@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.dates import iso_text
-from tallyhouse.functions.expressions import literal, named
+from tallyhouse.functions.expressions import identifier, literal, named
 from tallyhouse.functions.json_text import first_entry
 from tallyhouse.functions.parsing import TIME
 from tallyhouse.functions.text import stripped, unless_nan
@@ -40,7 +40,7 @@ def order_lines(orders: DataFrame) -> DataFrame:
     """
     each_line, line_no = numbered("products", "line_index", "line")
     order_columns = [
-        "quantity AS total_quantity" if name == "quantity" else name
+        "quantity AS total_quantity" if name == "quantity" else identifier(name)
         for name in orders.columns
         if name not in ("products", "address", "phone_numbers")
     ]

@@ -3,10 +3,16 @@
 import json
 from datetime import datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from tallyhouse.defaults import CUTOVER
 from tallyhouse.landing import jobs, sql
+from tallyhouse.landing.loads import Increment
+from tallyhouse.landing.marketplace import raw_orders
 from tallyhouse.plans.jobs import scheduled_landing_run
+from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.registry import LOGS, RAW, STAGING
 from tallyhouse.sources.tables import Table
 from tallyhouse.steps import StepsFailed
@@ -83,6 +89,16 @@ def test_drifting_documents_keep_their_old_values(spark, store, tmp_path):
     ]
 
 
+def test_a_column_that_the_order_export_gains_is_added_as_text(spark, store, tmp_path):
+    export = tmp_path / "market_orders.parquet"
+    run = Increment(Exports(spark, str(tmp_path)), store, CUTOVER, lookback_days=2)
+    write_export(export / "1.parquet", "market_orders", [order("a", 1, MARCH, MARCH)])
+    run.update_orders("orders", "market_orders", "order_id", raw_orders)
+    pq.write_table(pa.Table.from_pylist([order("b", 2, MAY, MAY, rating=5, gift={"to": "x"})]), export / "2.parquet")
+    landed = run.update_orders("orders", "market_orders", "order_id", raw_orders).change.read()
+    assert rows_of(landed, "order_id", "rating", "gift") == [("a", None, None), ("b", "5", '{"to":"x"}')]
+
+
 def test_a_full_load_overwrites_or_appends(spark, store, tmp_path):
     exports = {"market_orders": [order("a", 1, MARCH, MARCH)], "store_documents": [document(1, MARCH, _id="u")]}
     data_dir = write_exports(tmp_path, **exports)
