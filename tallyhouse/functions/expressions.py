@@ -43,6 +43,12 @@ def by_value(expression: str, conditions: Mapping[str, str]) -> str:
     return " OR ".join(choices) or "false"
 
 
+def value_by_key(key: str, texts: Mapping[str, str]) -> str:
+    """The text that is listed under the value of ``key``; null if none is."""
+    entries = ", ".join(literal(text) for entry in texts.items() for text in entry)
+    return f"CAST(map({entries}) AS map<string, string>)[{key}]"
+
+
 def label_by_value(
     expression: str, labels: Mapping[str, Iterable[str]], otherwise: str | None = None
 ) -> str:

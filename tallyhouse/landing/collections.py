@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.dates import is_recent
-from tallyhouse.functions.expressions import by_value, identifier, literal, named
+from tallyhouse.functions.expressions import by_value, named, value_by_key
 from tallyhouse.functions.json_text import member
 from tallyhouse.functions.parsing import BOOLEAN, TEXT, parse_time
 from tallyhouse.landing.loads import (
@@ -22,12 +22,14 @@ from tallyhouse.landing.loads import (
     upsert_fetched,
 )
 from tallyhouse.operators.evolution import NUMBER_TYPES, common_type
+from tallyhouse.operators.profiling import column_profile
 from tallyhouse.operators.projection import Field, stored_fields, stored_text
 from tallyhouse.sources.documents import ID_FIELD, StagedDocuments, read_documents
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.folders import scratch_folder
 from tallyhouse.sources.records import fields_of, plan_fields
 from tallyhouse.sources.registry import RAW, collection_table
+from tallyhouse.sources.schemas import FETCH_COLUMNS
 from tallyhouse.sources.tables import Change, Store, Table
 from tallyhouse.steps import attempt_all
 
@@ -85,20 +87,17 @@ def update_collections(run: Increment, collections: Collection[str]) -> Loads:
 
 def schema_changes(collection: str, change: Change) -> DataFrame:
     """For each column of a collection, what an upsert did to its type and how many values it has."""
-    had_documents = change.rows_before > 0
-    before = {f.key: _kind(f) for f in stored_fields(change.before.schema)} if had_documents else {}
-    rows = []
-    for field in stored_fields(change.after.schema):
-        was, now = before.get(field.key), _kind(field)
-        happened = "added" if was is None else "kept" if was == now else "widened"
-        texts = (f"CAST({literal(text)} AS STRING)" for text in (field.key, was, happened, now))
-        rows.append(f"struct({', '.join(texts)}, count({identifier(field.column)}))")
-    columns = "column_name, stored_type, change, final_type, filled_count"
-    return (
-        change.read()
-        .groupBy(*named(collection_name=literal(collection)))
-        .agg(*named(described=f"array({', '.join(rows)})"))
-        .selectExpr("collection_name", f"inline(described) AS ({columns})")
+    stored = stored_fields(change.before.schema) if change.rows_before else []
+    before = {field.key: _kind(field) for field in stored}
+    after = {field.key: _kind(field) for field in stored_fields(change.after.schema)}
+    was, now = (value_by_key("column_name", kinds) for kinds in (before, after))
+    happened = f"CASE WHEN {was} IS NULL THEN 'added' WHEN {was} = {now} THEN 'kept' ELSE 'widened' END"
+    profile = column_profile(collection, change.read(), skip=FETCH_COLUMNS).where("row_count > 0")
+    return profile.select(
+        *named(collection_name="table_name"),
+        "column_name",
+        *named(stored_type=was, change=happened, final_type=now),
+        "filled_count",
     )
 
 

@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.defaults import CUTOVER
 from tallyhouse.functions.dates import iso_seconds
-from tallyhouse.functions.expressions import identifier, literal, named
+from tallyhouse.functions.expressions import named
 from tallyhouse.functions.json_text import parse_json, text_struct
 from tallyhouse.functions.parsing import MONEY, TIME
 from tallyhouse.landing import feeds, marketplace, marks, payments, procurement
 from tallyhouse.landing.api_runs import api_runs
 from tallyhouse.landing.collections import schema_changes, update_collections
 from tallyhouse.landing.loads import LOOKBACK_DAYS, IfExists, Increment, Load, Loads, load_whole, run_logged
-from tallyhouse.operators.projection import JSON_KEY, Field, typed_columns
+from tallyhouse.operators.profiling import column_profile
+from tallyhouse.operators.projection import Field, typed_columns
 from tallyhouse.operators.shaping import listing, stacked
 from tallyhouse.sources import procurement as flatten
 from tallyhouse.sources.api_pages import (
@@ -48,11 +49,12 @@ def marketplace_full_load(
     """Land the marketplace's orders and some collections whole; count each column's values."""
     exports, store = Exports(spark, data_dir), Store(spark, out_dir)
     loads = run_logged(store, "marketplace", lambda: marketplace.load(exports, store, collections, if_exists))
-    documents = [
-        _filled_counts(name, loads[collection_table(name)].change.read()).where("row_count > 0")
-        for name in collections
-    ]
-    return stacked(_filled_counts("orders", loads[marketplace.ORDERS].change.read()), *documents)
+
+    def profile(name: str, table: str) -> DataFrame:
+        return column_profile(name, loads[table].change.read(), skip=FETCH_COLUMNS).drop("data_type")
+
+    documents = (profile(name, collection_table(name)).where("row_count > 0") for name in collections)
+    return stacked(profile("orders", marketplace.ORDERS), *documents)
 
 
 def marketplace_incremental_load(
@@ -348,16 +350,3 @@ def _load_feed(
     store = Store(spark, out_dir)
     _load_provider(Exports(spark, data_dir), store, feed.provider, pages_per_step, only=feed)
     return store.table(RAW, feed.table).read()
-
-
-def _filled_counts(name: str, table: DataFrame) -> DataFrame:
-    counts = ", ".join(
-        f"{literal(column.metadata.get(JSON_KEY, column.name))}, count({identifier(column.name)})"
-        for column in table.schema
-        if column.name not in FETCH_COLUMNS
-    )
-    return (
-        table.agg(*named(table_name=literal(name), row_count="count(*)", counts=f"map({counts})"))
-        .selectExpr("*", "explode(counts) AS (column_name, filled_count)")
-        .select("table_name", "column_name", "row_count", "filled_count")
-    )

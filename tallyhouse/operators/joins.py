@@ -6,6 +6,7 @@ dimension that was just reduced to one row per key does not, so these joins salt
 
 from collections.abc import Mapping, Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +44,7 @@ def balanced_join(
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's limit, so that it will broadcast."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = _settings(frame).autoBroadcastJoinThreshold()
     size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(size)) <= limit
 
@@ -57,9 +58,14 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return [key for key, size in sizes if key is not None and size > max(all_rows / salts, 1)]
 
 
+def _settings(frame: DataFrame) -> JavaObject:
+    """The session's settings as Spark has parsed them, with units and fallbacks resolved."""
+    return frame.sparkSession._jsparkSession.sessionState().conf()
+
+
 def _salts(rows: DataFrame) -> int:
     # Several pieces per partition, because pieces fall into partitions at random.
-    return min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+    return min(4 * _settings(rows).numShufflePartitions(), MAX_SALTS)
 
 
 def _hash(columns: Sequence[str]) -> str:

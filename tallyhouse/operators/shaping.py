@@ -15,10 +15,10 @@ from tallyhouse.functions.text import unless_nan, unless_sentinel
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few rows, such as those of a run log, as a frame that needs no Python worker to read."""
+    """A few rows, such as those of a run log, as one partition that needs no Python worker to read."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)
 
 
 def evaluate_once(rows: DataFrame, **expressions: str) -> DataFrame:

@@ -45,7 +45,7 @@ def scheduled_landing_run(
 ) -> DataFrame:
     """Run all five incremental loads in order; one that fails is reported and the rest still run."""
     summary = land_all_sources(Exports(spark, data_dir), Store(spark, out_dir), cutover)
-    return summary.drop("error", "run_at", "duration_seconds")
+    return summary.drop("error", "run_at", "duration_seconds").orderBy("run_order")
 
 
 def warehouse_build(

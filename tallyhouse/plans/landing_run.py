@@ -49,9 +49,7 @@ def land_all_sources(exports: Exports, store: Store, cutover: datetime | None) -
             load = Load(main_table, error=describe(error))
         outcome = (load.mode, load.fetch_from, *_row_counts(load), load.status, load.error)
         rows.append((source, run_order, *outcome, run_at, monotonic() - started))
-    summary = small_frame(store.spark, rows, _RUN_LOG_SCHEMA)
-    store.table(LOGS, RUN_LOG).append(summary)
-    return summary
+    return store.table(LOGS, RUN_LOG).append(small_frame(store.spark, rows, _RUN_LOG_SCHEMA)).written()
 
 
 def _row_counts(load: Load) -> tuple[int | None, int | None, int | None]:

@@ -87,11 +87,10 @@ def build_models(store: Store, models: Sequence[Model], *, incrementally: bool)
         errors |= failures
         order.done(*ready)
 
-    log = _build_log(store, models, built, errors, incrementally)
-    store.table(LOGS, BUILD_LOG).append(log)
+    logged = store.table(LOGS, BUILD_LOG).append(_build_log(store, models, built, errors, incrementally))
     if errors:
         raise StepsFailed(errors)
-    return log
+    return logged.written()
 
 
 def _models(raw: RawSources, exports: Exports, today: date, sources: Collection[str]) -> list[Model]:

@@ -67,15 +67,13 @@ class Exports:
             return latest_where(rows, [VERSIONED_BY[name]], changed)
         return latest_per_key(rows, [VERSIONED_BY[name]])
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """An export as a stream of the files that arrive in it."""
         file_format = self._format_of(name)
         reader = self.spark.readStream.format(file_format).schema(SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A plain path must be a folder to be streamed; as a pattern it may be one file as well.
         pattern = f"{self.folder}/{{{name}.{file_format}}}"
-        return self._narrowed(name, reader.option("mode", "FAILFAST").load(pattern))
+        return self._narrowed(name, reader.load(pattern, mode="FAILFAST", maxFilesPerTrigger=files_per_batch))
 
     def _load(self, name: str, schema: StructType | None) -> DataFrame:
         file_format = self._format_of(name)

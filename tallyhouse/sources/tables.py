@@ -248,17 +248,18 @@ class Change:
 
     def flagged(self, column: str) -> DataFrame:
         """The table, with a boolean ``column`` that is true in the rows this write brought."""
-        written = self._written().withColumn(column, F.lit(True))
+        written = self.written().withColumn(column, F.lit(True))
         return self._kept().withColumn(column, F.lit(False)).unionByName(written)
 
     def with_action(self, key: str) -> DataFrame:
         """The table, with an ``action`` of 'inserted', 'updated' or 'kept' in every row."""
         old = self.table.scan(self.before.schema, self.before.paths) if self.before else self._kept()
-        compared = self._written().join(old.selectExpr(key, "true AS _known"), key, "left")
+        compared = self.written().join(old.selectExpr(key, "true AS _known"), key, "left")
         written = compared.withColumn("action", F.expr("IF(_known, 'updated', 'inserted')")).drop("_known")
         return self._kept().withColumn("action", F.lit("kept")).unionByName(written)
 
-    def _written(self) -> DataFrame:
+    def written(self) -> DataFrame:
+        """The rows that this write brought."""
         return self.table.scan(self.after.schema, [self.batch_path] if self.rows_written else [])
 
     def _kept(self) -> DataFrame:

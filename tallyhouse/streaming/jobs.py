@@ -19,13 +19,16 @@ from tallyhouse.streaming.milestones import track_milestones
 from tallyhouse.streaming.runner import run_stream
 from tallyhouse.streaming.upserts import upsert_newer
 
+# A backlog is worked off in batches of this size, so that a stop loses little work.
+FILES_PER_BATCH = 5000
+
 
 def stream_order_upsert(
     spark: SparkSession,
     data_dir: str,
     *,
     out_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
     """Keep the raw marketplace orders current; a late or repeated row never undoes a later one."""
@@ -53,7 +56,7 @@ def stream_api_landing(
     data_dir: str,
     *,
     out_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
     """Land the pages of the bank and both gateways, setting bad pages and records aside."""
@@ -69,7 +72,7 @@ def stream_cash_position(
     data_dir: str,
     *,
     out_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
     """Keep each account's daily cash position current; a later reversal withdraws what was counted."""
@@ -87,7 +90,7 @@ def stream_monthly_expenses(
     data_dir: str,
     *,
     out_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
     """Categorise bank transactions as they arrive, and keep monthly spend per category current."""
@@ -107,7 +110,7 @@ def stream_order_milestones(
     data_dir: str,
     *,
     out_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
     """Track each procurement order's milestones and current stage from events in any order."""

@@ -6,8 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.expressions import identifier, literal, named
-from tallyhouse.functions.parsing import TEXT
-from tallyhouse.operators.shaping import listing, small_frame, stacked
+from tallyhouse.operators.profiling import column_profile
+from tallyhouse.operators.shaping import listing, stacked
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.folders import scratch_folder
 from tallyhouse.sources.registry import (
@@ -72,14 +72,9 @@ def raw_vault_build(spark: SparkSession, data_dir: str, *, out_dir: str | None =
 def business_vault_build(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Write every business vault table; report each one's rows, columns and typed columns."""
-    vault = Vault.over(spark, data_dir)
-    rows = []
-    for table, change in _write(vault, Store(spark, out_dir), ENTITIES).items():
-        types = [field.dataType.simpleString() for field in change.after.schema]
-        rows.append((table, change.after.rows, len(types), len(types) - types.count(TEXT)))
-    columns = "table_name string, row_count bigint, column_count int, typed_columns int"
-    return small_frame(spark, rows, columns)
+    """Write every business vault table; list all their columns with type and number of values."""
+    written = _write(Vault.over(spark, data_dir), Store(spark, out_dir), ENTITIES)
+    return stacked(*(column_profile(table, change.read()) for table, change in written.items()))
 
 
 def vault_card_transactions(

@@ -123,10 +123,12 @@ def test_the_raw_vault_stamps_all_but_procurement_with_one_time(spark, request,
 
 
 def test_no_secret_reaches_the_business_vault(spark, store, awkward_dir):
-    report = vault_jobs.business_vault_build(spark, awkward_dir, out_dir=store.folder)
-    assert report.count() == 24
+    columns = vault_jobs.business_vault_build(spark, awkward_dir, out_dir=store.folder).collect()
+    row_counts = {column.table_name: column.row_count for column in columns}
+    assert len(row_counts) == 24
+    assert {column.data_type for column in columns if column.column_name == "amount"} == {"decimal(18,2)"}
     assert [folder.name for folder in Path(store.folder).iterdir()] == [BUSINESS_VAULT]
-    for name, row_count in rows_of(report, "table_name", "row_count"):
+    for name, row_count in row_counts.items():
         rows = store.table(BUSINESS_VAULT, name).read().collect()
         assert len(rows) == row_count > 0
         assert "made-up-secret" not in str(rows)
