@@ -22,8 +22,10 @@ def connected_components(edges: DataFrame, folder: str) -> DataFrame:
     The roots themselves get no row. Every step is written to ``folder``, so a lost executor costs
     one step and not all of them.
     """
-    oriented = edges.toDF("a", "b").where("a != b").select(*named(node="greatest(a, b)", target="least(a, b)"))
-    links = materialise(_shortened_locally(materialise(oriented, folder)).distinct(), folder)
+    pairs = edges.toDF("a", "b").where("a != b")
+    # A link always points from the larger node to the smaller.
+    links = materialise(pairs.select(*named(node="greatest(a, b)", target="least(a, b)")), folder)
+    links = materialise(_shortened_locally(links), folder)
     while not _are_stars(links):
         links = materialise(_large_star(links), folder)
         links = materialise(_small_star(links), folder)
@@ -35,18 +37,20 @@ def _shortened_locally(links: DataFrame) -> DataFrame:
 
     def point_to_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            # Numbered in sorted order, the smallest node of a component has its smallest number.
             nodes = pc.unique(pa.concat_arrays(batch.columns)).sort()
-            ends = np.array([pc.index_in(column, nodes).to_numpy() for column in batch.columns])
+            left, right = (pc.index_in(column, nodes).to_numpy() for column in batch.columns)
             root = np.arange(len(nodes))
-            while (root[ends[0]] != root[ends[1]]).any():
-                np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+            while (root[left] != root[right]).any():
+                # Hang the larger root of each link under the smaller, then flatten the trees again.
+                np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
                 while (root[root] != root).any():
                     root = root[root]
             members = np.flatnonzero(root != np.arange(len(nodes)))
             yield pa.record_batch([nodes.take(members), nodes.take(root[members])], schema=batch.schema)
 
     ordered = links.repartitionByRange("target", "node").sortWithinPartitions("target")
-    return ordered.mapInArrow(point_to_roots, links.schema)
+    return ordered.mapInArrow(point_to_roots, links.schema).distinct()
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -69,4 +73,5 @@ def _smallest_targets(links: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that points somewhere has no other link, in either direction."""
     ends = links.selectExpr("stack(2, node, true, target, false) AS (node, points)")
-    return ends.groupBy("node").agg(*named(is_inside="any(points) AND count(*) > 1")).where("is_inside").isEmpty()
+    degrees = ends.groupBy("node").agg(*named(points="any(points)", links="count(*)"))
+    return degrees.where("points AND links > 1").isEmpty()

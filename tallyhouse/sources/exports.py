@@ -32,12 +32,12 @@ class Exports:
     orders_updated_after: date | None = None
     all_columns: bool = False
 
-    def before(self, moment: datetime) -> Exports:
-        """The exports as they stood just before ``moment``."""
+    def before(self, moment: datetime | None) -> Exports:
+        """The exports as they stood just before ``moment``; all of them if it is None."""
         return replace(self, fetched_before=moment)
 
-    def since(self, moment: datetime) -> Exports:
-        """What was fetched from ``moment`` on."""
+    def since(self, moment: datetime | None) -> Exports:
+        """What was fetched from ``moment`` on; everything if it is None."""
         return replace(self, fetched_from=moment)
 
     def changed_after(self, mark: date | None) -> Exports:

@@ -63,6 +63,7 @@ class Table:
         return Version(**{**saved, "schema": StructType.fromJson(saved["schema"])})
 
     def exists(self) -> bool:
+        """Whether the table has been written, even if without rows."""
         return self.version() is not None
 
     def read(self) -> DataFrame:
@@ -74,7 +75,7 @@ class Table:
 
     def scan(self, schema: StructType, paths: Iterable[str]) -> DataFrame:
         """The rows of some of the table's files. Columns added after a file was written are null."""
-        return self.spark.read.schema(schema).parquet(*[f"{self.folder}/data/{path}" for path in paths])
+        return self.spark.read.schema(schema).parquet(*self._located(paths))
 
     def replace(self, rows: DataFrame, *, progress: str = NO_PROGRESS) -> Change:
         """Make ``rows`` the whole table.
@@ -123,7 +124,7 @@ class Table:
         version = self.version()
         used = {_folder_of(path) for path in version.paths} if version else set()
         names = SharedPath(self.spark, f"{self.folder}/data/*").matching_names()
-        return [f"{self.folder}/data/{name}" for name in names if name not in used]
+        return self._located(name for name in names if name not in used)
 
     def _merge(self, rows: DataFrame, matching: _Matching | None, progress: str) -> Change:
         old = self.version()
@@ -164,23 +165,24 @@ class Table:
     def _sort_out_files(
         self, old: Version, batch: DataFrame, matching: _Matching
     ) -> tuple[list[str], list[str], int]:
-        """The files to rewrite, the paths to keep and the rows in those, found from the keys alone."""
-        stored = self.scan(old.schema, old.paths).select(
-            *matching.keys,
-            *named(
-                _file="substring_index(_metadata.file_path, '/', -2)",
-                _small=f"_metadata.file_size < {SMALL_FILE_BYTES}",
-            ),
-        )
-        files = stored.groupBy("_file", "_small").count().collect()
-        touched = matching.join(stored.where("NOT _small"), batch, "left_semi").select("_file")
-        stale = {file for file, small, _ in files if small}
-        stale.update(file for (file,) in touched.distinct().collect())
-        kept = {file: count for file, _, count in files if file not in stale}
+        """The files to rewrite, the paths to keep and the rows in those, found from the keys alone.
+
+        This collects one name per file, which is no more than Spark holds to plan any scan of the table.
+        """
+        listed = self.spark.read.format("binaryFile").load(self._located(old.paths))
+        sizes = dict(listed.select(*named(file=_relative("path")), "length").collect())
+        stored = self.scan(old.schema, old.paths).select(*matching.keys, *named(_file=_relative("_metadata.file_path")))
+        touched = matching.join(stored, batch, "left_semi").select("_file").distinct()
+
+        stale = {file for (file,) in touched.collect()}
+        stale.update(file for file, size in sizes.items() if size < SMALL_FILE_BYTES)
         # A folder is listed as one path for as long as all of its files are current.
         intact = set(old.paths).difference(map(_folder_of, stale))
-        paths = {_folder_of(file) if _folder_of(file) in intact else file for file in kept}
-        return sorted(stale), sorted(paths), sum(kept.values())
+        paths = {_folder_of(file) if _folder_of(file) in intact else file for file in sizes.keys() - stale}
+        return sorted(stale), sorted(paths), old.rows - self.scan(old.schema, stale).count()
+
+    def _located(self, paths: Iterable[str]) -> list[str]:
+        return [f"{self.folder}/data/{path}" for path in paths]
 
     def _write(self, rows: DataFrame, progress: str) -> _Written:
         path, observed = uuid.uuid4().hex, Observation()
@@ -220,6 +222,11 @@ class _Written(NamedTuple):
     progress: int | None
 
 
+def _relative(file_path: str) -> str:
+    """A data file's path as versions list it: its folder and its name."""
+    return f"substring_index({file_path}, '/', -2)"
+
+
 def _folder_of(path: str) -> str:
     return path.partition("/")[0]
 
@@ -278,6 +285,7 @@ class Store:
         self.folder = folder.rstrip("/") if folder else new_folder(spark)
 
     def table(self, layer: str, name: str) -> Table:
+        """The table of that name, whether or not it exists. Any name is safe, also one from the data."""
         return Table(self.spark, f"{self.folder}/{layer}/{quote(name, safe='')}")
 
     def tables(self, layer: str) -> dict[str, Table]:

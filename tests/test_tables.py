@@ -100,11 +100,13 @@ def test_old_rows_of_a_large_table_come_to_rest(spark, table, monkeypatch):
     monkeypatch.setattr(tables, "SMALL_FILE_BYTES", 0)
     rows = spark.range(800).selectExpr("md5(string(id)) AS key", "id AS age")
     table.replace(rows.repartition(8, "key"))
+
+    def files_with_rows_after_upsert(start):
+        change = table.upsert(rows.where(f"age >= {start}"), ["key"], cluster_by="age")
+        return set(rows_of(change.read(), "_metadata.file_name"))
+
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        first, second = (
-            set(table.upsert(rows.where(f"age >= {start}"), ["key"], cluster_by="age").read().inputFiles())
-            for start in (740, 700)
-        )
+        first, second = files_with_rows_after_upsert(740), files_with_rows_after_upsert(700)
     assert len(first & second) == 7 and rows_of(table.read()) == rows_of(rows)
 
 
