@@ -28,7 +28,12 @@ def identifier(name: str) -> str:
 
 def named(**expressions: str) -> list[Column]:
     """One column per keyword, for ``select``, ``groupBy`` and ``agg``."""
-    return [F.expr(f"{sql} AS {identifier(name)}") for name, sql in expressions.items()]
+    return [F.expr(column) for column in aliased(expressions)]
+
+
+def aliased(expressions: Mapping[str, str]) -> list[str]:
+    """Expressions under their names, for ``selectExpr``, which is the quickest way to a wide projection."""
+    return [f"{sql} AS {identifier(name)}" for name, sql in expressions.items()]
 
 
 def one_of(expression: str, values: Iterable[str]) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.expressions import by_value, identifier, literal, named
 from tallyhouse.functions.parsing import parse_time
 from tallyhouse.landing.loads import Increment, Load, Loads, is_unread, run_loads, upsert_fetched
-from tallyhouse.operators.projection import Field, typed_columns
+from tallyhouse.operators.projection import Field, typed_values
 from tallyhouse.operators.shaping import clear_sentinels
 from tallyhouse.sources.api_pages import RECORD_ORDER, Feed
 from tallyhouse.sources.folders import materialise, scratch_folder
@@ -88,8 +88,8 @@ def land_feeds(
 def stored_records(store: Store, feed: Feed, fields: Iterable[Field]) -> DataFrame:
     """Some ``fields`` of a feed's raw table, with its provider, feed, ``record_id`` and fetch columns."""
     rows = store.table(RAW, feed.table).read()
-    values = typed_columns(rows, [Field("record_id", feed.id_field.key, is_id=True), *fields])
-    return rows.select(*named(provider=literal(feed.provider), feed=literal(feed.name)), *values, *FETCH_COLUMNS)
+    values = typed_values(rows, [Field("record_id", feed.id_field.key, is_id=True), *fields])
+    return rows.select(*named(provider=literal(feed.provider), feed=literal(feed.name), **values), *FETCH_COLUMNS)
 
 
 def _start_from_export(run: Increment, feed: Feed, table: Table) -> None:

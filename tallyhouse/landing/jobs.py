@@ -19,7 +19,7 @@ from tallyhouse.landing.api_runs import api_runs
 from tallyhouse.landing.collections import schema_changes, update_collections
 from tallyhouse.landing.loads import LOOKBACK_DAYS, IfExists, Increment, Load, Loads, load_whole, run_logged
 from tallyhouse.operators.profiling import column_profile
-from tallyhouse.operators.projection import Field, typed_columns
+from tallyhouse.operators.projection import Field, typed_values
 from tallyhouse.operators.shaping import listing, stacked
 from tallyhouse.sources import procurement as flatten
 from tallyhouse.sources.api_pages import (
@@ -232,7 +232,7 @@ def wallet_gateway_full_load(
         Field("amount", "amount", MONEY),
         Field("transaction_date", "transactionDate"),
     )
-    return table.select(*typed_columns(table, [_WALLET_ID]), "load_seq", *typed_columns(table, details))
+    return table.select(*named(txn_id=_WALLET_ID.key), "load_seq", *named(**typed_values(table, details)))
 
 
 def wallet_gateway_incremental_load(
@@ -253,7 +253,7 @@ def wallet_gateway_incremental_load(
         Field("amount", "amount", MONEY),
         Field("transaction_at", "transactionDate", TIME),
     )
-    typed = table.select(*typed_columns(table, [*shown, Field("sender", "sender")]), "is_new")
+    typed = table.select(*named(**typed_values(table, [*shown, Field("sender", "sender")])), "is_new")
     bank_code = f"{parse_json('sender', text_struct(['bankCode']))}.bankCode"
     return typed.select(
         *(field.column for field in shown),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tallyhouse.functions.expressions import identifier, named
+from tallyhouse.functions.expressions import aliased, identifier
 from tallyhouse.functions.parsing import BIGINT, DOUBLE, FRACTION, INT, TEXT, as_text
 
 # Each of these types can stand in for those before it.
@@ -49,4 +49,4 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
         elif wanted != present[field.name]:
             column = f"CAST({column} AS {wanted})"
         columns[field.name] = column
-    return rows.select(*named(**columns))
+    return rows.selectExpr(*aliased(columns))

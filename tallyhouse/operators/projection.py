@@ -3,10 +3,10 @@
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.expressions import identifier, named
+from tallyhouse.functions.expressions import identifier
 from tallyhouse.functions.parsing import TEXT, as_text, parse_as
 
 # Column metadata that names the JSON key behind a raw column.
@@ -43,6 +43,6 @@ def stored_text(schema: StructType, key: str) -> str:
     return "CAST(NULL AS STRING)"
 
 
-def typed_columns(raw: DataFrame, fields: Iterable[Field]) -> list[Column]:
-    """``fields`` read from a raw table."""
-    return named(**{field.column: field.parse(stored_text(raw.schema, field.key)) for field in fields})
+def typed_values(raw: DataFrame, fields: Iterable[Field]) -> dict[str, str]:
+    """The expression that reads each of ``fields`` from a raw table, by column name."""
+    return {field.column: field.parse(stored_text(raw.schema, field.key)) for field in fields}

@@ -13,11 +13,11 @@ from tallyhouse.functions.expressions import identifier, named
 
 
 def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int, into: str = "rank_no"
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int
 ) -> DataFrame:
-    """The first ``limit`` rows of each group, numbered from 1 in the column ``into``."""
+    """The first ``limit`` rows of each group, numbered from 1 in ``rank_no``."""
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(into, rank).where(f"{into} <= {limit}")
+    return rows.withColumn("rank_no", rank).where(f"rank_no <= {limit}")
 
 
 def top(rows: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:
@@ -30,7 +30,9 @@ def latest_per_key(
     rows: DataFrame, keys: Sequence[str], sequence: Sequence[str] = ("load_seq",)
 ) -> DataFrame:
     """Each key's row with the greatest ``sequence``."""
-    return top_per_group(rows, keys, [F.desc(name) for name in sequence], 1, "_rank").drop("_rank")
+    newest_first = ", ".join(f"{identifier(name)} DESC" for name in sequence)
+    rank = f"row_number() OVER (PARTITION BY {', '.join(map(identifier, keys))} ORDER BY {newest_first})"
+    return rows.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")
 
 
 def latest_where(rows: DataFrame, keys: Sequence[str], condition: str) -> DataFrame:

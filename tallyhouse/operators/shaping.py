@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, StringType, StructType
 
-from tallyhouse.functions.expressions import identifier, literal, named
+from tallyhouse.functions.expressions import aliased, identifier, literal, named
 from tallyhouse.functions.parsing import TIME
 from tallyhouse.functions.text import unless_nan, unless_sentinel
 
@@ -58,7 +58,7 @@ def clear_sentinels(rows: DataFrame, *, keep: Collection[str] = ()) -> DataFrame
         elif field.name not in keep and isinstance(field.dataType, (DoubleType, FloatType)):
             column = unless_nan(column)
         columns[field.name] = column
-    return rows.select(*named(**columns))
+    return rows.selectExpr(*aliased(columns))
 
 
 def fill_missing_times(rows: DataFrame, default: datetime | None) -> DataFrame:
@@ -69,7 +69,7 @@ def fill_missing_times(rows: DataFrame, default: datetime | None) -> DataFrame:
         name: f"coalesce({identifier(name)}, {literal(default)})" if kind == TIME else identifier(name)
         for name, kind in rows.dtypes
     }
-    return rows.select(*named(**columns))
+    return rows.selectExpr(*aliased(columns))
 
 
 def nested_to_json(rows: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def nested_to_json(rows: DataFrame) -> DataFrame:
         if isinstance(field.dataType, (ArrayType, StructType)):
             column = f"to_json({_without_nan(column, field.dataType)}, map('ignoreNullFields', 'false'))"
         columns[field.name] = column
-    return rows.select(*named(**columns))
+    return rows.selectExpr(*aliased(columns))
 
 
 def _without_nan(value: str, kind: DataType) -> str:

@@ -54,7 +54,7 @@ class Exports:
 
     def read(self, name: str) -> DataFrame:
         """Every row of an export."""
-        rows = self._load(name, StructType.fromDDL(SCHEMAS[name]))
+        rows = self._load(name, SCHEMAS[name])
         return self._narrowed(name, self._with_undeclared(name, rows) if self.all_columns else rows)
 
     def current(self, name: str) -> DataFrame:
@@ -75,7 +75,7 @@ class Exports:
         pattern = f"{self.folder}/{{{name}.{file_format}}}"
         return self._narrowed(name, reader.load(pattern, mode="FAILFAST", maxFilesPerTrigger=files_per_batch))
 
-    def _load(self, name: str, schema: StructType | None) -> DataFrame:
+    def _load(self, name: str, schema: StructType | str | None) -> DataFrame:
         file_format = self._format_of(name)
         path = f"{self.folder}/{name}.{file_format}"
         return self.spark.read.load(path, file_format, schema, mode="FAILFAST", mergeSchema=True)

@@ -5,9 +5,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.expressions import literal, named
+from tallyhouse.functions.expressions import aliased, literal
 from tallyhouse.functions.parsing import BIGINT, TIME
-from tallyhouse.operators.projection import Field, typed_columns
+from tallyhouse.operators.projection import Field, typed_values
 
 # The raw vault's stamps, which every table that has them passes on.
 STAMPS = ("id_hash_key", "record_load_date")
@@ -40,9 +40,9 @@ class Entity:
         """The typed table, with the raw table's stamps and its ``keep`` columns at the end."""
         stamps = [*(name for name in STAMPS if name in raw.columns), *keep]
         if self.fields:
-            raw = raw.select(*typed_columns(raw, self.fields), *stamps)
+            raw = raw.selectExpr(*aliased(typed_values(raw, self.fields)), *stamps)
         if self.parsed:
-            raw = raw.select("*", *named(**self.parsed))
+            raw = raw.selectExpr("*", *aliased(self.parsed))
         typed = [field.column for field in self.fields]
         derived = dict(self.derived)
         if self.checked:
@@ -51,7 +51,7 @@ class Entity:
                 for column, value in self.checked.items()
             )
             derived["unreadable"] = f"nullif(concat_ws(',', {', '.join(losses)}), '')"
-        return raw.select(*self.copied, *typed, *named(**derived), *stamps)
+        return raw.selectExpr(*self.copied, *typed, *aliased(derived), *stamps)
 
 
 def unreadable_values(typed: DataFrame) -> DataFrame:
