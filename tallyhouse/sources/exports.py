@@ -70,10 +70,11 @@ class Exports:
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """An export as a stream of the files that arrive in it."""
         file_format = self._format_of(name)
-        reader = self.spark.readStream.format(file_format).schema(SCHEMAS[name])
+        # By default Spark would ignore a file that is dated a week before the newest one it has seen.
+        reader = self.spark.readStream.options(mode="FAILFAST", maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
         # A plain path must be a folder to be streamed; as a pattern it may be one file as well.
         pattern = f"{self.folder}/{{{name}.{file_format}}}"
-        return self._narrowed(name, reader.load(pattern, mode="FAILFAST", maxFilesPerTrigger=files_per_batch))
+        return self._narrowed(name, reader.load(pattern, file_format, SCHEMAS[name]))
 
     def _load(self, name: str, schema: StructType | str | None) -> DataFrame:
         file_format = self._format_of(name)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.amounts import total
 from tallyhouse.functions.expressions import literal, named
 from tallyhouse.landing.loads import upsert_fetched
+from tallyhouse.operators.evolution import conform, merged_schema
 from tallyhouse.operators.shaping import stacked
 from tallyhouse.sources.folders import materialise, scratch_folder
 from tallyhouse.sources.tables import Change, Table
@@ -15,7 +16,8 @@ from tallyhouse.sources.tables import Change, Table
 
 def stored_rows_of(rows: DataFrame, table: Table, key: str) -> DataFrame:
     """The stored rows that share a key with ``rows``. A small batch filters the table unshuffled."""
-    return table.read().join(rows.select(key), key, "left_semi")
+    stored = table.read()
+    return conform(stored, merged_schema(stored.schema, rows.schema)).join(rows.select(key), key, "left_semi")
 
 
 def newer_than_stored(rows: DataFrame, table: Table, key: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Streams reach the batch result however their files are cut, ordered, repeated or interrupted."""
 
+import os
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -10,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse.landing.jobs import card_gateway_full_load
 from tallyhouse.sources.registry import LOGS, RAW
 from tallyhouse.sources.tables import Table
 from tallyhouse.streaming import jobs, sql
@@ -72,6 +74,14 @@ def test_a_batch_that_was_written_but_not_checkpointed_counts_once(spark, store,
     assert_matches_sql(job(spark, awkward_dir, out_dir=store.folder), getattr(sql, name.upper()), awkward_dir)
 
 
+def test_a_file_that_arrives_with_an_old_date_is_still_read(spark, store, tmp_path):
+    for number, modified in ((1, time.time()), (2, time.time() - 400 * 86_400)):
+        path = tmp_path / "market_orders.parquet" / f"{number}.parquet"
+        write_export(path, "market_orders", [{"order_id": str(number), "load_seq": number}])
+        os.utime(path, (modified, modified))
+        assert jobs.stream_order_upsert(spark, str(tmp_path), out_dir=store.folder).count() == number
+
+
 def test_a_stream_with_an_interval_takes_files_until_it_is_stopped(spark, store, tmp_path):
     inbox, table = tmp_path / "market_orders.parquet", store.table(RAW, "marketplace.orders")
     inbox.mkdir()
@@ -92,6 +102,13 @@ def test_a_stream_with_an_interval_takes_files_until_it_is_stopped(spark, store,
     assert rows_of(running.result(), "order_id") == [("1",), ("2",)]
 
 
+def test_a_stream_can_take_over_a_table_that_a_full_load_typed(spark, store, awkward_dir):
+    card_gateway_full_load(spark, awkward_dir, out_dir=store.folder)
+    # The full load has already turned card amounts that are no whole hundredths into null.
+    landed = jobs.stream_api_landing(spark, awkward_dir, out_dir=store.folder).drop("amount")
+    assert_matches_sql(landed, f"SELECT * EXCLUDE (amount) FROM ({sql.STREAM_API_LANDING})", awkward_dir)
+
+
 def test_streamed_pages_that_cannot_land_are_kept_with_their_reason(spark, store, awkward_dir):
     landed = jobs.stream_api_landing(spark, awkward_dir, out_dir=store.folder)
     reasons = rows_of(store.table(LOGS, "stream.rejects").read().select("rejection").distinct())

@@ -14,7 +14,7 @@ from tallyhouse.plans import jobs
 from tallyhouse.plans.warehouse import Model, build_models
 from tallyhouse.refresh import jobs as refresh_jobs
 from tallyhouse.refresh import sql as refresh_sql
-from tallyhouse.sources.registry import BUSINESS_VAULT, GOLD, LOGS, RAW_VAULT
+from tallyhouse.sources.registry import BUSINESS_VAULT, GOLD, LOGS, RAW, RAW_VAULT
 from tallyhouse.sources.tables import Table
 from tallyhouse.steps import StepsFailed
 from tallyhouse.vault import jobs as vault_jobs
@@ -68,6 +68,16 @@ def test_a_refresh_replaces_keys_in_seventeen_tables_and_rebuilds_the_rest(spark
     assert_matches_sql(fees, f"SELECT fee_date, amount FROM ({refresh_sql.REFRESH_PLATFORM_FEE})", awkward_dir)
 
 
+def test_landing_building_and_reporting_work_on_one_folder(spark, store, awkward_dir):
+    jobs.scheduled_landing_run(spark, awkward_dir, out_dir=store.folder, cutover=None)
+    jobs.warehouse_incremental_refresh(spark, awkward_dir, out_dir=store.folder, from_landed=True)
+    downloads = jobs.dashboard_refresh(spark, awkward_dir, out_dir=store.folder, from_gold=True)
+    for name in ("bank.transactions", "card.transactions", "marketplace.orders", "marketplace.users"):
+        assert store.table(BUSINESS_VAULT, name).version().rows == store.table(RAW, name).version().rows > 0
+    invoices = store.table(GOLD, "fact_ar_aging").version()
+    assert invoices.number == 1 and ("ar_detail", invoices.rows) in rows_of(downloads, "export_name", "row_count")
+
+
 def test_no_model_is_built_if_landing_fails(spark, store, awkward_dir):
     with failing(Table, "replace", "procurement.timelines"), pytest.raises(StepsFailed):
         jobs.procurement_land_and_build(spark, awkward_dir, out_dir=store.folder)
