@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -26,6 +26,15 @@ def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def spare_name(stem: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of ``frames`` has, in any letter case."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name
+
+
 def named(**expressions: str) -> list[Column]:
     """One column per keyword, for ``select``, ``groupBy`` and ``agg``."""
     return [F.expr(column) for column in aliased(expressions)]

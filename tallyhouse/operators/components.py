@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.expressions import named
 from tallyhouse.operators.joins import balanced_join
+from tallyhouse.session import expose_package
 from tallyhouse.sources.folders import materialise
 
 
@@ -32,6 +33,17 @@ def connected_components(edges: DataFrame, folder: str) -> DataFrame:
     return links.withColumnRenamed("target", "root")
 
 
+def smallest_reachable(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of the nodes numbered from 0, the smallest one that the links ``left[i] - right[i]`` lead to."""
+    root = np.arange(nodes)
+    while (root[left] != root[right]).any():
+        # Hang the larger root of each link under the smaller, then flatten the trees again.
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _shortened_locally(links: DataFrame) -> DataFrame:
     """Solve each Arrow batch of neighbouring links on its own, which leaves the steps less to do."""
 
@@ -40,15 +52,11 @@ def _shortened_locally(links: DataFrame) -> DataFrame:
             # Numbered in sorted order, the smallest node of a component has its smallest number.
             nodes = pc.unique(pa.concat_arrays(batch.columns)).sort()
             left, right = (pc.index_in(column, nodes).to_numpy() for column in batch.columns)
-            root = np.arange(len(nodes))
-            while (root[left] != root[right]).any():
-                # Hang the larger root of each link under the smaller, then flatten the trees again.
-                np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-                while (root[root] != root).any():
-                    root = root[root]
+            root = smallest_reachable(len(nodes), left, right)
             members = np.flatnonzero(root != np.arange(len(nodes)))
             yield pa.record_batch([nodes.take(members), nodes.take(root[members])], schema=batch.schema)
 
+    expose_package(links.sparkSession)
     ordered = links.repartitionByRange("target", "node").sortWithinPartitions("target")
     return ordered.mapInArrow(point_to_roots, links.schema).distinct()
 

@@ -10,7 +10,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.expressions import identifier, named
+from tallyhouse.functions.expressions import identifier, named, spare_name
 
 # Bounds both the number of hot keys and the number of pieces that each is cut into.
 MAX_SALTS = 1000
@@ -81,17 +81,18 @@ def _salted_join(
     spread_by: Sequence[str],
     nulls_match: bool,
 ) -> DataFrame:
+    salt_column = spare_name("salt", rows, other)
     if hot:
         # The salt is a hash of the row, not a random number, so a retried task repeats it exactly.
         salts = _salts(rows)
         is_hot = f"{_hash(keys)} IN ({', '.join(f'{key}L' for key in hot)})"
         salt = f"IF({is_hot}, CAST(pmod({_hash(spread_by)}, {salts}) AS INT), 0)"
         every_salt = f"explode(IF({is_hot}, sequence(0, {salts - 1}), array(0)))"
-        rows = rows.select("*", *named(_salt=salt))
-        other = other.select("*", *named(_salt=every_salt))
-        keys = [*keys, "_salt"]
-    theirs = {key: f"_other_{position}" for position, key in enumerate(keys)}
+        rows = rows.selectExpr("*", f"{salt} AS {salt_column}")
+        other = other.selectExpr("*", f"{every_salt} AS {salt_column}")
+        keys = [*keys, salt_column]
+    theirs = {key: spare_name(f"other_{position}", rows, other) for position, key in enumerate(keys)}
     equals = "<=>" if nulls_match else "="
     same_key = " AND ".join(f"{identifier(key)} {equals} {alias}" for key, alias in theirs.items())
     joined = rows.join(other.withColumnsRenamed(theirs), F.expr(same_key), how)
-    return joined.drop("_salt", *theirs.values())
+    return joined.drop(salt_column, *theirs.values())

@@ -1,6 +1,8 @@
-"""The Spark session that the command line runs on."""
+"""The Spark session that the command line runs on, and what jobs need from any other."""
 
+import os
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -29,3 +31,14 @@ def build_session(
     """
     builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def expose_package(spark: SparkSession) -> None:
+    """Let Python workers import this package from where it is, whatever their working folder.
+
+    Workers on other machines need it installed or given in ``--py-files``.
+    """
+    environment, home = spark.sparkContext.environment, str(Path(__file__).resolve().parents[1])
+    known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if home not in known:
+        environment["PYTHONPATH"] = os.pathsep.join([*known, home])
