@@ -36,9 +36,14 @@ def balanced_join(
     *,
     spread_by: Sequence[str],
     nulls_match: bool = False,
+    hot: Sequence[int] | None = None,
 ) -> DataFrame:
-    """An inner, left, semi or anti join of ``rows`` to ``other``, which has one row per key."""
-    hot = [] if fits_broadcast(other) else hot_keys(rows, keys)
+    """An inner, left, semi or anti join of ``rows`` to ``other``, which has one row per key.
+
+    The keys of ``rows`` are counted, unless the caller already knows the ``hot`` ones.
+    """
+    if hot is None:
+        hot = [] if fits_broadcast(other) else hot_keys(rows, keys)
     return _salted_join(rows, other, keys, how, hot, spread_by, nulls_match)
 
 
