@@ -49,6 +49,8 @@ _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Names such as "has-sidebar" or "tag-social" say something about the article, not that it is furniture.
 _DESCRIPTIONS = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# The parser would raise on a number that is too long to convert.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 
 
 @dataclass(eq=False, slots=True)
@@ -76,7 +78,7 @@ class Line:
 def read_lines(html: str) -> list[Line]:
     """The lines with text, in page order, with references decoded and white space made single spaces."""
     reader = _LineReader()
-    reader.feed(html)
+    reader.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     reader.close()
     reader.end_line()
     return reader.lines

@@ -6,6 +6,7 @@ threshold. The lines of the upper cluster mark the content regions. A region is
 the element that holds it, so an article keeps its short paragraphs and gains nothing from its neighbours.
 """
 
+import re
 from collections import Counter
 from collections.abc import Sequence
 
@@ -19,10 +20,16 @@ from tallyhouse.llm.html_lines import HEADINGS, Element, Line, read_lines
 # The width of the smoothing kernel, in lines.
 SIGMA = 1.0
 
-# A region that is unrelated to the largest one is content too if it has this share of that one's text.
-_RIVAL_SHARE = 0.5
+# A region can be the article if it has this share of the largest one's text, which may be a long discussion.
+_CONTENDER_SHARE = 0.2
 # A run of so many lines that are nothing but links is a menu, even inside the article.
 _MENU_LINES = 3
+# A title may stand this many lines before its article, with a lead or a byline between them.
+_TITLE_LINES = 3
+# Furniture with less text than this is never taken for a wrapper around the whole page.
+_WRAPPER_CHARS = 200
+
+_COMMENTS_HEADING = re.compile(r"(?i)(\d+ |reader )?(comments?|replies|responses)( ?\(\d+\))?|leave a (comment|reply)")
 
 
 def extract_main_text(
@@ -49,10 +56,8 @@ def main_text(html: str, sigma: float = SIGMA) -> str:
     # On a logarithmic scale, one huge paragraph does not push the ordinary ones into the lower cluster.
     smoothed = smooth(np.log1p(chars / [max(line.tags, 1) for line in lines]), sigma)
     dense = chars * (smoothed >= min(two_means_threshold(smoothed), smoothed[chars > 0].max()))
-    content = _within(lines, _content_holders(lines, dense))
-    if (first := content.argmax()) and lines[first - 1].block.tag == "h1":
-        content[first - 1] = True
-    return " ".join(line.text for line, wanted in zip(lines, content & eligible & ~_menus(lines)) if wanted)
+    content = _article(lines, dense, eligible & ~_menus(lines))
+    return " ".join(line.text for line, wanted in zip(lines, content) if wanted)
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -76,46 +81,70 @@ def _outside_furniture(lines: Sequence[Line]) -> np.ndarray:
     sizes = Counter[Element | None]()
     for line in lines:
         sizes[line.block.furniture] += len(line.text) - line.link_chars
-    wrappers = {
-        element
-        for element, size in sizes.items()
-        if element and element.tag in ("div", "form") and element.holds_article and size > 4 * sizes[None]
-    }
-    if any(line.block.article and not line.block.furniture for line in lines):
-        wrappers = set()
-    return np.array([line.block.furniture is None or line.block.furniture in wrappers for line in lines], bool)
-
-
-def _content_holders(lines: Sequence[Line], dense: np.ndarray) -> set[Element]:
-    """The elements whose lines are the content, given each line's characters in the upper cluster."""
-    line_counts = Counter(line.block.group for line in lines)
-    siblings = Counter((group.outer_group, group.tag, group.kind) for group in line_counts)
-
-    def holder(block: Element) -> Element:
-        group = block.group
-        if block.article and block.article.tag == "article":
-            return block.article
-        # Like elements side by side are the sections, cells or paragraphs of the element around them.
-        return group.outer_group if siblings[group.outer_group, group.tag, group.kind] > 1 else group
-
-    sizes = Counter[Element]()
-    for line, chars in zip(lines, dense):
-        sizes[holder(line.block)] += chars
-    declared = Counter({element: size for element, size in sizes.items() if element.article and size})
-    sizes = declared or sizes
-    largest = max(sizes.values())
-    return {element.article or element for element, size in sizes.items() if size >= _RIVAL_SHARE * largest}
-
-
-def _within(lines: Sequence[Line], holders: set[Element]) -> np.ndarray:
-    known: dict[Element | None, bool] = {None: False, **dict.fromkeys(holders, True)}
+    allowed = {None}
+    if not any(line.block.article and not line.block.furniture for line in lines):
+        least = max(4 * sizes.pop(None, 0), _WRAPPER_CHARS)
+        allowed |= {e for e, size in sizes.items() if e.tag in ("div", "form") and e.holds_article and size >= least}
+    return np.array([line.block.furniture in allowed for line in lines], bool)
+
+
+def _article(lines: Sequence[Line], dense: np.ndarray, usable: np.ndarray) -> np.ndarray:
+    """Which of the ``usable`` lines are the article, given each line's characters in the upper cluster."""
+    holders, sizes, ends = _holders(lines), Counter[Element](), {}
+    for at in np.flatnonzero(dense):
+        sizes[holders[at]] += dense[at]
+        ends[holders[at]] = at
+    titles = [at for at in np.flatnonzero(usable) if lines[at].block.tag == "h1"]
+    titled, least = dict.fromkeys(holders[at] for at in titles), _CONTENDER_SHARE * max(sizes.values())
+
+    # A declared article goes first, then the first region that has or follows the title, then the largest.
+    def precedence(holder: Element) -> tuple:
+        place = ends[holder] if titles and ends.get(holder, -1) > titles[0] else len(lines)
+        return not holder.article, holder not in titled or place == len(lines), place, -sizes[holder]
+
+    contenders = [holder for holder, size in sizes.items() if size >= least]
+    main = min(contenders + [holder for holder in titled if holder.article], key=precedence)
+    if main.tag in ("", "body"):
+        content = np.array([holder is main for holder in holders]) & usable
+    else:
+        content = _within(lines, {main, *(other for other in holders if main.kind and _alike(main, other))}) & usable
+
+    first = content.argmax()
+    for at in titles:
+        if first - _TITLE_LINES <= at < first and main not in titled and usable[at:first].all():
+            content[at:first] = True
+    for at in np.flatnonzero(content)[1:]:
+        if lines[at].block.tag in HEADINGS and _COMMENTS_HEADING.fullmatch(lines[at].text):
+            content[at:] &= ~_within(lines[at:], {lines[at].block.group})
+            break
+    return content
+
+
+def _alike(one: Element, other: Element) -> bool:
+    return (one.outer_group, one.tag, one.kind) == (other.outer_group, other.tag, other.kind)
+
+
+def _holders(lines: Sequence[Line]) -> list[Element]:
+    """For each line, the element whose edges are those of its region."""
+    groups = [line.block.group for line in lines]
+    line_counts, holders = Counter(groups), []
+    for at, (line, group) in enumerate(zip(lines, groups)):
+        # Sections, and like elements of one line each that follow each other, are parts of the element around them.
+        in_a_row = [other for other in groups[max(at - 1, 0) : at + 2] if line_counts[other] == 1 and _alike(group, other)]
+        is_part = group.tag == "section" and not group.kind or group in in_a_row and len(in_a_row) > 1
+        holders.append(line.block.article or (group.outer_group if is_part else group))
+    return holders
+
+
+def _within(lines: Sequence[Line], elements: set[Element]) -> np.ndarray:
+    known: dict[Element | None, bool] = {None: False, **dict.fromkeys(elements, True)}
     for line in lines:
         path, group = [], line.block.group
         while group not in known:
             path.append(group)
             group = group.outer_group
         known.update(dict.fromkeys(path, known[group]))
-    return np.array([known[line.block.group] or line.block.article in holders for line in lines])
+    return np.array([known[line.block.group] or line.block.article in elements for line in lines])
 
 
 def _menus(lines: Sequence[Line]) -> np.ndarray:
