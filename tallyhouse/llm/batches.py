@@ -14,6 +14,18 @@ from tallyhouse.session import expose_package
 # Bytes of text, or elements of lists, that are worked on at one time. Working arrays are many times as large.
 SLICE_SIZE = 2 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Let workers import the package, and lower the session's limit for Arrow batches to two slices.
+
+    Spark's default is made for narrow rows. With it, every worker holds several copies of tens of megabytes.
+    """
+    expose_package(spark)
+    if not 0 < spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() <= 2 * SLICE_SIZE:
+        spark.conf.set(_BATCH_SETTING, str(2 * SLICE_SIZE))
+
 
 def valid_text(column: str) -> Column:
     """The text in ``column`` as Python can read it: empty for null, and with U+FFFD for invalid bytes."""
@@ -35,7 +47,7 @@ def sliced_udf(spark: SparkSession, function: Callable[[pa.Array], pa.Array], re
     def over_slices(values: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(piece) for piece in slices(values)])
 
-    expose_package(spark)
+    prepare_workers(spark)
     over_slices.__name__ = function.__name__
     return F.arrow_udf(over_slices, returns)
 

@@ -16,11 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import identifier, literal, named
-from tallyhouse.llm.batches import little_endian, slices, valid_text
+from tallyhouse.llm.batches import little_endian, prepare_workers, slices, valid_text
 from tallyhouse.llm.sequence_files import SequenceFile, SequenceWriter
 from tallyhouse.llm.vocabulary import share_file
 from tallyhouse.llm.word_encoder import load_encoder
-from tallyhouse.session import expose_package
 
 _MANIFEST = "shard bigint, file string, n_documents bigint, n_tokens bigint, n_sequences bigint"
 
@@ -59,7 +58,7 @@ def write_sequences(
         counts = {count: getattr(writer, count) for count in ("n_documents", "n_tokens", "n_sequences")}
         yield pa.RecordBatch.from_pylist([{"shard": shard, "file": name, **counts}])
 
-    expose_package(spark)
+    prepare_workers(spark)
     texts = docs.select(*named(doc_id=f"CAST({identifier(id_column)} AS BIGINT)"), valid_text(text_column).alias("text"))
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -90,7 +89,7 @@ def read_documents(spark: SparkSession, folder: str, *, as_bytes: bool = False)
                 columns = [doc_ids, shard["first_token"] + positions, little_endian(ids) if as_bytes else ids]
                 yield pa.record_batch(columns, ["doc_id", "start", "token_ids"])
 
-    expose_package(spark)
+    prepare_workers(spark)
     shards = read_manifest(spark, folder).select("shard", "path", "first_token")
     schema = f"doc_id bigint, start bigint, token_ids {'binary' if as_bytes else 'array<int>'}"
     return shards.repartitionByRange(max(shards.count(), 1), "shard").mapInArrow(read_shards, schema)
