@@ -17,9 +17,6 @@ from tallyhouse.sources.exports import Exports
 UNCATEGORIZED = "Uncategorized"
 INWARD_TRANSFER = "Inward Transfer"
 
-# The book is compiled into the query plan, so it must be of a size that people write by hand.
-MAX_RULES = 5000
-
 # At most this many patterns are searched for together.
 _RUN_LENGTH = 12
 
@@ -54,10 +51,7 @@ class RuleBook:
     @classmethod
     def read(cls, exports: Exports) -> RuleBook:
         """The book in the ``narration_rules`` export."""
-        rows = exports.read("narration_rules").select(*Rule._fields).take(MAX_RULES + 1)
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"A rule book may have at most {MAX_RULES} rules")
-        return cls(Rule(*row) for row in rows)
+        return cls(Rule(*row) for row in exports.read("narration_rules").select(*Rule._fields).collect())
 
     def categorise(
         self,
