@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,17 +45,27 @@ class SharedPath:
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
 
+    def delete(self) -> None:
+        """Remove the file or folder. Only for one that this run has made itself."""
+        self._files.delete(self._path, True)
+
+    def delete_on_exit(self) -> None:
+        """The same, once the application ends."""
+        self._files.deleteOnExit(self._path)
+
 
 def new_folder(spark: SparkSession) -> str:
     """An unused folder name under ``spark.checkpoint.dir``, which outlives any executor."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/tallyhouse-{uuid.uuid4().hex}"
+    if not shared and context.master.partition("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    return f"{(shared or _single_machine_folder()).rstrip('/')}/tallyhouse-{uuid.uuid4().hex}"
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="tallyhouse-")
 
 
 @contextmanager
@@ -64,13 +75,17 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
     try:
         yield folder
     finally:
-        made = SharedPath(spark, folder)
-        made._files.delete(made._path, True)
+        SharedPath(spark, folder).delete()
 
 
 def materialise(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write ``rows`` once and read them back: no lineage to recompute, and a size Spark knows."""
+    """Write ``rows`` once and read them back: no lineage to recompute, and a size Spark knows.
+
+    Without a scratch ``folder``, the files last until the application ends.
+    """
     spark = rows.sparkSession
-    path = f"{folder or new_folder(spark)}/{uuid.uuid4().hex}"
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else new_folder(spark)
     rows.write.parquet(path)
+    if not folder:
+        SharedPath(spark, path).delete_on_exit()
     return spark.read.schema(rows.schema).parquet(path)
