@@ -10,7 +10,7 @@ from tallyhouse.functions.dates import day_of, elapsed, month_start
 from tallyhouse.functions.expressions import literal, named
 from tallyhouse.functions.parsing import TIME, parse_time
 from tallyhouse.landing.marks import CLOCKS
-from tallyhouse.operators.joins import balanced_join
+from tallyhouse.operators.joins import balanced_join, fits_broadcast, hot_keys
 from tallyhouse.operators.shaping import stacked
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.folders import materialise
@@ -85,13 +85,13 @@ def lookback_misses(exports: Exports) -> DataFrame:
     earlier_runs = """PARTITION BY source_table ORDER BY fetched_at
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
     run = ["source_table", "fetched_at"]
-    runs = rows.groupBy(*run).agg(*named(newest="max(time)"))
-    marks = materialise(runs.select(*run, *named(mark=f"max(newest) OVER ({earlier_runs})")))
+    runs = rows.groupBy(*run).agg(*named(newest="max(time)", run_rows="count(*)"))
+    marks = materialise(runs.select(*run, "run_rows", *named(mark=f"max(newest) OVER ({earlier_runs})")))
 
     is_missed = "time < mark - lookback"
-    verdicts = balanced_join(rows, marks, run, "inner", spread_by=["load_seq"]).select(
+    hot = {} if fits_broadcast(marks) else hot_keys(marks, run, weight="run_rows")
+    verdicts = balanced_join(rows.distinct(), marks, run, "inner", spread_by=["load_seq"], hot=hot).select(
         "source_table",
-        "load_seq",
         *named(
             fetch_month=month_start("fetched_at"),
             is_untimed="time IS NULL",
@@ -106,7 +106,7 @@ def lookback_misses(exports: Exports) -> DataFrame:
         ids_missed="count(DISTINCT missed_id)",
         max_days_behind="max(days_behind)",
     )
-    return verdicts.distinct().groupBy("source_table", "fetch_month").agg(*figures)
+    return verdicts.groupBy("source_table", "fetch_month").agg(*figures)
 
 
 def _watched_states(exports: Exports, name: str) -> DataFrame:

@@ -37,6 +37,7 @@ _PERIOD_HELP = f"FIRST_DAY:LAST_DAY, or one of: {', '.join(standard_periods(TODA
 OPTIONS = {
     "data_dir": {"help": "the folder with the exports"},
     "out_dir": {"help": "the folder with the tables (default: a new one in spark.checkpoint.dir)"},
+    "gold_dir": {"help": "answer from the warehouse in this folder instead of the exports"},
     "today": {"type": date.fromisoformat, "help": f"the reporting date (default: {TODAY})"},
     "cutover": {
         "type": lambda text: None if text == "none" else datetime.fromisoformat(text),

@@ -5,6 +5,7 @@ fractions through a double. Parsing to a variant does none of that, and knows a
 bare one.
 """
 
+import secrets
 from collections.abc import Iterable
 
 from tallyhouse.functions.expressions import identifier, literal
@@ -12,10 +13,20 @@ from tallyhouse.functions.expressions import identifier, literal
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
+# Text that no input can contain, since it is drawn anew by every process.
+_MARK = secrets.token_hex(8)
+
 
 def parse_json(text: str, data_type: str = "variant") -> str:
-    """JSON ``text`` as ``data_type``: null if it is invalid, and null in each part that won't fit."""
-    return f"try_variant_get(try_parse_json({_wrapped(text)}), '$[0].v', {literal(data_type)})"
+    """JSON ``text`` as ``data_type``: null if it is invalid, and null in each part that won't fit.
+
+    Spark's parser stops after the first value. The text is therefore parsed as the first element of an array,
+    and is exactly one value only if the mark that was put after it turns up as the second.
+    """
+    wrapped = f"""try_parse_json(concat('[', {text}, ',"{_MARK}"]'))"""
+    is_whole = f"try_variant_get(wrapped, '$[1]', 'string') = '{_MARK}'"
+    value = f"try_variant_get(wrapped, '$[0]', {literal(data_type)})"
+    return f"transform(array({wrapped}), wrapped -> IF({is_whole}, {value}, NULL))[0]"
 
 
 def text_struct(keys: Iterable[str], **nested: str) -> str:
@@ -45,10 +56,15 @@ def bare_nan_to_null(text: str) -> str:
     return rf"""regexp_replace({text}, r'\G((?:[^"N]++|{_STRING})*+)NaN', '$1null')"""
 
 
-def quote_numbers(text: str, keys: Iterable[str]) -> str:
-    """JSON ``text`` with the bare numbers under ``keys`` quoted, so that 10.50 is not read as 10.5."""
+def protect_numbers(text: str, keys: Iterable[str]) -> str:
+    """JSON ``text`` with the bare numbers under ``keys`` made marked strings, so that 10.50 is not read as 10.5."""
     entry = rf'("(?:{"|".join(keys)})"\s*:\s*)({_NUMBER})(?=\s*[,}}])'
-    return f"""regexp_replace({text}, r'{entry}', '$1"$2"')"""
+    return f"""regexp_replace({text}, r'{entry}', '$1"<{_MARK}$2>{_MARK}"')"""
+
+
+def restore_numbers(value: str) -> str:
+    """The text of a parsed value with every protected number, also a nested one, bare and as it was written."""
+    return f"""IF(contains({value}, '{_MARK}'), regexp_replace({value}, '"?<{_MARK}|>{_MARK}"?', ''), {value})"""
 
 
 def first_entry(text: str) -> tuple[str, str]:
@@ -56,14 +72,8 @@ def first_entry(text: str) -> tuple[str, str]:
 
     A variant sorts its keys and normalises its numbers, so this reads the text as a map instead.
     """
-    strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-    parsed = f"from_json({_wrapped(text)}, 'array<map<string, map<string, string>>>', {strict})"
-    entry = f"get(map_entries(get({parsed}, 0)['v']), 0)"
+    valid = f"IF({parse_json(text)} IS NULL, NULL, {text})"
+    entry = f"get(map_entries(from_json({valid}, 'map<string, string>')), 0)"
     number = rf"regexp_extract({text}, r'^\s*\{{\s*{_STRING}\s*:\s*({_NUMBER})', 1)"
     value = f"IF({entry} IS NULL, NULL, coalesce(nullif({number}, ''), {entry}.value))"
     return f"{entry}.key", value
-
-
-def _wrapped(text: str) -> str:
-    """Spark's parsers stop after the first value. Inside a wrapper, junk after it is an error."""
-    return f"""concat('[{{"v":', {text}, '}}]')"""

@@ -6,7 +6,6 @@ from tallyhouse.functions.amounts import TOTAL
 from tallyhouse.functions.dates import day_of
 from tallyhouse.functions.expressions import literal, named, one_of
 from tallyhouse.functions.text import full_name, unless_blank
-from tallyhouse.operators.joins import balanced_join
 from tallyhouse.operators.shaping import stacked
 from tallyhouse.sources.registry import MARKETPLACE, PROCUREMENT
 
@@ -53,7 +52,7 @@ def procurement_customers(buyers: DataFrame) -> DataFrame:
 def procurement_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """The products that have a known category, with a label that shows brand and unit."""
     names = categories.select("category_id", "category_name")
-    categorised = balanced_join(products, names, ["category_id"], "inner", spread_by=["product_id"])
+    categorised = products.join(names, "category_id")
     is_branded = f"NOT {one_of('brand', PLACEHOLDER_BRANDS)}"
     label = f"IF({is_branded}, concat(product_name, ' (', brand, ' ', unit_key, ')'), product_name)"
     return categorised.select(

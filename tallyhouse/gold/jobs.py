@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.defaults import TODAY
 from tallyhouse.gold.models import gold_models
-from tallyhouse.gold.views import gold_view
+from tallyhouse.gold.views import gold_view, write_gold
 from tallyhouse.sources.registry import GOLD
 from tallyhouse.sources.tables import Store
 from tallyhouse.steps import run_all
@@ -187,8 +187,7 @@ def fact_last_order(
 def _rebuild(
     spark: SparkSession, data_dir: str, out_dir: str | None, name: str, today: date = TODAY
 ) -> DataFrame:
-    rows = gold_view(Vault.over(spark, data_dir), name, today)
-    written = Store(spark, out_dir).table(GOLD, name).replace(rows)
+    written = write_gold(Vault.over(spark, data_dir), Store(spark, out_dir), name, today)
     return written.read().drop(*gold_models(today)[name].bookkeeping)
 
 

@@ -30,7 +30,7 @@ def orders(vault_orders: DataFrame, restaurants: DataFrame, branches: DataFrame)
     """One row per order, with restaurant, branch and delivery area."""
     area = parse_json(bare_nan_to_null("address"), text_struct(("lga", "state")))
     located = vault_orders.select("*", *named(area=area))
-    return _with_names(located, restaurants, branches, spread_by="order_id").select(
+    return _with_names(located, restaurants, branches).select(
         "order_id",
         *named(order_date=day_of("created_at"), order_at="created_at"),
         "customer_id",
@@ -91,7 +91,7 @@ def product_details(vault_orders: DataFrame, menu_categories: DataFrame) -> Data
     }
     totals = order_lines(vault_orders).groupBy(*named(**dish), *of_order).agg(*named(**sums))
     names = menu_categories.select("category_id", "category_name")
-    with_category = lookup(totals, {"category_id": names}, spread_by="order_id")
+    with_category = lookup(totals, {"category_id": names})
     return with_category.select(*dish, "category_name", *of_order, *sums)
 
 
@@ -112,7 +112,7 @@ def line_items(
         WHEN {literal(today - timedelta(days=1))} THEN 'Yesterday'
         ELSE date_format({day}, 'MMM dd, yyyy')
     END"""
-    return order_lines(lookup(vault_orders, names, spread_by="order_id")).select(
+    return order_lines(lookup(vault_orders, names)).select(
         "order_id",
         "line_no",
         "order_ref",
@@ -151,7 +151,7 @@ def with_milestones(vault_orders: DataFrame) -> DataFrame:
 def timeline(vault_orders: DataFrame, restaurants: DataFrame, branches: DataFrame) -> DataFrame:
     """One row per order with its milestones and fulfilment time."""
     timed = with_milestones(vault_orders)
-    return _with_names(timed, restaurants, branches, spread_by="order_id").select(
+    return _with_names(timed, restaurants, branches).select(
         "order_id",
         "customer_id",
         "customer_name",
@@ -168,10 +168,10 @@ def timeline(vault_orders: DataFrame, restaurants: DataFrame, branches: DataFram
     )
 
 
-def platform_fees(ledger: DataFrame) -> DataFrame:
+def platform_fees(ledger: DataFrame, **more_figures: str) -> DataFrame:
     """The fees booked on each day, with the time at which any of the day's entries last changed."""
     return ledger.groupBy(*named(fee_date=day_of("created_at"))).agg(
-        *named(amount="sum(amount)", updated_at="max(updated_at)")
+        *named(amount="sum(amount)", updated_at="max(updated_at)", **more_figures)
     )
 
 
@@ -185,15 +185,13 @@ def wallet_balances(wallets: DataFrame, restaurants: DataFrame, branches: DataFr
         "updated_at": "max(updated_at)",
     }
     totals = wallets.groupBy(*owner, *named(created_date=day_of("created_at"))).agg(*named(**sums))
-    with_names = _with_names(totals, restaurants, branches, spread_by="created_date")
+    with_names = _with_names(totals, restaurants, branches)
     return with_names.select(*owner, "created_date", "customer_name", "branch_name", *sums)
 
 
-def _with_names(
-    rows: DataFrame, restaurants: DataFrame, branches: DataFrame, *, spread_by: str
-) -> DataFrame:
+def _with_names(rows: DataFrame, restaurants: DataFrame, branches: DataFrame) -> DataFrame:
     names = {
         "customer_id": restaurants.select("customer_id", *named(customer_name="business_name")),
         "branch_id": branches.select("branch_id", "branch_name"),
     }
-    return lookup(rows, names, spread_by=spread_by)
+    return lookup(rows, names)

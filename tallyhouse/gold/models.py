@@ -23,7 +23,8 @@ class GoldModel:
     """``build`` takes the tables in ``reads``: those of the business vault, or other gold tables.
 
     A table without an ``incremental`` rule is rebuilt by every refresh. ``bookkeeping`` columns are
-    stored for that rule or for reports, and are not part of the published table.
+    stored for that rule or for reports, and are not part of the published table. Reports pick
+    their period by the column ``reported_by``.
     """
 
     build: Callable[..., DataFrame]
@@ -31,6 +32,12 @@ class GoldModel:
     incremental: Incremental | None = None
     bookkeeping: Sequence[str] = ()
     needs_categories: bool = False
+    reported_by: str | None = None
+
+    @property
+    def dated_by(self) -> str | None:
+        """The column by whose month the stored table is partitioned, if it is."""
+        return self.incremental.dated_by if self.incremental else self.reported_by
 
 
 def gold_models(today: date) -> dict[str, GoldModel]:
@@ -54,15 +61,17 @@ def gold_models(today: date) -> dict[str, GoldModel]:
         "fact_revenue": GoldModel(
             lambda *tables: sales.revenue(sales.earned_orders(*tables)),
             [ORDERS, RESTAURANTS, RECEIPTS],
+            reported_by="order_date",
         ),
         "fact_profitability": GoldModel(
             lambda *tables: sales.profitability(sales.earned_orders(*tables)),
             [ORDERS, RESTAURANTS, RECEIPTS],
             bookkeeping=["payment_method"],
+            reported_by="order_date",
         ),
         "fact_ar_aging": GoldModel(partial(sales.receivables, today=today), [RECEIPTS]),
-        "fact_expenses": GoldModel(cash.expenses, [TRANSACTIONS], needs_categories=True),
-        "fact_cash_flow": GoldModel(cash.cash_flow, [TRANSACTIONS], needs_categories=True),
+        "fact_expenses": GoldModel(cash.expenses, [TRANSACTIONS], needs_categories=True, reported_by="expense_date"),
+        "fact_cash_flow": GoldModel(cash.cash_flow, [TRANSACTIONS], needs_categories=True, reported_by="txn_date"),
         "fact_cash_position": GoldModel(cash.cash_position, [TRANSACTIONS]),
         "fact_marketplace_orders": GoldModel(
             marketplace.orders,
@@ -90,7 +99,7 @@ def gold_models(today: date) -> dict[str, GoldModel]:
             marketplace.platform_fees,
             ["marketplace.revenueledgers"],
             Incremental(["fee_date"], mark="fee_date", totals=True),
-            bookkeeping=["updated_at"],
+            bookkeeping=["updated_at", "changed_amount"],
         ),
         "fact_wallet_balances": GoldModel(
             marketplace.wallet_balances,

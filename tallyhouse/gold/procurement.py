@@ -54,7 +54,7 @@ def products_revenue(lines: DataFrame) -> DataFrame:
 
 def receipts_revenue(receipts: DataFrame, buyers: DataFrame) -> DataFrame:
     """One row per order, under the buyer's registered name rather than the one on the order."""
-    return lookup(receipts, _buyer_names(buyers), spread_by="order_id").select(
+    return lookup(receipts, _buyer_names(buyers)).select(
         "order_id",
         "customer_id",
         "customer_name",
@@ -140,7 +140,7 @@ def _activity(
         "orders_three_months_ago": orders_placed(3),
     }
     counted = receipts.groupBy(*named(**grain)).agg(*named(**counters))
-    with_names = lookup(counted, _buyer_names(buyers), spread_by=[*grain][-1])
+    with_names = lookup(counted, _buyer_names(buyers))
     return with_names.select(*grain, "customer_name", *counters)
 
 

@@ -59,7 +59,7 @@ def earned_marketplace_orders(orders: DataFrame, restaurants: DataFrame | None)
     if restaurants is None:
         return earned.select("*", *named(customer_name="CAST(NULL AS STRING)"))
     names = restaurants.select("customer_id", *named(customer_name=RESTAURANT_NAME))
-    return lookup(earned, {"customer_id": names}, spread_by="order_id")
+    return lookup(earned, {"customer_id": names})
 
 
 def earned_procurement_orders(receipts: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.defaults import TODAY
 from tallyhouse.gold.models import gold_models
+from tallyhouse.sources.registry import GOLD
+from tallyhouse.sources.tables import Change, Store
 from tallyhouse.vault.business import Vault
 
 
@@ -20,3 +22,8 @@ def gold_view(vault: Vault, name: str, today: date = TODAY) -> DataFrame:
         return vault.categorised_transactions if model.needs_categories else vault[table]
 
     return model.build(*map(read, model.reads))
+
+
+def write_gold(vault: Vault, store: Store, name: str, today: date = TODAY) -> Change:
+    """Build a gold table whole, in place of the stored one."""
+    return store.table(GOLD, name).replace(gold_view(vault, name, today), dated_by=gold_models(today)[name].dated_by)

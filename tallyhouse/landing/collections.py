@@ -10,26 +10,15 @@ from tallyhouse.functions.dates import is_recent
 from tallyhouse.functions.expressions import by_value, named, value_by_key
 from tallyhouse.functions.json_text import member
 from tallyhouse.functions.parsing import BOOLEAN, TEXT, parse_time
-from tallyhouse.landing.loads import (
-    IfExists,
-    Increment,
-    Load,
-    Loads,
-    failed_loads,
-    is_unread,
-    load_whole,
-    run_loads,
-    upsert_fetched,
-)
+from tallyhouse.landing.loads import IfExists, Increment, Load, Loads, failed_loads, load_whole, run_loads, upsert_newer
 from tallyhouse.operators.evolution import NUMBER_TYPES, common_type
 from tallyhouse.operators.profiling import column_profile
 from tallyhouse.operators.projection import Field, stored_fields, stored_text
-from tallyhouse.sources.documents import ID_FIELD, StagedDocuments, read_documents
+from tallyhouse.sources.documents import ADDED_COLUMNS, ID_FIELD, StagedDocuments, read_documents
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.folders import scratch_folder
 from tallyhouse.sources.records import fields_of, plan_fields
 from tallyhouse.sources.registry import RAW, collection_table
-from tallyhouse.sources.schemas import FETCH_COLUMNS
 from tallyhouse.sources.tables import Change, Store, Table
 from tallyhouse.steps import attempt_all
 
@@ -47,7 +36,8 @@ def load_collections(
             name, found = collection_table(collection), staged.types(collection)
             stored = fields_of(store.table(RAW, name)) if if_exists == "append" else []
             fields = plan_fields(_widened(stored or [ID_FIELD], found), found)
-            return load_whole(store, name, staged.table(collection, fields), if_exists)
+            rows = staged.table(collection, fields)
+            return load_whole(store, name, rows, if_exists, dated_by=_updated_at(rows))
 
         return run_loads(store.spark, {collection_table(c): partial(load, c) for c in collections})
 
@@ -64,22 +54,22 @@ def update_collections(run: Increment, collections: Collection[str]) -> Loads:
     failed = {name: load for name, load in seeded.items() if load.error}
 
     def fetch_from(table: Table) -> datetime | None:
-        return run.fetch_from(table, parse_time(stored_text(table.read().schema, UPDATED_KEY)))
+        return run.fetch_from(table, _updated_at(table.read()))
 
     ready = {c: table for c, table in tables.items() if collection_table(c) not in failed}
     starts, errors = attempt_all(spark, {c: partial(fetch_from, table) for c, table in ready.items()})
     failed |= failed_loads({collection_table(c): error for c, error in errors.items()})
 
     updated_at = parse_time(member("record", UPDATED_KEY))
-    unread = by_value("collection_name", {c: is_unread(tables[c]) for c in starts})
     recent = by_value("collection_name", {c: is_recent(updated_at, start) for c, start in starts.items()})
     with scratch_folder(spark) as scratch:
-        staged = StagedDocuments(read_documents(run.news).where(unread).where(recent), scratch)
+        staged = StagedDocuments(read_documents(run.news, starts).where(recent), scratch)
 
         def upsert(collection: str) -> Load:
             table, found = tables[collection], staged.types(collection)
             fields = plan_fields(_widened(fields_of(table), found), dict.fromkeys(found, TEXT))
-            change = upsert_fetched(table, staged.table(collection, fields), ID_FIELD.column, run.progress)
+            rows = staged.table(collection, fields)
+            change = upsert_newer(table, rows, ID_FIELD.column, _updated_at(rows), run.cutover)
             return Load(collection_table(collection), change, starts[collection])
 
         return failed | run_loads(spark, {collection_table(c): partial(upsert, c) for c in starts})
@@ -92,7 +82,7 @@ def schema_changes(collection: str, change: Change) -> DataFrame:
     after = {field.key: _kind(field) for field in stored_fields(change.after.schema)}
     was, now = (value_by_key("column_name", kinds) for kinds in (before, after))
     happened = f"CASE WHEN {was} IS NULL THEN 'added' WHEN {was} = {now} THEN 'kept' ELSE 'widened' END"
-    profile = column_profile(collection, change.read(), skip=FETCH_COLUMNS).where("row_count > 0")
+    profile = column_profile(collection, change.read(), skip=ADDED_COLUMNS).where("row_count > 0")
     return profile.select(
         *named(collection_name="table_name"),
         "column_name",
@@ -101,6 +91,10 @@ def schema_changes(collection: str, change: Change) -> DataFrame:
     )
 
 
+def _updated_at(documents: DataFrame) -> str:
+    return parse_time(stored_text(documents.schema, UPDATED_KEY))
+
+
 def _kind(field: Field) -> str:
     if field.type in NUMBER_TYPES:
         return "number"

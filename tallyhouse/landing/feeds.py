@@ -6,11 +6,12 @@ from functools import partial
 from math import ceil
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.expressions import by_value, identifier, literal, named
+from tallyhouse.functions.expressions import identifier, literal, named
 from tallyhouse.functions.parsing import parse_time
-from tallyhouse.landing.loads import Increment, Load, Loads, is_unread, run_loads, upsert_fetched
-from tallyhouse.operators.projection import Field, typed_values
+from tallyhouse.landing.loads import Increment, Load, Loads, run_loads, upsert_newer
+from tallyhouse.operators.projection import Field, stored_text, typed_values
 from tallyhouse.operators.shaping import clear_sentinels
 from tallyhouse.sources.api_pages import RECORD_ORDER, Feed
 from tallyhouse.sources.folders import materialise, scratch_folder
@@ -21,19 +22,21 @@ from tallyhouse.sources.staged_pages import StagedPages, page_entries
 from tallyhouse.sources.tables import Store, Table
 
 # A full load saves its progress after about this many pages.
-PAGES_PER_STEP = 2_000_000
+PAGES_PER_STEP = 500_000
 
 
 def stage_pages(pages: DataFrame, store: Store, provider: str, pages_per_step: int) -> StagedPages:
     """The first half of a full load: parse all of a provider's ``pages``.
 
-    That is done in steps, each saved with the last page it covers. A run that was stopped goes on
-    from there.
+    That is done in steps, each of which is saved. A run that was stopped goes on with the pages that no step has.
     """
-    staging = store.table(STAGING, provider)
-    for last in _step_ends(pages.where(is_unread(staging)), pages_per_step):
-        step = pages.where(f"{is_unread(staging)} AND load_seq <= {last}")
-        staging.append(page_entries(step), progress="max(load_seq)")
+    staging, pending = store.table(STAGING, provider), pages
+    if staging.exists() and staging.version().rows:
+        pending = pages.join(staging.read().where("page_position <= 0"), "load_seq", "left_anti")
+    unstaged = "true"
+    for last in _step_ends(pending, pages_per_step):
+        staging.append(page_entries(pending.where(f"{unstaged} AND load_seq <= {last}")))
+        unstaged = f"load_seq > {last}"
     return StagedPages(staging.read() if staging.exists() else page_entries(pages))
 
 
@@ -41,7 +44,8 @@ def load_staged(staged: StagedPages, store: Store, provider: str, feeds: Iterabl
     """The second half of a full load: upsert ``feeds``, and clear the saved progress if all worked."""
 
     def load(feed: Feed, table: Table) -> Load:
-        change = upsert_fetched(table, staged.table(feed, fields_of(table)), feed.id_field.column)
+        rows = staged.table(feed, fields_of(table))
+        change = table.upsert(rows, [feed.id_field.column], dated_by=record_time(feed, rows))
         return Load(feed.table, change, set_aside=staged.set_aside(feed))
 
     loads = land_feeds(staged, store, provider, feeds, load)
@@ -55,17 +59,21 @@ def update_feeds(
     pages: DataFrame,
     feeds: Sequence[Feed],
     enrich: Callable[[Feed, DataFrame], DataFrame] = lambda feed, rows: rows,
+    cutover: datetime | None = None,
 ) -> Loads:
-    """Upsert one provider's records dated since each feed's mark; all, where a feed has no mark."""
-    unread = by_value("feed", {feed.name: is_unread(run.store.table(RAW, feed.table)) for feed in feeds})
+    """Upsert one provider's records dated since each feed's mark; all, where a feed has no mark.
+
+    Stored records from pages that were fetched before ``cutover`` are history.
+    """
     with scratch_folder(run.store.spark) as scratch:
-        staged = StagedPages(materialise(page_entries(pages.where(unread)), scratch))
+        staged = StagedPages(materialise(page_entries(pages), scratch))
 
         def update(feed: Feed, table: Table) -> Load:
             _start_from_export(run, feed, table)
-            start = _fetch_from(run, feed, table)
+            has_mark = feed.time_key and table.exists()
+            start = run.fetch_from(table, record_time(feed, table.read())) if has_mark else None
             rows = enrich(feed, staged.table(feed, fields_of(table), start))
-            change = upsert_fetched(table, rows, feed.id_field.column, run.progress)
+            change = upsert_newer(table, rows, feed.id_field.column, record_time(feed, rows), cutover)
             return Load(feed.table, change, start, staged.set_aside(feed))
 
         return land_feeds(staged, run.store, feeds[0].provider, feeds, update)
@@ -78,7 +86,7 @@ def land_feeds(
     rejects = f"{source}.rejects"
 
     def keep_rejects() -> Loads:
-        store.table(LOGS, rejects).upsert(staged.rejected, RECORD_ORDER)
+        store.table(LOGS, rejects).upsert(staged.rejected, RECORD_ORDER, dated_by="fetched_at")
         return {}
 
     steps = {feed.table: partial(land, feed, store.table(RAW, feed.table)) for feed in feeds}
@@ -92,18 +100,25 @@ def stored_records(store: Store, feed: Feed, fields: Iterable[Field]) -> DataFra
     return rows.select(*named(provider=literal(feed.provider), feed=literal(feed.name), **values), *FETCH_COLUMNS)
 
 
+def record_time(feed: Feed, rows: DataFrame) -> str:
+    """The time by which a feed's table is partitioned: that of its mark or, if it has none, that of the fetch."""
+    if not feed.time_key:
+        return "fetched_at"
+    declared = [identifier(field.column) for field in feed.fields if field.key == feed.time_key]
+    return parse_time(declared[0] if declared else stored_text(rows.schema, feed.time_key))
+
+
+def as_history(exported: DataFrame) -> DataFrame:
+    """Rows of an exported log for the table of a feed that continues it. They have no place among its pages."""
+    return exported.withColumns({"export_load_seq": F.col("load_seq"), "load_seq": F.lit(None).cast("bigint")})
+
+
 def _start_from_export(run: Increment, feed: Feed, table: Table) -> None:
     """Fill the missing table of a feed that continues an exported fetch log with that log's rows."""
     export = EXPORTED_TABLES.get(feed.table)
     if export in VERSIONED_BY and not table.exists() and run.exports.has(export):
-        table.replace(clear_sentinels(run.exports.current(export), keep=[feed.id_field.column]))
-
-
-def _fetch_from(run: Increment, feed: Feed, table: Table) -> datetime | None:
-    for field in (*feed.fields, *fields_of(table)):
-        if field.key == feed.time_key:
-            return run.fetch_from(table, parse_time(identifier(field.column)))
-    return None
+        rows = as_history(clear_sentinels(run.exports.current(export), keep=[feed.id_field.column]))
+        table.replace(rows, dated_by=record_time(feed, rows))
 
 
 def _step_ends(pages: DataFrame, pages_per_step: int) -> list[int]:

@@ -17,7 +17,7 @@ from tallyhouse.functions.parsing import MONEY, TIME
 from tallyhouse.landing import feeds, marketplace, marks, payments, procurement
 from tallyhouse.landing.api_runs import api_runs
 from tallyhouse.landing.collections import schema_changes, update_collections
-from tallyhouse.landing.loads import LOOKBACK_DAYS, IfExists, Increment, Load, Loads, load_whole, run_logged
+from tallyhouse.landing.loads import LOOKBACK_DAYS, ORDER_TIME, IfExists, Increment, Load, Loads, load_whole, run_logged
 from tallyhouse.operators.profiling import column_profile
 from tallyhouse.operators.projection import Field, typed_values
 from tallyhouse.operators.shaping import listing, stacked
@@ -29,9 +29,9 @@ from tallyhouse.sources.api_pages import (
     Feed,
     read_pages,
 )
+from tallyhouse.sources.documents import ADDED_COLUMNS
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.registry import LOGS, ORDER_LINES, RAW, collection_table
-from tallyhouse.sources.schemas import FETCH_COLUMNS
 from tallyhouse.sources.staged_pages import StagedPages
 from tallyhouse.sources.tables import Store
 
@@ -51,7 +51,7 @@ def marketplace_full_load(
     loads = run_logged(store, "marketplace", lambda: marketplace.load(exports, store, collections, if_exists))
 
     def profile(name: str, table: str) -> DataFrame:
-        return column_profile(name, loads[table].change.read(), skip=FETCH_COLUMNS).drop("data_type")
+        return column_profile(name, loads[table].change.read(), skip=ADDED_COLUMNS).drop("data_type")
 
     documents = (profile(name, collection_table(name)).where("row_count > 0") for name in collections)
     return stacked(profile("orders", marketplace.ORDERS), *documents)
@@ -93,7 +93,7 @@ def procurement_full_load(
 
     def land_lines() -> Load:
         orders = Exports(spark, data_dir).with_all_columns().current("procure_orders")
-        return load_whole(store, ORDER_LINES, procurement.raw_lines(orders), if_exists)
+        return load_whole(store, ORDER_LINES, procurement.raw_lines(orders), if_exists, dated_by=ORDER_TIME)
 
     landed = run_logged(store, ORDER_LINES, land_lines)[ORDER_LINES]
     return landed.change.read().select(

@@ -4,18 +4,20 @@ import logging
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import is_recent
+from tallyhouse.functions.expressions import named, spare_name
 from tallyhouse.operators.ranking import latest_per_key
 from tallyhouse.operators.shaping import small_frame
 from tallyhouse.sources.exports import Exports
-from tallyhouse.sources.incremental import high_water_mark
 from tallyhouse.sources.registry import LOGS, RAW
+from tallyhouse.sources.schemas import VERSIONED_BY
 from tallyhouse.sources.staged_pages import SetAside
-from tallyhouse.sources.tables import NO_PROGRESS, Change, Store, Table
+from tallyhouse.sources.tables import Change, Store, Table
 from tallyhouse.steps import StepsFailed, attempt_all, utc_now
 
 log = logging.getLogger(__name__)
@@ -31,6 +33,9 @@ LOOKBACK_DAYS = {
     "wallet_gateway": 3,
 }
 
+# The time by which the raw tables of orders are partitioned and marked.
+ORDER_TIME = "updated_at"
+
 LOAD_LOG = "loads"
 _LOAD_LOG_SCHEMA = """
     table_name string, mode string, fetch_from timestamp_ntz, rows_fetched bigint,
@@ -85,7 +90,9 @@ def failed_loads(errors: Mapping[str, str]) -> Loads:
 def run_logged(store: Store, source: str, step: Callable[[], Load | Loads]) -> Loads:
     """Run the loads of a ``source``, append their outcomes to the log, and then raise if any failed."""
     loads = run_loads(store.spark, {source: step})
-    store.table(LOGS, LOAD_LOG).append(_log_rows(store.spark, loads.values()))
+    store.table(LOGS, LOAD_LOG).upsert(
+        _log_rows(store.spark, loads.values()), ["run_at", "table_name"], dated_by="run_at"
+    )
     raise_if_failed(loads)
     return loads
 
@@ -105,22 +112,28 @@ def _log_rows(spark: SparkSession, loads: Iterable[Load]) -> DataFrame:
     return small_frame(spark, rows, _LOAD_LOG_SCHEMA)
 
 
-def load_whole(store: Store, name: str, rows: DataFrame, if_exists: IfExists = "overwrite") -> Load:
+def load_whole(
+    store: Store, name: str, rows: DataFrame, if_exists: IfExists = "overwrite", *, dated_by: str | None = None
+) -> Load:
     """Land ``rows`` as the raw table ``name``, in place of its rows or after them."""
     table = store.table(RAW, name)
     write = {"overwrite": table.replace, "append": table.append}[if_exists]
-    return Load(name, write(rows))
+    return Load(name, write(rows, dated_by=dated_by))
+
 
+def fetched_later(rows: DataFrame, stored: DataFrame, key: str, cutover: datetime | None = None) -> DataFrame:
+    """Those of ``rows`` that come later in their fetch log than every ``stored`` row with their ``key``.
 
-def upsert_fetched(table: Table, rows: DataFrame, key: str, progress: str = NO_PROGRESS) -> Change:
-    """Upsert rows from a fetch log. Recently fetched rows change most, so they are kept together."""
-    return table.upsert(rows, [key], cluster_by="load_seq", progress=progress)
+    A stored row always gives way if it has no place in that log, or is history from before ``cutover``.
+    """
+    last = spare_name("stored_seq", rows)
+    places = stored.where(is_recent("fetched_at", cutover)).groupBy(key).agg(*named(**{last: "max(load_seq)"}))
+    return rows.join(places, key, "left").where(f"{last} IS NULL OR load_seq > {last}").drop(last)
 
 
-def is_unread(table: Table) -> str:
-    """The condition that a row comes later in its fetch log than the progress saved in ``table``."""
-    version = table.version()
-    return "true" if version is None or version.progress is None else f"load_seq > {version.progress}"
+def upsert_newer(table: Table, rows: DataFrame, key: str, dated_by: str, cutover: datetime | None = None) -> Change:
+    """Upsert rows from a fetch log, one per key, so that none undoes a later fetch."""
+    return table.upsert(rows, [key], dated_by=dated_by, resolve=partial(fetched_later, key=key, cutover=cutover))
 
 
 @dataclass(frozen=True)
@@ -130,8 +143,8 @@ class Increment:
     A raw table that does not exist yet is first filled with its history, the rows fetched earlier
     or, without a cutover, all rows. With ``lookback_days`` None, a new row may be of any age.
 
-    Each table remembers the last row that such a run landed in it. The next run reads the log only
-    from there, so a repeated run changes nothing.
+    Every run takes its whole window again, so it finds rows whose file came late. A row that an earlier run
+    landed gives way only to a later fetch, so a repeated run changes nothing.
     """
 
     exports: Exports
@@ -147,11 +160,6 @@ class Increment:
     def news(self) -> Exports:
         return self.exports.since(self.cutover)
 
-    @property
-    def progress(self) -> str:
-        """How far into the news a batch goes, as an aggregate over it."""
-        return f"max(IF({is_recent('fetched_at', self.cutover)}, load_seq, NULL))"
-
     def update_orders(
         self,
         name: str,
@@ -167,16 +175,17 @@ class Increment:
         """
         table = self.store.table(RAW, name)
         if not table.exists():
-            table.replace(shape(self.history.with_all_columns().current(export)))
-        start = self.fetch_from(table, "updated_at")
-        fetched = self.news.with_all_columns().read(export)
-        changed = fetched.where(f"{is_unread(table)} AND {is_recent('updated_at', start)}")
-        batch = shape_batch(shape(latest_per_key(changed, ["order_id"])))
-        return Load(name, upsert_fetched(table, batch, key, self.progress), start)
+            table.replace(shape(self.history.with_all_columns().current(export)), dated_by=ORDER_TIME)
+        start, order_id = self.fetch_from(table, ORDER_TIME), VERSIONED_BY[export]
+        changed = self.news.with_all_columns().read(export).where(is_recent(ORDER_TIME, start))
+        batch = shape_batch(shape(latest_per_key(changed, [order_id])))
+        later = partial(fetched_later, key=order_id, cutover=self.cutover)
+        group_key = None if key == order_id else order_id
+        return Load(name, table.upsert(batch, [key], dated_by=ORDER_TIME, resolve=later, group_key=group_key), start)
 
     def fetch_from(self, table: Table, time: str) -> datetime | None:
         """The stored table's high-water mark less the lookback, or None if it has no mark."""
         if self.lookback_days is None or not table.exists():
             return None
-        mark = high_water_mark(table.read(), time)
+        mark = table.greatest(time)
         return mark - timedelta(days=self.lookback_days) if mark else None

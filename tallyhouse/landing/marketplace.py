@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from tallyhouse.landing.collections import load_collections, update_collections
-from tallyhouse.landing.loads import IfExists, Increment, Load, Loads, load_whole, run_loads
+from tallyhouse.landing.loads import ORDER_TIME, IfExists, Increment, Load, Loads, load_whole, run_loads
 from tallyhouse.operators.shaping import clear_sentinels
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.registry import MARKETPLACE_COLLECTIONS
@@ -26,7 +26,7 @@ def load(exports: Exports, store: Store, collections: Collection[str], if_exists
 
     def load_orders() -> Load:
         orders = exports.with_all_columns().current("market_orders")
-        return load_whole(store, ORDERS, raw_orders(orders), if_exists)
+        return load_whole(store, ORDERS, raw_orders(orders), if_exists, dated_by=ORDER_TIME)
 
     steps = {
         ORDERS: load_orders,

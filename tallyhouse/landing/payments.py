@@ -48,7 +48,7 @@ def update_wallet_gateway(run: Increment) -> Loads:
 
     def land(exports: Exports) -> Loads:
         pages = read_pages(exports, "wallet", [WALLET_TRANSACTIONS.name])
-        return update_feeds(run, pages, [WALLET_TRANSACTIONS])
+        return update_feeds(run, pages, [WALLET_TRANSACTIONS], cutover=run.cutover)
 
     if not run.store.table(RAW, WALLET_TRANSACTIONS.table).exists():
         run_logged(run.store, "wallet", lambda: land(run.history))

@@ -63,8 +63,8 @@ def update(run: Increment, default_time: datetime | None = DEFAULT_TIME) -> Load
 
 def repair_lines(table: Table) -> DataFrame:
     """Remove the duplicates that appending loads left in a line table, and return the survivors."""
-    lines = table.read().drop("removed_count")
-    survivors = table.replace(drop_superseded(lines, LINE_KEY, ["load_seq", "line_no"])).read()
+    lines = drop_superseded(table.read().drop("removed_count"), LINE_KEY, ["load_seq", "line_no"])
+    survivors = table.replace(lines, dated_by=table.version().dated_by).read()
     repeated = survivors.where(is_complete(LINE_KEY)).groupBy(*LINE_KEY).count().where("count > 1")
     if not repeated.isEmpty():
         raise RuntimeError(f"{table.folder} still holds a line key more than once")

@@ -39,6 +39,8 @@ def changes_types(stored: StructType, merged: StructType) -> bool:
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """``rows`` with exactly the columns and types of ``schema``; missing columns are null."""
     present = dict(rows.dtypes)
+    if list(present.items()) == [(field.name, field.dataType.simpleString()) for field in schema]:
+        return rows
     columns = {}
     for field in schema:
         column, wanted = identifier(field.name), field.dataType.simpleString()

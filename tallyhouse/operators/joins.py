@@ -1,10 +1,13 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Adaptive execution splits a skewed join only if both sides arrive straight from a shuffle. A
-dimension that was just reduced to one row per key does not, so these joins salt hot keys themselves.
+Adaptive execution splits a skewed join at no extra cost, but only if both sides arrive straight from a
+shuffle. That is so for lookups. A side that was just grouped by the join key does not, so
+``balanced_join`` salts hot keys itself.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from math import ceil, log2
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
@@ -12,20 +15,21 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import identifier, named, spare_name
 
-# Bounds both the number of hot keys and the number of pieces that each is cut into.
-MAX_SALTS = 1000
+# Pieces fall into partitions at random, so they must be a good deal smaller than a partition.
+_PIECES_PER_PARTITION = 8
 
+# The hash of each hot key, with the number of pieces that it is cut into.
+HotKeys = Mapping[int, int]
 
-def lookup(rows: DataFrame, dimensions: Mapping[str, DataFrame], *, spread_by: str) -> DataFrame:
-    """Left-join each dimension on the column that names it, keeping every row.
 
-    ``spread_by`` is a column that varies within a hot key, such as the row's own id.
+def lookup(rows: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Left-join each dimension on the column that names it, computing ``rows`` once.
+
+    Spark broadcasts a dimension whose size is within its limit, and else splits the partitions of hot keys.
     """
-    joined = rows
     for key, dimension in dimensions.items():
-        hot = [] if fits_broadcast(dimension) else hot_keys(rows, [key])
-        joined = _salted_join(joined, dimension, [key], "left", hot, [spread_by], nulls_match=False)
-    return joined
+        rows = rows.join(dimension, key, "left")
+    return rows
 
 
 def balanced_join(
@@ -36,15 +40,30 @@ def balanced_join(
     *,
     spread_by: Sequence[str],
     nulls_match: bool = False,
-    hot: Sequence[int] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """An inner, left, semi or anti join of ``rows`` to ``other``, which has one row per key.
+    """An inner, left, semi or anti join of ``rows`` to ``other``, which has few rows per key.
 
-    The keys of ``rows`` are counted, unless the caller already knows the ``hot`` ones.
+    ``spread_by`` are columns that vary within a hot key, such as the row's own id. The keys of ``rows`` are
+    counted unless ``other`` will be broadcast or the caller already knows the ``hot`` ones.
     """
     if hot is None:
-        hot = [] if fits_broadcast(other) else hot_keys(rows, keys)
-    return _salted_join(rows, other, keys, how, hot, spread_by, nulls_match)
+        hot = {} if fits_broadcast(other) else hot_keys(rows, keys)
+    if not hot:
+        return join_on(rows, other, keys, how, nulls_match=nulls_match)
+    # The salt is a hash of the row, not a random number, so a retried task repeats it exactly.
+    salt, pieces = spare_name("salt", rows, other), _pieces(keys, hot)
+    rows = rows.selectExpr("*", f"CAST(pmod({_hash(spread_by)}, {pieces}) AS INT) AS {salt}")
+    other = other.selectExpr("*", f"explode(sequence(0, {pieces} - 1)) AS {salt}")
+    return join_on(rows, other, [*keys, salt], how, nulls_match=nulls_match).drop(salt)
+
+
+def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, *, nulls_match: bool) -> DataFrame:
+    """A join on equal ``keys`` that leaves the columns of ``rows`` in their order."""
+    theirs = {key: spare_name(f"other_{position}", rows, other) for position, key in enumerate(keys)}
+    equals = "<=>" if nulls_match else "="
+    same_key = " AND ".join(f"{identifier(key)} {equals} {alias}" for key, alias in theirs.items())
+    return rows.join(other.withColumnsRenamed(theirs), F.expr(same_key), how).drop(*theirs.values())
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -54,13 +73,16 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return int(str(size)) <= limit
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the keys, null included, that hold more rows than one piece should."""
-    salts = _salts(rows)
-    hashed = rows.select(*named(key_hash=_hash(keys)))
-    sizes = hashed.rollup("key_hash").count().orderBy(F.desc("count")).limit(salts + 1).collect()
-    all_rows = max((size for _, size in sizes), default=0)
-    return [key for key, size in sizes if key is not None and size > max(all_rows / salts, 1)]
+def hot_keys(rows: DataFrame, keys: Sequence[str], *, weight: str = "1") -> dict[int, int]:
+    """The keys, null included, that hold more rows than one piece should. Each row counts ``weight`` times.
+
+    The size of a piece follows from the number of shuffle partitions, which also bounds the number of hot keys.
+    """
+    pieces = _PIECES_PER_PARTITION * _settings(rows).numShufflePartitions()
+    hashed = rows.select(*named(key_hash=_hash(keys), weight=weight))
+    sizes = hashed.rollup("key_hash").agg(*named(size="sum(weight)")).orderBy(F.desc("size")).limit(pieces + 1).collect()
+    piece = max(max((size for _, size in sizes), default=0) / pieces, 1)
+    return {key: 2 ** ceil(log2(size / piece)) for key, size in sizes if key is not None and size > piece}
 
 
 def _settings(frame: DataFrame) -> JavaObject:
@@ -68,36 +90,14 @@ def _settings(frame: DataFrame) -> JavaObject:
     return frame.sparkSession._jsparkSession.sessionState().conf()
 
 
-def _salts(rows: DataFrame) -> int:
-    # Several pieces per partition, because pieces fall into partitions at random.
-    return min(4 * _settings(rows).numShufflePartitions(), MAX_SALTS)
-
-
 def _hash(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(identifier, columns))})"
 
 
-def _salted_join(
-    rows: DataFrame,
-    other: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    hot: Sequence[int],
-    spread_by: Sequence[str],
-    nulls_match: bool,
-) -> DataFrame:
-    salt_column = spare_name("salt", rows, other)
-    if hot:
-        # The salt is a hash of the row, not a random number, so a retried task repeats it exactly.
-        salts = _salts(rows)
-        is_hot = f"{_hash(keys)} IN ({', '.join(f'{key}L' for key in hot)})"
-        salt = f"IF({is_hot}, CAST(pmod({_hash(spread_by)}, {salts}) AS INT), 0)"
-        every_salt = f"explode(IF({is_hot}, sequence(0, {salts - 1}), array(0)))"
-        rows = rows.selectExpr("*", f"{salt} AS {salt_column}")
-        other = other.selectExpr("*", f"{every_salt} AS {salt_column}")
-        keys = [*keys, salt_column]
-    theirs = {key: spare_name(f"other_{position}", rows, other) for position, key in enumerate(keys)}
-    equals = "<=>" if nulls_match else "="
-    same_key = " AND ".join(f"{identifier(key)} {equals} {alias}" for key, alias in theirs.items())
-    joined = rows.join(other.withColumnsRenamed(theirs), F.expr(same_key), how)
-    return joined.drop(salt_column, *theirs.values())
+def _pieces(keys: Sequence[str], hot: HotKeys) -> str:
+    """The number of pieces of a row's key. These are powers of two, so it takes only a few set lookups."""
+    by_pieces = defaultdict(list)
+    for key, pieces in hot.items():
+        by_pieces[pieces].append(f"{key}L")
+    cases = (f"WHEN {_hash(keys)} IN ({', '.join(hashes)}) THEN {pieces}" for pieces, hashes in by_pieces.items())
+    return f"CASE {' '.join(cases)} ELSE 1 END"

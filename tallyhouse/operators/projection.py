@@ -6,12 +6,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.expressions import identifier
-from tallyhouse.functions.parsing import TEXT, as_text, parse_as
+from tallyhouse.functions.expressions import identifier, literal
+from tallyhouse.functions.parsing import BOOLEAN, TEXT, as_text, parse_as
 
 # Column metadata that names the JSON key behind a raw column.
 JSON_KEY = "json_key"
 
+# Once a raw column has drifted to text, true and "true" read alike. This column lists the keys that were quoted.
+QUOTED_BOOLEANS = "quoted_booleans"
+
 
 class Field(NamedTuple):
     """A column, the top-level JSON key that fills it, and its type."""
@@ -45,4 +48,10 @@ def stored_text(schema: StructType, key: str) -> str:
 
 def typed_values(raw: DataFrame, fields: Iterable[Field]) -> dict[str, str]:
     """The expression that reads each of ``fields`` from a raw table, by column name."""
-    return {field.column: field.parse(stored_text(raw.schema, field.key)) for field in fields}
+    values = {}
+    for field in fields:
+        value = field.parse(stored_text(raw.schema, field.key))
+        if field.type == BOOLEAN and QUOTED_BOOLEANS in raw.columns:
+            value = f"IF(array_contains({QUOTED_BOOLEANS}, {literal(field.key)}), NULL, {value})"
+        values[field.column] = value
+    return values

@@ -35,16 +35,19 @@ def latest_per_key(
     return rows.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")
 
 
-def latest_where(rows: DataFrame, keys: Sequence[str], condition: str) -> DataFrame:
+def latest_where(rows: DataFrame, keys: Sequence[str], condition: str, *, carry: Sequence[str] = ()) -> DataFrame:
     """Each key's latest row, if that row meets ``condition``.
 
     Filtering first would let an older row stand in for a later one. But the other rows are needed
     only to outrank it, so just their keys and ``load_seq`` are read and shuffled.
+
+    The ``carry`` columns are shuffled whether or not they are used. Branches of one query that need
+    no others then have the same shuffle, and Spark runs it once for all of them.
     """
     wanted = rows.where(condition).selectExpr("*", "true AS _wanted")
     rivals = rows.where(f"({condition}) IS NOT TRUE").select(*keys, "load_seq")
     both = wanted.unionByName(rivals, allowMissingColumns=True)
-    return latest_per_key(both, keys).where("_wanted").drop("_wanted")
+    return latest_per_key(both, keys, ["load_seq", *carry]).where("_wanted").drop("_wanted")
 
 
 def is_complete(keys: Sequence[str]) -> str:

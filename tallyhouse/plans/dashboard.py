@@ -7,27 +7,25 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.gold.views import gold_view
+from tallyhouse.gold.views import write_gold
 from tallyhouse.plans.totals import control_totals
 from tallyhouse.reports import cash, expenses, overview, profit, receivables
 from tallyhouse.reports import service_lines as by_line
-from tallyhouse.reports.periods import CUSTOM_RANGE, Period, of_service_lines, standard_periods
+from tallyhouse.reports.periods import CUSTOM_RANGE, Period, of_service_lines, past_year_on, spanning, standard_periods
 from tallyhouse.sources.csv_files import export_csv, new_download_folder
 from tallyhouse.sources.registry import GOLD, MARKETPLACE, PROCUREMENT, REPORTS
 from tallyhouse.sources.tables import Store
 from tallyhouse.steps import run_all
 from tallyhouse.vault.business import Vault
 
-
-class FinanceFacts(NamedTuple):
-    """The gold tables behind the dashboard, under their own names."""
-
-    fact_revenue: DataFrame
-    fact_profitability: DataFrame
-    fact_expenses: DataFrame
-    fact_cash_flow: DataFrame
-    fact_cash_position: DataFrame
-    fact_ar_aging: DataFrame
+FINANCE_FACTS = (
+    "fact_revenue",
+    "fact_profitability",
+    "fact_expenses",
+    "fact_cash_flow",
+    "fact_cash_position",
+    "fact_ar_aging",
+)
 
 
 class Download(NamedTuple):
@@ -51,19 +49,14 @@ DOWNLOADS = {
 
 def write_finance_facts(vault: Vault, store: Store, today: date) -> None:
     """Build the dashboard's facts straight from the exports."""
-
-    def write(name: str) -> None:
-        store.table(GOLD, name).replace(gold_view(vault, name, today))
-
-    run_all(store.spark, {name: partial(write, name) for name in FinanceFacts._fields})
+    run_all(store.spark, {name: partial(write_gold, vault, store, name, today) for name in FINANCE_FACTS})
 
 
 def refresh_dashboard(
     store: Store, accounts: DataFrame, today: date, period: Period, service_lines: Collection[str]
 ) -> DataFrame:
     """Write every report and download from the stored facts; return the downloads' control totals."""
-    facts = FinanceFacts(*(store.table(GOLD, name).read() for name in FinanceFacts._fields))
-    reports = _reports(facts, accounts, today, period, service_lines)
+    reports = _reports(store, accounts, today, period, service_lines)
     folder = new_download_folder(store)
 
     def write_report(name: str) -> DataFrame:
@@ -79,19 +72,24 @@ def refresh_dashboard(
 
 
 def _reports(
-    facts: FinanceFacts,
+    store: Store,
     accounts: DataFrame,
     today: date,
     period: Period,
     service_lines: Collection[str],
 ) -> dict[str, Callable[[], DataFrame]]:
-    revenue, sales, spent, movements, position, owed = facts
+    def read(name: str, span: Period = period.with_previous) -> DataFrame:
+        return store.table(GOLD, name).read_months(span.start, span.end)
+
+    revenue, sales, spent, movements, position, owed = map(read, FINANCE_FACTS)
     # Only the profitability page offers the choice of service lines.
     chosen = of_service_lines(sales, service_lines)
     periods = {**standard_periods(today), CUSTOM_RANGE: period}
+    all_sales = read("fact_profitability", spanning(periods.values()))
+    yearly_revenue = read("fact_revenue", past_year_on(today))
     return {
         "kpi_overview": lambda: overview.kpis(sales, position, owed, period, today),
-        "kpi_changes_by_period": lambda: overview.changes_by_period(sales, position, periods),
+        "kpi_changes_by_period": lambda: overview.changes_by_period(all_sales, position, periods),
         "monthly_revenue_vs_expenses": lambda: overview.revenue_vs_expenses(revenue, spent, period),
         "monthly_revenue_by_service": lambda: overview.revenue_by_service(revenue, period),
         "pnl_bridge": lambda: overview.pnl_bridge(sales, position, period),
@@ -110,7 +108,7 @@ def _reports(
         "expenses_by_category": lambda: expenses.by_category(spent, period),
         "monthly_expenses_by_group": lambda: expenses.monthly_by_group(spent, period),
         "expense_detail": lambda: expenses.detail(spent, period),
-        "ar_kpi": lambda: receivables.kpis(owed, revenue, today),
+        "ar_kpi": lambda: receivables.kpis(owed, yearly_revenue, today),
         "ar_by_bucket": lambda: receivables.by_bucket(owed),
         "ar_top_customers": lambda: receivables.top_debtors(owed),
         "ar_overdue_export": lambda: receivables.overdue(owed),

@@ -18,8 +18,10 @@ from tallyhouse.plans.dashboard import refresh_dashboard, write_finance_facts
 from tallyhouse.plans.landing_run import land_all_sources
 from tallyhouse.plans.totals import control_totals
 from tallyhouse.plans.warehouse import BUILD_LOG, build_warehouse
+from tallyhouse.reports.facts import stored_accounts
 from tallyhouse.reports.periods import Period, year_to_date
 from tallyhouse.sources.exports import Exports
+from tallyhouse.sources.procurement import DEFAULT_TIME
 from tallyhouse.sources.registry import GOLD, LOGS, MARKETPLACE, PROCUREMENT, SIDE_FEEDS, system_of
 from tallyhouse.sources.tables import Store
 from tallyhouse.vault.business import Vault
@@ -41,10 +43,16 @@ CONTROL_COLUMNS = {
 
 
 def scheduled_landing_run(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, cutover: datetime | None = CUTOVER
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    cutover: datetime | None = CUTOVER,
+    default_missing_times: bool = True,
 ) -> DataFrame:
     """Run all five incremental loads in order; one that fails is reported and the rest still run."""
-    summary = land_all_sources(Exports(spark, data_dir), Store(spark, out_dir), cutover)
+    default_time = DEFAULT_TIME if default_missing_times else None
+    summary = land_all_sources(Exports(spark, data_dir), Store(spark, out_dir), cutover, default_time)
     return summary.drop("error", "run_at", "duration_seconds").orderBy("run_order")
 
 
@@ -115,7 +123,7 @@ def marketplace_land_and_build(
         total_sales=total("total_sales"),
         service_charge=total("total_service_charge"),
     )
-    return lookup(orders, known, spread_by="order_id").groupBy("order_date", "order_status").agg(*figures)
+    return lookup(orders, known).groupBy("order_date", "order_status").agg(*figures)
 
 
 def procurement_land_and_build(
@@ -129,7 +137,6 @@ def procurement_land_and_build(
 ) -> DataFrame:
     """Land procurement and, if that worked, rebuild its models; sum orders by month."""
     run = Increment(Exports(spark, data_dir), Store(spark, out_dir), cutover, lookback_days)
-    # The facts must not see stand-in dates.
     run_logged(run.store, PROCUREMENT, lambda: procurement.update(run, default_time=None))
     _rebuild_line(run, PROCUREMENT, today)
 
@@ -161,12 +168,14 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Store every dashboard report and export seven as CSV; return each export's count and total.
 
-    The six finance facts are written first, unless ``from_gold`` takes those that ``out_dir`` has.
+    The six finance facts are written first, unless ``from_gold`` takes those that ``out_dir`` has,
+    along with the bank's balance as it was landed there.
     """
     vault, store = Vault.over(spark, data_dir), Store(spark, out_dir)
     if not from_gold:
         write_finance_facts(vault, store, today)
-    totals = refresh_dashboard(store, vault["bank.accounts"], today, period or year_to_date(today), service_lines)
+    accounts = stored_accounts(store, vault) if from_gold else vault["bank.accounts"]
+    totals = refresh_dashboard(store, accounts, today, period or year_to_date(today), service_lines)
     return totals.toDF("export_name", "row_count", "amount_total")
 
 

@@ -1,7 +1,6 @@
 """One run of all five incremental loads, for a scheduler to start a few times a day."""
 
 import logging
-from collections.abc import Callable, Mapping
 from datetime import datetime
 from functools import partial
 from time import monotonic
@@ -9,7 +8,7 @@ from time import monotonic
 from pyspark.sql import DataFrame
 
 from tallyhouse.landing import marketplace, payments, procurement
-from tallyhouse.landing.loads import LOOKBACK_DAYS, Increment, Load, Loads, run_logged
+from tallyhouse.landing.loads import LOOKBACK_DAYS, Increment, Load, run_logged
 from tallyhouse.operators.shaping import small_frame
 from tallyhouse.sources.api_pages import BANK_TRANSACTIONS, CARD_TRANSACTIONS, WALLET_TRANSACTIONS
 from tallyhouse.sources.exports import Exports
@@ -19,15 +18,6 @@ from tallyhouse.steps import describe, utc_now
 
 log = logging.getLogger(__name__)
 
-# The sources in the order in which they run, each with its load and the table that the summary counts.
-SOURCES: Mapping[str, tuple[Callable[[Increment], Loads], str]] = {
-    "marketplace": (marketplace.update, marketplace.ORDERS),
-    "procurement": (procurement.update, procurement.RECEIPTS),
-    "bank": (payments.update_bank, BANK_TRANSACTIONS.table),
-    "card_gateway": (payments.update_card_gateway, CARD_TRANSACTIONS.table),
-    "wallet_gateway": (payments.update_wallet_gateway, WALLET_TRANSACTIONS.table),
-}
-
 RUN_LOG = "landing_runs"
 _RUN_LOG_SCHEMA = """
     source string, run_order int, mode string, fetch_from timestamp_ntz, rows_inserted bigint,
@@ -36,10 +26,20 @@ _RUN_LOG_SCHEMA = """
 """
 
 
-def land_all_sources(exports: Exports, store: Store, cutover: datetime | None) -> DataFrame:
+def land_all_sources(
+    exports: Exports, store: Store, cutover: datetime | None, default_time: datetime | None
+) -> DataFrame:
     """Run each source in turn, whatever became of those before it; log and return the summary."""
+    # Each source's load, and the table that the summary counts.
+    sources = {
+        "marketplace": (marketplace.update, marketplace.ORDERS),
+        "procurement": (partial(procurement.update, default_time=default_time), procurement.RECEIPTS),
+        "bank": (payments.update_bank, BANK_TRANSACTIONS.table),
+        "card_gateway": (payments.update_card_gateway, CARD_TRANSACTIONS.table),
+        "wallet_gateway": (payments.update_wallet_gateway, WALLET_TRANSACTIONS.table),
+    }
     rows = []
-    for run_order, (source, (update, main_table)) in enumerate(SOURCES.items(), 1):
+    for run_order, (source, (update, main_table)) in enumerate(sources.items(), 1):
         run_at, started = utc_now(), monotonic()
         run = Increment(exports, store, cutover, LOOKBACK_DAYS[source])
         try:
@@ -49,7 +49,8 @@ def land_all_sources(exports: Exports, store: Store, cutover: datetime | None) -
             load = Load(main_table, error=describe(error))
         outcome = (load.mode, load.fetch_from, *_row_counts(load), load.status, load.error)
         rows.append((source, run_order, *outcome, run_at, monotonic() - started))
-    return store.table(LOGS, RUN_LOG).append(small_frame(store.spark, rows, _RUN_LOG_SCHEMA)).written()
+    summary = small_frame(store.spark, rows, _RUN_LOG_SCHEMA)
+    return store.table(LOGS, RUN_LOG).upsert(summary, ["run_at", "source"], dated_by="run_at").written()
 
 
 def _row_counts(load: Load) -> tuple[int | None, int | None, int | None]:

@@ -36,6 +36,7 @@ class Model:
     build: Callable[..., DataFrame]
     reads: Sequence[str] = ()
     incremental: Incremental | None = None
+    dated_by: str | None = None
 
     @property
     def path(self) -> str:
@@ -76,7 +77,7 @@ def build_models(store: Store, models: Sequence[Model], *, incrementally: bool)
         rows = model.build(*(built[path].read() for path in model.reads))
         if incrementally and model.incremental:
             return model.incremental.refresh(table, rows)
-        return table.replace(rows)
+        return table.replace(rows, dated_by=model.incremental.dated_by if model.incremental else model.dated_by)
 
     order = TopologicalSorter({model.path: model.reads for model in models})
     order.prepare()
@@ -87,7 +88,8 @@ def build_models(store: Store, models: Sequence[Model], *, incrementally: bool)
         errors |= failures
         order.done(*ready)
 
-    logged = store.table(LOGS, BUILD_LOG).append(_build_log(store, models, built, errors, incrementally))
+    log = _build_log(store, models, built, errors, incrementally)
+    logged = store.table(LOGS, BUILD_LOG).upsert(log, ["run_at", "layer", "table_name"], dated_by="run_at")
     if errors:
         raise StepsFailed(errors)
     return logged.written()
@@ -113,7 +115,7 @@ def _models(raw: RawSources, exports: Exports, today: date, sources: Collection[
     for name, gold in gold_models(today).items():
         if all(table in paths for table in gold.reads):
             reads = [paths[table] for table in gold.reads]
-            models.append(Model(GOLD, name, gold.build, reads, gold.incremental))
+            models.append(Model(GOLD, name, gold.build, reads, gold.incremental, gold.dated_by))
             paths[name] = models[-1].path
     return models
 

@@ -9,9 +9,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.defaults import CUTOVER, TODAY
-from tallyhouse.functions.dates import day_of
 from tallyhouse.functions.expressions import named
-from tallyhouse.operators.shaping import stacked
+from tallyhouse.gold.marketplace import platform_fees
 from tallyhouse.refresh.single import SingleRefresh
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.registry import LOGS
@@ -27,7 +26,7 @@ def refresh_marketplace_orders(
 ) -> DataFrame:
     """Refresh the vault's marketplace orders, replacing those updated after its mark."""
     refresh = SingleRefresh(Exports(spark, data_dir), Store(spark, out_dir), cutover)
-    orders = refresh.vault_table("marketplace.orders").rows
+    orders = refresh.vault_table("marketplace.orders")
     return orders.select(
         "order_id",
         "customer_id",
@@ -49,7 +48,7 @@ def refresh_procurement_lines(
         "lines": lambda: refresh.vault_table("procurement.lines"),
         "receipts": lambda: refresh.vault_table("procurement.receipts"),
     }
-    lines = run_all(spark, steps)["lines"].rows
+    lines = run_all(spark, steps)["lines"]
     return lines.select(
         "order_id",
         "line_no",
@@ -68,7 +67,7 @@ def refresh_bank_transactions(
 ) -> DataFrame:
     """Refresh the vault's bank transactions by initiation time; log the values that did not parse."""
     refresh = SingleRefresh(Exports(spark, data_dir), Store(spark, out_dir), cutover)
-    transactions = refresh.vault_table("bank.transactions").rows
+    transactions = refresh.vault_table("bank.transactions")
     refresh.store.table(LOGS, "bank.transactions.unreadable").replace(unreadable_values(transactions))
     return transactions.select(
         "txn_id", "account_id", "txn_type", "txn_status", *bank.TRANSACTIONS.derived, "refreshed"
@@ -85,7 +84,7 @@ def refresh_order_line_items(
 ) -> DataFrame:
     """Refresh the line item report by order reference and product; removed products linger."""
     refresh = SingleRefresh(Exports(spark, data_dir), Store(spark, out_dir), cutover)
-    lines = refresh.gold_table("order_line_items_report", today).rows
+    lines = refresh.gold_table("order_line_items_report", today)
     return lines.select(
         "order_id",
         "refreshed",
@@ -107,12 +106,14 @@ def refresh_platform_fee(
     ``changed_amount`` is what a day would show if only its changed entries were added up.
     """
     refresh = SingleRefresh(Exports(spark, data_dir), Store(spark, out_dir), cutover)
+
+    def daily_fees(vault: Vault, is_changed: str) -> DataFrame:
+        changed_amount = f"sum(amount) FILTER (WHERE {is_changed})"
+        return platform_fees(vault["marketplace.revenueledgers"], changed_amount=changed_amount)
+
     steps = {
-        "fees": lambda: refresh.gold_table("fact_platform_fee"),
+        "fees": lambda: refresh.gold_table("fact_platform_fee", view=daily_fees),
         "wallets": lambda: refresh.gold_table("fact_wallet_balances"),
     }
     days = run_all(spark, steps)["fees"]
-    changed = Vault(refresh.exports)["marketplace.revenueledgers"].where(days.is_changed)
-    entries = changed.select(*named(fee_date=day_of("created_at"), entry="amount"))
-    figures = named(amount="max(amount)", refreshed="any(refreshed)", changed_amount="sum(entry)")
-    return stacked(days.rows, entries).groupBy("fee_date").agg(*figures)
+    return days.select("fee_date", "amount", "refreshed", *named(changed_amount="IF(refreshed, changed_amount, NULL)"))

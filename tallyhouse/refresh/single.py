@@ -3,7 +3,6 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -16,33 +15,32 @@ from tallyhouse.sources.registry import BUSINESS_VAULT, GOLD
 from tallyhouse.sources.tables import Store, Table
 from tallyhouse.vault.business import REFRESH_RULES, Vault
 
-
-class Refreshed(NamedTuple):
-    """A table's ``rows``, the new ones flagged ``refreshed``, and the condition that picked those."""
-
-    rows: DataFrame
-    is_changed: str
+# Builds a table from the vault. It is also told the condition by which the refresh picks changed rows.
+View = Callable[[Vault, str], DataFrame]
 
 
 @dataclass(frozen=True)
 class SingleRefresh:
-    """Refreshes tables by their own rules. A missing table is first built as of ``cutover``."""
+    """Refreshes tables by their own rules, and returns their rows with the new ones flagged ``refreshed``.
+
+    A missing table is first built as of ``cutover``.
+    """
 
     exports: Exports
     store: Store
     cutover: datetime | None
 
-    def vault_table(self, name: str) -> Refreshed:
+    def vault_table(self, name: str) -> DataFrame:
         table = self.store.table(BUSINESS_VAULT, name)
-        return self._refresh(table, REFRESH_RULES[name], lambda vault: vault.as_stored(name))
+        return self._refresh(table, REFRESH_RULES[name], lambda vault, is_changed: vault.as_stored(name))
 
-    def gold_table(self, name: str, today: date = TODAY) -> Refreshed:
+    def gold_table(self, name: str, today: date = TODAY, view: View | None = None) -> DataFrame:
         table, rule = self.store.table(GOLD, name), gold_models(today)[name].incremental
-        return self._refresh(table, rule, lambda vault: gold_view(vault, name, today))
+        return self._refresh(table, rule, view or (lambda vault, is_changed: gold_view(vault, name, today)))
 
-    def _refresh(self, table: Table, rule: Incremental, view: Callable[[Vault], DataFrame]) -> Refreshed:
+    def _refresh(self, table: Table, rule: Incremental, view: View) -> DataFrame:
         if not table.exists():
-            table.replace(view(Vault(self.exports.before(self.cutover))))
+            table.replace(view(Vault(self.exports.before(self.cutover)), "false"), dated_by=rule.dated_by)
         mark = rule.mark_of(table)
-        change = rule.apply(table, view(Vault(self.exports.changed_after(mark))), mark)
-        return Refreshed(change.flagged("refreshed"), rule.is_changed(mark))
+        rebuilt = view(Vault(self.exports.changed_after(mark)), rule.is_changed(mark))
+        return rule.apply(table, rebuilt, mark).flagged("refreshed")

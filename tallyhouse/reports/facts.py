@@ -1,21 +1,84 @@
-"""The finance facts, computed on the fly for a single report."""
+"""The finance facts for a single report: read from the warehouse, or computed from the exports.
 
-from datetime import date
+Either way, sales and bank movements are cut down to the ``span`` of days that the report needs. They may
+reach beyond it, so a report still picks its own days. The cash position always has all of its days.
+"""
+
+from dataclasses import dataclass
+from datetime import date, timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.expressions import named
 from tallyhouse.gold import cash, sales
+from tallyhouse.narrations.rules import RuleBook
+from tallyhouse.operators.ranking import latest_where
 from tallyhouse.operators.shaping import stacked
-from tallyhouse.sources.registry import MARKETPLACE, PROCUREMENT, SERVICE_LINES
+from tallyhouse.reports.periods import Period
+from tallyhouse.sources.registry import BUSINESS_VAULT, GOLD, MARKETPLACE, PROCUREMENT, SERVICE_LINES
+from tallyhouse.sources.tables import Store
+from tallyhouse.vault import bank, marketplace, procurement
 from tallyhouse.vault.business import Vault
 
+# What the reports that show both sales and receivables use of a procurement order.
+_SALES_AND_INVOICE_COLUMNS = (
+    "customer_id",
+    "order_status",
+    "payment_method",
+    "payment_status",
+    "created_at",
+    "delivered_date",
+    "total_price",
+    "delivery_fee",
+    "service_charge",
+    "cost_of_goods",
+)
+
+
+@dataclass(frozen=True)
+class StoredFacts:
+    """The gold tables, of which only the months of the span are opened. Invoices are as old as at the last build."""
+
+    store: Store
+    vault: Vault
+    span: Period | None
+
+    def revenue(self, *, with_names: bool = False) -> DataFrame:
+        return self._within_span("fact_revenue")
+
+    def profitability(self, *lines: str, with_names: bool = False) -> DataFrame:
+        return self._within_span("fact_profitability")
+
+    def receivables(self) -> DataFrame:
+        return self.store.table(GOLD, "fact_ar_aging").read()
+
+    def expenses(self, *, with_categories: bool = True) -> DataFrame:
+        return self._within_span("fact_expenses")
+
+    def cash_flow(self, *, with_categories: bool = True) -> DataFrame:
+        return self._within_span("fact_cash_flow")
+
+    def cash_position(self) -> DataFrame:
+        return self.store.table(GOLD, "fact_cash_position").read()
+
+    def accounts(self) -> DataFrame:
+        return stored_accounts(self.store, self.vault)
 
+    def _within_span(self, name: str) -> DataFrame:
+        return self.store.table(GOLD, name).read_months(self.span.start, self.span.end)
+
+
+@dataclass(frozen=True)
 class LiveFacts:
-    """Facts as views over the exports. Names and categories are only worked out when asked for."""
+    """Facts as views over the exports. Lines, names and categories are only worked out when asked for.
+
+    A fetched row outside the span is shuffled as just its key, so that it still outranks older rows inside it.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self._vault = Vault.over(spark, data_dir)
+    vault: Vault
+    span: Period | None
+    aged_at: date | None
 
     def revenue(self, *, with_names: bool = False) -> DataFrame:
         return sales.revenue(self._earned(SERVICE_LINES, with_names))
@@ -23,8 +86,8 @@ class LiveFacts:
     def profitability(self, *lines: str, with_names: bool = False) -> DataFrame:
         return sales.profitability(self._earned(lines or SERVICE_LINES, with_names))
 
-    def receivables(self, today: date) -> DataFrame:
-        return sales.receivables(self._vault["procurement.receipts"], today)
+    def receivables(self) -> DataFrame:
+        return sales.receivables(self._receipts, self.aged_at)
 
     def expenses(self, *, with_categories: bool = True) -> DataFrame:
         return cash.expenses(self._transactions(with_categories))
@@ -33,21 +96,52 @@ class LiveFacts:
         return cash.cash_flow(self._transactions(with_categories))
 
     def cash_position(self) -> DataFrame:
-        return cash.cash_position(self._vault["bank.transactions"])
+        return cash.cash_position(self.vault["bank.transactions"])
 
     def accounts(self) -> DataFrame:
-        return self._vault["bank.accounts"]
+        return self.vault["bank.accounts"]
 
     def _earned(self, lines: tuple[str, ...], with_names: bool) -> DataFrame:
         parts = []
         if MARKETPLACE in lines:
-            restaurants = self._vault["marketplace.customers"] if with_names else None
-            parts.append(sales.earned_marketplace_orders(self._vault["marketplace.orders"], restaurants))
+            fetched = self.vault.exports.read("market_orders")
+            orders = marketplace.ORDERS.build(latest_where(fetched, ["order_id"], self._in_span("created_at")))
+            restaurants = self.vault["marketplace.customers"] if with_names else None
+            parts.append(sales.earned_marketplace_orders(orders, restaurants))
         if PROCUREMENT in lines:
-            parts.append(sales.earned_procurement_orders(self._vault["procurement.receipts"]))
+            parts.append(sales.earned_procurement_orders(self._receipts))
         return stacked(*parts)
 
+    @cached_property
+    def _receipts(self) -> DataFrame:
+        """The procurement orders behind the sales and the receivables, in one shuffle for both."""
+        wanted = [self._in_span("created_at")] if self.span else []
+        wanted += [sales.IS_ON_CREDIT] if self.aged_at else []
+        typed = procurement.RECEIPTS.build(self.vault.exports.read("procure_orders"), keep=["load_seq"])
+        carry = _SALES_AND_INVOICE_COLUMNS if self.span and self.aged_at else ()
+        return latest_where(typed, ["order_id"], " OR ".join(wanted), carry=carry)
+
     def _transactions(self, with_categories: bool) -> DataFrame:
+        fetched = self.vault.exports.read("bank_transactions")
+        typed = bank.TRANSACTIONS.build(latest_where(fetched, ["txn_id"], self._in_span("completed_at")))
         if with_categories:
-            return self._vault.categorised_transactions
-        return self._vault["bank.transactions"].select("*", *named(category="CAST(NULL AS STRING)"))
+            return RuleBook.read(self.vault.exports).categorise(typed)
+        return typed.select("*", *named(category="CAST(NULL AS STRING)"))
+
+    def _in_span(self, time: str) -> str:
+        """A condition that a scan can take. It holds for times and for time text, which starts with its date."""
+        return f"({time} >= '{self.span.start}' AND {time} < '{self.span.end + timedelta(days=1)}')"
+
+
+def facts_of(
+    spark: SparkSession, data_dir: str, gold_dir: str | None, span: Period | None = None, aged_at: date | None = None
+) -> StoredFacts | LiveFacts:
+    """The facts for a report on the sales and movements of ``span``, and on the invoices open at ``aged_at``."""
+    vault = Vault.over(spark, data_dir)
+    return StoredFacts(Store(spark, gold_dir), vault, span) if gold_dir else LiveFacts(vault, span, aged_at)
+
+
+def stored_accounts(store: Store, vault: Vault) -> DataFrame:
+    """The bank's balances as the warehouse has them, or those of the export if it was built without a vault."""
+    table = store.table(BUSINESS_VAULT, "bank.accounts")
+    return table.read() if table.exists() else vault["bank.accounts"]

@@ -1,6 +1,7 @@
-"""Each report on its own, straight from the exports in ``data_dir``.
+"""Each report on its own.
 
-To answer all of them, ``dashboard_refresh`` is cheaper: it builds the facts only once.
+With ``gold_dir``, the folder of a warehouse, a report reads just the months that it needs of the stored facts.
+Without it, it is worked out from the exports in ``data_dir``.
 """
 
 from collections.abc import Collection
@@ -11,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.defaults import TODAY
 from tallyhouse.reports import cash, expenses, overview, profit, receivables
 from tallyhouse.reports import service_lines as by_line
-from tallyhouse.reports.facts import LiveFacts
+from tallyhouse.reports.facts import facts_of
 from tallyhouse.reports.periods import (
     CUSTOM_RANGE,
     Period,
     last_quarter_end,
     of_service_lines,
+    past_year_on,
+    spanning,
     standard_periods,
     year_to_date,
 )
@@ -28,97 +31,112 @@ THIS_YEAR = year_to_date(TODAY)
 
 
 def kpi_overview(
-    spark: SparkSession, data_dir: str, *, period: Period | None = None, today: date = TODAY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    gold_dir: str | None = None,
+    period: Period | None = None,
+    today: date = TODAY,
 ) -> DataFrame:
     """Revenue, orders, profit and expenses against the previous period, with cash and runway."""
-    facts = LiveFacts(spark, data_dir)
-    return overview.kpis(
-        facts.profitability(),
-        facts.cash_position(),
-        facts.receivables(today),
-        period or year_to_date(today),
-        today,
-    )
+    period = period or year_to_date(today)
+    facts = facts_of(spark, data_dir, gold_dir, period.with_previous, today)
+    return overview.kpis(facts.profitability(), facts.cash_position(), facts.receivables(), period, today)
 
 
 def kpi_changes_by_period(
-    spark: SparkSession, data_dir: str, *, today: date = TODAY, custom_range: Period | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    gold_dir: str | None = None,
+    today: date = TODAY,
+    custom_range: Period | None = None,
 ) -> DataFrame:
     """Headline figures and their change, for each standard period and one custom range.
 
     The custom range is by default the closing day of the last quarter.
     """
-    facts = LiveFacts(spark, data_dir)
     periods = {**standard_periods(today), CUSTOM_RANGE: custom_range or last_quarter_end(today)}
+    facts = facts_of(spark, data_dir, gold_dir, spanning(periods.values()))
     return overview.changes_by_period(facts.profitability(), facts.cash_position(), periods)
 
 
 def monthly_revenue_vs_expenses(
-    spark: SparkSession, data_dir: str, *, period: Period = THIS_YEAR
+    spark: SparkSession, data_dir: str, *, gold_dir: str | None = None, period: Period = THIS_YEAR
 ) -> DataFrame:
     """Monthly revenue beside monthly expenses, in millions."""
-    facts = LiveFacts(spark, data_dir)
+    facts = facts_of(spark, data_dir, gold_dir, period)
     spent = facts.expenses(with_categories=False)
     return overview.revenue_vs_expenses(facts.revenue(), spent, period)
 
 
 def monthly_revenue_by_service(
-    spark: SparkSession, data_dir: str, *, period: Period = THIS_YEAR
+    spark: SparkSession, data_dir: str, *, gold_dir: str | None = None, period: Period = THIS_YEAR
 ) -> DataFrame:
     """Monthly revenue of the two service lines, with each one's share of the period."""
-    return overview.revenue_by_service(LiveFacts(spark, data_dir).revenue(), period)
+    return overview.revenue_by_service(facts_of(spark, data_dir, gold_dir, period).revenue(), period)
 
 
-def pnl_bridge(spark: SparkSession, data_dir: str, *, period: Period = THIS_YEAR) -> DataFrame:
+def pnl_bridge(
+    spark: SparkSession, data_dir: str, *, gold_dir: str | None = None, period: Period = THIS_YEAR
+) -> DataFrame:
     """The steps from revenue through cost of goods and operating expenses to the net position."""
-    facts = LiveFacts(spark, data_dir)
+    facts = facts_of(spark, data_dir, gold_dir, period)
     return overview.pnl_bridge(facts.profitability(), facts.cash_position(), period)
 
 
 def cash_kpi(
-    spark: SparkSession, data_dir: str, *, period: Period | None = None, today: date = TODAY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    gold_dir: str | None = None,
+    period: Period | None = None,
+    today: date = TODAY,
 ) -> DataFrame:
     """Opening and closing bank balance, the period's flows, average burn and runway in days."""
-    facts = LiveFacts(spark, data_dir)
+    facts = facts_of(spark, data_dir, gold_dir)
     return cash.kpis(facts.cash_position(), facts.accounts(), period or year_to_date(today), today)
 
 
-def cash_flow_trend(spark: SparkSession, data_dir: str, *, period: Period = THIS_YEAR) -> DataFrame:
+def cash_flow_trend(
+    spark: SparkSession, data_dir: str, *, gold_dir: str | None = None, period: Period = THIS_YEAR
+) -> DataFrame:
     """Cash in, cash out and net movement, by day and by month."""
-    return cash.trend(LiveFacts(spark, data_dir).cash_position(), period)
+    return cash.trend(facts_of(spark, data_dir, gold_dir, period).cash_position(), period)
 
 
 def inflow_by_source(
-    spark: SparkSession, data_dir: str, *, period: Period = THIS_YEAR
+    spark: SparkSession, data_dir: str, *, gold_dir: str | None = None, period: Period = THIS_YEAR
 ) -> DataFrame:
     """Where the period's incoming cash came from, going by bank narrations."""
-    movements = LiveFacts(spark, data_dir).cash_flow(with_categories=False)
+    movements = facts_of(spark, data_dir, gold_dir, period).cash_flow(with_categories=False)
     return cash.inflow_by_source(movements, period)
 
 
 def outflow_by_category(
-    spark: SparkSession, data_dir: str, *, period: Period = THIS_YEAR
+    spark: SparkSession, data_dir: str, *, gold_dir: str | None = None, period: Period = THIS_YEAR
 ) -> DataFrame:
     """Where the period's outgoing cash went, by spend category."""
-    return cash.outflow_by_category(LiveFacts(spark, data_dir).cash_flow(), period)
+    return cash.outflow_by_category(facts_of(spark, data_dir, gold_dir, period).cash_flow(), period)
 
 
 def top_cash_narrations(
-    spark: SparkSession, data_dir: str, *, period: Period = THIS_YEAR
+    spark: SparkSession, data_dir: str, *, gold_dir: str | None = None, period: Period = THIS_YEAR
 ) -> DataFrame:
     """The ten largest sources and fifteen largest uses of cash, by narration."""
-    return cash.top_narrations(LiveFacts(spark, data_dir).cash_flow(), period)
+    return cash.top_narrations(facts_of(spark, data_dir, gold_dir, period).cash_flow(), period)
 
 
 def profit_by_service(
     spark: SparkSession,
     data_dir: str,
     *,
+    gold_dir: str | None = None,
     period: Period = THIS_YEAR,
     service_lines: Collection[str] = (),
 ) -> DataFrame:
     """Revenue, cost, profit and margin per service line and in total, against the period before."""
-    sales = of_service_lines(LiveFacts(spark, data_dir).profitability(), service_lines)
+    sales = of_service_lines(facts_of(spark, data_dir, gold_dir, period.with_previous).profitability(), service_lines)
     return profit.by_service(sales, period)
 
 
@@ -126,11 +144,12 @@ def monthly_pnl(
     spark: SparkSession,
     data_dir: str,
     *,
+    gold_dir: str | None = None,
     period: Period = THIS_YEAR,
     service_lines: Collection[str] = (),
 ) -> DataFrame:
     """Monthly revenue, gross profit and margin per service line, beside the average margin."""
-    sales = of_service_lines(LiveFacts(spark, data_dir).profitability(), service_lines)
+    sales = of_service_lines(facts_of(spark, data_dir, gold_dir, period).profitability(), service_lines)
     return profit.monthly(sales, period)
 
 
@@ -138,11 +157,12 @@ def mom_growth(
     spark: SparkSession,
     data_dir: str,
     *,
+    gold_dir: str | None = None,
     period: Period = THIS_YEAR,
     service_lines: Collection[str] = (),
 ) -> DataFrame:
     """Month-on-month revenue growth within the period."""
-    sales = of_service_lines(LiveFacts(spark, data_dir).revenue(), service_lines)
+    sales = of_service_lines(facts_of(spark, data_dir, gold_dir, period).revenue(), service_lines)
     return profit.growth(sales, period)
 
 
@@ -150,120 +170,142 @@ def top_customers_profit(
     spark: SparkSession,
     data_dir: str,
     *,
+    gold_dir: str | None = None,
     period: Period = THIS_YEAR,
     service_lines: Collection[str] = (),
 ) -> DataFrame:
     """The twenty customers with the most revenue, with profit, margin and share of all revenue."""
-    sales = LiveFacts(spark, data_dir).profitability(with_names=True)
+    sales = facts_of(spark, data_dir, gold_dir, period).profitability(with_names=True)
     return profit.top_customers(of_service_lines(sales, service_lines), period)
 
 
-def expense_kpi(spark: SparkSession, data_dir: str, *, period: Period = THIS_YEAR) -> DataFrame:
+def expense_kpi(
+    spark: SparkSession, data_dir: str, *, gold_dir: str | None = None, period: Period = THIS_YEAR
+) -> DataFrame:
     """Total, fixed and variable expenses, against the previous period and against revenue."""
-    facts = LiveFacts(spark, data_dir)
+    facts = facts_of(spark, data_dir, gold_dir, period.with_previous)
     return expenses.kpis(facts.expenses(), facts.revenue(), period)
 
 
 def expenses_by_group(
-    spark: SparkSession, data_dir: str, *, period: Period = THIS_YEAR
+    spark: SparkSession, data_dir: str, *, gold_dir: str | None = None, period: Period = THIS_YEAR
 ) -> DataFrame:
     """Expenses by group and type, with subtotals per group and per type."""
-    return expenses.by_group(LiveFacts(spark, data_dir).expenses(), period)
+    return expenses.by_group(facts_of(spark, data_dir, gold_dir, period).expenses(), period)
 
 
 def expenses_by_category(
-    spark: SparkSession, data_dir: str, *, period: Period = THIS_YEAR
+    spark: SparkSession, data_dir: str, *, gold_dir: str | None = None, period: Period = THIS_YEAR
 ) -> DataFrame:
     """Expenses by category, with each category's group and share of the total."""
-    return expenses.by_category(LiveFacts(spark, data_dir).expenses(), period)
+    return expenses.by_category(facts_of(spark, data_dir, gold_dir, period).expenses(), period)
 
 
 def monthly_expenses_by_group(
-    spark: SparkSession, data_dir: str, *, period: Period = THIS_YEAR
+    spark: SparkSession, data_dir: str, *, gold_dir: str | None = None, period: Period = THIS_YEAR
 ) -> DataFrame:
     """Monthly expenses per group in millions, split into fixed and variable."""
-    return expenses.monthly_by_group(LiveFacts(spark, data_dir).expenses(), period)
+    return expenses.monthly_by_group(facts_of(spark, data_dir, gold_dir, period).expenses(), period)
 
 
 def expense_detail(
     spark: SparkSession,
     data_dir: str,
     *,
+    gold_dir: str | None = None,
     period: Period = THIS_YEAR,
     expense_groups: Collection[str] = (),
     expense_types: Collection[str] = (),
 ) -> DataFrame:
     """The 500 newest expenses of the period, optionally narrowed to some groups and types."""
-    spent = LiveFacts(spark, data_dir).expenses()
+    spent = facts_of(spark, data_dir, gold_dir, period).expenses()
     return expenses.detail(spent, period, expense_groups, expense_types)
 
 
-def ar_kpi(spark: SparkSession, data_dir: str, *, today: date = TODAY) -> DataFrame:
+def ar_kpi(
+    spark: SparkSession, data_dir: str, *, gold_dir: str | None = None, today: date = TODAY
+) -> DataFrame:
     """Receivables in one row: total, age, days sales outstanding and an alert if much is overdue."""
-    facts = LiveFacts(spark, data_dir)
-    return receivables.kpis(facts.receivables(today), facts.revenue(), today)
+    facts = facts_of(spark, data_dir, gold_dir, past_year_on(today), today)
+    return receivables.kpis(facts.receivables(), facts.revenue(), today)
 
 
-def ar_by_bucket(spark: SparkSession, data_dir: str, *, today: date = TODAY) -> DataFrame:
+def ar_by_bucket(
+    spark: SparkSession, data_dir: str, *, gold_dir: str | None = None, today: date = TODAY
+) -> DataFrame:
     """Receivables per aging bucket, with invoice and customer counts and share of the total."""
-    return receivables.by_bucket(LiveFacts(spark, data_dir).receivables(today))
+    return receivables.by_bucket(facts_of(spark, data_dir, gold_dir, aged_at=today).receivables())
 
 
-def ar_top_customers(spark: SparkSession, data_dir: str, *, today: date = TODAY) -> DataFrame:
+def ar_top_customers(
+    spark: SparkSession, data_dir: str, *, gold_dir: str | None = None, today: date = TODAY
+) -> DataFrame:
     """The twenty buyers who owe the most, with their oldest invoice and overdue amount."""
-    return receivables.top_debtors(LiveFacts(spark, data_dir).receivables(today))
+    return receivables.top_debtors(facts_of(spark, data_dir, gold_dir, aged_at=today).receivables())
 
 
-def ar_detail(spark: SparkSession, data_dir: str, *, today: date = TODAY) -> DataFrame:
+def ar_detail(
+    spark: SparkSession, data_dir: str, *, gold_dir: str | None = None, today: date = TODAY
+) -> DataFrame:
     """Every open invoice with its age and bucket, the oldest first."""
-    return receivables.detail(LiveFacts(spark, data_dir).receivables(today))
+    return receivables.detail(facts_of(spark, data_dir, gold_dir, aged_at=today).receivables())
 
 
 def ar_overdue_export(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, today: date = TODAY
+    spark: SparkSession, data_dir: str, *, gold_dir: str | None = None, out_dir: str | None = None, today: date = TODAY
 ) -> DataFrame:
     """Export the invoices more than 90 days old as CSV, and return the rows of the written files."""
-    overdue = receivables.overdue(LiveFacts(spark, data_dir).receivables(today))
+    overdue = receivables.overdue(facts_of(spark, data_dir, gold_dir, aged_at=today).receivables())
     return export_csv(overdue, f"{new_download_folder(Store(spark, out_dir))}/ar_overdue_export")
 
 
-def marketplace_kpi(spark: SparkSession, data_dir: str, *, period: Period = THIS_YEAR) -> DataFrame:
+def marketplace_kpi(
+    spark: SparkSession, data_dir: str, *, gold_dir: str | None = None, period: Period = THIS_YEAR
+) -> DataFrame:
     """The marketplace's key figures, split into aggregator and direct sales."""
-    return by_line.marketplace_kpis(LiveFacts(spark, data_dir).profitability(MARKETPLACE), period)
+    return by_line.marketplace_kpis(facts_of(spark, data_dir, gold_dir, period.with_previous).profitability(MARKETPLACE), period)
 
 
 def marketplace_monthly(
-    spark: SparkSession, data_dir: str, *, period: Period = THIS_YEAR
+    spark: SparkSession, data_dir: str, *, gold_dir: str | None = None, period: Period = THIS_YEAR
 ) -> DataFrame:
     """The marketplace's monthly orders, revenue, order value and profit, by sales channel."""
-    sales = LiveFacts(spark, data_dir).profitability(MARKETPLACE)
+    sales = facts_of(spark, data_dir, gold_dir, period).profitability(MARKETPLACE)
     return by_line.monthly(sales, MARKETPLACE, period)
 
 
 def procurement_kpi(
-    spark: SparkSession, data_dir: str, *, period: Period | None = None, today: date = TODAY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    gold_dir: str | None = None,
+    period: Period | None = None,
+    today: date = TODAY,
 ) -> DataFrame:
     """The procurement line's key figures, split into credit and upfront sales, with receivables."""
-    facts = LiveFacts(spark, data_dir)
+    period = period or year_to_date(today)
+    facts = facts_of(spark, data_dir, gold_dir, period.with_previous, today)
     sales = facts.profitability(PROCUREMENT)
-    return by_line.procurement_kpis(sales, facts.receivables(today), period or year_to_date(today))
+    return by_line.procurement_kpis(sales, facts.receivables(), period)
 
 
 def procurement_monthly(
-    spark: SparkSession, data_dir: str, *, period: Period = THIS_YEAR
+    spark: SparkSession, data_dir: str, *, gold_dir: str | None = None, period: Period = THIS_YEAR
 ) -> DataFrame:
     """The procurement line's monthly orders, revenue, order value and profit, by payment terms."""
-    sales = LiveFacts(spark, data_dir).profitability(PROCUREMENT)
+    sales = facts_of(spark, data_dir, gold_dir, period).profitability(PROCUREMENT)
     return by_line.monthly(sales, PROCUREMENT, period)
 
 
-def payment_mix(spark: SparkSession, data_dir: str, *, period: Period = THIS_YEAR) -> DataFrame:
+def payment_mix(
+    spark: SparkSession, data_dir: str, *, gold_dir: str | None = None, period: Period = THIS_YEAR
+) -> DataFrame:
     """Orders and revenue of each service line by payment channel."""
-    return by_line.payment_mix(LiveFacts(spark, data_dir).revenue(), period)
+    return by_line.payment_mix(facts_of(spark, data_dir, gold_dir, period).revenue(), period)
 
 
 def top_customers_by_line(
-    spark: SparkSession, data_dir: str, *, period: Period = THIS_YEAR
+    spark: SparkSession, data_dir: str, *, gold_dir: str | None = None, period: Period = THIS_YEAR
 ) -> DataFrame:
     """Each service line's fifteen largest customers, with their order value."""
-    return by_line.top_customers(LiveFacts(spark, data_dir).revenue(with_names=True), period)
+    return by_line.top_customers(facts_of(spark, data_dir, gold_dir, period).revenue(with_names=True), period)

@@ -48,6 +48,16 @@ def year_to_date(today: date) -> Period:
     return Period(today.replace(month=1, day=1), today)
 
 
+def past_year_on(today: date) -> Period:
+    """At least the last twelve months, and all days to come."""
+    return Period(today - timedelta(days=366), date.max - timedelta(days=1))
+
+
+def spanning(periods: Collection[Period]) -> Period:
+    """The days that it takes to compare each of ``periods`` with the one before it."""
+    return Period(min(period.previous.start for period in periods), max(period.end for period in periods))
+
+
 def last_quarter_end(today: date) -> Period:
     """The closing day of the last complete quarter."""
     closing_day = today.replace(month=(today.month - 1) // 3 * 3 + 1, day=1) - timedelta(days=1)

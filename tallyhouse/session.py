@@ -10,12 +10,13 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark else reports only the mean size of shuffle blocks, which hides a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A warehouse build compiles several hundred stages; the default cache keeps one hundred.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Of a key that a JSON object repeats, take the last value instead of calling the object invalid.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
 }
 

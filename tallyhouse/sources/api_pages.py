@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.expressions import label_by_value, literal, named, one_of
-from tallyhouse.functions.json_text import is_object, member, parse_json, quote_numbers
+from tallyhouse.functions.json_text import is_object, member, parse_json, protect_numbers, restore_numbers
 from tallyhouse.functions.parsing import BIGINT, MONEY, TEXT, TIME
 from tallyhouse.operators.projection import Field
 from tallyhouse.operators.ranking import latest_per_key
@@ -139,10 +139,11 @@ def read_pages(exports: Exports, provider: str, feeds: Iterable[str] | None = No
 def open_pages(pages: DataFrame) -> DataFrame:
     """Add each page's ``records`` as an array of parsed objects, and its ``failure`` if it has one.
 
-    A page is good if its status is 200 and its payload a valid JSON object.
+    A page is good if its status is 200 and its payload a valid JSON object. Text that is taken from a
+    record must pass through ``restore_numbers``.
     """
     # The bank's amounts are landed as text, and must read as on its statements.
-    payload = f"IF(provider = 'bank', {quote_numbers('payload', ('amount', 'fee'))}, payload)"
+    payload = f"IF(provider = 'bank', {protect_numbers('payload', ('amount', 'fee'))}, payload)"
     body = parse_json(f"IF(http_status = 200, {payload}, NULL)", "struct<data: variant>")
     list_key = f"coalesce({label_by_value('feed', LIST_KEYS)}, feed)"
     listed = f"""coalesce(
@@ -171,6 +172,8 @@ def current_records(exports: Exports, feed: Feed, fields: Iterable[Field]) -> Da
     """The raw columns behind ``fields`` for the latest record of each id in a feed."""
     opened = open_pages(read_pages(exports, feed.provider, [feed.name]))
     narrow = opened.selectExpr("load_seq", "posexplode(records) AS (page_position, record)").select(
-        *RECORD_ORDER, *named(record_id=member("record", feed.id_field.key)), *declared_columns(fields)
+        *RECORD_ORDER,
+        *named(record_id=member("record", feed.id_field.key)),
+        *declared_columns(fields, restore_numbers),
     )
     return latest_per_key(narrow.where("record_id IS NOT NULL"), ["record_id"], RECORD_ORDER)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.expressions import one_of
 from tallyhouse.functions.json_text import member_of_kind, parse_json
 from tallyhouse.functions.parsing import TEXT
-from tallyhouse.operators.projection import Field
+from tallyhouse.operators.projection import QUOTED_BOOLEANS, Field
 from tallyhouse.operators.ranking import latest_per_key
 from tallyhouse.operators.shaping import evaluate_once
 from tallyhouse.sources import records
@@ -19,6 +19,9 @@ ID_FIELD = Field("_id", "_id", is_id=True)
 
 DOCUMENT_KEY = ("collection_name", "document_id")
 
+# What a landed collection has beside the keys of its documents.
+ADDED_COLUMNS = (*FETCH_COLUMNS, QUOTED_BOOLEANS)
+
 
 def read_documents(exports: Exports, collections: Collection[str] | None = None) -> DataFrame:
     """Every fetched version of every document, parsed into ``record``. None means all collections."""
@@ -64,4 +67,4 @@ class StagedDocuments:
         if fields is None:
             fields = records.plan_fields([ID_FIELD], self.types(collection))
         packed = self._packed.where(one_of("collection_name", [collection]))
-        return packed.select(*records.unpacked_columns(fields), *FETCH_COLUMNS)
+        return packed.select(records.unpacked_columns(fields), *FETCH_COLUMNS, records.quoted_booleans())

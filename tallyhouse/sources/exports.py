@@ -32,6 +32,10 @@ class Exports:
     orders_updated_after: date | None = None
     all_columns: bool = False
 
+    def __post_init__(self) -> None:
+        # An object that repeats a key is valid JSON, and its last value counts. Only the session can say so.
+        self.spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
     def before(self, moment: datetime | None) -> Exports:
         """The exports as they stood just before ``moment``; all of them if it is None."""
         return replace(self, fetched_before=moment)

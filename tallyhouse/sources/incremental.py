@@ -10,11 +10,6 @@ from tallyhouse.functions.expressions import literal, named
 from tallyhouse.sources.tables import Change, Table
 
 
-def high_water_mark(rows: DataFrame, time: str) -> date | None:
-    """The greatest value of the date or time expression ``time``, or None if it is always null."""
-    return rows.agg(*named(mark=f"max({time})")).first().mark
-
-
 @dataclass(frozen=True)
 class Incremental:
     """How a table is refreshed: rows that ``changed_at`` after its mark replace those of their key.
@@ -30,8 +25,13 @@ class Incremental:
     mark: str | None = None
     totals: bool = False
 
+    @property
+    def dated_by(self) -> str:
+        """The table is partitioned by the month of its mark's column, so the mark lies in the newest month."""
+        return self.mark or self.changed_at
+
     def mark_of(self, table: Table) -> date | None:
-        return high_water_mark(table.read(), self.mark or self.changed_at)
+        return table.greatest(self.dated_by)
 
     def is_changed(self, mark: date | None) -> str:
         """The condition that a row changed after ``mark``; without a mark none has."""
@@ -39,7 +39,9 @@ class Incremental:
 
     def refresh(self, table: Table, rebuilt: DataFrame) -> Change:
         """Bring ``table`` up to date from ``rebuilt``, the plan of a full rebuild, or create it."""
-        return self.apply(table, rebuilt, self.mark_of(table)) if table.exists() else table.replace(rebuilt)
+        if not table.exists():
+            return table.replace(rebuilt, dated_by=self.dated_by)
+        return self.apply(table, rebuilt, self.mark_of(table))
 
     def apply(self, table: Table, rebuilt: DataFrame, mark: date | None) -> Change:
         """Write the rows that changed after ``mark``.
@@ -50,4 +52,4 @@ class Incremental:
         if self.totals:
             changed = f"bool_or({changed}) OVER (PARTITION BY {', '.join(self.keys)})"
         changes = rebuilt.select("*", *named(_changed=changed)).where("_changed").drop("_changed")
-        return table.replace_keys(changes, self.keys, cluster_by=self.changed_at, nulls_match=self.totals)
+        return table.replace_keys(changes, self.keys, dated_by=self.dated_by, nulls_match=self.totals)

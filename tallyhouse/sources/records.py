@@ -6,7 +6,7 @@ each record into a map, then discovers the keys of all maps, and unpacks them in
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -17,31 +17,42 @@ from tallyhouse.functions.json_text import member, member_of_kind
 from tallyhouse.functions.parsing import BIGINT, BOOLEAN, DOUBLE, FRACTION, TEXT
 from tallyhouse.functions.text import SENTINELS
 from tallyhouse.operators.evolution import common_type
-from tallyhouse.operators.projection import JSON_KEY, Field, stored_fields
-from tallyhouse.operators.ranking import top_per_group
+from tallyhouse.operators.projection import JSON_KEY, QUOTED_BOOLEANS, Field, stored_fields
 from tallyhouse.sources.schemas import FETCH_COLUMNS
-from tallyhouse.sources.tables import Table
-
-# More keys than this means that a source uses values as keys, and no table can hold it.
-MAX_COLUMNS = 5000
+from tallyhouse.sources.tables import PARTITION_COLUMNS, Table
 
 # Columns that the loads add themselves, and that no JSON key may therefore take.
-RESERVED_COLUMNS = (*FETCH_COLUMNS, "page_position", "id_hash_key", "record_load_date")
-
-
-def declared_columns(fields: Iterable[Field]) -> list[Column]:
-    """The raw columns behind ``fields``, named by their keys: booleans typed, all else as text."""
+RESERVED_COLUMNS = (
+    *FETCH_COLUMNS,
+    *PARTITION_COLUMNS,
+    QUOTED_BOOLEANS,
+    "export_load_seq",
+    "page_position",
+    "id_hash_key",
+    "record_load_date",
+)
+
+
+def declared_columns(fields: Iterable[Field], finish: Callable[[str], str] = str) -> list[Column]:
+    """The raw columns behind ``fields``, named by their keys: booleans typed, all else as text after ``finish``."""
     types = {field.key: field.type for field in fields}
     values = {
-        key: member_of_kind("record", key, BOOLEAN) if kind == BOOLEAN else member("record", key)
+        key: member_of_kind("record", key, BOOLEAN) if kind == BOOLEAN else finish(member("record", key))
         for key, kind in types.items()
     }
     return [F.expr(sql).alias(key, metadata={JSON_KEY: key}) for key, sql in values.items()]
 
 
-def packed_values() -> Column:
-    """A map from each key of ``record`` to its value as text; nested values are JSON."""
-    return F.expr("try_variant_get(record, '$', 'map<string, string>') AS key_values")
+def packed_values(finish: Callable[[str], str] | None = None) -> Column:
+    """A map from each key of ``record`` to its value as text, after ``finish``; nested values are JSON."""
+    values = "try_variant_get(record, '$', 'map<string, string>')"
+    return F.expr(f"transform_values({values}, (key, value) -> {finish('value')})" if finish else values).alias("key_values")
+
+
+def quoted_booleans() -> Column:
+    """The keys of a record, packed with its kinds, under which it has the text "true" or "false"."""
+    keys = "map_keys(map_filter(key_values, (key, value) -> value IN ('true', 'false') AND key_kinds[key] = 'STRING'))"
+    return F.expr(keys).alias(QUOTED_BOOLEANS)
 
 
 def packed_value(key: str) -> str:
@@ -61,17 +72,16 @@ def discover(packed: DataFrame, table_column: str) -> dict[str, dict[str, str |
 
     Records packed without their kinds are all text.
     """
-    kind = "key_kinds[key]" if "key_kinds" in packed.columns else "'STRING'"
+    kinds = "map_values(key_kinds)" if "key_kinds" in packed.columns else "array_repeat('STRING', size(key_values))"
+    members = f"inline(arrays_zip(map_keys(key_values), map_values(key_values), {kinds})) AS (key, value, kind)"
     seen = (
-        packed.selectExpr("*", "explode(key_values) AS (key, value)")
-        .select(table_column, "key", *named(kind=f"IF(NOT {one_of('value', SENTINELS)}, {kind}, NULL)"))
+        packed.selectExpr(table_column, members)
+        .select(table_column, "key", *named(kind=f"IF(NOT {one_of('value', SENTINELS)}, kind, NULL)"))
         .groupBy(table_column, "key")
         .agg(*named(kinds="collect_set(kind)"))
     )
-    # One key past the limit is enough for plan_fields to refuse the table.
-    bounded = top_per_group(seen, [table_column], [F.asc("key")], MAX_COLUMNS + 1)
     tables = defaultdict(dict)
-    for table, key, kinds, _ in sorted(bounded.collect()):
+    for table, key, kinds in sorted(seen.collect()):
         tables[table][key] = common_type(*map(_storage_type, kinds)) if kinds else None
     return tables
 
@@ -96,17 +106,19 @@ def plan_fields(known: Sequence[Field], found: Mapping[str, str | None]) -> list
             name = next(name for name in names if name.lower() not in taken)
             taken.add(name.lower())
             fields[key] = Field(name, key, kind or TEXT)
-    if len(fields) > MAX_COLUMNS:
-        raise ValueError(f"The records have more than {MAX_COLUMNS} different keys")
     return list(fields.values())
 
 
-def unpacked_columns(fields: Iterable[Field]) -> list[Column]:
-    """One typed column per field of a packed record. Sentinels and absent keys are null."""
-    return [
+def unpacked_columns(fields: Iterable[Field]) -> Column:
+    """One typed column per field of a packed record. Sentinels and absent keys are null.
+
+    They come from one generator, since the time to plan a projection grows with the square of its width.
+    """
+    columns = (
         F.expr(field.parse(packed_value(field.key))).alias(field.column, metadata={JSON_KEY: field.key})
         for field in fields
-    ]
+    )
+    return F.inline(F.array(F.struct(*columns)))
 
 
 def _storage_type(kind: str) -> str:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.dates import is_recent
 from tallyhouse.functions.expressions import by_value, literal, named
+from tallyhouse.functions.json_text import restore_numbers
 from tallyhouse.functions.parsing import parse_time
 from tallyhouse.operators.projection import Field
 from tallyhouse.operators.ranking import latest_per_key
@@ -49,7 +50,7 @@ def page_entries(pages: DataFrame, typed_feeds: Iterable[Feed] = (CARD_TRANSACTI
         WHEN {by_value('table_name', is_unusable)} THEN 'unusable id'
     END"""
     verdict = named(page_position="coalesce(page_position, -1)", rejection=rejection)
-    return entries.select("table_name", *page, "payload", "record_id", *verdict, records.packed_values())
+    return entries.select("table_name", *page, "payload", "record_id", *verdict, records.packed_values(restore_numbers))
 
 
 class StagedPages:
@@ -83,7 +84,7 @@ class StagedPages:
         fields = records.plan_fields(known, self._keys.get(feed.table, {}))
         packed = self.accepted.where(f"table_name = {literal(feed.table)}")
         recent = packed.where(is_recent(parse_time(records.packed_value(feed.time_key)), start))
-        rows = recent.select(*records.unpacked_columns(fields), *FETCH_COLUMNS, "page_position")
+        rows = recent.select(records.unpacked_columns(fields), *FETCH_COLUMNS, "page_position")
         return latest_per_key(rows, [feed.id_field.column], RECORD_ORDER).drop("page_position")
 
 

@@ -1,8 +1,11 @@
 """Parquet tables that can be replaced and upserted while others read them.
 
-A write never touches existing files. It adds a folder of Parquet files and then a small version
-file that lists the table's current files. Until that appears, readers see the previous version, so
-a job that stops midway leaves the table as it was. A table has one writer at a time.
+A table whose rows have a time is partitioned by its month. A write never touches existing files: it adds
+partitions in a new folder, and then a small version file that lists the table's current partitions. Until
+that appears, readers see the previous version, so a job that stops midway leaves the table as it was.
+
+An upsert looks its keys up once, and rewrites only the months that lose or gain a row. A table has one writer
+at a time.
 """
 
 from __future__ import annotations
@@ -10,57 +13,64 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections import deque
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from tallyhouse.functions.expressions import named
+from tallyhouse.functions.dates import month_start
+from tallyhouse.functions.expressions import literal, named, spare_name
 from tallyhouse.operators.evolution import changes_types, conform, merged_schema
-from tallyhouse.operators.joins import balanced_join
+from tallyhouse.operators.joins import join_on
 from tallyhouse.sources.folders import SharedPath, new_folder
 
-# Up to this size, rewriting a table costs less than finding the files that a batch touches.
-SMALL_TABLE_ROWS = 1_000_000
-
-# A small table that appends have spread over this many folders is rewritten into one.
-MAX_SMALL_PATHS = 50
+# The two levels of folders beneath a table's data, and Spark's name for the partition of rows without a month.
+PARTITION_COLUMNS = WRITE, MONTH = "_write", "_month"
+_NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
-# Smaller files are rewritten by every upsert, which packs them into larger ones.
-SMALL_FILE_BYTES = 8 * 1024 * 1024
+# A run that keeps writing a table, as a stream does, removes its own versions once they are this many behind.
+KEPT_VERSIONS = 100
 
-NO_PROGRESS = "NULL"
+# Given a batch and the stored rows of its keys, returns the rows to write. These may have only the batch's keys.
+Resolve = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. ``progress`` is a number that the writer saved together with it."""
+    """One state of a table.
+
+    ``dated_by`` is the SQL expression for the time by whose month it is partitioned, if it is. ``progress`` is
+    a number that the writer saved together with the rows.
+    """
 
     number: int
     schema: StructType
     paths: Sequence[str]
     rows: int
+    dated_by: str | None = None
     progress: int | None = None
 
 
 class Table:
     """A versioned Parquet table in one folder."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, kept_versions: int = KEPT_VERSIONS):
         self.spark = spark
         self.folder = folder
+        self._kept_versions = kept_versions
+        self._own_versions: deque[Version] = deque()
+        self._own_paths: set[str] = set()
 
     def version(self) -> Version | None:
         """The current version, or None if the table was never written."""
         text = SharedPath(self.spark, f"{self.folder}/versions/*.json").read_last_match()
-        if text is None:
-            return None
-        saved = json.loads(text)
-        return Version(**{**saved, "schema": StructType.fromJson(saved["schema"])})
+        return None if text is None else _parsed(text)
 
     def exists(self) -> bool:
         """Whether the table has been written, even if without rows."""
@@ -68,169 +78,226 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows of the current version. Later writes do not change the returned frame."""
-        version = self.version()
-        if version is None:
-            raise FileNotFoundError(f"No table has been written to {self.folder}")
+        version = self._current()
         return self.scan(version.schema, version.paths)
 
-    def scan(self, schema: StructType, paths: Iterable[str]) -> DataFrame:
-        """The rows of some of the table's files. Columns added after a file was written are null."""
-        return self.spark.read.schema(schema).parquet(*self._located(paths))
+    def read_months(self, first_day: date, last_day: date) -> DataFrame:
+        """At least the rows dated from one day to another; the files of other months are not opened."""
+        version = self._current()
+        within = f"{MONTH} BETWEEN {literal(first_day.replace(day=1))} AND {literal(last_day)}"
+        rows = self._partitions(version.schema, version.paths)
+        return (rows.where(within) if version.dated_by else rows).drop(*PARTITION_COLUMNS)
 
-    def replace(self, rows: DataFrame, *, progress: str = NO_PROGRESS) -> Change:
-        """Make ``rows`` the whole table.
+    def greatest(self, time: str) -> date | None:
+        """The greatest value of a time expression, read from the newest month alone if that is what dates the rows."""
+        version = self._current()
+        newest = sorted({_month_of(path) for path in version.paths} - {_NO_MONTH})[-1:]
+        paths = _in_months(version.paths, newest) if version.dated_by == time else version.paths
+        return self.scan(version.schema, paths).agg(F.max(F.expr(time))).first()[0]
 
-        Here and below, ``progress`` is a constant or an aggregate over ``rows``. Its value is saved
-        in the new version, so the rows and the note of how far they go appear together.
-        """
-        old, batch = self.version(), self._write(rows, progress)
-        new = self._commit(old, rows.schema, [batch.path], batch.rows, batch.progress)
-        return Change(self, old, new, batch.path, batch.rows)
+    def scan(self, schema: StructType, paths: Iterable[str]) -> DataFrame:
+        """The rows of some of the table's partitions. Columns added after one was written are null."""
+        return self._partitions(schema, paths).drop(*PARTITION_COLUMNS)
+
+    def replace(self, rows: DataFrame, *, dated_by: str | None = None, progress: int | None = None) -> Change:
+        """Make ``rows`` the whole table."""
+        return self._commit(self._replacement(self.version(), rows, dated_by, progress))
 
-    def append(self, rows: DataFrame, *, progress: str = NO_PROGRESS) -> Change:
+    def append(self, rows: DataFrame, *, dated_by: str | None = None) -> Change:
         """Add ``rows`` to the table, creating or widening it as needed."""
-        return self._merge(rows, None, progress)
+        return self._commit(self._merge(rows, None, dated_by, None))
 
     def upsert(
-        self, rows: DataFrame, keys: Sequence[str], *, cluster_by: str | None = None, progress: str = NO_PROGRESS
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        *,
+        dated_by: str | None = None,
+        resolve: Resolve | None = None,
+        group_key: str | None = None,
+        progress: int | None = None,
+        before_commit: Callable[[Change], object] = lambda change: None,
     ) -> Change:
         """Insert or replace ``rows`` in a table that, like them, has one row per key.
 
-        The rewritten part of a large table is laid out in ranges of ``cluster_by``. If that is a row's
-        age, settled rows gather in files that later batches leave alone.
+        ``resolve`` lets the stored rows have a say: those with a key of the batch or, if the keys are parts of
+        larger groups, those with its ``group_key``. ``before_commit`` sees the change before any reader does.
         """
-        return self._merge(rows, _Matching(keys, cluster_by), progress)
+        change = self._merge(rows, _Matching(keys, resolve, group_key), dated_by, progress)
+        before_commit(change)
+        return self._commit(change)
 
     def replace_keys(
-        self, rows: DataFrame, keys: Sequence[str], *, cluster_by: str | None = None, nulls_match: bool = False
+        self, rows: DataFrame, keys: Sequence[str], *, dated_by: str | None = None, nulls_match: bool = False
     ) -> Change:
         """Delete all stored rows whose key occurs in ``rows``, then insert all of ``rows``.
 
         Unlike in an upsert, a key may have any number of rows on either side.
         """
-        matching = _Matching(keys, cluster_by, keys_repeat=True, nulls_match=nulls_match)
-        return self._merge(rows, matching, NO_PROGRESS)
+        matching = _Matching(keys, keys_repeat=True, nulls_match=nulls_match)
+        return self._commit(self._merge(rows, matching, dated_by, None))
 
     def clear(self) -> None:
-        """Leave the table without rows and without saved progress."""
+        """Leave the table without rows."""
         if old := self.version():
-            self._commit(old, old.schema, [], 0, None)
+            self._commit(Change(self, old, Version(old.number + 1, old.schema, [], 0, old.dated_by)))
 
-    def superseded_folders(self) -> list[str]:
-        """The data folders that the current version does not use.
+    def expired_paths(self, kept_versions: int = 1) -> list[str]:
+        """The files and folders that the newest versions do not need, for their owner to remove.
 
-        They can be deleted while no job is writing the table or still reading an earlier version.
+        That is safe while no job is writing the table or still reading an earlier version.
         """
-        version = self.version()
-        used = {_folder_of(path) for path in version.paths} if version else set()
-        names = SharedPath(self.spark, f"{self.folder}/data/*").matching_names()
-        return self._located(name for name in names if name not in used)
-
-    def _merge(self, rows: DataFrame, matching: _Matching | None, progress: str) -> Change:
+        versions = [f"versions/{name}" for name in self._path("versions/*.json").matching_names()]
+        kept = [_parsed(self._path(file).read_last_match()) for file in versions[-kept_versions:]]
+        used = {path for version in kept for path in version.paths}
+        unused = []
+        for write in self._path("data/*").matching_names():
+            months = self._months_written(write)
+            unused += sorted(set(months) - used) if used.intersection(months) else [write]
+        return [f"{self.folder}/{path}" for path in (*versions[:-kept_versions], *(f"data/{path}" for path in unused))]
+
+    def _replacement(self, old: Version | None, rows: DataFrame, dated_by: str | None, progress: int | None) -> Change:
+        batch = self._write(rows, dated_by)
+        return Change(self, old, Version(old.number + 1 if old else 1, rows.schema, *batch, dated_by, progress), *batch)
+
+    def _merge(self, rows: DataFrame, matching: _Matching | None, dated_by: str | None, progress: int | None) -> Change:
         old = self.version()
         if old is None:
-            return self.replace(rows, progress=progress)
-
-        schema = merged_schema(old.schema, rows.schema)
-        batch = self._write(conform(rows, schema), progress)
-        if batch.rows == 0:
-            return Change(self, old, old, batch.path, 0)
-        paths, kept = self._carry_over(old, schema, self.scan(schema, [batch.path]), matching)
-        new = self._commit(old, schema, [*paths, batch.path], kept + batch.rows, batch.progress)
-        return Change(self, old, new, batch.path, batch.rows)
-
-    def _carry_over(
-        self, old: Version, schema: StructType, batch: DataFrame, matching: _Matching | None
-    ) -> tuple[Sequence[str], int]:
-        """The paths and the number of the stored rows that outlive ``batch``, rewritten where they must be."""
-        is_large = old.rows > SMALL_TABLE_ROWS
-        needs_rewrite = matching is not None or len(old.paths) >= MAX_SMALL_PATHS
-        if changes_types(old.schema, schema) or (needs_rewrite and not is_large):
-            stale, paths, kept = old.paths, [], 0
-        elif matching:
-            stale, paths, kept = self._sort_out_files(old, batch, matching)
-        else:
-            stale, paths, kept = [], old.paths, old.rows
-        if not stale:
-            return paths, kept
-
-        survivors = conform(self.scan(old.schema, stale), schema)
+            return self._replacement(old, rows, dated_by, progress)
+
+        schema, dated_by = merged_schema(old.schema, rows.schema), dated_by or old.dated_by
+        resolve = matching and matching.resolve
+        batch = self._write(conform(rows, schema), None if resolve else dated_by)
+        if not batch.rows:
+            return Change(self, old, old)
+        stored = _Written(old.paths, old.rows)
+        if changes_types(old.schema, schema) or dated_by != old.dated_by:
+            stored = self._write(conform(self.scan(old.schema, old.paths), schema), dated_by)
+
+        stale = []
         if matching:
-            survivors = matching.join(survivors, batch, "left_anti")
-            if is_large and matching.cluster_by:
-                survivors = survivors.repartitionByRange(matching.cluster_by, *matching.keys)
-        rewritten = self._write(survivors, NO_PROGRESS)
-        return [*paths, rewritten.path], kept + rewritten.rows
-
-    def _sort_out_files(
-        self, old: Version, batch: DataFrame, matching: _Matching
-    ) -> tuple[list[str], list[str], int]:
-        """The files to rewrite, the paths to keep and the rows in those, found from the keys alone.
-
-        This collects one name per file, which is no more than Spark holds to plan any scan of the table.
-        """
-        listed = self.spark.read.format("binaryFile").load(self._located(old.paths))
-        sizes = dict(listed.select(*named(file=_relative("path")), "length").collect())
-        stored = self.scan(old.schema, old.paths).select(*matching.keys, *named(_file=_relative("_metadata.file_path")))
-        touched = matching.join(stored, batch, "left_semi").select("_file").distinct()
-
-        stale = {file for (file,) in touched.collect()}
-        stale.update(file for file, size in sizes.items() if size < SMALL_FILE_BYTES)
-        # A folder is listed as one path for as long as all of its files are current.
-        intact = set(old.paths).difference(map(_folder_of, stale))
-        paths = {_folder_of(file) if _folder_of(file) in intact else file for file in sizes.keys() - stale}
-        return sorted(stale), sorted(paths), old.rows - self.scan(old.schema, stale).count()
-
-    def _located(self, paths: Iterable[str]) -> list[str]:
-        return [f"{self.folder}/data/{path}" for path in paths]
-
-    def _write(self, rows: DataFrame, progress: str) -> _Written:
-        path, observed = uuid.uuid4().hex, Observation()
-        metrics = named(rows="count(1)", progress=f"CAST({progress} AS BIGINT)")
-        rows.observe(observed, *metrics).write.parquet(f"{self.folder}/data/{path}")
-        return _Written(path, **observed.get)
-
-    def _commit(
-        self, old: Version | None, schema: StructType, paths: Sequence[str], rows: int, progress: int | None
-    ) -> Version:
-        new = Version(old.number + 1 if old else 1, schema, paths, rows, progress)
-        text = json.dumps({**vars(new), "schema": schema.jsonValue()})
-        SharedPath(self.spark, f"{self.folder}/versions/{new.number:012}.json").create(text)
-        return new
+            arriving = self.scan(schema, batch.paths)
+            finder = _Matching([matching.group_key], keys_repeat=True) if matching.group_key else matching
+            sizes, matched = finder.look_up(self._partitions(schema, stored.paths), arriving)
+            if resolve:
+                rivals = finder.join(self.scan(schema, _in_months(stored.paths, matched)), arriving, "left_semi")
+                batch = self._write(conform(resolve(arriving, rivals), schema), dated_by)
+            if not batch.rows:
+                return Change(self, old, old)
+            # Months that only gain rows are rewritten too, so that no month is ever spread over many folders.
+            touched = matched.union(map(_month_of, batch.paths))
+            if stale := _in_months(stored.paths, touched):
+                survivors = matching.join(self.scan(schema, stale), self.scan(schema, batch.paths), "left_anti")
+                rewritten = self._write(conform(survivors, schema), dated_by)
+                intact = _in_months(stored.paths, sizes.keys() - touched)
+                count = sum(sizes[month] for month in sizes.keys() - touched)
+                stored = _Written([*intact, *rewritten.paths], count + rewritten.rows)
+
+        paths, count = [*stored.paths, *batch.paths], stored.rows + batch.rows
+        return Change(self, old, Version(old.number + 1, schema, paths, count, dated_by, progress), *batch, stale)
+
+    def _current(self) -> Version:
+        version = self.version()
+        if version is None:
+            raise FileNotFoundError(f"No table has been written to {self.folder}")
+        return version
+
+    def _path(self, relative: str) -> SharedPath:
+        return SharedPath(self.spark, f"{self.folder}/{relative}")
+
+    def _partitions(self, schema: StructType, paths: Iterable[str]) -> DataFrame:
+        folders = [f"{self.folder}/data/{path}" for path in paths]
+        schema = StructType([*schema, StructField(WRITE, StringType()), StructField(MONTH, DateType())])
+        options = {"basePath": f"{self.folder}/data"} if folders else {}
+        return self.spark.read.schema(schema).options(**options).parquet(*folders)
+
+    def _months_written(self, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in self._path(f"data/{write}/{MONTH}=*").matching_names()]
+
+    def _write(self, rows: DataFrame, dated_by: str | None) -> _Written:
+        write, counted = f"{WRITE}={uuid.uuid4().hex}", Observation()
+        folder, (count,) = f"{self.folder}/data/{write}", named(rows="count(1)")
+        if dated_by:
+            # Rebalancing gives each month files of a good size, however many tasks it takes to write them.
+            by_month = rows.withColumn(MONTH, F.expr(month_start(dated_by))).hint("rebalance", MONTH)
+            by_month.observe(counted, count).write.partitionBy(MONTH).parquet(folder)
+        else:
+            rows.observe(counted, count).write.parquet(f"{folder}/{MONTH}={_NO_MONTH}")
+        paths = self._months_written(write)
+        self._own_paths.update(paths)
+        if not paths:
+            self._path(f"data/{write}").delete()
+        return _Written(paths, counted.get["rows"])
+
+    def _commit(self, change: Change) -> Change:
+        new = change.after
+        if new is not change.before:
+            self._version_file(new).create(json.dumps({**vars(new), "schema": new.schema.jsonValue()}))
+            self._own_versions.append(new)
+        self._expire()
+        return change
+
+    def _version_file(self, version: Version) -> SharedPath:
+        return self._path(f"versions/{version.number:012}.json")
+
+    def _expire(self) -> None:
+        """Remove what this object has written itself and none of its kept versions uses."""
+        while len(self._own_versions) > self._kept_versions:
+            self._version_file(self._own_versions.popleft()).delete()
+        used = {path for version in self._own_versions for path in version.paths}
+        writes = {_write_of(path) for path in used}
+        for path in {path if _write_of(path) in writes else _write_of(path) for path in self._own_paths - used}:
+            self._path(f"data/{path}").delete()
+        self._own_paths &= used
 
 
 class _Matching(NamedTuple):
     """How the rows of a batch find the stored rows that they replace."""
 
     keys: Sequence[str]
-    cluster_by: str | None
+    resolve: Resolve | None = None
+    group_key: str | None = None
     keys_repeat: bool = False
     nulls_match: bool = False
 
-    def join(self, stored: DataFrame, batch: DataFrame, how: str) -> DataFrame:
-        changed = batch.select(*self.keys)
+    def join(self, stored: DataFrame, batch: DataFrame, how: str, **added: str) -> DataFrame:
+        changed = batch.select(*self.keys, *named(**added))
         if not self.keys_repeat:
             return stored.join(changed, [*self.keys], how)
-        return balanced_join(
-            stored, changed.distinct(), self.keys, how, spread_by=stored.columns, nulls_match=self.nulls_match
-        )
+        # Adaptive execution splits a key with many stored rows, provided that both sides come from a plain shuffle.
+        return join_on(stored, changed.distinct().hint("rebalance"), self.keys, how, nulls_match=self.nulls_match)
+
+    def look_up(self, stored: DataFrame, batch: DataFrame) -> tuple[dict[str, int], set[str]]:
+        """From the key columns alone: the rows of each stored month, and the months with a key of the batch."""
+        found = spare_name("found", stored)
+        months = self.join(stored, batch, "left", **{found: "true"}).groupBy(MONTH)
+        months = months.agg(*named(name=f"coalesce(string({MONTH}), '{_NO_MONTH}')", rows="count(*)", hits=f"count({found})"))
+        months = months.drop(MONTH).collect()
+        return {month.name: month.rows for month in months}, {month.name for month in months if month.hits}
 
 
 class _Written(NamedTuple):
-    path: str
+    paths: Sequence[str]
     rows: int
-    progress: int | None
 
 
-def _relative(file_path: str) -> str:
-    """A data file's path as versions list it: its folder and its name."""
-    return f"substring_index({file_path}, '/', -2)"
+def _parsed(version_text: str) -> Version:
+    saved = json.loads(version_text)
+    return Version(**{**saved, "schema": StructType.fromJson(saved["schema"])})
 
 
-def _folder_of(path: str) -> str:
+def _write_of(path: str) -> str:
     return path.partition("/")[0]
 
 
+def _month_of(path: str) -> str:
+    return path.rpartition("=")[2]
+
+
+def _in_months(paths: Iterable[str], months: Collection[str]) -> list[str]:
+    return [path for path in paths if _month_of(path) in months]
+
+
 @dataclass(frozen=True)
 class Change:
     """What one write did to a table."""
@@ -238,8 +305,9 @@ class Change:
     table: Table
     before: Version | None
     after: Version
-    batch_path: str
-    rows_written: int
+    batch_paths: Sequence[str] = ()
+    rows_written: int = 0
+    stale_paths: Sequence[str] = ()
 
     @property
     def rows_before(self) -> int:
@@ -260,18 +328,21 @@ class Change:
 
     def with_action(self, key: str) -> DataFrame:
         """The table, with an ``action`` of 'inserted', 'updated' or 'kept' in every row."""
-        old = self.table.scan(self.before.schema, self.before.paths) if self.before else self._kept()
-        compared = self.written().join(old.selectExpr(key, "true AS _known"), key, "left")
+        known = self.table.scan(self.after.schema, self.stale_paths).selectExpr(key, "true AS _known")
+        compared = self.written().join(known, key, "left")
         written = compared.withColumn("action", F.expr("IF(_known, 'updated', 'inserted')")).drop("_known")
         return self._kept().withColumn("action", F.lit("kept")).unionByName(written)
 
     def written(self) -> DataFrame:
         """The rows that this write brought."""
-        return self.table.scan(self.after.schema, [self.batch_path] if self.rows_written else [])
+        return self.table.scan(self.after.schema, self.batch_paths)
+
+    def replaced(self, key: str) -> DataFrame:
+        """The stored rows that gave way to them."""
+        return self.table.scan(self.after.schema, self.stale_paths).join(self.written(), key, "left_semi")
 
     def _kept(self) -> DataFrame:
-        paths = [path for path in self.after.paths if path != self.batch_path]
-        return self.table.scan(self.after.schema, paths)
+        return self.table.scan(self.after.schema, [path for path in self.after.paths if path not in self.batch_paths])
 
 
 class Store:
@@ -283,10 +354,12 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/") if folder else new_folder(spark)
+        self._tables: dict[str, Table] = {}
 
     def table(self, layer: str, name: str) -> Table:
         """The table of that name, whether or not it exists. Any name is safe, also one from the data."""
-        return Table(self.spark, f"{self.folder}/{layer}/{quote(name, safe='')}")
+        folder = f"{self.folder}/{layer}/{quote(name, safe='')}"
+        return self._tables.setdefault(folder, Table(self.spark, folder))
 
     def tables(self, layer: str) -> dict[str, Table]:
         """The tables that have been written to a layer, by name."""

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.parsing import MONEY
-from tallyhouse.landing.feeds import land_feeds, stored_records
-from tallyhouse.landing.loads import Load, raise_if_failed
+from tallyhouse.landing.feeds import land_feeds, record_time, stored_records
+from tallyhouse.landing.loads import Load, raise_if_failed, upsert_newer
 from tallyhouse.operators.projection import Field
 from tallyhouse.operators.shaping import listing, small_frame
 from tallyhouse.sources.api_pages import Feed, feed_named
@@ -14,7 +14,6 @@ from tallyhouse.sources.registry import LOGS
 from tallyhouse.sources.staged_pages import StagedPages, page_entries
 from tallyhouse.sources.tables import Store, Table
 from tallyhouse.steps import utc_now
-from tallyhouse.streaming.upserts import upsert_newer
 
 BATCH_LOG = "stream.batches"
 _BATCH_LOG_SCHEMA = """
@@ -36,7 +35,8 @@ def land_pages(store: Store, pages: DataFrame, batch_id: int) -> None:
         staged = StagedPages(materialise(page_entries(pages, typed_feeds=()), scratch))
 
         def upsert(feed: Feed, table: Table) -> Load:
-            change = upsert_newer(table, staged.table(feed, fields_of(table)), feed.id_field.column)
+            rows = staged.table(feed, fields_of(table))
+            change = upsert_newer(table, rows, feed.id_field.column, record_time(feed, rows))
             return Load(feed.table, change, set_aside=staged.set_aside(feed))
 
         feeds = [feed.untyped() for feed in staged.feeds]
@@ -48,7 +48,7 @@ def land_pages(store: Store, pages: DataFrame, batch_id: int) -> None:
         counts = (load.rows_fetched, *load.set_aside)
         rows.append((batch_id, feed.provider, feed.name, *counts, load.status, load.error, run_at))
     log = small_frame(store.spark, rows, _BATCH_LOG_SCHEMA)
-    store.table(LOGS, BATCH_LOG).upsert(log, ["batch_id", "provider", "feed"])
+    store.table(LOGS, BATCH_LOG).upsert(log, ["batch_id", "provider", "feed"], dated_by="run_at")
     raise_if_failed(loads)
 
 

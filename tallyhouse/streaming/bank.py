@@ -7,17 +7,18 @@ from tallyhouse.functions.expressions import named
 from tallyhouse.gold import cash
 from tallyhouse.operators.ranking import latest_per_key
 from tallyhouse.sources.registry import LIVE
+from tallyhouse.sources.schemas import FETCH_COLUMNS
 from tallyhouse.sources.tables import Store
 from tallyhouse.streaming.upserts import LiveTotals
 from tallyhouse.vault.bank import TRANSACTIONS
 
 # All that must be remembered of a transaction to withdraw it from the cash position again.
-POSITION_COLUMNS = ("txn_id", "load_seq", "account_id", "txn_type", "txn_status", "amount", "completed_at")
+POSITION_COLUMNS = ("txn_id", *FETCH_COLUMNS, "account_id", "txn_type", "txn_status", "amount", "completed_at")
 
 
 def latest_typed(fetched: DataFrame) -> DataFrame:
-    """The latest of the ``fetched`` rows of each transaction, typed, with its ``load_seq``."""
-    return TRANSACTIONS.build(latest_per_key(fetched, ["txn_id"]), keep=["load_seq"])
+    """The latest of the ``fetched`` rows of each transaction, typed, with its place in the log."""
+    return TRANSACTIONS.build(latest_per_key(fetched, ["txn_id"]), keep=FETCH_COLUMNS)
 
 
 def account_positions(store: Store) -> LiveTotals:

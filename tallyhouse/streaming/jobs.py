@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.landing.loads import ORDER_TIME, upsert_newer
 from tallyhouse.landing.marketplace import ORDERS, raw_orders
 from tallyhouse.narrations.rules import RuleBook
 from tallyhouse.operators.ranking import latest_per_key
@@ -17,7 +18,6 @@ from tallyhouse.sources.tables import Store
 from tallyhouse.streaming import api_landing, bank
 from tallyhouse.streaming.milestones import track_milestones
 from tallyhouse.streaming.runner import run_stream
-from tallyhouse.streaming.upserts import upsert_newer
 
 # A backlog is worked off in batches of this size, so that a stop loses little work.
 FILES_PER_BATCH = 5000
@@ -35,7 +35,7 @@ def stream_order_upsert(
     table = Store(spark, out_dir).table(RAW, ORDERS)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_newer(table, raw_orders(latest_per_key(batch, ["order_id"])), "order_id")
+        upsert_newer(table, raw_orders(latest_per_key(batch, ["order_id"])), "order_id", ORDER_TIME)
 
     orders = Exports(spark, data_dir).stream("market_orders", files_per_batch)
     return run_stream(orders, table, upsert, every).select(

@@ -6,11 +6,10 @@ is a count, a minimum or a maximum, which lets a batch be merged into it in any
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.expressions import literal, named
+from tallyhouse.functions.expressions import named
 from tallyhouse.gold.procurement import MILESTONES
 from tallyhouse.operators.shaping import stacked
 from tallyhouse.sources.tables import Table
-from tallyhouse.streaming.upserts import stored_rows_of
 
 _FROM_EVENTS = {
     "event_count": "count(*)",
@@ -34,9 +33,13 @@ def track_milestones(table: Table, events: DataFrame, batch_id: int) -> None:
     version = table.version()
     if version and version.progress == batch_id:
         return
-    orders = events.where("order_id IS NOT NULL").groupBy("order_id").agg(*named(**_FROM_EVENTS))
-    if version:
-        both = stacked(orders, stored_rows_of(orders, table, "order_id"))
-        orders = both.groupBy("order_id").agg(*named(**_MERGED))
-    with_stage = orders.select("*", *named(last_title="last_event.title"))
-    table.upsert(with_stage, ["order_id"], cluster_by="first_event_at", progress=literal(batch_id))
+    orders = _per_order(events.where("order_id IS NOT NULL"), _FROM_EVENTS)
+    table.upsert(orders, ["order_id"], dated_by="first_event_at", resolve=_merged, progress=batch_id)
+
+
+def _merged(orders: DataFrame, stored: DataFrame) -> DataFrame:
+    return _per_order(stacked(orders, stored), _MERGED)
+
+
+def _per_order(rows: DataFrame, figures: dict[str, str]) -> DataFrame:
+    return rows.groupBy("order_id").agg(*named(**figures)).select("*", *named(last_title="last_event.title"))

@@ -1,39 +1,18 @@
-"""Upserts in which the latest fetch wins, in whatever order the batches come."""
+"""Totals that follow a table whose rows are upserted in any order."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.amounts import total
-from tallyhouse.functions.expressions import literal, named
-from tallyhouse.landing.loads import upsert_fetched
-from tallyhouse.operators.evolution import conform, merged_schema
+from tallyhouse.functions.expressions import named
+from tallyhouse.landing.loads import fetched_later
 from tallyhouse.operators.shaping import stacked
-from tallyhouse.sources.folders import materialise, scratch_folder
 from tallyhouse.sources.tables import Change, Table
 
 
-def stored_rows_of(rows: DataFrame, table: Table, key: str) -> DataFrame:
-    """The stored rows that share a key with ``rows``. A small batch filters the table unshuffled."""
-    stored = table.read()
-    return conform(stored, merged_schema(stored.schema, rows.schema)).join(rows.select(key), key, "left_semi")
-
-
-def newer_than_stored(rows: DataFrame, table: Table, key: str) -> DataFrame:
-    """Those of ``rows``, one per key, that were fetched after the stored row of their key."""
-    if not table.exists():
-        return rows
-    stored = stored_rows_of(rows, table, key).select(key, *named(stored_seq="load_seq"))
-    compared = rows.join(stored, key, "left")
-    return compared.where("stored_seq IS NULL OR load_seq > stored_seq").drop("stored_seq")
-
-
-def upsert_newer(table: Table, rows: DataFrame, key: str) -> Change:
-    """Upsert those of ``rows``, one per key, that are newer than what the table holds."""
-    return upsert_fetched(table, newer_than_stored(rows, table, key), key)
-
-
 @dataclass(frozen=True)
 class LiveTotals:
     """A table of ``totals`` that follows a table of ``transactions`` whose rows may be replaced.
@@ -57,19 +36,17 @@ class LiveTotals:
         to get. If the job stops between the two writes, the repeated batch finds that number and
         does not count its rows again.
         """
-        stored, counted = self.transactions.version(), self.totals.version()
-        upcoming = stored.number + 1 if stored else 1
-        with scratch_folder(self.totals.spark) as scratch:
-            winners = materialise(newer_than_stored(rows, self.transactions, "txn_id"), scratch)
-            if stored and winners.isEmpty():
-                return
-            if counted is None or counted.progress != upcoming:
-                parts = [self._signed(winners, 1)]
-                if stored:
-                    replaced = stored_rows_of(winners, self.transactions, "txn_id")
-                    parts += [self._signed(replaced, -1), self.totals.read()]
-                self.totals.replace(self._added_up(stacked(*parts)), progress=literal(upcoming))
-            upsert_fetched(self.transactions, winners, "txn_id")
+        later = partial(fetched_later, key="txn_id")
+        self.transactions.upsert(rows, ["txn_id"], dated_by="fetched_at", resolve=later, before_commit=self._count)
+
+    def _count(self, change: Change) -> None:
+        counted = self.totals.version()
+        if counted and counted.progress == change.after.number:
+            return
+        parts = [self._signed(change.written(), 1)]
+        if change.before:
+            parts += [self._signed(change.replaced("txn_id"), -1), self.totals.read()]
+        self.totals.replace(self._added_up(stacked(*parts)), progress=change.after.number)
 
     def _signed(self, transactions: DataFrame, sign: int) -> DataFrame:
         amounts = {amount: f"{sign} * {amount}" for amount in self.amounts}

@@ -56,6 +56,9 @@ class RawSources:
         )
 
     def read(self, table: str) -> DataFrame:
+        if table == ORDER_LINES:
+            # The landed line table keeps lines that have left their order, and may hold stand-in times.
+            return order_lines(self.read("procurement.receipts"))
         if self._landed and self._landed.table(RAW, table).exists():
             rows = self._landed.table(RAW, table).read()
             return nested_receipts(rows) if table == "procurement.receipts" else rows
@@ -63,9 +66,7 @@ class RawSources:
             return self.documents().table(COLLECTION_TABLES[table])
         if table in FEED_TABLES:
             return self._pages().table(FEED_TABLES[table])
-        if table == ORDER_LINES:
-            return order_lines(self._exports.current("procure_orders"))
-        return self._exports.current(EXPORTED_TABLES[table])
+        return self._exports.with_all_columns().current(EXPORTED_TABLES[table])
 
 
 def _once(make: Callable[[], T]) -> Callable[[], T]:

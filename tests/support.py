@@ -75,14 +75,15 @@ def plan_of(frame: DataFrame) -> str:
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Settings that the tests otherwise leave at their defaults, for the length of a block."""
+    """Settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in values:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def failing(table_class: type, method: str, name: str, *, after: int = 0) -> AbstractContextManager:

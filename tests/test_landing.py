@@ -8,14 +8,17 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.defaults import CUTOVER
+from tallyhouse.gold.jobs import dim_branches
 from tallyhouse.landing import jobs, sql
 from tallyhouse.landing.loads import Increment
 from tallyhouse.landing.marketplace import raw_orders
+from tallyhouse.narrations.jobs import category_backfill
 from tallyhouse.plans.jobs import scheduled_landing_run
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.registry import LOGS, RAW, STAGING
 from tallyhouse.sources.tables import Table
 from tallyhouse.steps import StepsFailed
+from tallyhouse.streaming.jobs import stream_api_landing
 from tests.support import assert_matches_sql, failing, rows_of, write_export, write_exports
 
 MARCH, APRIL, MAY = (datetime(2025, month, 10) for month in (3, 4, 5))
@@ -70,6 +73,68 @@ def test_a_repeated_run_does_not_bring_back_an_earlier_fetch(spark, store, tmp_p
     assert rows_of(receipts.read(), "order_id", "load_seq") == [("a", 5), ("b", 4)]
 
 
+def test_a_late_file_lands_and_a_wider_lookback_recovers_missed_rows(spark, store, tmp_path):
+    def land(times, **options):
+        orders = [order(name, *place) for name, place in times.items()]
+        users = [document(seq, fetched, _id=name, updatedAt=str(at)) for name, (seq, fetched, at) in times.items()]
+        data_dir = write_exports(tmp_path, market_orders=orders, store_documents=users)
+        landed = rows_of(jobs.marketplace_incremental_load(spark, data_dir, out_dir=store.folder, **options), "order_id")
+        assert landed == rows_of(store.table(RAW, "marketplace.users").read(), "_id")
+        return [name for (name,) in landed]
+
+    times = {"history": (1, MARCH, MARCH), "missed": (2, APRIL, datetime(2025, 1, 1)), "new": (5, MAY, MAY)}
+    assert land(times) == ["history", "new"]
+    assert land(times | {"late": (4, MAY, MAY)}) == ["history", "late", "new"]
+    assert land(times, lookback_days=365) == ["history", "late", "missed", "new"]
+
+
+def test_a_load_after_a_backfill_brings_back_no_earlier_status(spark, store, tmp_path):
+    exported = [{"txn_id": "a", "load_seq": 900, "txn_status": "new", "initiated_at": "2025-03-01"}]
+    pages = [
+        page(1, [{"id": "a", "status": "pending", "initiatedAt": "2025-05-01"}], "bank"),
+        page(2, [{"id": "a", "status": "successful", "initiatedAt": "2025-04-01"}], "bank"),
+        page(3, [{"id": "b", "status": "failed", "initiatedAt": "2025-05-01"}], "bank"),
+    ]
+    data_dir = write_exports(tmp_path, bank_transactions=exported, api_pages=pages)
+    for job in (jobs.bank_incremental_load, category_backfill, jobs.bank_incremental_load):
+        job(spark, data_dir, out_dir=store.folder)
+        stored = store.table(RAW, "bank.transactions").read()
+        assert rows_of(stored, "txn_id", "txn_status") == [("a", "successful"), ("b", "failed")]
+
+
+def test_a_resumed_full_load_takes_pages_that_came_late(spark, store, tmp_path):
+    pages = [page(load_seq, [{"id": load_seq}]) for load_seq in (5, 2)]
+    with failing(Table, "upsert", "card.transactions"), pytest.raises(StepsFailed):
+        jobs.card_gateway_full_load(spark, write_exports(tmp_path, api_pages=pages[:1]), out_dir=store.folder)
+    landed = jobs.card_gateway_full_load(spark, write_exports(tmp_path, api_pages=pages), out_dir=store.folder)
+    assert rows_of(landed, "txn_id") == [(2,), (5,)]
+
+
+@pytest.mark.parametrize("job", [jobs.wallet_gateway_full_load, stream_api_landing])
+def test_a_record_with_thousands_of_keys_lands_whole(spark, store, tmp_path, job):
+    records = [{"transactionId": "narrow"}, {"transactionId": "wide", **{f"k{n}": n for n in range(5001)}}]
+    assert job(spark, write_exports(tmp_path, api_pages=[page(1, records, "wallet")]), out_dir=store.folder).count() == 2
+    stored = store.table(RAW, "wallet.transactions").read()
+    assert rows_of(stored, "transactionId", "k0", "k5000") == [("narrow", None, None), ("wide", "0", "5000")]
+
+
+def test_json_is_judged_alike_on_a_session_with_default_settings(spark, tmp_path):
+    texts = ['{"_id":"b1","name":"old","name":"new"}', '{"_id":"b3","name":"junk"},"x":1', '{"_id":"b5"}}] trailing']
+    texts += ['{"_id":"b6"},{"_id":"b7"}', '{"_id":"b8"},"x"]', ' {"_id":"b9"}\n']
+    branches = [document(load_seq, MARCH, "branches") | {"doc": text} for load_seq, text in enumerate(texts)]
+    pages = [page(1, '{"data": [{"id": "a", "status": "old", "status": "new"}, {"id": "b"}]}', "bank")]
+    data_dir = write_exports(tmp_path, store_documents=branches, api_pages=pages)
+    assert rows_of(dim_branches(spark.newSession(), data_dir), "branch_id", "branch_name") == [("b1", "new"), ("b9", None)]
+    assert rows_of(jobs.bank_full_load(spark.newSession(), data_dir), "record_id", "status") == [("a", "new"), ("b", None)]
+
+
+def test_numbers_inside_nested_bank_values_stay_numbers(spark, store, tmp_path):
+    payload = '{"data": [{"id": "a", "fee": 1.10, "details": {"amount":5.50, "list": [{"fee": "2.0"}]}}]}'
+    jobs.bank_full_load(spark, write_exports(tmp_path, api_pages=[page(1, payload, "bank")]), out_dir=store.folder)
+    stored = store.table(RAW, "bank.transactions").read()
+    assert rows_of(stored, "fee", "details") == [("1.10", '{"amount":5.50,"list":[{"fee":"2.0"}]}')]
+
+
 def test_drifting_documents_keep_their_old_values(spark, store, tmp_path):
     documents = [
         document(1, MARCH, _id="a", limit=5, rate=0.5, on=True, plan={"tier": [1]}),
@@ -135,7 +200,7 @@ def test_a_stopped_full_load_goes_on_from_its_saved_progress(spark, store, awkwa
         load()
     assert logged(store, "table_name", "status") == [("bank", "failed")]
     first_step = staging.version()
-    assert first_step.progress is not None
+    assert first_step.rows > 0
 
     with failing(Table, "upsert", "bank.bills"), pytest.raises(StepsFailed, match="bank.bills"):
         load()
@@ -143,7 +208,7 @@ def test_a_stopped_full_load_goes_on_from_its_saved_progress(spark, store, awkwa
     assert store.table(RAW, "bank.recipients").exists()
 
     assert_matches_sql(load(), sql.BANK_FULL_LOAD, awkward_dir)
-    assert (staging.version().progress, staging.version().rows) == (None, 0)
+    assert staging.version().rows == 0
     assert_matches_sql(load(), sql.BANK_FULL_LOAD, awkward_dir)
 
 

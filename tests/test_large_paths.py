@@ -1,14 +1,13 @@
 """The ways that jobs take only on large data give the same results.
 
-With broadcasts off and no table or file counting as small, joins are salted and upserts rewrite
-file by file. The exports are skewed so that there is something to salt.
+With broadcasts off, joins are shuffled and their hot keys are split. The exports are skewed so that
+there is something to split.
 """
 
 import json
 
 import pytest
 
-from tallyhouse.sources import tables
 from tests.awkward import Awkward
 from tests.support import assert_matches_sql, settings, write_exports
 from tests.test_against_sql import JOBS, sql_of
@@ -49,8 +48,6 @@ def skewed_dir(spark, tmp_path_factory):
         "payer_identity_clusters",
     ],
 )
-def test_a_job_that_takes_its_data_for_large_matches_its_sql(spark, skewed_dir, monkeypatch, name):
-    monkeypatch.setattr(tables, "SMALL_TABLE_ROWS", 0)
-    monkeypatch.setattr(tables, "SMALL_FILE_BYTES", 0)
+def test_a_job_that_takes_its_data_for_large_matches_its_sql(spark, skewed_dir, name):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_matches_sql(JOBS[name](spark, skewed_dir), sql_of(name), skewed_dir)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.joins import balanced_join, hot_keys, lookup
+from tallyhouse.operators.joins import balanced_join, hot_keys
 from tallyhouse.operators.ranking import drop_superseded, latest_per_key, latest_where
 from tallyhouse.operators.shaping import side_by_side, small_frame
 from tests.support import plan_of, rows_of, settings
@@ -28,10 +28,11 @@ def dimension(spark):
     return spark.range(-1, 5000).selectExpr("nullif(id, -1) AS key", "id * 2 AS value")
 
 
-def test_only_hot_keys_are_salted(skewed):
-    assert len(hot_keys(skewed, ["key"])) == 2
-    assert hot_keys(skewed, ["id"]) == []
-    assert hot_keys(skewed.limit(0), ["key"]) == []
+def test_only_hot_keys_are_salted_into_more_pieces_for_more_partitions(spark, skewed):
+    assert list(hot_keys(skewed, ["key"]).values()) == [32, 32]
+    assert hot_keys(skewed, ["id"]) == hot_keys(skewed.limit(0), ["key"]) == {}
+    with settings(spark, {"spark.sql.shuffle.partitions": "512"}):
+        assert list(hot_keys(skewed, ["key"]).values()) == [2048, 2048]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -45,15 +46,15 @@ def test_a_salted_join_equals_the_plain_one(spark, skewed, dimension, how, nulls
         assert rows_of(joined) == expected
 
 
-def test_a_lookup_spreads_hot_keys_over_the_partitions(spark, skewed, dimension):
+def test_a_salted_join_spreads_hot_keys_over_the_partitions(spark, skewed, dimension):
     with settings(spark, NO_BROADCAST):
-        joined = lookup(skewed, {"key": dimension}, spread_by="id")
+        joined = balanced_join(skewed, dimension, ["key"], "left", spread_by=["id"])
         sizes = joined.select("value", F.spark_partition_id().alias("task")).groupBy("task").count()
         assert max(size for _, size in sizes.collect()) < 9000 / 4
 
 
 def test_a_small_dimension_is_broadcast_unsalted(skewed, dimension):
-    plan = plan_of(lookup(skewed, {"key": dimension}, spread_by="id"))
+    plan = plan_of(balanced_join(skewed, dimension, ["key"], "left", spread_by=["id"]))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
 
 

@@ -1,6 +1,7 @@
 """The shape of query plans, which decides how they scale."""
 
 import re
+from collections import Counter
 
 import pytest
 
@@ -8,9 +9,10 @@ from tallyhouse import cli
 from tallyhouse.defaults import TODAY
 from tallyhouse.gold.models import gold_models
 from tallyhouse.gold.views import gold_view
+from tallyhouse.operators import joins
 from tallyhouse.reports import jobs as reports
 from tallyhouse.vault.business import Vault
-from tests.support import plan_of, settings
+from tests.support import plan_of, settings, write_exports
 
 REPORTS = [name for name, job in cli.jobs().items() if job.__module__ == reports.__name__]
 
@@ -42,3 +44,45 @@ def test_profit_reads_only_two_fields_of_the_product_lines(spark, sample_dir):
 def test_each_json_column_is_parsed_once(spark, sample_dir, name, json_columns):
     with settings(spark, {"spark.sql.debug.maxToStringFields": "1000"}):
         assert plan_of(gold_view(Vault.over(spark, sample_dir), name)).count("parseJson") == json_columns
+
+
+@pytest.mark.parametrize("name", gold_models(TODAY))
+def test_large_dimensions_cost_no_further_pass_over_the_facts(spark, sample_dir, monkeypatch, name):
+    monkeypatch.setattr(joins, "hot_keys", lambda *arguments: pytest.fail("The keys were counted."))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.debug.maxToStringFields": "1000"}):
+        plan = plan_of(gold_view(Vault.over(spark, sample_dir), name))
+    assert plan.count("concat([, products#") == (name in ("fact_order_product_details", "order_line_items_report"))
+
+
+def test_the_orders_of_a_dominant_restaurant_are_spread_over_tasks(spark, tmp_path):
+    data_dir = write_exports(tmp_path, market_customers=[{"customer_id": str(n)} for n in range(100)])
+    fetched = spark.range(30_000).selectExpr(
+        "md5(string(id)) AS order_id",
+        "id AS load_seq",
+        "string(IF(id % 2 = 0, 0, id)) AS customer_id",
+        "'delivered' AS order_status",
+    )
+    fetched.write.mode("overwrite").parquet(f"{data_dir}/market_orders.parquet")
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    }
+    with settings(spark, scaled_down):
+        revenue = gold_view(Vault.over(spark, data_dir), "fact_revenue")
+        tasks = Counter(row.task for row in revenue.selectExpr("*", "spark_partition_id() AS task").collect())
+    assert tasks.total() == 30_000 and max(tasks.values()) < 30_000 / 6
+
+
+def test_a_period_report_filters_at_the_scan(spark, sample_dir):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+        assert "GreaterThanOrEqual(created_at,2025-01-01" in plan_of(reports.marketplace_monthly(spark, sample_dir))
+        assert "GreaterThanOrEqual(completed_at,2025-01-01" in plan_of(reports.expenses_by_group(spark, sample_dir))
+
+
+@pytest.mark.parametrize("report", [reports.kpi_overview, reports.ar_kpi, reports.procurement_kpi])
+def test_sales_and_receivables_share_one_shuffle_of_the_orders(spark, sample_dir, report):
+    figures = report(spark, sample_dir)
+    figures.collect()
+    assert "ReusedExchange" in plan_of(figures)

@@ -46,7 +46,7 @@ def test_a_stream_is_exact_across_batches_a_crash_and_a_replay(spark, store, awk
     catch_up()
 
     arrive(0, "second")
-    with failing(Table, "upsert", last_table), pytest.raises(StreamingQueryException):
+    with failing(Table, "_commit", last_table), pytest.raises(StreamingQueryException):
         catch_up()
 
     arrive(1, "third")

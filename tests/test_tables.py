@@ -1,5 +1,6 @@
 """Versioned tables, exports and CSV files."""
 
+from collections import defaultdict
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -8,13 +9,14 @@ import pytest
 from pyspark import TaskContext
 
 from tallyhouse.operators.shaping import small_frame
-from tallyhouse.sources import tables
 from tallyhouse.sources.csv_files import export_csv
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.folders import materialise, new_folder, scratch_folder
 from tallyhouse.sources.incremental import Incremental
-from tallyhouse.sources.tables import Store
-from tests.support import rows_of, settings
+from tallyhouse.sources.tables import Store, Table
+from tests.support import failing, plan_of, rows_of
+
+DATED = "key string, day date"
 
 
 @pytest.fixture
@@ -56,7 +58,7 @@ def test_a_write_that_stops_midway_leaves_the_previous_version(spark, table, fra
     assert rows_of(table.read()) == [("a", 1)]
     table.replace(frame(("z", 9)))
     assert rows_of(reader) == [("a", 1)]
-    assert len(table.superseded_folders()) == 2
+    assert len(table.expired_paths()) == 3
 
 
 def test_a_retried_task_writes_and_counts_its_rows_once(spark, table):
@@ -69,12 +71,6 @@ def test_a_retried_task_writes_and_counts_its_rows_once(spark, table):
     assert change.rows_written == table.read().count() == 50_000
 
 
-def test_many_appends_are_compacted(table, frame, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_SMALL_PATHS", 3)
-    assert [len(table.append(frame(("a", n))).after.paths) for n in range(4)] == [1, 2, 3, 2]
-    assert rows_of(table.read()) == [("a", n) for n in range(4)]
-
-
 def test_a_batch_can_add_and_widen_columns(spark, table):
     table.replace(small_frame(spark, [("a", 5, 7, True)], "key string, n bigint, m bigint, flag boolean"))
     drifted = "key string, n string, m decimal(38,18), extra string"
@@ -82,32 +78,62 @@ def test_a_batch_can_add_and_widen_columns(spark, table):
     assert rows_of(table.read()) == [("a", "5", 7, True, None), ("b", "many", Decimal("0.5"), None, "x")]
 
 
+@pytest.fixture
+def dated(spark):
+    """Rows that are given as a key and the number of their month."""
+
+    def rows(**months):
+        return small_frame(spark, [(key, month and date(2025, month, 9)) for key, month in months.items()], DATED)
+
+    return rows
+
+
+def files_by_month(table):
+    files = defaultdict(set)
+    for file in table.read().inputFiles():
+        files[Path(file).parent.name[7:14]].add(file)
+    return files
+
+
 @pytest.mark.parametrize("method", ["upsert", "replace_keys"])
-def test_a_large_table_rewrites_only_the_files_that_a_batch_touches(spark, table, monkeypatch, method):
-    monkeypatch.setattr(tables, "SMALL_TABLE_ROWS", 0)
-    monkeypatch.setattr(tables, "SMALL_FILE_BYTES", 0)
-    first = set(table.replace(spark.range(0, 400, 1, 4).selectExpr("id", "0 AS v")).read().inputFiles())
-    for key, still_current in ((1000, 4), (5, 3), (7, 3), (399, 2)):
-        getattr(table, method)(spark.sql(f"SELECT {key}L AS id, 1 AS v"), ["id"])
-        assert len(first.intersection(table.read().inputFiles())) == still_current
-    expected = [(key, int(key in (5, 7, 399, 1000))) for key in (*range(400), 1000)]
-    assert rows_of(table.read()) == expected
-    assert table.version().rows == len(expected)
-
-
-def test_old_rows_of_a_large_table_come_to_rest(spark, table, monkeypatch):
-    monkeypatch.setattr(tables, "SMALL_TABLE_ROWS", 0)
-    monkeypatch.setattr(tables, "SMALL_FILE_BYTES", 0)
-    rows = spark.range(800).selectExpr("md5(string(id)) AS key", "id AS age")
-    table.replace(rows.repartition(8, "key"))
-
-    def files_with_rows_after_upsert(start):
-        change = table.upsert(rows.where(f"age >= {start}"), ["key"], cluster_by="age")
-        return set(rows_of(change.read(), "_metadata.file_name"))
-
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        first, second = files_with_rows_after_upsert(740), files_with_rows_after_upsert(700)
-    assert len(first & second) == 7 and rows_of(table.read()) == rows_of(rows)
+def test_a_batch_rewrites_only_the_months_that_lose_or_gain_a_row(table, dated, method):
+    table.replace(dated(a=1, b=2, c=2, d=3, e=4, f=None), dated_by="day")
+    before = files_by_month(table)
+    change = getattr(table, method)(dated(b=4, g=5), ["key"])
+    after = files_by_month(table)
+    assert [month for month in sorted(before) if before[month] == after[month]] == ["2025-01", "2025-03", "__HIVE_"]
+    assert rows_of(table.read()) == rows_of(dated(a=1, b=4, c=2, d=3, e=4, f=None, g=5))
+    assert (change.rows_replaced, change.after.rows) == (1, 7)
+    assert rows_of(change.replaced("key")) == rows_of(dated(b=2))
+
+
+def test_an_upsert_that_stops_before_its_commit_changes_nothing(table, dated):
+    table.replace(dated(a=1, b=1), dated_by="day")
+    with failing(Table, "_commit", "oddities"), pytest.raises(OSError):
+        table.upsert(dated(a=2), ["key"])
+    assert rows_of(table.read()) == rows_of(dated(a=1, b=1))
+
+
+def test_marks_and_periods_are_read_from_their_own_months(table, dated):
+    table.replace(dated(a=1, b=2, c=3, d=None))
+    table.upsert(dated(c=1), ["key"], dated_by="day")
+    assert table.greatest("day") == date(2025, 2, 9)
+    february = table.read_months(date(2025, 2, 20), date(2025, 3, 1))
+    assert rows_of(february) == rows_of(dated(b=2)) and "PartitionFilters: [isnotnull(_month" in plan_of(february)
+
+
+def test_a_long_run_expires_its_own_versions_and_no_others(spark, table, dated):
+    earlier = table.replace(dated(a=1, b=2), dated_by="day").read()
+    writer = Table(spark, table.folder, kept_versions=2)
+    for key in "cdefg":
+        previous, current = writer.read(), writer.upsert(dated(**{key: 2}), ["key"])
+        assert len(current.after.paths) == 3
+    assert [path.stem[-1] for path in sorted(Path(table.folder, "versions").glob("*.json"))] == ["1", "5", "6"]
+    assert len(list(Path(table.folder, "data").iterdir())) == 5
+    assert (earlier.count(), previous.count(), table.read().count()) == (2, 6, 7)
+
+    expired = table.expired_paths(kept_versions=2)
+    assert [Path(path).name for path in expired] == ["000000000001.json", "_month=2025-02-01"]
 
 
 def test_a_refresh_takes_only_rows_strictly_after_the_mark(spark, table):
