@@ -28,8 +28,9 @@ from tallyhouse.sources.folders import materialise, scratch_folder
 TOLERANCE = 1e-6
 _MAX_ITERATIONS = 200
 
-# Rounding ranks documents in this many bins, which bounds the rows per source that are put in order.
-_BINS = 1 << 16
+# Rounding ranks documents in bins, and finds each source's cut among them in two passes of this many steps.
+_STEPS = 256
+_BINS = _STEPS * _STEPS
 _WORDS = word_count(text_of("text"))
 
 
@@ -90,7 +91,8 @@ def share_out(sources: DataFrame, total_share: float, max_copies: int) -> DataFr
     """
     sources = sources.withColumn("weight", F.expr("greatest(CAST(weight AS DOUBLE), 0)"))
     cap, order = f"{max_copies}D * source_size", "ORDER BY try_divide(source_size, weight) NULLS LAST, source"
-    left_over = f"{total_share!r}D * sum(source_size) OVER () - sum({cap}) OVER ({order} ROWS UNBOUNDED PRECEDING) + {cap}"
+    earlier_caps = f"sum({cap}) OVER ({order} ROWS UNBOUNDED PRECEDING) - {cap}"
+    left_over = f"{total_share!r}D * sum(source_size) OVER () - ({earlier_caps})"
     open_weight = f"sum(weight) OVER ({order} ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)"
     levels = sources.select("*", *named(level=f"try_divide({left_over}, {open_weight})"))
     return levels.select("*", *named(target=f"least({cap}, weight * coalesce(max(level) OVER (), 0))")).drop("level")
@@ -109,7 +111,9 @@ def _with_shares(docs: DataFrame, share: str, mix: Mix, size: str, id_column: st
         )
         weighted = _by_source(sources, mix.weights(sources).select("source", "weight"), "left")
         targets = share_out(weighted, mix.total_share, mix.max_copies)
-        plans = materialise(_with_cuts(sized, _solve(histogram, targets, mix, folder), mix))
+        plans = _solve(histogram, targets, mix, folder).withColumn("cut", F.lit(0))
+        plans = materialise(_advance_cuts(sized, plans, mix, _STEPS), folder)
+        plans = materialise(_advance_cuts(sized, plans, mix, 1))
 
     plans = plans.selectExpr(*aliased({source_column: "source", plan: "struct(*)"}))
     planned = balanced_join(docs, plans, [source_column], "inner", spread_by=[id_column], nulls_match=True)
@@ -119,7 +123,7 @@ def _with_shares(docs: DataFrame, share: str, mix: Mix, size: str, id_column: st
         source_size=f"{plan}.source_size",
         target=f"{plan}.target",
         rate=rate,
-        copies=f"CAST(floor({rate}) + IF({_bin(rate, draw)} <= {plan}.cut, 1, 0) AS INT)",
+        copies=f"CAST(floor({rate}) + IF({_bin(rate, draw)} < {plan}.cut, 1, 0) AS INT)",
     )
     return planned.withColumn(share, F.struct(*fields)).drop(tokens, plan)
 
@@ -163,22 +167,25 @@ def _by_source(rows: DataFrame, sources: DataFrame, how: str = "inner") -> DataF
 
 
 def _bin(rate: str, draw: str) -> str:
-    """A document's place in the queue for rounding up, or null if its rate is whole.
+    """A document's place in the queue for rounding up. It is beyond every cut if its rate is whole.
 
     This is Pareto sampling: the odds of the draw are set against those of the rate's fraction, so the first half
     of the bins holds each document with the probability of that fraction.
     """
     fraction = f"nullif({rate} % 1, 0)"
-    return f"floor({_BINS} / (1 + (1 - {draw}) * {fraction} / ({draw} * (1 - {fraction}))))"
+    return f"coalesce(floor({_BINS} / (1 + (1 - {draw}) * {fraction} / ({draw} * (1 - {fraction})))), {_BINS})"
 
 
-def _with_cuts(sized: DataFrame, tilts: DataFrame, mix: Mix) -> DataFrame:
-    """Add each source's ``cut``: the last bin whose documents are rounded up, or null if none are."""
-    rated = _by_source(sized, tilts).select("source", "target", "size", "draw", *named(rate=mix.rate()))
-    bins = rated.groupBy("source", "target", *named(bin=_bin("rate", "draw"))).agg(
-        *named(certain="sum(size * floor(rate))", extra="sum(size)")
-    )
-    missing = "target - sum(certain) OVER (PARTITION BY source)"
-    halfway = "sum(extra) OVER (PARTITION BY source ORDER BY bin NULLS LAST) - extra / 2"
-    wanted = bins.select("source", "bin", *named(wanted=f"{halfway} < {missing}")).where("wanted")
-    return _by_source(tilts, wanted.groupBy("source").agg(*named(cut="max(bin)")), "left")
+def _advance_cuts(sized: DataFrame, plans: DataFrame, mix: Mix, stride: int) -> DataFrame:
+    """Move each source's ``cut``, the first bin that is not rounded up, in steps of ``stride`` bins.
+
+    Long steps stop short of the target, and single ones at the nearest point to it.
+    """
+    rate = mix.rate()
+    step = f"least(greatest(floor(({_bin(rate, 'draw')} - cut) / {stride}), -1), {_STEPS})"
+    steps = _by_source(sized, plans).groupBy(*plans.columns, *named(step=step))
+    steps = steps.agg(*named(certain=f"sum(size * floor({rate}))", extra="sum(size)"))
+    reached = "sum(certain) OVER (PARTITION BY source) + sum(extra) OVER (PARTITION BY source ORDER BY step)"
+    too_far = named(too_far=f"step >= 0 AND {reached} - {'extra / 2' if stride == 1 else 0} > target")
+    moved = named(moved=f"least(cut + {stride} * coalesce(min(step) FILTER (WHERE too_far), {_STEPS}), {_BINS})")
+    return steps.select("*", *too_far).groupBy(*plans.columns).agg(*moved).drop("cut").withColumnRenamed("moved", "cut")
