@@ -14,6 +14,9 @@ from tallyhouse.llm.vocabulary import Memo
 _REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 256
 
+# A rare word that is put between others, so that the library can encode many of them as one text.
+_DIVIDER = "\x01"
+
 # A text in which any effect of white space, or of a word on its neighbours, would show.
 _PROBE = " It's  a\ttest,\r\nof New York 12 34 e ́ \x0b\x0c ?\n"
 
@@ -32,7 +35,7 @@ class WordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.largest_id = max(self._tokenizer.get_vocab().values())
-        whole, *words = self._whole_texts([_PROBE, *_PROBE.split()])
+        self._divider_ids, whole, *words = self._whole_texts([_DIVIDER, _PROBE, *_PROBE.split()])
         self.drops_white_space = whole == [token for word in words for token in word]
         self._words = Memo(self._new_words, _REMEMBERED_WORDS)
 
@@ -41,20 +44,24 @@ class WordEncoder:
             return pa.array(self._whole_texts(texts.to_pylist()), pa.list_(pa.int32()))
         words = pc.ascii_split_whitespace(texts)
         numbered = words.flatten().dictionary_encode()
-        return spell_out(self._words.encode(numbered.dictionary.to_pylist()), numbered.indices, words.offsets.to_numpy())
+        encoded = self._words.encode(numbered.dictionary.to_pylist())
+        return spell_out(encoded, numbered.indices, words.offsets.to_numpy())
 
     def _whole_texts(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _new_words(self, words: list[str]) -> list[bytes]:
-        encoded = []
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, np.int32).tobytes()
-            bounds = (4 * np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))).tolist()
-            encoded += [ids[start:end] for start, end in zip(bounds, bounds[1:])]
-        return encoded
+        starts = range(0, len(words), _WORDS_PER_CALL)
+        return [ids for start in starts for ids in self._in_one_call(words[start : start + _WORDS_PER_CALL])]
+
+    def _in_one_call(self, words: list[str]) -> list[bytes]:
+        ids = np.array(self._whole_texts([f" {_DIVIDER} ".join(words)])[0], np.int32)
+        dividers = (4 * np.flatnonzero(np.isin(ids, self._divider_ids))).tolist()
+        if len(self._divider_ids) != 1 or len(dividers) != len(words) - 1:
+            # The divider has no id of its own here, or a word holds it too.
+            return [np.array(own, np.int32).tobytes() for own in self._whole_texts(words)]
+        data = ids.tobytes()
+        return [data[before + 4 : after] for before, after in zip([-4, *dividers], [*dividers, len(data)])]
 
 
 @lru_cache(maxsize=1)

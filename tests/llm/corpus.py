@@ -16,7 +16,7 @@ ODD_TEXTS = (
     "Two  words",
     "no\xa0break space\x85here\x1c!",
     "İstanbul STRASSE ß é 日本語のテキスト。 🙂👩‍👩‍👧",
-    "it's we'LL 12345 3.14 \x00 <|endoftext|> tail  \n\n  ",
+    "it's we'LL 12345 3.14 \x00 \x01 <|endoftext|> tail  \n\n  ",
     "x" * 5000,
 )
 
