@@ -108,7 +108,8 @@ class _LineReader(HTMLParser):
         if tag in VOID:
             return
         hidden = tag in UNREAD or _is_hidden(attributes)
-        furniture = _is_furniture(tag, attributes)
+        # In a code listing, a class such as "comment" is only for colouring.
+        furniture = not self._open_counts["pre"] and _is_furniture(tag, attributes)
         # Other inline elements are often left open, and are followed only to find the end of one that matters.
         if tag in BLOCKS or hidden or furniture or self._open_counts[tag]:
             self._push(tag, attributes, hidden, furniture)

@@ -26,7 +26,8 @@ _CONTENDER_SHARE = 0.2
 _MENU_LINES = 3
 # A title may stand this many lines before its article, with a lead or a byline between them.
 _TITLE_LINES = 3
-# Furniture with less text than this is never taken for a wrapper around the whole page.
+# Only furniture of these kinds and with this much text may turn out to be a wrapper around the article.
+_WRAPPER_TAGS = ("article", "div", "form", "section")
 _WRAPPER_CHARS = 200
 
 _COMMENTS_HEADING = re.compile(r"(?i)(\d+ |reader )?(comments?|replies|responses)( ?\(\d+\))?|leave a (comment|reply)")
@@ -84,7 +85,7 @@ def _outside_furniture(lines: Sequence[Line]) -> np.ndarray:
     allowed = {None}
     if not any(line.block.article and not line.block.furniture for line in lines):
         least = max(4 * sizes.pop(None, 0), _WRAPPER_CHARS)
-        allowed |= {e for e, size in sizes.items() if e.tag in ("div", "form") and e.holds_article and size >= least}
+        allowed |= {e for e, size in sizes.items() if e.tag in _WRAPPER_TAGS and e.holds_article and size >= least}
     return np.array([line.block.furniture in allowed for line in lines], bool)
 
 
@@ -130,7 +131,8 @@ def _holders(lines: Sequence[Line]) -> list[Element]:
     line_counts, holders = Counter(groups), []
     for at, (line, group) in enumerate(zip(lines, groups)):
         # Sections, and like elements of one line each that follow each other, are parts of the element around them.
-        in_a_row = [other for other in groups[max(at - 1, 0) : at + 2] if line_counts[other] == 1 and _alike(group, other)]
+        around = groups[max(at - 1, 0) : at + 2]
+        in_a_row = [other for other in around if line_counts[other] == 1 and _alike(group, other)]
         is_part = group.tag == "section" and not group.kind or group in in_a_row and len(in_a_row) > 1
         holders.append(line.block.article or (group.outer_group if is_part else group))
     return holders

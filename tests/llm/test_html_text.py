@@ -24,17 +24,20 @@ LAYOUTS = {
     f"<aside><article>{CHATTER}</article></aside><footer>{NOTE}",
     "named": f'<div id="cookieBar">{NOTE}</div><div class="page has-sidebar"><div class="post">{STORY}</div>'
     f'<div class="sidebar">{CHATTER}</div><div id="comments">{CHATTER}</div></div>',
-    "nameless": f'<div class="x1">{MENU}</div><div class="x2">{NOTE}</div><div class="x3">{STORY}</div><div class="x4">{NOTE}</div>',
+    "nameless": "".join(f'<div class="x{n}">{part}</div>' for n, part in enumerate((MENU, NOTE, STORY, NOTE))),
     "classless": f"<div>{MENU}</div><div>{NOTE}</div><div>{STORY}</div><div>{MENU}{NOTE}</div>",
     "nameless comments": f"<div>{MENU}</div><div>{STORY}</div><div><h3>2 comments</h3>{CHATTER}</div>",
     "table": f"<table><tr><td>{NOTE}<tr><td>{MENU}{NOTE}<td>{STORY}<td>{MENU}<tr><td>{NOTE}</table>",
     "bare": f"<body>{MENU}{STORY}{MENU}</body>",
     "page in a form": f'<form id="page"><div class="menu">{MENU}</div><div>{STORY}</div><footer>{NOTE}</footer></form>',
     "inserts": f'<article><header>{TITLE}<p>By someone</p></header><div class="ad-slot">{NOTE}</div>{PARAGRAPHS}'
-    f'<form>{NOTE}<button>Send</button></form><p hidden>{NOTE[3:]}{MENU}<section class="comments">{CHATTER}</section></article>',
+    f"<form>{NOTE}<button>Send</button></form><p hidden>{NOTE[3:]}{MENU}"
+    f'<section class="comments">{CHATTER}</section></article>',
+    "misleading name": f'<nav>{MENU}</nav><article class="post comments-open">{STORY}</article>',
+    "listing": f'<article>{STORY.replace("<p>Why?</p>", "<pre><span class=comment>Why?</span></pre>")}</article>',
     "title apart": f"<div>{MENU}</div><div>{TITLE}</div><div class='body'>{PARAGRAPHS}</div><div>{NOTE}</div>",
-    "a division per paragraph": f"{MENU}<div id='a'>{''.join(f'<div>{block}</div>' for block in BLOCKS)}</div><div>{MENU}</div>",
-    "sections": f"<div>{MENU}</div><div>{TITLE}{''.join(f'<section><p>{block}</section>' for block in BLOCKS[1:])}</div>{NOTE}",
+    "a division per paragraph": f"{MENU}<div><div>{'</div><div>'.join(BLOCKS)}</div></div><div>{MENU}</div>",
+    "sections": f"{MENU}<div>{TITLE}<section><p>{'</section><section><p>'.join(BLOCKS[1:])}</section></div>{NOTE}",
     "line breaks": f"<div>{MENU}</div><div class='text'>{'<br><br>'.join(BLOCKS)}</div><div>{NOTE}</div>",
     "teasers": f"<div>{STORY}</div><div class='more'><article>{NOTE}</article><article>{NOTE}</article></div>",
 }
@@ -47,7 +50,8 @@ def test_the_whole_article_and_nothing_else(layout):
 
 
 def test_references_white_space_and_inline_markup():
-    page = '<p>Fish &amp;\n\tchips &lt;b&gt; &#x1F642;&nbsp;un<b>believ</b>able, <a href="/">see</a> &amp;amp;<!-- no --><p> Next '
+    page = "<p>Fish &amp;\n\tchips &lt;b&gt; &#x1F642;&nbsp;un<b>believ</b>able, "
+    page += '<a href="/">see</a> &amp;amp;<!-- no --><p> Next '
     assert main_text(page) == "Fish & chips <b> 🙂 unbelievable, see &amp; Next"
 
 
@@ -73,7 +77,8 @@ def test_odd_pages(spark):
     long = prose(0, 200_000)
     cases = [(None, ""), ("", ""), (MENU, ""), (f"<nav>{NOTE}", ""), ("plain", "plain"), ("plain", "plain")]
     cases += [("<div>" * 20_000 + long, long), ("<p>" + long.replace(". ", ".<p><b>"), long), (f"&#{'9' * 5000};", "�")]
-    pages = spark.createDataFrame([(n, page, "old") for n, (page, _) in enumerate(cases)], "page_id int, html string, text string")
+    rows = [(number, page, "old") for number, (page, _) in enumerate(cases)]
+    pages = spark.createDataFrame(rows, "page_id int, html string, text string")
     found = extract_main_text(with_clashing_columns(pages))
     assert [text for _, text in rows_of(found, "page_id", "text")] == [text for _, text in cases]
     assert_clashing_columns_kept(found.where("page_id < 3"))
