@@ -12,12 +12,13 @@
 Shingles and sets are compared by hashes of 64 and 128 bits. Each step is written to the shared folder.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import aliased, identifier, named, spare_name
@@ -27,7 +28,7 @@ from tallyhouse.llm.prefixes import MAX_MATCHES, choose_matches, similar_pairs
 from tallyhouse.llm.selection import split_by_ids
 from tallyhouse.llm.shingles import fingerprint, shingle_sets
 from tallyhouse.operators.components import connected_components, smallest_reachable
-from tallyhouse.operators.joins import balanced_join
+from tallyhouse.operators.joins import balanced_join, hot_keys, join_on
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.sources.folders import materialise, scratch_folder
 
@@ -85,11 +86,8 @@ def drop_near_duplicates(
     digest, verdict, rank = (spare_name(stem, docs) for stem in ("digest", "stays", "rank"))
     members = members.withColumn(digest, _shingler(docs, similarity, Fraction(0))(valid_text(text_column)).fingerprint)
     verdicts = linked.distinct().selectExpr(*aliased({id_column: "doc_id", digest: "fingerprint", verdict: "stays"}))
-    members = materialise(
-        balanced_join(members, verdicts, [id_column, digest], "left", spread_by=[digest], nulls_match=True, hot=()).where(
-            f"{verdict} IS NOT FALSE"
-        )
-    )
+    members = join_on(members, verdicts, [id_column, digest], "left", nulls_match=True)
+    members = materialise(members.where(f"{verdict} IS NOT FALSE"))
     first = f"row_number() OVER (PARTITION BY {digest} ORDER BY {identifier(text_column)}) AS {rank}"
     staying = members.where(verdict).selectExpr("*", first).where(f"{rank} = 1").drop(rank)
     return others.unionByName(staying.union(members.where(f"{verdict} IS NULL")).drop(digest, verdict))
@@ -115,8 +113,8 @@ def _components(docs: DataFrame, similarity: Similarity, id_column: str, text_co
     )
 
 
-def _shingler(rows: DataFrame, similarity: Similarity, share: Fraction):
-    """From a text to its set's ``fingerprint``, ``n_shingles``, and the ``shingles`` in a ``share`` of the hash space."""
+def _shingler(rows: DataFrame, similarity: Similarity, share: Fraction) -> Callable[..., Column]:
+    """From a text to its set's ``fingerprint``, ``n_shingles``, and its ``shingles`` in a ``share`` of all hashes."""
     last_hash = min(int(share * (1 << 64)), (1 << 64) - 1) - (1 << 63)
 
     def shingle(texts: pa.Array) -> pa.StructArray:
@@ -140,7 +138,8 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
     """One row per set that is not empty. ``set_no`` rises with the set's smallest id."""
     sets = rows.where("n_shingles > 0").groupBy("fingerprint", "n_shingles")
     sets = sets.agg(*named(first_id="min(doc_id)", copies="count(*)"))
-    return sets.orderBy(F.asc_nulls_last("first_id"), "fingerprint").withColumn("set_no", F.monotonically_increasing_id())
+    ordered = sets.orderBy(F.asc_nulls_last("first_id"), "fingerprint")
+    return ordered.withColumn("set_no", F.monotonically_increasing_id())
 
 
 def _not_proven_alone(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -171,7 +170,7 @@ def _prefixes(suspects: DataFrame, similarity: Similarity, folder: str) -> DataF
     """
     postings = suspects.select("set_no", "n_shingles", *named(shingle="explode(shingles)"))
     counts = postings.groupBy("shingle").agg(*named(partners="count(*) - 1")).where("partners > 0")
-    shared = postings.join(materialise(counts, folder), "shingle")
+    shared = _by_shingle(postings, materialise(counts, folder), "partners")
     ordered = shared.groupBy("set_no", "n_shingles").agg(
         *named(shared="sort_array(collect_list(struct(partners, shingle)))")
     )
@@ -183,11 +182,18 @@ def _prefixes(suspects: DataFrame, similarity: Similarity, folder: str) -> DataF
 
     partners = F.expr(f"slice(shared.partners, 1, reach + {MAX_MATCHES})")
     chosen = reaching.where("reach > 0").withColumn("matches", cheapest_matches(partners, "reach", "n_shingles"))
-    family = "array_min(filter(shared, entry -> entry.partners <= shared[CAST(size(shared) / 2 AS INT)].partners).shingle)"
+    median = "shared[CAST(size(shared) / 2 AS INT)].partners"
+    family = f"array_min(filter(shared, entry -> entry.partners <= {median}).shingle)"
     prefix = "slice(shared.shingle, 1, reach + matches - 1)"
     return chosen.select("set_no", "n_shingles", "matches", *named(prefix=prefix, family=family))
 
 
+def _by_shingle(entries: DataFrame, counted: DataFrame, count: str) -> DataFrame:
+    """Join on the shingle, splitting those that are common by the ``count`` that ``counted`` already has."""
+    hot = hot_keys(counted, ["shingle"], weight=count)
+    return balanced_join(entries, counted, ["shingle"], "inner", spread_by=["set_no"], hot=hot)
+
+
 def _with_blocks(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     """Cut each family into as many blocks as its size needs."""
     load = f"greatest(n_shingles / {similarity.block_shingles}, 1 / {similarity.block_sets})"
@@ -203,7 +209,7 @@ def _visits(prefixes: DataFrame, similarity: Similarity, folder: str) -> DataFra
         *named(sets="count(*)", smallest="min(n_shingles)", largest="max(n_shingles)", fewest="min(matches)")
     )
     part, whole = similarity.ratio.as_integer_ratio()
-    hits = probes.join(materialise(index, folder), "shingle").where(
+    hits = _by_shingle(probes, materialise(index, folder), "sets").where(
         f"(host != block OR sets > 1) AND {whole} * largest >= {part} * n_shingles"
         f" AND {whole} * n_shingles >= {part} * smallest"
     )
@@ -215,7 +221,7 @@ def _compare(visits: DataFrame, prefixes: DataFrame, suspects: DataFrame, simila
     """For each pair of blocks, each linked set with its ``n_links`` there and the smallest set it reaches there."""
 
     def compare_blocks(blocks: tuple[pa.Scalar, ...], visitors: pa.Table) -> pa.Table:
-        columns = {name: values.combine_chunks() for name, values in zip(visitors.column_names, visitors.sort_by("set_no"))}
+        columns = dict(zip(visitors.column_names, (values.combine_chunks() for values in visitors.sort_by("set_no"))))
         set_no, block, copies, matches = (columns[name].to_numpy() for name in ("set_no", "block", "copies", "matches"))
         allowed = np.triu((block[:, None] != block) | (blocks[0] == blocks[1]), 1)
         sets, starts = rows_of(columns["shingles"]), rows_of(columns["prefix"])
@@ -227,7 +233,8 @@ def _compare(visits: DataFrame, prefixes: DataFrame, suspects: DataFrame, simila
         return pa.table({"set_no": set_no, "reached": reached, "n_links": n_links}).filter(n_links > 0)
 
     visitors = visits.join(prefixes, "set_no").join(suspects.drop("n_shingles"), "set_no")
-    meetings = visitors.select("*", *named(low="least(block, host)", high="greatest(block, host)")).groupBy("low", "high")
+    pair = named(low="least(block, host)", high="greatest(block, host)")
+    meetings = visitors.select("*", *pair).groupBy("low", "high")
     return meetings.applyInArrow(compare_blocks, "set_no bigint, reached bigint, n_links bigint")
 
 
@@ -236,6 +243,7 @@ def _classes(sets: DataFrame, findings: DataFrame, folder: str) -> DataFrame:
     roots = connected_components(findings.select("set_no", "reached"), folder).withColumnRenamed("node", "set_no")
     links = findings.groupBy("set_no").agg(*named(n_links="sum(n_links)"))
     linked = sets.join(links, "set_no", "left").join(roots, "set_no", "left").where("copies > 1 OR n_links > 0")
-    linked = linked.select("fingerprint", *named(root="coalesce(root, set_no)", n_links="coalesce(n_links, 0) + copies - 1"))
+    figures = named(root="coalesce(root, set_no)", n_links="coalesce(n_links, 0) + copies - 1")
+    linked = linked.select("fingerprint", *figures)
     firsts = sets.select(*named(root="set_no", component_id="first_id", first_fingerprint="fingerprint"))
     return balanced_join(materialise(linked, folder), firsts, ["root"], "inner", spread_by=["fingerprint"]).drop("root")
