@@ -73,7 +73,7 @@ def rotate_perspectives(
             text="array_join(transform(messages, message -> concat(message.header, message.body, '\\n')), '')",
             loss_spans=_LOSS_SPANS,
             n_turns="CAST(size(messages) AS BIGINT)",
-            n_loss_chars="aggregate(messages, 0L, (chars, message) -> chars + IF(message.own, length(message.body), 0))",
+            n_loss_chars="aggregate(messages, 0L, (chars, one) -> chars + IF(one.own, length(one.body), 0))",
         ),
     ).drop("messages")
 
@@ -95,7 +95,8 @@ def _rendered_messages(template: ChatTemplate) -> str:
     )
     header = f"concat({literal(template.opening)}, {role}, '\\n')"
     body = f"concat({template.defused('message.text')}, {literal(template.closing)})"
-    return f"transform(messages, message -> struct({header} AS header, {body} AS body, message.speaker = speaker AS own))"
+    parts = f"struct({header} AS header, {body} AS body, message.speaker = speaker AS own)"
+    return f"transform(messages, message -> {parts})"
 
 
 _LOSS_SPANS = """aggregate(

@@ -63,4 +63,5 @@ def _range_of(key: str, bounds: Sequence[bytes]) -> str:
         return "0"
     table = f"array({', '.join(f"X'{bound.hex()}'" for bound in bounds)})"
     strides = ", ".join(str(1 << bit) for bit in reversed(range(len(bounds).bit_length())))
-    return f"aggregate(array({strides}), 0, (at, stride) -> IF(get({table}, at + stride - 1) <= {key}, at + stride, at))"
+    advance = f"IF(get({table}, at + stride - 1) <= {key}, at + stride, at)"
+    return f"aggregate(array({strides}), 0, (at, stride) -> {advance})"

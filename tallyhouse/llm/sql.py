@@ -49,7 +49,9 @@ shingles AS (
         FROM places WINDOW onward AS (PARTITION BY doc_id ORDER BY place))
     WHERE place = 0 OR place + 3 <= n_words),
 sizes AS (SELECT doc_id, count(*) AS n FROM shingles GROUP BY doc_id),
-common AS (SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
+common AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
 links AS (
     SELECT one, other FROM common JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
     WHERE one != other AND 100 * common.n >= 90 * (a.n + b.n - common.n)),

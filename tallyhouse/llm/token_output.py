@@ -59,7 +59,8 @@ def write_sequences(
         yield pa.RecordBatch.from_pylist([{"shard": shard, "file": name, **counts}])
 
     prepare_workers(spark)
-    texts = docs.select(*named(doc_id=f"CAST({identifier(id_column)} AS BIGINT)"), valid_text(text_column).alias("text"))
+    doc_id = F.col(identifier(id_column)).cast("bigint")
+    texts = docs.select(doc_id.alias("doc_id"), valid_text(text_column).alias("text"))
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     ordered.mapInArrow(write_shard, _MANIFEST).write.parquet(f"{folder}/manifest")

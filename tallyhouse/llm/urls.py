@@ -22,7 +22,13 @@ _AROUND_THE_NAME = literal(r"(?s)\A.*@|\.?(?::[0-9]*)?\z")
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, *, url_column: str = "url", default: str = "allow", bare_hosts: bool = False
+    pages: DataFrame,
+    rules: DataFrame,
+    *,
+    default: str = "allow",
+    bare_hosts: bool = False,
+    id_column: str = "page_id",
+    url_column: str = "url",
 ) -> DataFrame:
     """Add each URL's ``host`` and ``path``, the ``rule`` that decides on it and the ``verdict``.
 
@@ -34,6 +40,7 @@ def judge_urls(
     subdomains if the URL's path starts with its own. The longest ``rule``, which is host and path together, wins;
     then the one with the longer host, and then ``block``. Where none fits, ``rule`` is null and the verdict is
     ``default``. A rule with a null path fits every path, and one without a host or verdict is ignored.
+    Repeated pages stay repeated, and repeated rules count once.
     """
     host, path = (f"coalesce(regexp_extract({identifier(url_column)}, {_HOST_AND_PATH}, {n}), '')" for n in (1, 2))
     host = _lower(f"regexp_replace({host}, {_AROUND_THE_NAME}, '')" if bare_hosts else host)
@@ -46,7 +53,7 @@ def judge_urls(
         winners = materialise(fitting.groupBy("host", "path").agg(*named(rule="max(rule)")))
 
     winners = winners.selectExpr(*aliased({address: "struct(host, path)", winner: "rule"}))
-    judged = balanced_join(pages, winners, [address], "left", spread_by=_varying_columns(pages, url_column))
+    judged = balanced_join(pages, winners, [address], "left", spread_by=[id_column])
     fields = named(
         host=f"{address}.host",
         path=f"{address}.path",
@@ -56,11 +63,6 @@ def judge_urls(
     return with_fields(judged, F.struct(*fields)).drop(address, winner)
 
 
-def _varying_columns(pages: DataFrame, url_column: str) -> list[str]:
-    """Cheap columns that are likely to tell the rows of one address apart: the whole URL and any ids or times."""
-    return [url_column, *(name for name, kind in pages.dtypes if kind in ("int", "bigint", "timestamp", "timestamp_ntz"))]
-
-
 def _lower(host: str) -> str:
     return f"translate({host}, '{ascii_uppercase}', '{ascii_lowercase}')"
 
@@ -78,7 +80,8 @@ def _canonical(rules: DataFrame) -> DataFrame:
     cleaned = rules.where("host != '' AND verdict IS NOT NULL").select(
         "verdict", *named(host=_lower("host"), path="coalesce(path, '')")
     )
-    rule = "struct(length(host || path) AS length, length(host) AS host_length, host || path AS name, max(verdict) AS verdict)"
+    lengths = "length(host || path) AS length, length(host) AS host_length"
+    rule = f"struct({lengths}, host || path AS name, max(verdict) AS verdict)"
     return cleaned.groupBy("host", "path").agg(*named(domain=_reversed("host"), rule=rule))
 
 

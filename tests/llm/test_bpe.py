@@ -20,6 +20,7 @@ from tests.llm.corpus import ODD_TEXTS, assert_clashing_columns_kept, documents,
 from tests.support import plan_of, rows_of
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
+BOUNDARY_BYTES = b"a\x80\x8f\x90\x9f\xa0\xbf\xc0\xc3\xe0\xe2\xed\xf0\xf4\xff"
 repeatable = settings(database=None, derandomize=True, deadline=None, max_examples=300)
 
 
@@ -67,7 +68,7 @@ def test_the_lookahead_does_not_grow_with_the_piece():
 
 
 @repeatable
-@given(st.lists(st.lists(st.sampled_from(b"a\x80\x8f\x90\x9f\xa0\xbf\xc0\xc3\xe0\xe2\xed\xf0\xf4\xff"), max_size=4).map(bytes)))
+@given(st.lists(st.lists(st.sampled_from(BOUNDARY_BYTES), max_size=4).map(bytes)))
 def test_broken_utf8_in_any_chunks_decodes_as_it_does_whole(chunks):
     stream = Utf8Stream()
     assert "".join(map(stream.feed, chunks)) + stream.close() == b"".join(chunks).decode(errors="replace")

@@ -1,7 +1,5 @@
 """Exact duplicates: who stays, and that a shared hash alone proves nothing."""
 
-from unittest.mock import patch
-
 import pytest
 
 from tallyhouse.llm import selection
@@ -17,7 +15,7 @@ VERDICT = ("doc_id", "keep_id", "group_size", "kept")
 def test_only_equal_bytes_form_a_group(spark, hash_of):
     long = prose(0, 200_000)
     docs = documents(spark, ["ab", "ba", "ab", None, "", f"{long}a", f"{long}b", f"{long}a", "AB"])
-    keepers = [(keep_id, size) for _, keep_id, size, _ in rows_of(mark_exact_duplicates(docs, hash_of=hash_of), *VERDICT)]
+    keepers = [row[1:3] for row in rows_of(mark_exact_duplicates(docs, hash_of=hash_of), *VERDICT)]
     assert keepers == [(0, 2), (1, 1), (0, 2), (3, 2), (3, 2), (5, 2), (6, 1), (5, 2), (8, 1)]
 
 
@@ -42,9 +40,11 @@ def test_one_of_repeated_rows_stays_and_null_ids_come_last(spark):
     assert mark_exact_duplicates(docs).where("kept").count() == 4
 
 
-def test_a_dominant_group_is_right_without_any_broadcast(spark):
+def test_a_dominant_group_is_right_without_any_broadcast(spark, monkeypatch):
     docs = spark.range(3000).selectExpr("id AS doc_id", "IF(id % 3 = 1, 'same', string(id)) AS text")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), patch.object(selection, "MAX_BROADCAST_BYTES", 0):
+    monkeypatch.setattr(selection, "MAX_BROADCAST_BYTES", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         marked = mark_exact_duplicates(docs)
         assert "Broadcast" not in plan_of(marked)
-        assert rows_of(marked.groupBy("group_size", "kept").count()) == [(1, True, 2000), (1000, False, 999), (1000, True, 1)]
+        counts = rows_of(marked.groupBy("group_size", "kept").count())
+    assert counts == [(1, True, 2000), (1000, False, 999), (1000, True, 1)]

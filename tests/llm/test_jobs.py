@@ -7,10 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.llm import jobs, sql
+from tallyhouse.llm.__main__ import JOBS, main
 from tests.support import assert_same_rows
 
 TABLES = ("documents", "pages", "conversations")
-JOBS = [job for job in vars(jobs).values() if getattr(job, "__module__", None) == jobs.__name__]
 
 
 @pytest.mark.parametrize(
@@ -31,8 +31,14 @@ def test_job_matches_its_sql(spark, sample_dir, job, statement):
     assert_same_rows(job(spark, sample_dir).select(*expected.columns).collect(), expected.fetchall(), expected.columns)
 
 
-@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("job", JOBS.values())
 def test_an_empty_corpus_gives_no_rows(spark, sample_dir, tmp_path, job):
     for table in TABLES:
-        pq.write_table(pq.read_schema(Path(sample_dir, f"{table}.parquet")).empty_table(), tmp_path / f"{table}.parquet")
+        file = f"{table}.parquet"
+        pq.write_table(pq.read_schema(Path(sample_dir, file)).empty_table(), tmp_path / file)
     assert job(spark, str(tmp_path)).collect() == []
+
+
+def test_the_command_line_writes_a_result(spark, sample_dir, tmp_path):
+    main(["page_texts", "--data-dir", sample_dir, "--result-dir", f"{tmp_path}/texts"])
+    assert spark.read.parquet(f"{tmp_path}/texts").count() == pq.read_metadata(f"{sample_dir}/pages.parquet").num_rows

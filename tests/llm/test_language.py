@@ -46,7 +46,8 @@ def test_backpropagation_agrees_with_finite_differences():
 def test_held_out_documents_are_labelled_right(spark, sample_dir):
     truth = spark.read.parquet(f"{sample_dir}/documents.parquet")
     held_out = document_languages(spark, sample_dir).join(truth, "doc_id").where("held_out")
-    rows, accuracy, low, high = held_out.selectExpr("count(*)", "avg(int(lang_pred = lang))", "min(score)", "max(score)").first()
+    figures = held_out.selectExpr("count(*)", "avg(int(lang_pred = lang))", "min(score)", "max(score)")
+    rows, accuracy, low, high = figures.first()
     assert rows > 250 and accuracy >= 0.97 and 0.25 <= low <= high <= 1
 
 
@@ -57,7 +58,8 @@ def test_the_whole_text_decides_and_spans_cover_every_byte(spark, model):
     assert (short.lang_pred, long.lang_pred) == ("la", "el")
     assert [span.start for span in long.lang_spans] == [0, *(span.end for span in long.lang_spans[:-1])]
     assert long.lang_spans[-1].end == len(texts[2].encode())
-    assert sum(span.end - span.start for span in long.lang_spans if span.lang == "la") == pytest.approx(len(start), abs=64)
+    latin = sum(span.end - span.start for span in long.lang_spans if span.lang == "la")
+    assert latin == pytest.approx(len(start), abs=64)
 
 
 def test_texts_without_a_letter_are_undetermined(spark, model):

@@ -35,7 +35,8 @@ def reshared(sizes: dict, weights: dict, total: float, cap: int) -> dict:
 def test_the_excess_of_full_sources_is_shared_again(spark):
     rows = [("a", 10, 3), ("b", 90, 2), ("c", 300, 1), ("d", 0, 5), ("e", 0, None)]
     sources = spark.createDataFrame(rows, "source string, source_size bigint, weight int")
-    assert rows_of(share_out(sources, 1.5, 2), "source", "target") == [("a", 20), ("b", 180), ("c", 400), ("d", 0), ("e", 0)]
+    targets = dict(rows_of(share_out(sources, 1.5, 2), "source", "target"))
+    assert targets == {"a": 20, "b": 180, "c": 400, "d": 0, "e": 0}
     assert rows_of(share_out(sources, 5, 2), "target") == [(0,), (0,), (20,), (180,), (600,)]
 
 
@@ -57,7 +58,8 @@ def test_extreme_targets_converge(spark, length_power):
     pick, shares = random.Random(0), {"tiny": 1e-4, "level": 1.0, "brim": 3.999, "none": 0.0}
     sizes = [int(pick.lognormvariate(5, 2)) for _ in range(300)]
     docs = spark.createDataFrame(
-        [(number, source, size) for source in shares for number, size in enumerate(sizes)], "doc_id int, source string, n int"
+        [(number, source, size) for source in shares for number, size in enumerate(sizes)],
+        "doc_id int, source string, n int",
     )
     weights = spark.createDataFrame(shares.items(), "source string, weight double")
     mix = Mix(lambda sources: sources.join(weights, "source"), sum(shares.values()) / 4, length_power=length_power)
@@ -67,7 +69,8 @@ def test_extreme_targets_converge(spark, length_power):
 
 
 def test_reruns_agree_whatever_the_plan_and_seeds_differ(spark):
-    docs = spark.range(3000).selectExpr("id AS doc_id", "IF(id % 3 = 0, NULL, string(id % 7)) AS source", "id % 50 AS n")
+    source = "IF(id % 3 = 0, NULL, string(id % 7)) AS source"
+    docs = spark.range(3000).selectExpr("id AS doc_id", source, "id % 50 AS n")
     drawn = rows_of(draw_mix(docs, MIX, size="n"))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert rows_of(draw_mix(docs.repartition(5), MIX, size="n")) == drawn

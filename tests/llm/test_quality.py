@@ -33,7 +33,8 @@ def measures(text: str) -> tuple[int, ...]:
     runs = list(zip(words, words[1:], words[2:]))
     counts = Counter(runs)
     repeats = {at + step for at, run in enumerate(runs) if counts[run] > 1 for step in range(3)}
-    return len(words), len("".join(words)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len({*lines}), len(repeats)
+    symbols = re.findall("[#*$%&|<>]", text)
+    return len(words), len("".join(words)), len(symbols), len(lines) - len({*lines}), len(repeats)
 
 
 def test_measures_match_plain_counting(spark):
@@ -58,7 +59,8 @@ def test_documents_are_rejected_just_beyond_each_limit(spark):
     body, run = prose(1, 200)[:648] + ".", prose(2, 25)
     texts = [prose(3, 50), prose(3, 49), f"{body}\n{'x' * 350}", f"{body}\n{'x' * 351}"]
     texts += [f"{run} {prose(4, 50)} {run}", f"{run} {prose(4, 49)} {run}", None]
-    assert rows_of(clean_documents(documents(spark, texts)), "doc_id", "text") == [(0, texts[0]), (2, body), (4, texts[4])]
+    kept = rows_of(clean_documents(documents(spark, texts)), "doc_id", "text")
+    assert kept == [(0, texts[0]), (2, body), (4, texts[4])]
 
 
 def test_cleaning_keeps_other_columns_and_stays_in_one_native_stage(spark):

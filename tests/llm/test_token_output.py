@@ -47,7 +47,8 @@ def test_documents_and_sequences_hold_the_ids_of_the_library(spark, tmp_path, na
 
 
 def test_rows_of_a_file_with_many_batches_are_views_and_wide_ids_fit(tmp_path):
-    path, lists = str(tmp_path / "ids.arrow"), [np.arange(size, dtype=np.int32) % 99_000 for size in (5, 2_500_000, 0, 7)]
+    path = str(tmp_path / "ids.arrow")
+    lists = [np.arange(size, dtype=np.int32) % 99_000 for size in (5, 2_500_000, 0, 7)]
     writer = SequenceWriter(path, length=1000, largest_id=99_000, pad_id=0)
     writer.append(pa.array([4, 5, 6, None]), pa.array(lists), end_id=99_000)
     writer.close()
