@@ -80,7 +80,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], *, weight: str = "1") -> dict
     """
     pieces = _PIECES_PER_PARTITION * _settings(rows).numShufflePartitions()
     hashed = rows.select(*named(key_hash=_hash(keys), weight=weight))
-    sizes = hashed.rollup("key_hash").agg(*named(size="sum(weight)")).orderBy(F.desc("size")).limit(pieces + 1).collect()
+    counted = hashed.rollup("key_hash").agg(*named(size="sum(weight)"))
+    sizes = counted.orderBy(F.desc("size")).limit(pieces + 1).collect()
     piece = max(max((size for _, size in sizes), default=0) / pieces, 1)
     return {key: 2 ** ceil(log2(size / piece)) for key, size in sizes if key is not None and size > piece}
 

@@ -263,7 +263,8 @@ def marketplace_kpi(
     spark: SparkSession, data_dir: str, *, gold_dir: str | None = None, period: Period = THIS_YEAR
 ) -> DataFrame:
     """The marketplace's key figures, split into aggregator and direct sales."""
-    return by_line.marketplace_kpis(facts_of(spark, data_dir, gold_dir, period.with_previous).profitability(MARKETPLACE), period)
+    sales = facts_of(spark, data_dir, gold_dir, period.with_previous).profitability(MARKETPLACE)
+    return by_line.marketplace_kpis(sales, period)
 
 
 def marketplace_monthly(

@@ -46,7 +46,9 @@ def declared_columns(fields: Iterable[Field], finish: Callable[[str], str] = str
 def packed_values(finish: Callable[[str], str] | None = None) -> Column:
     """A map from each key of ``record`` to its value as text, after ``finish``; nested values are JSON."""
     values = "try_variant_get(record, '$', 'map<string, string>')"
-    return F.expr(f"transform_values({values}, (key, value) -> {finish('value')})" if finish else values).alias("key_values")
+    if finish:
+        values = f"transform_values({values}, (key, value) -> {finish('value')})"
+    return F.expr(f"{values} AS key_values")
 
 
 def quoted_booleans() -> Column:

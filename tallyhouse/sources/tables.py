@@ -271,7 +271,8 @@ class _Matching(NamedTuple):
         """From the key columns alone: the rows of each stored month, and the months with a key of the batch."""
         found = spare_name("found", stored)
         months = self.join(stored, batch, "left", **{found: "true"}).groupBy(MONTH)
-        months = months.agg(*named(name=f"coalesce(string({MONTH}), '{_NO_MONTH}')", rows="count(*)", hits=f"count({found})"))
+        name = f"coalesce(string({MONTH}), '{_NO_MONTH}')"
+        months = months.agg(*named(name=name, rows="count(*)", hits=f"count({found})"))
         months = months.drop(MONTH).collect()
         return {month.name: month.rows for month in months}, {month.name for month in months if month.hits}
 

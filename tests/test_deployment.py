@@ -32,13 +32,15 @@ def balance(load_seq, amount):
 
 
 def test_two_cycles_leave_the_values_of_the_sources(spark, store, tmp_path):
+    opened = {"createdAt": "2025-03-01"}
     exports = {
+        "bank_transactions": [{"txn_id": "first", "load_seq": 1, "initiated_at": "2025-03-01"}],
         "bank_accounts": [{"account_id": "main", "current_balance": Decimal(1)}],
         "api_pages": [balance(1, 500)],
         "procure_orders": [receipt("a", 1, MARCH, "rice", "oil")],
         "store_documents": [
             document(1, MARCH, "branches", _id="b1", isActive=True, updatedAt="2025-03-10"),
-            document(2, MARCH, "wallets", _id="w1", balance=1, createdAt="2025-03-01", updatedAt="2025-03-10"),
+            document(2, MARCH, "wallets", _id="w1", balance=1, **opened, updatedAt="2025-03-10"),
         ],
     }
     credit = {"id": "t", "type": "credit", "status": "successful", "amount": 200, "completedAt": "2025-05-09"}
@@ -47,10 +49,9 @@ def test_two_cycles_leave_the_values_of_the_sources(spark, store, tmp_path):
         "procure_orders": [receipt("a", 2, APRIL, "oil"), receipt("b", 3, MAY, "salt")],
         "store_documents": [
             document(3, MAY, "branches", _id="b2", isActive="true", updatedAt="2025-05-10"),
-            document(4, MAY, "wallets", _id="w2", balance=2, active="true", createdAt="2025-03-01", updatedAt="2025-05-10"),
+            document(4, MAY, "wallets", _id="w2", balance=2, active="true", **opened, updatedAt="2025-05-10"),
         ],
     }
-    exports["bank_transactions"] = [{"txn_id": "first", "load_seq": 1, "initiated_at": "2025-03-01"}]
     for arrived in (exports, {name: rows + news.get(name, []) for name, rows in exports.items()}):
         data_dir = write_exports(tmp_path, **arrived)
         landed = scheduled_landing_run(spark, data_dir, out_dir=store.folder, cutover=None)
@@ -107,7 +108,8 @@ def test_a_report_opens_only_the_months_of_its_period(spark, sample_dir, gold_di
 
 def test_an_order_whose_latest_row_has_left_the_period_is_not_counted(spark, tmp_path):
     sale, last_year = {"order_status": "delivered", "total_price": Decimal(10)}, datetime(2024, 12, 31, 23, 59, 59)
-    times = [("left", MAY), ("left", last_year), ("undated", MAY), ("undated", None), ("came", last_year), ("came", MAY)]
+    times = [("left", MAY), ("left", last_year), ("undated", MAY), ("undated", None)]
+    times += [("came", last_year), ("came", MAY)]
     orders = [order(name, seq, MAY, MAY, created_at=time, **sale) for seq, (name, time) in enumerate(times)]
     monthly = reports.marketplace_monthly(spark, write_exports(tmp_path, market_orders=orders))
     assert rows_of(monthly, "month_start", "orders") == [(date(2025, 5, 1), 1)]

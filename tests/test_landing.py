@@ -78,7 +78,8 @@ def test_a_late_file_lands_and_a_wider_lookback_recovers_missed_rows(spark, stor
         orders = [order(name, *place) for name, place in times.items()]
         users = [document(seq, fetched, _id=name, updatedAt=str(at)) for name, (seq, fetched, at) in times.items()]
         data_dir = write_exports(tmp_path, market_orders=orders, store_documents=users)
-        landed = rows_of(jobs.marketplace_incremental_load(spark, data_dir, out_dir=store.folder, **options), "order_id")
+        result = jobs.marketplace_incremental_load(spark, data_dir, out_dir=store.folder, **options)
+        landed = rows_of(result, "order_id")
         assert landed == rows_of(store.table(RAW, "marketplace.users").read(), "_id")
         return [name for (name,) in landed]
 
@@ -113,7 +114,8 @@ def test_a_resumed_full_load_takes_pages_that_came_late(spark, store, tmp_path):
 @pytest.mark.parametrize("job", [jobs.wallet_gateway_full_load, stream_api_landing])
 def test_a_record_with_thousands_of_keys_lands_whole(spark, store, tmp_path, job):
     records = [{"transactionId": "narrow"}, {"transactionId": "wide", **{f"k{n}": n for n in range(5001)}}]
-    assert job(spark, write_exports(tmp_path, api_pages=[page(1, records, "wallet")]), out_dir=store.folder).count() == 2
+    data_dir = write_exports(tmp_path, api_pages=[page(1, records, "wallet")])
+    assert job(spark, data_dir, out_dir=store.folder).count() == 2
     stored = store.table(RAW, "wallet.transactions").read()
     assert rows_of(stored, "transactionId", "k0", "k5000") == [("narrow", None, None), ("wide", "0", "5000")]
 
@@ -124,8 +126,10 @@ def test_json_is_judged_alike_on_a_session_with_default_settings(spark, tmp_path
     branches = [document(load_seq, MARCH, "branches") | {"doc": text} for load_seq, text in enumerate(texts)]
     pages = [page(1, '{"data": [{"id": "a", "status": "old", "status": "new"}, {"id": "b"}]}', "bank")]
     data_dir = write_exports(tmp_path, store_documents=branches, api_pages=pages)
-    assert rows_of(dim_branches(spark.newSession(), data_dir), "branch_id", "branch_name") == [("b1", "new"), ("b9", None)]
-    assert rows_of(jobs.bank_full_load(spark.newSession(), data_dir), "record_id", "status") == [("a", "new"), ("b", None)]
+    found = dim_branches(spark.newSession(), data_dir)
+    assert rows_of(found, "branch_id", "branch_name") == [("b1", "new"), ("b9", None)]
+    landed = jobs.bank_full_load(spark.newSession(), data_dir)
+    assert rows_of(landed, "record_id", "status") == [("a", "new"), ("b", None)]
 
 
 def test_numbers_inside_nested_bank_values_stay_numbers(spark, store, tmp_path):

@@ -60,7 +60,7 @@ def test_profit(spark, tmp_path):
 def test_burn_and_runway(spark, tmp_path, debits, burn, runway_days):
     settled = {"load_seq": 1, "txn_type": "debit", "txn_status": "successful"}
     transactions = [dict(settled, txn_id=day, completed_at=day, amount=str(amount)) for day, amount in debits.items()]
-    accounts = [{"account_id": "b", "current_balance": Decimal(1)}, {"account_id": "a", "current_balance": Decimal(900)}]
+    accounts = [dict(account_id=name, current_balance=Decimal(balance)) for name, balance in (("b", 1), ("a", 900))]
     figures = cash_kpi(spark, write_exports(tmp_path, bank_transactions=transactions, bank_accounts=accounts))
     assert rows_of(figures, "avg_burn", "runway_days") == [(burn, runway_days)]
 
@@ -78,9 +78,10 @@ def test_days_sales_outstanding_and_the_bounds_of_its_alerts(spark, tmp_path, ov
 
 
 def test_an_order_is_on_time_for_exactly_one_day(spark, tmp_path):
-    taken = {"a day": timedelta(days=1), "a moment more": timedelta(days=1, microseconds=1), "before": -timedelta(hours=1)}
-    events = [dict(event_id=name, order_id=name, title="delivered", created_at=JUNE + time) for name, time in taken.items()]
-    data_dir = write_exports(tmp_path, procure_orders=[sale(name, "1") for name in (*taken, "never")], procure_timelines=events)
+    taken = {"a day": timedelta(1), "a moment more": timedelta(1, microseconds=1), "before": -timedelta(hours=1)}
+    events = [dict(order_id=name, title="delivered", created_at=JUNE + time) for name, time in taken.items()]
+    orders = [sale(name, "1") for name in (*taken, "never")]
+    data_dir = write_exports(tmp_path, procure_orders=orders, procure_timelines=events)
     on_time = dict(rows_of(fact_procurement_timelines(spark, data_dir), "order_id", "delivered_on_time"))
     assert on_time == {"a day": 1, "a moment more": 0, "before": 1, "never": 0}
 
