@@ -43,6 +43,7 @@ OPTIONS = {
         "type": lambda text: None if text == "none" else datetime.fromisoformat(text),
         "help": f"missing tables start from the rows fetched before this, or 'none' (default: {CUTOVER})",
     },
+    "fetched_from": {"type": datetime.fromisoformat, "help": "do not read what was fetched before this"},
     "period": {"help": _PERIOD_HELP},
     "custom_range": {"help": _PERIOD_HELP},
     "service_lines": {"nargs": "*", "choices": SERVICE_LINES},

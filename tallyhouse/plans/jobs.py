@@ -48,11 +48,15 @@ def scheduled_landing_run(
     *,
     out_dir: str | None = None,
     cutover: datetime | None = CUTOVER,
+    fetched_from: datetime | None = None,
     default_missing_times: bool = True,
 ) -> DataFrame:
-    """Run all five incremental loads in order; one that fails is reported and the rest still run."""
+    """Run all five incremental loads in order; one that fails is reported and the rest still run.
+
+    Give ``fetched_from`` once all earlier fetches are known to have landed, and the logs are read only from there.
+    """
     default_time = DEFAULT_TIME if default_missing_times else None
-    summary = land_all_sources(Exports(spark, data_dir), Store(spark, out_dir), cutover, default_time)
+    summary = land_all_sources(Exports(spark, data_dir, fetched_from), Store(spark, out_dir), cutover, default_time)
     return summary.drop("error", "run_at", "duration_seconds").orderBy("run_order")
 
 

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 partitions Spark else reports only the mean size of shuffle blocks, which hides a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Listing the months of a table is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # A warehouse build compiles several hundred stages; the default cache keeps one hundred.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column doubles the time it takes to build a plan.

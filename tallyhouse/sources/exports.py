@@ -41,8 +41,8 @@ class Exports:
         return replace(self, fetched_before=moment)
 
     def since(self, moment: datetime | None) -> Exports:
-        """What was fetched from ``moment`` on; everything if it is None."""
-        return replace(self, fetched_from=moment)
+        """What was fetched from ``moment`` on; no less than before if it is None."""
+        return replace(self, fetched_from=max(filter(None, (moment, self.fetched_from)), default=None))
 
     def changed_after(self, mark: date | None) -> Exports:
         """The same exports, in which only the orders last updated after ``mark`` count as current."""

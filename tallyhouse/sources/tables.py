@@ -166,35 +166,38 @@ class Table:
             return self._replacement(old, rows, dated_by, progress)
 
         schema, dated_by = merged_schema(old.schema, rows.schema), dated_by or old.dated_by
-        resolve = matching and matching.resolve
-        batch = self._write(conform(rows, schema), None if resolve else dated_by)
+        # A batch that has yet to be resolved is only set down, and gets its partitions afterwards.
+        batch = self._write(conform(rows, schema), None if matching and matching.resolve else dated_by)
+        stored, stale = _Written(old.paths, old.rows), []
+        is_recast = changes_types(old.schema, schema) or dated_by != old.dated_by
+        if batch.rows and is_recast:
+            stored = self._write(conform(self.scan(old.schema, old.paths), schema), dated_by)
+        if batch.rows and matching:
+            stored, batch, stale = self._make_way(stored, batch, matching, schema, dated_by)
         if not batch.rows:
             return Change(self, old, old)
-        stored = _Written(old.paths, old.rows)
-        if changes_types(old.schema, schema) or dated_by != old.dated_by:
-            stored = self._write(conform(self.scan(old.schema, old.paths), schema), dated_by)
-
-        stale = []
-        if matching:
-            arriving = self.scan(schema, batch.paths)
-            finder = _Matching([matching.group_key], keys_repeat=True) if matching.group_key else matching
-            sizes, matched = finder.look_up(self._partitions(schema, stored.paths), arriving)
-            if resolve:
-                rivals = finder.join(self.scan(schema, _in_months(stored.paths, matched)), arriving, "left_semi")
-                batch = self._write(conform(resolve(arriving, rivals), schema), dated_by)
-            if not batch.rows:
-                return Change(self, old, old)
-            # Months that only gain rows are rewritten too, so that no month is ever spread over many folders.
-            touched = matched.union(map(_month_of, batch.paths))
-            if stale := _in_months(stored.paths, touched):
-                survivors = matching.join(self.scan(schema, stale), self.scan(schema, batch.paths), "left_anti")
-                rewritten = self._write(conform(survivors, schema), dated_by)
-                intact = _in_months(stored.paths, sizes.keys() - touched)
-                count = sum(sizes[month] for month in sizes.keys() - touched)
-                stored = _Written([*intact, *rewritten.paths], count + rewritten.rows)
-
         paths, count = [*stored.paths, *batch.paths], stored.rows + batch.rows
-        return Change(self, old, Version(old.number + 1, schema, paths, count, dated_by, progress), *batch, stale)
+        new = Version(old.number + 1, schema, paths, count, dated_by, progress)
+        return Change(self, old, new, *batch, old.paths if is_recast else stale)
+
+    def _make_way(
+        self, stored: _Written, batch: _Written, matching: _Matching, schema: StructType, dated_by: str | None
+    ) -> tuple[_Written, _Written, list[str]]:
+        """The stored rows that outlive the batch, the batch as resolved, and the partitions that were rewritten."""
+        arriving, finder = self.scan(schema, batch.paths), matching.of_groups()
+        sizes, matched = finder.look_up(self._partitions(schema, stored.paths), arriving)
+        if matching.resolve:
+            rivals = finder.join(self.scan(schema, _in_months(stored.paths, matched)), arriving, "left_semi")
+            batch = self._write(conform(matching.resolve(arriving, rivals), schema), dated_by)
+        # Months that only gain rows are rewritten too, so that no month is ever spread over many folders.
+        touched = matched.union(map(_month_of, batch.paths))
+        stale, intact = _in_months(stored.paths, touched), sizes.keys() - touched
+        if not (batch.rows and stale):
+            return stored, batch, []
+        survivors = matching.join(self.scan(schema, stale), self.scan(schema, batch.paths), "left_anti")
+        rewritten = self._write(conform(survivors, schema), dated_by)
+        paths = [*_in_months(stored.paths, intact), *rewritten.paths]
+        return _Written(paths, sum(map(sizes.get, intact)) + rewritten.rows), batch, stale
 
     def _current(self) -> Version:
         version = self.version()
@@ -260,6 +263,10 @@ class _Matching(NamedTuple):
     keys_repeat: bool = False
     nulls_match: bool = False
 
+    def of_groups(self) -> _Matching:
+        """The matching that finds all the stored rows that ``resolve`` must see."""
+        return _Matching([self.group_key], keys_repeat=True) if self.group_key else self
+
     def join(self, stored: DataFrame, batch: DataFrame, how: str, **added: str) -> DataFrame:
         changed = batch.select(*self.keys, *named(**added))
         if not self.keys_repeat:
@@ -329,8 +336,7 @@ class Change:
 
     def with_action(self, key: str) -> DataFrame:
         """The table, with an ``action`` of 'inserted', 'updated' or 'kept' in every row."""
-        known = self.table.scan(self.after.schema, self.stale_paths).selectExpr(key, "true AS _known")
-        compared = self.written().join(known, key, "left")
+        compared = self.written().join(self._stale().selectExpr(key, "true AS _known"), key, "left")
         written = compared.withColumn("action", F.expr("IF(_known, 'updated', 'inserted')")).drop("_known")
         return self._kept().withColumn("action", F.lit("kept")).unionByName(written)
 
@@ -340,7 +346,10 @@ class Change:
 
     def replaced(self, key: str) -> DataFrame:
         """The stored rows that gave way to them."""
-        return self.table.scan(self.after.schema, self.stale_paths).join(self.written(), key, "left_semi")
+        return self._stale().join(self.written(), key, "left_semi")
+
+    def _stale(self) -> DataFrame:
+        return conform(self.table.scan((self.before or self.after).schema, self.stale_paths), self.after.schema)
 
     def _kept(self) -> DataFrame:
         return self.table.scan(self.after.schema, [path for path in self.after.paths if path not in self.batch_paths])

@@ -269,3 +269,10 @@ def test_a_failed_source_is_caught_up_by_the_next_scheduled_run(spark, store, aw
         rows = table.read()
         keys = rows_of(rows, "line_key" if "line_key" in rows.columns else rows.columns[0])
         assert len(keys) == len(set(keys)) > 0, name
+
+
+def test_the_settled_part_of_a_log_can_be_left_unread(spark, store, tmp_path):
+    data_dir = write_exports(tmp_path, market_orders=[order("a", 1, APRIL, APRIL), order("b", 2, MAY, MAY)])
+    for cutover in (None, CUTOVER):
+        run = Increment(Exports(spark, data_dir, fetched_from=MAY), store, cutover, lookback_days=2)
+        assert rows_of(run.news.read("market_orders"), "order_id") == [("b",)]

@@ -116,7 +116,8 @@ def test_an_upsert_that_stops_before_its_commit_changes_nothing(table, dated):
 
 def test_marks_and_periods_are_read_from_their_own_months(table, dated):
     table.replace(dated(a=1, b=2, c=3, d=None))
-    table.upsert(dated(c=1), ["key"], dated_by="day")
+    change = table.upsert(dated(c=1), ["key"], dated_by="day")
+    assert rows_of(change.replaced("key")) == rows_of(dated(c=3))
     assert table.greatest("day") == date(2025, 2, 9)
     february = table.read_months(date(2025, 2, 20), date(2025, 3, 1))
     assert rows_of(february) == rows_of(dated(b=2)) and "PartitionFilters: [isnotnull(_month" in plan_of(february)
