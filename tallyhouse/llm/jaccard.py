@@ -4,9 +4,11 @@
 2. A set whose whole prefix would consist of shingles that no other set has can match nothing. A slice of the hash
    space proves that for most sets, at a fraction of the cost of counting every shingle. No link is lost by it.
 3. The shingles of the remaining sets are counted and ordered, and each set chooses its prefix (``prefixes.py``).
-4. Sets are dealt into blocks of bounded size, with likely near copies together. The prefix index lists blocks
+4. Sets of one size that differ only in shingles of their own, such as a template filled in many ways, overlap
+   with every other set alike. They have one pattern, and a single model is compared on behalf of all of them.
+5. Models are dealt into blocks of bounded size, with likely near copies together. The prefix index lists blocks
    and not sets, so a large group of near copies is never expanded into its pairs.
-5. Each set visits the blocks with which its prefix has enough matches. Two blocks are compared within a task,
+6. Each model visits the blocks with which its prefix has enough matches. Two blocks are compared within a task,
    which gives out only link counts and a spanning forest. The forests are joined into components.
 
 Shingles and sets are compared by hashes of 64 and 128 bits. Each step is written to the shared folder.
@@ -101,9 +103,11 @@ def _components(docs: DataFrame, similarity: Similarity, id_column: str, text_co
         suspects = materialise(_not_proven_alone(sets, texts, similarity), folder)
         suspects = materialise(_with_shingles(suspects, texts, similarity), folder)
         prefixes = materialise(_prefixes(suspects, similarity, folder), folder)
-        prefixes = materialise(_with_blocks(prefixes, similarity), folder)
-        findings = materialise(_compare(_visits(prefixes, similarity, folder), prefixes, suspects, similarity), folder)
-        classes = materialise(_classes(sets, findings, folder))
+        patterns = materialise(_patterns(prefixes), folder)
+        models = materialise(_models_in_blocks(prefixes, patterns, similarity), folder)
+        findings = materialise(_compare(_visits(models, similarity, folder), models, suspects, similarity), folder)
+        linked = materialise(_linked_sets(prefixes, patterns, findings), folder)
+        classes = materialise(_classes(sets, linked, findings, folder))
     return balanced_join(rows, classes, ["fingerprint"], "left", spread_by=["doc_id"]).select(
         "doc_id",
         "n_shingles",
@@ -167,13 +171,13 @@ def _prefixes(suspects: DataFrame, similarity: Similarity, folder: str) -> DataF
 
     Shingles that no other suspect has come first in the order and match nothing, so only their number matters.
     The family is the least hash among the rarer half of the shared shingles, which near copies tend to agree on.
+    Sets with equal size and shared shingles have the same ``pattern``, which is ``mutual`` if that links them.
     """
-    postings = suspects.select("set_no", "n_shingles", *named(shingle="explode(shingles)"))
+    postings = suspects.select("set_no", *named(shingle="explode(shingles)"))
     counts = postings.groupBy("shingle").agg(*named(partners="count(*) - 1")).where("partners > 0")
     shared = _by_shingle(postings, materialise(counts, folder), "partners")
-    ordered = shared.groupBy("set_no", "n_shingles").agg(
-        *named(shared="sort_array(collect_list(struct(partners, shingle)))")
-    )
+    ordered = shared.groupBy("set_no").agg(*named(shared="sort_array(collect_list(struct(partners, shingle)))"))
+    ordered = ordered.join(suspects.drop("shingles"), "set_no")
     reaching = ordered.select("*", *named(reach=f"CAST({similarity.slack} + 1 - (n_shingles - size(shared)) AS INT)"))
 
     @F.arrow_udf("int")
@@ -184,8 +188,19 @@ def _prefixes(suspects: DataFrame, similarity: Similarity, folder: str) -> DataF
     chosen = reaching.where("reach > 0").withColumn("matches", cheapest_matches(partners, "reach", "n_shingles"))
     median = "shared[CAST(size(shared) / 2 AS INT)].partners"
     family = f"array_min(filter(shared, entry -> entry.partners <= {median}).shingle)"
-    prefix = "slice(shared.shingle, 1, reach + matches - 1)"
-    return chosen.select("set_no", "n_shingles", "matches", *named(prefix=prefix, family=family))
+    part, whole = similarity.ratio.as_integer_ratio()
+    outline = named(
+        prefix="slice(shared.shingle, 1, reach + matches - 1)",
+        family=family,
+        pattern="array(n_shingles, xxhash64(shared.shingle), xxhash64(n_shingles, shared.shingle))",
+        mutual=f"{whole}L * size(shared) >= {part} * (2 * n_shingles - size(shared))",
+    )
+    return chosen.select("set_no", "n_shingles", "copies", "matches", *outline)
+
+
+def _patterns(prefixes: DataFrame) -> DataFrame:
+    """Each pattern's ``model``, and the number of documents that it stands for."""
+    return prefixes.groupBy("pattern", "mutual").agg(*named(model="min(set_no)", documents="sum(copies)"))
 
 
 def _by_shingle(entries: DataFrame, counted: DataFrame, count: str) -> DataFrame:
@@ -194,17 +209,18 @@ def _by_shingle(entries: DataFrame, counted: DataFrame, count: str) -> DataFrame
     return balanced_join(entries, counted, ["shingle"], "inner", spread_by=["set_no"], hot=hot)
 
 
-def _with_blocks(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Cut each family into as many blocks as its size needs."""
+def _models_in_blocks(prefixes: DataFrame, patterns: DataFrame, similarity: Similarity) -> DataFrame:
+    """The models, with each family cut into as many blocks as its size needs."""
+    models = prefixes.join(patterns.selectExpr("model AS set_no", "documents"), "set_no").drop("pattern", "mutual")
     load = f"greatest(n_shingles / {similarity.block_shingles}, 1 / {similarity.block_sets})"
-    families = prefixes.groupBy("family").agg(*named(blocks=f"ceil(sum({load}))"))
-    sized = balanced_join(prefixes, families, ["family"], "inner", spread_by=["set_no"])
+    families = models.groupBy("family").agg(*named(blocks=f"ceil(sum({load}))"))
+    sized = balanced_join(models, families, ["family"], "inner", spread_by=["set_no"])
     return sized.select("*", *named(block="xxhash64(family, pmod(xxhash64(set_no), blocks))")).drop("family", "blocks")
 
 
-def _visits(prefixes: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
+def _visits(models: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
     """Each set with every block, as ``host``, that has enough of its prefix in the prefixes of other sets."""
-    probes = prefixes.select("set_no", "n_shingles", "matches", "block", *named(shingle="explode(prefix)"))
+    probes = models.select("set_no", "n_shingles", "matches", "block", *named(shingle="explode(prefix)"))
     index = probes.groupBy("shingle", *named(host="block")).agg(
         *named(sets="count(*)", smallest="min(n_shingles)", largest="max(n_shingles)", fewest="min(matches)")
     )
@@ -217,33 +233,43 @@ def _visits(prefixes: DataFrame, similarity: Similarity, folder: str) -> DataFra
     return enough.where("enough").drop("enough")
 
 
-def _compare(visits: DataFrame, prefixes: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
+def _compare(visits: DataFrame, models: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
     """For each pair of blocks, each linked set with its ``n_links`` there and the smallest set it reaches there."""
 
     def compare_blocks(blocks: tuple[pa.Scalar, ...], visitors: pa.Table) -> pa.Table:
         columns = dict(zip(visitors.column_names, (values.combine_chunks() for values in visitors.sort_by("set_no"))))
-        set_no, block, copies, matches = (columns[name].to_numpy() for name in ("set_no", "block", "copies", "matches"))
+        set_no, block, documents = (columns[name].to_numpy() for name in ("set_no", "block", "documents"))
         allowed = np.triu((block[:, None] != block) | (blocks[0] == blocks[1]), 1)
         sets, starts = rows_of(columns["shingles"]), rows_of(columns["prefix"])
-        left, right = similar_pairs(sets, starts, matches, allowed, similarity.ratio)
+        left, right = similar_pairs(sets, starts, columns["matches"].to_numpy(), allowed, similarity.ratio)
         n_links = np.zeros(len(set_no), np.int64)
-        np.add.at(n_links, left, copies[right])
-        np.add.at(n_links, right, copies[left])
+        np.add.at(n_links, left, documents[right])
+        np.add.at(n_links, right, documents[left])
         reached = set_no[smallest_reachable(len(set_no), left, right)]
         return pa.table({"set_no": set_no, "reached": reached, "n_links": n_links}).filter(n_links > 0)
 
-    visitors = visits.join(prefixes, "set_no").join(suspects.drop("n_shingles"), "set_no")
+    visitors = visits.join(models, "set_no").join(suspects.select("set_no", "shingles"), "set_no")
     pair = named(low="least(block, host)", high="greatest(block, host)")
     meetings = visitors.select("*", *pair).groupBy("low", "high")
     return meetings.applyInArrow(compare_blocks, "set_no bigint, reached bigint, n_links bigint")
 
 
-def _classes(sets: DataFrame, findings: DataFrame, folder: str) -> DataFrame:
+def _linked_sets(prefixes: DataFrame, patterns: DataFrame, findings: DataFrame) -> DataFrame:
+    """Each linked set with its ``model`` and ``n_links``: those of the model, and those within a mutual pattern."""
+    found = findings.groupBy(*named(model="set_no")).agg(*named(found="sum(n_links)"))
+    outcomes = patterns.drop("mutual").join(found, "model", "left")
+    members = balanced_join(prefixes, outcomes, ["pattern"], "inner", spread_by=["set_no"])
+    n_links = "coalesce(found, 0) + IF(mutual, documents - copies, 0)"
+    return members.select("set_no", "model", *named(n_links=n_links)).where("n_links > 0")
+
+
+def _classes(sets: DataFrame, linked: DataFrame, findings: DataFrame, folder: str) -> DataFrame:
     """The sets with copies or links: their component's smallest id and the set of that id, and their rows' links."""
-    roots = connected_components(findings.select("set_no", "reached"), folder).withColumnRenamed("node", "set_no")
-    links = findings.groupBy("set_no").agg(*named(n_links="sum(n_links)"))
-    linked = sets.join(links, "set_no", "left").join(roots, "set_no", "left").where("copies > 1 OR n_links > 0")
-    figures = named(root="coalesce(root, set_no)", n_links="coalesce(n_links, 0) + copies - 1")
+    # A model is the smallest set of its pattern, so the smallest model of a component is its smallest set.
+    roots = connected_components(findings.select("set_no", "reached"), folder).withColumnRenamed("node", "model")
+    linked = balanced_join(linked, roots, ["model"], "left", spread_by=["set_no"])
+    linked = sets.join(linked, "set_no", "left").where("copies > 1 OR n_links > 0")
+    figures = named(root="coalesce(root, model, set_no)", n_links="coalesce(n_links, 0) + copies - 1")
     linked = linked.select("fingerprint", *figures)
     firsts = sets.select(*named(root="set_no", component_id="first_id", first_fingerprint="fingerprint"))
     return balanced_join(materialise(linked, folder), firsts, ["root"], "inner", spread_by=["fingerprint"]).drop("root")

@@ -39,6 +39,9 @@ def edited_corpus(seed: int) -> list[str | None]:
             words[at : at + pick.randrange(3)] = pick.choices(passage, k=pick.randrange(3))
             family.append(words)
         texts += map(" ".join, family)
+    # Filled-in templates: the longer ones link with each other, the shorter only by way of the empty one, if at all.
+    for words in range(6, 26):
+        texts += [f"{prose(words + 100, words)} {filling}" for filling in (*"abbc", "" if words % 2 else "d")]
     pick.shuffle(texts)
     return texts
 
@@ -62,6 +65,12 @@ def test_the_threshold_is_inclusive_and_the_end_of_a_long_text_counts(spark):
     assert rows_of(found, "doc_id", "component_id") == [(0, 0), (1, 0), (2, 2), (3, 2), (4, 4)]
 
 
+def test_a_template_that_fills_a_third_of_the_corpus_is_not_compared_pair_by_pair(spark):
+    text = f"IF(id % 3 = 1, concat('{prose(0, 40)} ', id), concat_ws(' ', id, id + 1, id + 2, id + 3))"
+    found = jaccard_components(spark.range(150_000).selectExpr("id AS doc_id", f"{text} AS text"))
+    assert rows_of(found.where("n_links > 0").groupBy("component_id", "n_links").count()) == [(1, 49_999, 50_000)]
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     a, b, c, d = (prose(seed, 200) for seed in range(4))
     rows = [(1, a), (1, a), (2, a + " more"), (2, b), (None, c), (None, c + " more"), (None, d), (7, None), (7, None)]
