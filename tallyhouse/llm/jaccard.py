@@ -170,7 +170,8 @@ def _prefixes(suspects: DataFrame, similarity: Similarity, folder: str) -> DataF
     """For each set whose prefix reaches shared shingles: these as ``prefix``, its ``matches`` and its ``family``.
 
     Shingles that no other suspect has come first in the order and match nothing, so only their number matters.
-    The family is the least hash among the rarer half of the shared shingles, which near copies tend to agree on.
+    The family is the least hash among the shingles that are about as common as the set's median one. That leaves
+    out both edits and boilerplate, so near copies tend to agree on it.
     Sets with equal size and shared shingles have the same ``pattern``, which is ``mutual`` if that links them.
     """
     postings = suspects.select("set_no", *named(shingle="explode(shingles)"))
@@ -187,7 +188,7 @@ def _prefixes(suspects: DataFrame, similarity: Similarity, folder: str) -> DataF
     partners = F.expr(f"slice(shared.partners, 1, reach + {MAX_MATCHES})")
     chosen = reaching.where("reach > 0").withColumn("matches", cheapest_matches(partners, "reach", "n_shingles"))
     median = "shared[CAST(size(shared) / 2 AS INT)].partners"
-    family = f"array_min(filter(shared, entry -> entry.partners <= {median}).shingle)"
+    family = f"array_min(filter(shared, entry -> entry.partners BETWEEN {median} / 2 AND {median} * 2).shingle)"
     part, whole = similarity.ratio.as_integer_ratio()
     outline = named(
         prefix="slice(shared.shingle, 1, reach + matches - 1)",
