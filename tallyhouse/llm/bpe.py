@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import identifier
-from tallyhouse.llm.batches import offsets_of, rows_of, sliced_udf, spell_out, valid_text
-from tallyhouse.llm.columns import once
+from tallyhouse.llm.batches import little_endian, offsets_of, rows_of, sliced_udf, spell_out, valid_text
+from tallyhouse.llm.columns import once, with_fields
 from tallyhouse.llm.transducer import Transducer
 from tallyhouse.llm.utf8 import Utf8Stream
 from tallyhouse.llm.vocabulary import Memo, share_file
@@ -61,12 +61,31 @@ def decode_ids(
     ranks = share_file(rows.sparkSession, ranks_file)
 
     def decode(lists: pa.ListArray) -> pa.Array:
-        return pa.array(map(load_codec(ranks.value, SPLIT_PATTERN).decode, rows_of(lists)), pa.string())
+        return load_codec(ranks.value, SPLIT_PATTERN).decode(lists)
 
     ids = F.col(identifier(ids_column))
     return rows.withColumn(text_column, sliced_udf(rows.sparkSession, decode, "string")(ids))
 
 
+def round_trip_texts(
+    docs: DataFrame, ranks_file: str, *, text_column: str = "text", pattern: str = SPLIT_PATTERN
+) -> DataFrame:
+    """Encode and decode each text within one worker, to check a vocabulary against a corpus.
+
+    This adds ``token_bytes``, the ids as unsigned little-endian 32-bit integers, and the text ``decoded`` from
+    them. Both are empty for a null or empty text.
+    """
+    ranks = share_file(docs.sparkSession, ranks_file)
+
+    def encode_and_decode(texts: pa.Array) -> pa.StructArray:
+        codec = load_codec(ranks.value, pattern)
+        ids = codec.encode(texts.to_pylist())
+        return pa.StructArray.from_arrays([little_endian(ids), codec.decode(ids)], ["token_bytes", "decoded"])
+
+    both = sliced_udf(docs.sparkSession, encode_and_decode, "token_bytes binary, decoded string")
+    return with_fields(docs, both(valid_text(text_column)))
+
+
 class Codec:
     """One vocabulary, for use within a task or wherever generated ids are turned back into text."""
 
@@ -82,8 +101,10 @@ class Codec:
         offsets = offsets_of([len(chosen) for chosen in choices])
         return spell_out(self._pieces.encode(list(numbers)), np.concatenate([np.zeros(0, np.int32), *choices]), offsets)
 
-    def decode(self, ids: Sequence[int]) -> str:
-        return "".join(self.decode_stream(ids[at : at + _IDS_PER_CHUNK] for at in range(0, len(ids), _IDS_PER_CHUNK)))
+    def decode(self, lists: pa.ListArray) -> pa.StringArray:
+        """The text of each list of ids, which is streamed in chunks."""
+        chunked = (np.split(ids, range(_IDS_PER_CHUNK, len(ids), _IDS_PER_CHUNK)) for ids in rows_of(lists))
+        return pa.array(["".join(self.decode_stream(chunks)) for chunks in chunked], pa.string())
 
     def decode_stream(self, chunks: Iterable[Sequence[int]]) -> Iterator[str]:
         """For each chunk of ids, the characters that it completes; then what is left at the end."""

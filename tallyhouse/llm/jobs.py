@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import literal, named
-from tallyhouse.llm.batches import little_endian, sliced_udf
-from tallyhouse.llm.bpe import decode_ids, encode_texts
+from tallyhouse.llm.bpe import round_trip_texts
 from tallyhouse.llm.chat import rotate_perspectives
 from tallyhouse.llm.exact_dedup import mark_exact_duplicates
 from tallyhouse.llm.html_text import extract_main_text
@@ -62,14 +61,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document encoded to byte-level tokens and decoded again, with digests of both."""
-    ranks = tokenizer_file(BYTE_RANKS, tokenizer_dir)
-    docs = decode_ids(encode_texts(read_table(spark, data_dir, "documents"), ranks), ranks)
-    return docs.select(
-        "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(sliced_udf(spark, little_endian, "binary")("token_ids"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    docs = round_trip_texts(read_table(spark, data_dir, "documents"), tokenizer_file(BYTE_RANKS, tokenizer_dir))
+    digests = named(ids_sha256="sha2(token_bytes, 256)", decoded_sha256="sha2(decoded, 256)")
+    return docs.select("doc_id", *named(n_tokens="octet_length(token_bytes) DIV 4"), *digests)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,11 +65,13 @@ class Transducer:
             for table in (*self._arcs, self._endings):
                 table.clear()
         held = state + bytes([byte])
-        guesses = [self.finish(held[:start]) for start in range(len(held) + 1) if held[start:] in self._openings]
-        agreed = commonprefix(guesses)
+        closed = self._merged(held)
+        guesses = [self.finish(held[:start]) for start in range(len(held)) if held[start:] in self._openings]
+        agreed = commonprefix([closed, *guesses])
         agreed = agreed[: len(agreed) - len(agreed) % _ID_BYTES]
         consumed = sum(self._lengths[rank] for rank in array("i", agreed))
         arc = self._arcs[byte][state] = (agreed, held[consumed:])
+        self._endings.setdefault(arc[1], closed[len(agreed) :])
         self._arc_count += 1
         return arc
 
