@@ -44,7 +44,7 @@ class WordEncoder:
             return pa.array(self._whole_texts(texts.to_pylist()), pa.list_(pa.int32()))
         words = pc.ascii_split_whitespace(texts)
         numbered = words.flatten().dictionary_encode()
-        encoded = self._words.encode(numbered.dictionary.to_pylist())
+        encoded = self._words.encode(numbered.dictionary.to_numpy(zero_copy_only=False).tolist())
         return spell_out(encoded, numbered.indices, words.offsets.to_numpy())
 
     def _whole_texts(self, texts: list[str]) -> list[list[int]]:
