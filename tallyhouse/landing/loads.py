@@ -177,7 +177,7 @@ class Increment:
         if not table.exists():
             table.replace(shape(self.history.with_all_columns().current(export)), dated_by=ORDER_TIME)
         start, order_id = self.fetch_from(table, ORDER_TIME), VERSIONED_BY[export]
-        changed = self.news.with_all_columns().read(export).where(is_recent(ORDER_TIME, start))
+        changed = self.news.with_all_columns().read(export, is_recent(ORDER_TIME, start))
         batch = shape_batch(shape(latest_per_key(changed, [order_id])))
         later = partial(fetched_later, key=order_id, cutover=self.cutover)
         group_key = None if key == order_id else order_id

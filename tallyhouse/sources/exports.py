@@ -56,10 +56,13 @@ class Exports:
         """Whether the folder holds an export of that name."""
         return any(self._exists(name, file_format) for file_format in FILE_FORMATS)
 
-    def read(self, name: str) -> DataFrame:
-        """Every row of an export."""
+    def read(self, name: str, where: str | None = None) -> DataFrame:
+        """Every row of an export, or those of a fetch log that meet the condition ``where``."""
         rows = self._load(name, SCHEMAS[name])
-        return self._narrowed(name, self._with_undeclared(name, rows) if self.all_columns else rows)
+        rows = self._narrowed(name, self._with_undeclared(name, rows) if self.all_columns else rows)
+        if where or (self.fetched_from and name in FETCH_LOGS):
+            return rows.where(_with_skipping(rows, where or "true"))
+        return rows
 
     def current(self, name: str) -> DataFrame:
         """One row per id: the last one fetched, where the export holds several."""
@@ -68,7 +71,7 @@ class Exports:
             return rows
         if self.orders_updated_after and "updated_at" in rows.columns:
             changed = f"updated_at > CAST({literal(self.orders_updated_after)} AS TIMESTAMP_NTZ)"
-            return latest_where(rows, [VERSIONED_BY[name]], changed)
+            return latest_where(rows, [VERSIONED_BY[name]], _with_skipping(rows, changed))
         return latest_per_key(rows, [VERSIONED_BY[name]])
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
@@ -108,3 +111,13 @@ class Exports:
         if name in FETCH_LOGS and self.fetched_before:
             rows = rows.where(f"fetched_at < {literal(self.fetched_before)}")
         return rows
+
+
+def _with_skipping(log: DataFrame, condition: str) -> str:
+    """The same condition on times, in a form that lets a scan skip the older part of a fetch log.
+
+    Spark does not skip Parquet row groups by zone-less times, but it does by ``load_seq``. A scan of just these
+    columns finds the first fetch that meets the condition.
+    """
+    (first,) = log.where(condition).selectExpr("min(load_seq)").first()
+    return f"({condition}) AND (load_seq >= {literal(first)} OR load_seq IS NULL)"

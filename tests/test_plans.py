@@ -11,8 +11,9 @@ from tallyhouse.gold.models import gold_models
 from tallyhouse.gold.views import gold_view
 from tallyhouse.operators import joins
 from tallyhouse.reports import jobs as reports
+from tallyhouse.sources.exports import Exports
 from tallyhouse.vault.business import Vault
-from tests.support import plan_of, settings, write_exports
+from tests.support import plan_of, rows_of, settings, write_exports
 
 REPORTS = [name for name, job in cli.jobs().items() if job.__module__ == reports.__name__]
 
@@ -86,3 +87,12 @@ def test_sales_and_receivables_share_one_shuffle_of_the_orders(spark, sample_dir
     figures = report(spark, sample_dir)
     figures.collect()
     assert "ReusedExchange" in plan_of(figures)
+
+
+def test_a_window_of_a_fetch_log_lets_the_scan_skip_earlier_fetches(spark, sample_dir):
+    exports, recent = Exports(spark, sample_dir), "updated_at >= '2025-06-01'"
+    window, expected = exports.read("market_orders", recent), exports.read("market_orders").where(recent)
+    places = rows_of(window, "load_seq")
+    assert places == rows_of(expected, "load_seq")
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+        assert f"GreaterThanOrEqual(load_seq,{places[0][0]})" in plan_of(window)
