@@ -91,11 +91,26 @@ def _outside_furniture(lines: Sequence[Line]) -> np.ndarray:
 
 def _article(lines: Sequence[Line], dense: np.ndarray, usable: np.ndarray) -> np.ndarray:
     """Which of the ``usable`` lines are the article, given each line's characters in the upper cluster."""
+    titles = [at for at in np.flatnonzero(usable) if lines[at].block.tag == "h1"]
+    content = _content_regions(lines, dense, titles) & usable
+    if not content[titles].any():
+        first = content.argmax()
+        for at in titles:
+            if first - _TITLE_LINES <= at < first and usable[at:first].all():
+                content[at:first] = True
+    for at in np.flatnonzero(content)[1:]:
+        if lines[at].block.tag in HEADINGS and _COMMENTS_HEADING.fullmatch(lines[at].text):
+            content[at:] &= ~_within(lines[at:], {lines[at].block.group})
+            break
+    return content
+
+
+def _content_regions(lines: Sequence[Line], dense: np.ndarray, titles: Sequence[int]) -> np.ndarray:
+    """Which lines lie in the main region or in one that continues it."""
     holders, sizes, ends = _holders(lines), Counter[Element](), {}
     for at in np.flatnonzero(dense):
         sizes[holders[at]] += dense[at]
         ends[holders[at]] = at
-    titles = [at for at in np.flatnonzero(usable) if lines[at].block.tag == "h1"]
     titled, least = dict.fromkeys(holders[at] for at in titles), _CONTENDER_SHARE * max(sizes.values())
 
     # A declared article goes first, then the first region that has or follows the title, then the largest.
@@ -106,19 +121,12 @@ def _article(lines: Sequence[Line], dense: np.ndarray, usable: np.ndarray) -> np
     contenders = [holder for holder, size in sizes.items() if size >= least]
     main = min(contenders + [holder for holder in titled if holder.article], key=precedence)
     if main.tag in ("", "body"):
-        content = np.array([holder is main for holder in holders]) & usable
-    else:
-        content = _within(lines, {main, *(other for other in holders if main.kind and _alike(main, other))}) & usable
-
-    first = content.argmax()
-    for at in titles:
-        if first - _TITLE_LINES <= at < first and main not in titled and usable[at:first].all():
-            content[at:first] = True
-    for at in np.flatnonzero(content)[1:]:
-        if lines[at].block.tag in HEADINGS and _COMMENTS_HEADING.fullmatch(lines[at].text):
-            content[at:] &= ~_within(lines[at:], {lines[at].block.group})
-            break
-    return content
+        return np.array([holder is main for holder in holders])
+    parts = {main, *(other for other in holders if main.kind and _alike(main, other))}
+    if not main.article and main not in titled and main.outer_group.tag not in ("", "body"):
+        # Nothing says that this region is the whole article, so the dense ones beside it belong to it too.
+        parts.update(other for other in contenders if main.outer_group in (other, other.outer_group))
+    return _within(lines, parts)
 
 
 def _alike(one: Element, other: Element) -> bool:

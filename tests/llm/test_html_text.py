@@ -38,6 +38,9 @@ LAYOUTS = {
     "title apart": f"<div>{MENU}</div><div>{TITLE}</div><div class='body'>{PARAGRAPHS}</div><div>{NOTE}</div>",
     "a division per paragraph": f"{MENU}<div><div>{'</div><div>'.join(BLOCKS)}</div></div><div>{MENU}</div>",
     "sections": f"{MENU}<div>{TITLE}<section><p>{'</section><section><p>'.join(BLOCKS[1:])}</section></div>{NOTE}",
+    "in two parts": f"{MENU}<div>{TITLE}<div class='a'>"
+    + PARAGRAPHS.replace("<p>So.", f"</div><div class='b'>{NOTE}</div><div class='c'><p>So.")
+    + f"</div></div><div>{NOTE}</div>",
     "line breaks": f"<div>{MENU}</div><div class='text'>{'<br><br>'.join(BLOCKS)}</div><div>{NOTE}</div>",
     "teasers": f"<div>{STORY}</div><div class='more'><article>{NOTE}</article><article>{NOTE}</article></div>",
 }
