@@ -17,27 +17,27 @@ from tallyhouse.llm.vocabulary import tokenizer_file
 from tallyhouse.sources.folders import new_folder
 
 
-def clean(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that break a quality rule and the documents that the rules reject, null texts among them."""
     return clean_documents(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
-def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of the texts that differ only in white space: the longest, then the one with the smallest id."""
     return drop_exact_duplicates(docs, **EQUAL_TEXTS)
 
 
-def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by 80% of their five-word shingles. Texts without words all stay."""
     return drop_near_duplicates(docs)
 
 
-def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave documents out or repeat them, with their ids, until each source has its share. Null is a source too."""
     return draw_mix(docs, MIX)
 
 
-def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put ``token_ids`` and ``n_tokens`` in the place of each text. A null text has no tokens."""
     encoded = encode_texts(docs, tokenizer_file(BYTE_RANKS))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint")).drop("text")
