@@ -90,10 +90,11 @@ def share_out(sources: DataFrame, total_share: float, max_copies: int) -> DataFr
     that would share the rest among the others is at most the true one, so the true one is the greatest of them.
     """
     sources = sources.withColumn("weight", F.expr("greatest(CAST(weight AS DOUBLE), 0)"))
-    cap, order = f"{max_copies}D * source_size", "ORDER BY try_divide(source_size, weight) NULLS LAST, source"
-    earlier_caps = f"sum({cap}) OVER ({order} ROWS UNBOUNDED PRECEDING) - {cap}"
+    cap, room = f"{max_copies}D * source_size", "try_divide(source_size, weight)"
+    earlier_caps = f"sum({cap}) OVER (ORDER BY {room} NULLS LAST, source ROWS UNBOUNDED PRECEDING) - {cap}"
     left_over = f"{total_share!r}D * sum(source_size) OVER () - ({earlier_caps})"
-    open_weight = f"sum(weight) OVER ({order} ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)"
+    # Summed in reverse order, since Spark takes quadratic time over a frame of following rows.
+    open_weight = f"sum(weight) OVER (ORDER BY {room} DESC NULLS FIRST, source DESC ROWS UNBOUNDED PRECEDING)"
     levels = sources.select("*", *named(level=f"try_divide({left_over}, {open_weight})"))
     return levels.select("*", *named(target=f"least({cap}, weight * coalesce(max(level) OVER (), 0))")).drop("level")
 

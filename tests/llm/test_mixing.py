@@ -78,6 +78,12 @@ def test_reruns_agree_whatever_the_plan_and_seeds_differ(spark):
     assert sum(n for *_, n in drawn) == pytest.approx(1.5 * 60 * sum(range(50)), rel=1e-3)
 
 
+def test_a_hundred_thousand_sources_share_the_whole_total(spark):
+    sources = spark.range(100_000).selectExpr("id AS source", "id % 97 AS source_size", "1 + id % 3 AS weight")
+    targets, sizes = share_out(sources, 1.5, 2).selectExpr("sum(target)", "sum(source_size)").first()
+    assert targets == pytest.approx(1.5 * sizes)
+
+
 def test_null_and_empty_rows_and_sources_without_a_weight(spark):
     rows = [(1, "a", "x y"), (1, "a", "x y"), (None, None, "x " * 50_000), (3, "blank", None), (4, "unlisted", "x")]
     docs = with_clashing_columns(spark.createDataFrame(rows, "doc_id int, source string, text string"))
