@@ -42,6 +42,12 @@ def load_collections(
         return run_loads(store.spark, {collection_table(c): partial(load, c) for c in collections})
 
 
+def seed_collections(run: Increment, collections: Collection[str]) -> Loads:
+    """Land the history of those ``collections`` that have no table yet."""
+    missing = [c for c in collections if not run.store.table(RAW, collection_table(c)).exists()]
+    return load_collections(run.history, run.store, missing) if missing else {}
+
+
 def update_collections(run: Increment, collections: Collection[str]) -> Loads:
     """Upsert the documents updated since each collection's mark. New columns are added as text.
 
@@ -49,9 +55,7 @@ def update_collections(run: Increment, collections: Collection[str]) -> Loads:
     """
     spark = run.store.spark
     tables = {c: run.store.table(RAW, collection_table(c)) for c in collections}
-    missing = [collection for collection, table in tables.items() if not table.exists()]
-    seeded = load_collections(run.history, run.store, missing) if missing else {}
-    failed = {name: load for name, load in seeded.items() if load.error}
+    failed = {name: load for name, load in seed_collections(run, collections).items() if load.error}
 
     def fetch_from(table: Table) -> datetime | None:
         return run.fetch_from(table, _updated_at(table.read()))

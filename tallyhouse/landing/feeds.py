@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import identifier, literal, named
 from tallyhouse.functions.parsing import parse_time
-from tallyhouse.landing.loads import Increment, Load, Loads, run_loads, upsert_newer
+from tallyhouse.landing.loads import Increment, Load, Loads, load_whole, run_loads, upsert_newer
 from tallyhouse.operators.projection import Field, stored_text, typed_values
 from tallyhouse.operators.shaping import clear_sentinels
 from tallyhouse.sources.api_pages import RECORD_ORDER, Feed
@@ -54,6 +54,15 @@ def load_staged(staged: StagedPages, store: Store, provider: str, feeds: Iterabl
     return loads
 
 
+def seed_feed(run: Increment, feed: Feed) -> Loads:
+    """Fill the missing table of a feed that continues an exported fetch log with that log's rows."""
+    export = EXPORTED_TABLES.get(feed.table)
+    if export not in VERSIONED_BY or run.store.table(RAW, feed.table).exists() or not run.exports.has(export):
+        return {}
+    rows = as_history(clear_sentinels(run.exports.current(export), keep=[feed.id_field.column]))
+    return {feed.table: load_whole(run.store, feed.table, rows, dated_by=record_time(feed, rows))}
+
+
 def update_feeds(
     run: Increment,
     pages: DataFrame,
@@ -69,7 +78,7 @@ def update_feeds(
         staged = StagedPages(materialise(page_entries(pages), scratch))
 
         def update(feed: Feed, table: Table) -> Load:
-            _start_from_export(run, feed, table)
+            seed_feed(run, feed)
             has_mark = feed.time_key and table.exists()
             start = run.fetch_from(table, record_time(feed, table.read())) if has_mark else None
             rows = enrich(feed, staged.table(feed, fields_of(table), start))
@@ -113,12 +122,9 @@ def as_history(exported: DataFrame) -> DataFrame:
     return exported.withColumns({"export_load_seq": F.col("load_seq"), "load_seq": F.lit(None).cast("bigint")})
 
 
-def _start_from_export(run: Increment, feed: Feed, table: Table) -> None:
-    """Fill the missing table of a feed that continues an exported fetch log with that log's rows."""
-    export = EXPORTED_TABLES.get(feed.table)
-    if export in VERSIONED_BY and not table.exists() and run.exports.has(export):
-        rows = as_history(clear_sentinels(run.exports.current(export), keep=[feed.id_field.column]))
-        table.replace(rows, dated_by=record_time(feed, rows))
+def fetch_order(rows: DataFrame) -> str:
+    """Each landed row's ``load_seq`` in the log that it came from, be that the pages or the export before them."""
+    return "coalesce(load_seq, export_load_seq)" if "export_load_seq" in rows.columns else "load_seq"
 
 
 def _step_ends(pages: DataFrame, pages_per_step: int) -> list[int]:

@@ -90,9 +90,9 @@ def failed_loads(errors: Mapping[str, str]) -> Loads:
 def run_logged(store: Store, source: str, step: Callable[[], Load | Loads]) -> Loads:
     """Run the loads of a ``source``, append their outcomes to the log, and then raise if any failed."""
     loads = run_loads(store.spark, {source: step})
-    store.table(LOGS, LOAD_LOG).upsert(
-        _log_rows(store.spark, loads.values()), ["run_at", "table_name"], dated_by="run_at"
-    )
+    if loads:
+        outcomes = _log_rows(store.spark, loads.values())
+        store.table(LOGS, LOAD_LOG).upsert(outcomes, ["run_at", "table_name"], dated_by="run_at")
     raise_if_failed(loads)
     return loads
 
@@ -160,6 +160,13 @@ class Increment:
     def news(self) -> Exports:
         return self.exports.since(self.cutover)
 
+    def seed_orders(self, name: str, export: str, shape: Callable[[DataFrame], DataFrame]) -> Loads:
+        """Fill the raw table ``name`` with the history of an export, unless it exists."""
+        if self.store.table(RAW, name).exists():
+            return {}
+        history = shape(self.history.with_all_columns().current(export))
+        return {name: load_whole(self.store, name, history, dated_by=ORDER_TIME)}
+
     def update_orders(
         self,
         name: str,
@@ -173,9 +180,8 @@ class Increment:
         ``shape`` turns orders into the table's rows, and ``shape_batch`` then adjusts the new ones.
         Columns that the export has gained are added as text.
         """
+        self.seed_orders(name, export, shape)
         table = self.store.table(RAW, name)
-        if not table.exists():
-            table.replace(shape(self.history.with_all_columns().current(export)), dated_by=ORDER_TIME)
         start, order_id = self.fetch_from(table, ORDER_TIME), VERSIONED_BY[export]
         changed = self.news.with_all_columns().read(export, is_recent(ORDER_TIME, start))
         batch = shape_batch(shape(latest_per_key(changed, [order_id])))

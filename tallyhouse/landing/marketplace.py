@@ -4,7 +4,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.landing.collections import load_collections, update_collections
+from tallyhouse.landing.collections import load_collections, seed_collections, update_collections
 from tallyhouse.landing.loads import ORDER_TIME, IfExists, Increment, Load, Loads, load_whole, run_loads
 from tallyhouse.operators.shaping import clear_sentinels
 from tallyhouse.sources.exports import Exports
@@ -35,16 +35,26 @@ def load(exports: Exports, store: Store, collections: Collection[str], if_exists
     return run_loads(store.spark, steps)
 
 
-def update(run: Increment) -> Loads:
-    """Upsert changed orders and documents. The restaurants are a snapshot, and land whole."""
+def seed(run: Increment) -> Loads:
+    """Land what a first ``update`` starts from, and the restaurants."""
+    steps = {
+        ORDERS: lambda: run.seed_orders(ORDERS, "market_orders", raw_orders),
+        DOCUMENTS: lambda: seed_collections(run, MARKETPLACE_COLLECTIONS),
+        CUSTOMERS: lambda: _load_customers(run),
+    }
+    return run_loads(run.store.spark, steps)
 
-    def load_customers() -> Load:
-        customers = clear_sentinels(run.exports.read("market_customers"), keep=["customer_id"])
-        return load_whole(run.store, CUSTOMERS, customers)
 
+def update(run: Increment) -> Loads:
+    """Upsert changed orders and documents. The restaurants are a snapshot, and land whole."""
     steps = {
         ORDERS: lambda: run.update_orders(ORDERS, "market_orders", "order_id", raw_orders),
         DOCUMENTS: lambda: update_collections(run, MARKETPLACE_COLLECTIONS),
-        CUSTOMERS: load_customers,
+        CUSTOMERS: lambda: _load_customers(run),
     }
     return run_loads(run.store.spark, steps)
+
+
+def _load_customers(run: Increment) -> Load:
+    customers = run.exports.with_all_columns().read("market_customers")
+    return load_whole(run.store, CUSTOMERS, clear_sentinels(customers, keep=["customer_id"]))

@@ -43,13 +43,19 @@ def update_card_gateway(run: Increment) -> Loads:
     return update_feeds(run, pages, [CARD_TRANSACTIONS])
 
 
+def seed_wallet_gateway(run: Increment) -> Loads:
+    """Land the wallet gateway's history, which is a first run over the earlier pages, unless it has a table."""
+    if run.store.table(RAW, WALLET_TRANSACTIONS.table).exists():
+        return {}
+    return _land_wallet_pages(run, run.history)
+
+
 def update_wallet_gateway(run: Increment) -> Loads:
-    """Upsert the wallet gateway's transactions. Its history is a first run over the earlier pages."""
+    """Upsert the wallet gateway's transactions. Landing its history is logged as a run of its own."""
+    run_logged(run.store, "wallet", lambda: seed_wallet_gateway(run))
+    return _land_wallet_pages(run, run.news)
 
-    def land(exports: Exports) -> Loads:
-        pages = read_pages(exports, "wallet", [WALLET_TRANSACTIONS.name])
-        return update_feeds(run, pages, [WALLET_TRANSACTIONS], cutover=run.cutover)
 
-    if not run.store.table(RAW, WALLET_TRANSACTIONS.table).exists():
-        run_logged(run.store, "wallet", lambda: land(run.history))
-    return land(run.news)
+def _land_wallet_pages(run: Increment, exports: Exports) -> Loads:
+    pages = read_pages(exports, "wallet", [WALLET_TRANSACTIONS.name])
+    return update_feeds(run, pages, [WALLET_TRANSACTIONS], cutover=run.cutover)

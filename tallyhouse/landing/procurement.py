@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.expressions import named
-from tallyhouse.landing.collections import update_collections
+from tallyhouse.landing.collections import seed_collections, update_collections
 from tallyhouse.landing.loads import Increment, Load, Loads, load_whole, run_loads
 from tallyhouse.operators.ranking import drop_superseded, is_complete, latest_per_key
 from tallyhouse.operators.shaping import clear_sentinels, fill_missing_times
@@ -22,6 +22,7 @@ from tallyhouse.sources.tables import Table
 
 RECEIPTS = "procurement.receipts"
 PRODUCTS = "procurement.products"
+DOCUMENTS = "procurement documents"
 SNAPSHOTS = ("procurement.timelines", "procurement.customers", PRODUCTS)
 
 
@@ -37,6 +38,17 @@ def raw_lines(orders: DataFrame) -> DataFrame:
     return lines.select("*", *named(line_key=f"to_json({parts})"))
 
 
+def seed(run: Increment, default_time: datetime | None = DEFAULT_TIME) -> Loads:
+    """Land what a first ``update`` starts from, and the snapshots."""
+    steps = {
+        ORDER_LINES: lambda: run.seed_orders(ORDER_LINES, "procure_orders", _distinct_lines),
+        RECEIPTS: lambda: run.seed_orders(RECEIPTS, "procure_orders", flat_receipts),
+        DOCUMENTS: lambda: seed_collections(run, PROCUREMENT_COLLECTIONS),
+        **{name: partial(_load_snapshot, run, name, default_time) for name in SNAPSHOTS},
+    }
+    return run_loads(run.store.spark, steps)
+
+
 def update(run: Increment, default_time: datetime | None = DEFAULT_TIME) -> Loads:
     """Upsert changed receipts, lines and categories; land the snapshots whole.
 
@@ -47,16 +59,11 @@ def update(run: Increment, default_time: datetime | None = DEFAULT_TIME) -> Load
         fill = partial(fill_missing_times, default=default_time)
         return run.update_orders(ORDER_LINES, "procure_orders", "line_key", _distinct_lines, fill)
 
-    def load_snapshot(name: str) -> Load:
-        rows = run.exports.read(EXPORTED_TABLES[name])
-        rows = standard_catalog(rows, default_time) if name == PRODUCTS else rows
-        return load_whole(run.store, name, clear_sentinels(rows, keep=rows.columns[:1]))
-
     steps = {
         ORDER_LINES: update_lines,
         RECEIPTS: lambda: run.update_orders(RECEIPTS, "procure_orders", "order_id", flat_receipts),
-        "procurement documents": lambda: update_collections(run, PROCUREMENT_COLLECTIONS),
-        **{name: partial(load_snapshot, name) for name in SNAPSHOTS},
+        DOCUMENTS: lambda: update_collections(run, PROCUREMENT_COLLECTIONS),
+        **{name: partial(_load_snapshot, run, name, default_time) for name in SNAPSHOTS},
     }
     return run_loads(run.store.spark, steps)
 
@@ -71,6 +78,12 @@ def repair_lines(table: Table) -> DataFrame:
     return survivors
 
 
+def _load_snapshot(run: Increment, name: str, default_time: datetime | None) -> Load:
+    rows = run.exports.with_all_columns().read(EXPORTED_TABLES[name])
+    rows = standard_catalog(rows, default_time) if name == PRODUCTS else rows
+    return load_whole(run.store, name, clear_sentinels(rows, keep=rows.columns[:1]))
+
+
 def _distinct_lines(orders: DataFrame) -> DataFrame:
     # The orders are already partitioned by id, so naming it here saves a second shuffle.
     return latest_per_key(raw_lines(orders), ["order_id", "line_key"], ["line_no"])

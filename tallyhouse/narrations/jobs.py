@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.defaults import TODAY
 from tallyhouse.functions.expressions import literal
-from tallyhouse.landing.feeds import as_history, record_time
 from tallyhouse.narrations import model, review
+from tallyhouse.narrations.backfill import backfill_categories
 from tallyhouse.narrations.rules import UNCATEGORIZED, RuleBook
-from tallyhouse.sources.api_pages import BANK_TRANSACTIONS
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.folders import materialise, scratch_folder
-from tallyhouse.sources.registry import MODELS, RAW, REPORTS
+from tallyhouse.sources.registry import MODELS, REPORTS
 from tallyhouse.sources.tables import Store
 from tallyhouse.vault.business import Vault
 
@@ -22,15 +21,7 @@ def category_backfill(spark: SparkSession, data_dir: str, *, out_dir: str | None
 
     Without a stored table, the transactions come from their export.
     """
-    exports, store = Exports(spark, data_dir), Store(spark, out_dir)
-    table = store.table(RAW, BANK_TRANSACTIONS.table)
-    if table.exists():
-        stored, dated_by = table.read(), table.version().dated_by
-    else:
-        stored = as_history(exports.current("bank_transactions"))
-        dated_by = record_time(BANK_TRANSACTIONS, stored)
-    categorised = table.replace(RuleBook.read(exports).categorise(stored), dated_by=dated_by).read()
-    store.table(REPORTS, "category_breakdown").replace(review.category_shares(categorised))
+    categorised = backfill_categories(Exports(spark, data_dir), Store(spark, out_dir))
     return categorised.select("txn_id", "txn_type", "narration", "category")
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from tallyhouse.landing import marketplace, procurement
 from tallyhouse.landing.loads import Increment, run_logged
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.shaping import stacked
+from tallyhouse.plans.cycle import Cycle
 from tallyhouse.plans.dashboard import refresh_dashboard, write_finance_facts
 from tallyhouse.plans.landing_run import land_all_sources
 from tallyhouse.plans.totals import control_totals
@@ -30,6 +32,9 @@ from tallyhouse.vault.raw import SOURCE_TABLES
 # A service line that runs on its own lands more often, and looks back less far.
 STAND_ALONE_LOOKBACK_DAYS = 1
 
+# Some rows come months late.
+CATCH_UP_LOOKBACK_DAYS = 365
+
 CONTROL_COLUMNS = {
     "fact_revenue": "revenue",
     "fact_profitability": "gross_profit",
@@ -49,15 +54,60 @@ def scheduled_landing_run(
     out_dir: str | None = None,
     cutover: datetime | None = CUTOVER,
     fetched_from: datetime | None = None,
+    lookback_days: int | None = None,
     default_missing_times: bool = True,
 ) -> DataFrame:
     """Run all five incremental loads in order; one that fails is reported and the rest still run.
 
     Give ``fetched_from`` once all earlier fetches are known to have landed, and the logs are read only from there.
+    ``lookback_days`` takes the place of each source's own lookback.
+    """
+    exports, store = Exports(spark, data_dir, fetched_from), Store(spark, out_dir)
+    default_time = DEFAULT_TIME if default_missing_times else None
+    run = land_all_sources(exports, store, cutover, lookback_days=lookback_days, default_time=default_time)
+    return run.summary.drop("error", "run_at", "duration_seconds").orderBy("run_order")
+
+
+def landing_catch_up(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    cutover: datetime | None = CUTOVER,
+    lookback_days: int = CATCH_UP_LOOKBACK_DAYS,
+    default_missing_times: bool = True,
+) -> DataFrame:
+    """Recover the late orders and payments that the usual lookbacks miss, without undoing any later fetch.
+
+    A scheduled run is followed by one that looks back ``lookback_days`` over all fetches, however old. The result has
+    every order and payment of the five sources, with the ``action`` of that second run: inserted, updated or kept.
     """
     default_time = DEFAULT_TIME if default_missing_times else None
-    summary = land_all_sources(Exports(spark, data_dir, fetched_from), Store(spark, out_dir), cutover, default_time)
-    return summary.drop("error", "run_at", "duration_seconds").orderBy("run_order")
+    land = partial(land_all_sources, Exports(spark, data_dir), Store(spark, out_dir), default_time=default_time)
+    land(cutover)
+    return land(cutover=None, lookback_days=lookback_days).records()
+
+
+def landing_to_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    cutover: datetime | None = CUTOVER,
+    today: date = TODAY,
+    period: Period | None = None,
+    service_lines: Collection[str] = (),
+) -> DataFrame:
+    """Run one whole cycle: land, categorise, refresh the warehouse and answer the dashboard from it.
+
+    Where ``out_dir`` has seen no cycle yet, a first one runs before it on just the history up to ``cutover``.
+    The result has the headline figures of every cycle so far. Nothing is built if a source fails to land.
+    """
+    exports, store = Exports(spark, data_dir), Store(spark, out_dir)
+    cycle = Cycle(exports, store, cutover, today, period or year_to_date(today), service_lines)
+    if not cycle.completed:
+        cycle.run()
+    return cycle.run().drop("run_at").orderBy("cycle_no")
 
 
 def warehouse_build(
@@ -71,7 +121,7 @@ def warehouse_build(
 ) -> DataFrame:
     """Build both vaults and all gold tables anew; return each gold table's count and control total.
 
-    With ``from_landed``, the raw tables that the loads left in ``out_dir`` replace the exports.
+    With ``from_landed``, the raw tables that the loads left in ``out_dir`` replace the exports; absent ones are empty.
     """
     store, sources = Store(spark, out_dir), _sources_with(side_feeds)
     build_warehouse(Exports(spark, data_dir), store, today, sources=sources, from_landed=from_landed)

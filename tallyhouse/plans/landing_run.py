@@ -1,19 +1,26 @@
 """One run of all five incremental loads, for a scheduler to start a few times a day."""
 
 import logging
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 from time import monotonic
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.functions.expressions import literal, named
 from tallyhouse.landing import marketplace, payments, procurement
-from tallyhouse.landing.loads import LOOKBACK_DAYS, Increment, Load, run_logged
-from tallyhouse.operators.shaping import small_frame
-from tallyhouse.sources.api_pages import BANK_TRANSACTIONS, CARD_TRANSACTIONS, WALLET_TRANSACTIONS
+from tallyhouse.landing.feeds import fetch_order, seed_feed
+from tallyhouse.landing.loads import LOOKBACK_DAYS, Increment, Load, Loads, raise_if_failed, run_loads, run_logged
+from tallyhouse.operators.projection import stored_text
+from tallyhouse.operators.shaping import small_frame, stacked
+from tallyhouse.sources.api_pages import BANK_TRANSACTIONS, CARD_TRANSACTIONS, WALLET_ID, WALLET_TRANSACTIONS
 from tallyhouse.sources.exports import Exports
+from tallyhouse.sources.procurement import DEFAULT_TIME
 from tallyhouse.sources.registry import LOGS
-from tallyhouse.sources.tables import Store
+from tallyhouse.sources.tables import Change, Store
 from tallyhouse.steps import describe, utc_now
 
 log = logging.getLogger(__name__)
@@ -26,31 +33,85 @@ _RUN_LOG_SCHEMA = """
 """
 
 
+class MainTable(NamedTuple):
+    """The raw table with a source's orders or payments. Without a ``status`` column, the JSON key serves."""
+
+    name: str
+    key: str
+    status: str | None = None
+
+
+# The sources in the order in which they land.
+MAIN_TABLES = {
+    "marketplace": MainTable(marketplace.ORDERS, "order_id", "order_status"),
+    "procurement": MainTable(procurement.RECEIPTS, "order_id", "order_status"),
+    "bank": MainTable(BANK_TRANSACTIONS.table, "txn_id", "txn_status"),
+    "card_gateway": MainTable(CARD_TRANSACTIONS.table, "txn_id", "txn_status"),
+    "wallet_gateway": MainTable(WALLET_TRANSACTIONS.table, WALLET_ID.column),
+}
+
+
+@dataclass(frozen=True)
+class LandingRun:
+    """The rows that a run added to the run log, and the load of each source's main table."""
+
+    summary: DataFrame
+    loads: Loads
+
+    def records(self) -> DataFrame:
+        """Every order and payment as the run left it, with what it did to each. Raises if a source failed."""
+        raise_if_failed(self.loads)
+        return stacked(*(_records(source, load.change) for source, load in self.loads.items()))
+
+
+def seed_all_sources(exports: Exports, store: Store, cutover: datetime | None) -> Loads:
+    """Land the snapshots and the history that a first run would start from, but no batch. Raises if any fails."""
+    seeds: dict[str, Callable[[Increment], Loads]] = {
+        "marketplace": marketplace.seed,
+        "procurement": procurement.seed,
+        "bank": partial(seed_feed, feed=BANK_TRANSACTIONS),
+        "card_gateway": partial(seed_feed, feed=CARD_TRANSACTIONS),
+        "wallet_gateway": payments.seed_wallet_gateway,
+    }
+    run = Increment(exports, store, cutover, lookback_days=None)
+    steps = {source: partial(seed, run) for source, seed in seeds.items()}
+    return run_logged(store, "history", partial(run_loads, store.spark, steps))
+
+
 def land_all_sources(
-    exports: Exports, store: Store, cutover: datetime | None, default_time: datetime | None
-) -> DataFrame:
-    """Run each source in turn, whatever became of those before it; log and return the summary."""
-    # Each source's load, and the table that the summary counts.
-    sources = {
-        "marketplace": (marketplace.update, marketplace.ORDERS),
-        "procurement": (partial(procurement.update, default_time=default_time), procurement.RECEIPTS),
-        "bank": (payments.update_bank, BANK_TRANSACTIONS.table),
-        "card_gateway": (payments.update_card_gateway, CARD_TRANSACTIONS.table),
-        "wallet_gateway": (payments.update_wallet_gateway, WALLET_TRANSACTIONS.table),
+    exports: Exports,
+    store: Store,
+    cutover: datetime | None,
+    *,
+    lookback_days: int | None = None,
+    default_time: datetime | None = DEFAULT_TIME,
+) -> LandingRun:
+    """Run each source in turn, whatever became of those before it, and log the summary.
+
+    Every source has its own lookback unless ``lookback_days`` is given.
+    """
+    updates: dict[str, Callable[[Increment], Loads]] = {
+        "marketplace": marketplace.update,
+        "procurement": partial(procurement.update, default_time=default_time),
+        "bank": payments.update_bank,
+        "card_gateway": payments.update_card_gateway,
+        "wallet_gateway": payments.update_wallet_gateway,
     }
-    rows = []
-    for run_order, (source, (update, main_table)) in enumerate(sources.items(), 1):
+    rows, loads = [], {}
+    for run_order, (source, main) in enumerate(MAIN_TABLES.items(), 1):
         run_at, started = utc_now(), monotonic()
-        run = Increment(exports, store, cutover, LOOKBACK_DAYS[source])
+        run = Increment(exports, store, cutover, LOOKBACK_DAYS[source] if lookback_days is None else lookback_days)
         try:
-            load = run_logged(store, source, partial(update, run))[main_table]
+            load = run_logged(store, source, partial(updates[source], run))[main.name]
         except Exception as error:
             log.exception("Landing %s failed", source)
-            load = Load(main_table, error=describe(error))
+            load = Load(main.name, error=describe(error))
+        loads[source] = load
         outcome = (load.mode, load.fetch_from, *_row_counts(load), load.status, load.error)
         rows.append((source, run_order, *outcome, run_at, monotonic() - started))
     summary = small_frame(store.spark, rows, _RUN_LOG_SCHEMA)
-    return store.table(LOGS, RUN_LOG).upsert(summary, ["run_at", "source"], dated_by="run_at").written()
+    logged = store.table(LOGS, RUN_LOG).upsert(summary, ["run_at", "source"], dated_by="run_at")
+    return LandingRun(logged.written(), loads)
 
 
 def _row_counts(load: Load) -> tuple[int | None, int | None, int | None]:
@@ -59,3 +120,15 @@ def _row_counts(load: Load) -> tuple[int | None, int | None, int | None]:
         return None, None, None
     updated = load.change.rows_replaced
     return load.change.rows_written - updated, updated, load.change.after.rows
+
+
+def _records(source: str, change: Change) -> DataFrame:
+    main = MAIN_TABLES[source]
+    rows = change.with_action(main.key)
+    shown = named(
+        source=literal(source),
+        record_id=f"CAST({main.key} AS STRING)",
+        load_seq=fetch_order(rows),
+        status=main.status or stored_text(change.after.schema, "status"),
+    )
+    return rows.select(*shown, "action")

@@ -3,7 +3,20 @@
 from tallyhouse.gold import sql as gold
 from tallyhouse.landing.sql import BANK_RUN, CARD_ID, CARD_RUN, WALLET_RUN, order_run
 from tallyhouse.reports import sql as reports
-from tallyhouse.sources.sql import total
+from tallyhouse.sources.sql import (
+    BANK_TRANSACTIONS,
+    MARKET_ORDERS,
+    PROCURE_ORDERS,
+    RECORDS,
+    latest,
+    money_field,
+    records,
+    text,
+    text_field,
+    time_field,
+    total,
+    wall_clock,
+)
 
 
 def _source_summary(run_order: int, source: str, run: str, stored_id: str, batch_id: str) -> str:
@@ -28,6 +41,103 @@ SCHEDULED_LANDING_RUN = " UNION ALL ".join(
 )
 
 
+def _caught_up(source: str, first_run: str, stored_row: str, fetched_row: str, log: str) -> str:
+    """A source after a second run over its whole ``log``. Rows are given as id, load_seq, place, status and time."""
+    columns = "record_id, load_seq, place, status, happened_at"
+    in_window = "record_id IS NOT NULL AND ((FROM wider) IS NULL OR happened_at >= (FROM wider))"
+    return f"""(
+    WITH {first_run},
+    seeded ({columns}) AS (SELECT {stored_row} FROM stored),
+    first_batch ({columns}) AS (SELECT {fetched_row} FROM batch),
+    fetches ({columns}) AS (SELECT {fetched_row} FROM {log}),
+    held AS (FROM first_batch UNION ALL FROM seeded ANTI JOIN first_batch USING (record_id)),
+    wider AS (SELECT max(happened_at) - INTERVAL 365 DAY FROM held),
+    winners AS (
+        SELECT again.*, CASE WHEN held.record_id IS NULL THEN 'inserted' ELSE 'updated' END AS action
+        FROM {latest('fetches', 'record_id', in_window, 'load_seq DESC, place DESC')} again
+        LEFT JOIN held ON held.record_id = again.record_id
+        WHERE held.place IS NULL OR again.load_seq > held.load_seq)
+    SELECT '{source}' AS source, record_id::VARCHAR AS record_id, load_seq, status, action
+    FROM (FROM winners UNION ALL SELECT *, 'kept' FROM held ANTI JOIN winners USING (record_id)))"""
+
+
+def _exported_payment(time: str) -> str:
+    """An exported payment has no place among the pages, so any record replaces it."""
+    return f"txn_id, load_seq, NULL::BIGINT, {text('txn_status')}, {wall_clock(time)}"
+
+
+def _payment(record_id: str, time_key: str) -> str:
+    return f"{record_id}, load_seq, place, {text_field('status')}, {time_field(time_key)}"
+
+
+def _payments_of(provider: str) -> str:
+    return f"(FROM {RECORDS} WHERE provider = '{provider}' AND feed = 'transactions')"
+
+
+_ORDER = f"order_id, load_seq, 0, {text('order_status')}, updated_at"
+_BANK_PAYMENT = _payment("id", "initiatedAt")
+_CARD_PAYMENT = _payment(CARD_ID, "created_at")
+_WALLET_PAYMENT = _payment("id", "transactionDate")
+
+LANDING_CATCH_UP = " UNION ALL ".join(
+    (
+        _caught_up("marketplace", order_run("market_orders", 2), _ORDER, _ORDER, "market_orders"),
+        _caught_up("procurement", order_run("procure_orders", 7), _ORDER, _ORDER, "procure_orders"),
+        _caught_up("bank", BANK_RUN, _exported_payment("initiated_at"), _BANK_PAYMENT, _payments_of("bank")),
+        _caught_up("card_gateway", CARD_RUN, _exported_payment("created_at"), _CARD_PAYMENT, _payments_of("card")),
+        _caught_up("wallet_gateway", WALLET_RUN, _WALLET_PAYMENT, _WALLET_PAYMENT, _payments_of("wallet")),
+    )
+)
+
+
+def _vault_rows(run: str, key: str, time: str, is_refreshed: bool) -> str:
+    """The rows that a landing ``run`` starts from or, after a refresh, with the ``landed`` ones past their mark."""
+    return f"""(
+    WITH {run}, changes AS (FROM landed WHERE {is_refreshed} AND {time} > (SELECT max({time}) FROM stored))
+    FROM changes UNION ALL BY NAME FROM stored ANTI JOIN changes USING ({key}))"""
+
+
+_BANK_KEYS = {
+    "account_id": "accountId",
+    "txn_type": "type",
+    "txn_status": "status",
+    "amount": "amount",
+    "narration": "narration",
+    "initiated_at": "initiatedAt",
+    "completed_at": "completedAt",
+}
+_BANK_LANDING = f"""{BANK_RUN}, landed AS (
+    SELECT id AS txn_id, {', '.join(f'{text_field(key)} AS {name}' for name, key in _BANK_KEYS.items())} FROM batch)"""
+
+_HEADLINES = f"""
+    overview.orders, overview.revenue, overview.cogs, overview.gross_profit, overview.expenses,
+    spent.fixed_total AS fixed_expenses, owed.total_ar, owed.oldest_days, owed.dso_days,
+    cash.current_balance, cash.closing_balance, cash.opening_balance, cash.runway_days,
+    (SELECT count(*) FROM ({gold.FACT_PRODUCTS_REVENUE})) AS product_lines
+FROM ({reports.KPI_OVERVIEW}) overview, ({reports.EXPENSE_KPI}) spent, ({reports.AR_KPI}) owed,
+    ({reports.CASH_KPI}) cash"""
+
+
+def _cycle(cycle_no: int) -> str:
+    """The single reports' statements, each reading that cycle's vault in the place of the exports."""
+    has_landed = cycle_no > 1
+    accounts = records(f"provider = 'bank' AND feed = 'accounts' AND {has_landed}")
+    vault = {
+        MARKET_ORDERS: _vault_rows(order_run("market_orders", 2), "order_id", "updated_at", has_landed),
+        PROCURE_ORDERS: _vault_rows(order_run("procure_orders", 7), "order_id", "updated_at::DATE", has_landed),
+        BANK_TRANSACTIONS: _vault_rows(_BANK_LANDING, "txn_id", wall_clock("initiated_at"), has_landed),
+        "bank_accounts": f"(SELECT id AS account_id, {money_field('currentBalance')} current_balance FROM {accounts})",
+    }
+    tables, headlines = [], _HEADLINES
+    for number, (exported, rows) in enumerate(vault.items()):
+        tables.append(f"vault_{number} AS MATERIALIZED {rows}")
+        headlines = headlines.replace(exported, f"(FROM vault_{number})")
+    return f"(WITH {', '.join(tables)} SELECT {cycle_no} AS cycle_no, {headlines})"
+
+
+LANDING_TO_DASHBOARD = f"{_cycle(1)} UNION ALL {_cycle(2)}"
+
+
 def _totals(tables: dict[str, tuple[str, str | None]], columns: str) -> str:
     rows = (
         f"SELECT '{name}', count(*), {total(amount) if amount else 'NULL::DECIMAL(28,2)'} FROM ({query})"

@@ -18,7 +18,7 @@ from tallyhouse.sources.registry import BUSINESS_VAULT, GOLD, LOGS, RAW_VAULT
 from tallyhouse.sources.tables import Change, Store
 from tallyhouse.steps import StepsFailed, attempt_all, utc_now
 from tallyhouse.vault.business import ENTITIES, REFRESH_RULES
-from tallyhouse.vault.raw import SOURCE_TABLES, RawSources, stamped
+from tallyhouse.vault.raw import SOURCE_TABLES, RawSources, landed_source, stamped
 
 BUILD_LOG = "builds"
 _BUILD_LOG_SCHEMA = """
@@ -54,15 +54,15 @@ def build_warehouse(
 ) -> DataFrame:
     """Build every table that needs no other ``sources`` than these, and return the run's log.
 
-    ``from_landed`` prefers the store's raw tables to the exports. ``incrementally`` refreshes the
-    tables that have a rule for it; all others are rebuilt.
+    ``from_landed`` reads the store's raw tables instead of the exports, and takes an absent one to be
+    empty. ``incrementally`` refreshes the tables that have a rule for it; all others are rebuilt.
 
     A table that fails keeps its previous version, and only the tables that read it are skipped.
     ``StepsFailed`` is raised once all the others are built and the log is written.
     """
     with scratch_folder(store.spark) as scratch:
-        raw = RawSources(exports, scratch, store if from_landed else None)
-        models = _models(raw, exports, today, sources)
+        read = partial(landed_source, store) if from_landed else RawSources(exports, scratch).read
+        models = _models(read, partial(_typed, exports, from_landed), today, sources)
         return build_models(store, models, incrementally=incrementally)
 
 
@@ -95,15 +95,25 @@ def build_models(store: Store, models: Sequence[Model], *, incrementally: bool)
     return logged.written()
 
 
-def _models(raw: RawSources, exports: Exports, today: date, sources: Collection[str]) -> list[Model]:
+def _typed(exports: Exports, from_landed: bool, table: str, rows: DataFrame) -> DataFrame:
+    """A business vault table. Bank transactions keep their landed categories, provided that each has one."""
+    if table != "bank.transactions":
+        return ENTITIES[table].build(rows)
+    if from_landed and "category" in rows.columns and rows.where("category IS NULL").isEmpty():
+        return ENTITIES[table].build(rows, keep=["category"])
+    return RuleBook.read(exports).categorise(ENTITIES[table].build(rows))
+
+
+def _models(
+    read: Callable[[str], DataFrame],
+    typed: Callable[[str, DataFrame], DataFrame],
+    today: date,
+    sources: Collection[str],
+) -> list[Model]:
     load_time = utc_now()
 
     def copy(table: str) -> DataFrame:
-        return stamped(table, raw.read(table), load_time)
-
-    def typed(table: str, rows: DataFrame) -> DataFrame:
-        entity = ENTITIES[table].build(rows)
-        return RuleBook.read(exports).categorise(entity) if table == "bank.transactions" else entity
+        return stamped(table, read(table), load_time)
 
     models = [Model(RAW_VAULT, table, partial(copy, table)) for table in sources]
     models += [

@@ -9,8 +9,9 @@ from typing import TypeVar
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.expressions import identifier, literal, named
+from tallyhouse.operators.shaping import small_frame
 from tallyhouse.sources.api_pages import read_pages
-from tallyhouse.sources.documents import StagedDocuments, read_documents
+from tallyhouse.sources.documents import ID_FIELD, StagedDocuments, read_documents
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.folders import materialise
 from tallyhouse.sources.procurement import nested_receipts, order_lines
@@ -23,6 +24,7 @@ from tallyhouse.sources.registry import (
     RAW,
     system_of,
 )
+from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.sources.staged_pages import StagedPages, page_entries
 from tallyhouse.sources.tables import Store
 
@@ -39,16 +41,25 @@ def stamped(table: str, rows: DataFrame, load_time: datetime) -> DataFrame:
     return rows.select("*", *named(id_hash_key=hash_key, record_load_date=literal(load_time)))
 
 
+def landed_source(store: Store, table: str) -> DataFrame:
+    """The rows of a source as the loads left them in ``store``. One that was never landed is empty."""
+    if table == ORDER_LINES:
+        # The landed line table keeps lines that have left their order, and may hold stand-in times.
+        return order_lines(landed_source(store, "procurement.receipts"))
+    landed = store.table(RAW, table)
+    if not landed.exists():
+        return small_frame(store.spark, [], _declared_schema(table))
+    return nested_receipts(landed.read()) if table == "procurement.receipts" else landed.read()
+
+
 class RawSources:
-    """The current rows of each source, by its logical name.
+    """The current rows of each source in the exports, by its logical name.
 
-    A source comes from the ``landed`` raw tables if it is among them, and else from the exports.
-    Documents and pages are then parsed once for all their tables, into the folder ``scratch``.
+    Documents and pages are parsed once for all their tables, into the folder ``scratch``.
     """
 
-    def __init__(self, exports: Exports, scratch: str, landed: Store | None = None):
+    def __init__(self, exports: Exports, scratch: str):
         self._exports = exports
-        self._landed = landed
         feeds = [feed.name for feed in FEED_TABLES.values()]
         self.documents = _once(lambda: StagedDocuments(read_documents(exports), scratch))
         self._pages = _once(
@@ -57,11 +68,7 @@ class RawSources:
 
     def read(self, table: str) -> DataFrame:
         if table == ORDER_LINES:
-            # The landed line table keeps lines that have left their order, and may hold stand-in times.
             return order_lines(self.read("procurement.receipts"))
-        if self._landed and self._landed.table(RAW, table).exists():
-            rows = self._landed.table(RAW, table).read()
-            return nested_receipts(rows) if table == "procurement.receipts" else rows
         if table in COLLECTION_TABLES:
             return self.documents().table(COLLECTION_TABLES[table])
         if table in FEED_TABLES:
@@ -69,6 +76,14 @@ class RawSources:
         return self._exports.with_all_columns().current(EXPORTED_TABLES[table])
 
 
+def _declared_schema(table: str) -> str:
+    """The columns that a source has whatever its rows are. Documents and API records promise only an id."""
+    if table in EXPORTED_TABLES:
+        return SCHEMAS[EXPORTED_TABLES[table]]
+    id_field = FEED_TABLES[table].id_field if table in FEED_TABLES else ID_FIELD
+    return f"{identifier(id_field.column)} {id_field.type}"
+
+
 def _once(make: Callable[[], T]) -> Callable[[], T]:
     """``make``, run by the first thread that needs its result while the others wait."""
     lock, cached = Lock(), cache(make)
