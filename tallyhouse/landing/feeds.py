@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import identifier, literal, named
 from tallyhouse.functions.parsing import parse_time
-from tallyhouse.landing.loads import Increment, Load, Loads, load_whole, run_loads, upsert_newer
+from tallyhouse.landing.loads import Increment, Load, Loads, failed_loads, load_whole, run_loads, upsert_newer
 from tallyhouse.operators.projection import Field, stored_text, typed_values
 from tallyhouse.operators.shaping import clear_sentinels
 from tallyhouse.sources.api_pages import RECORD_ORDER, Feed
@@ -20,6 +20,7 @@ from tallyhouse.sources.registry import EXPORTED_TABLES, LOGS, RAW, STAGING
 from tallyhouse.sources.schemas import FETCH_COLUMNS, VERSIONED_BY
 from tallyhouse.sources.staged_pages import StagedPages, page_entries
 from tallyhouse.sources.tables import Store, Table
+from tallyhouse.steps import attempt_all
 
 # A full load saves its progress after about this many pages.
 PAGES_PER_STEP = 500_000
@@ -74,18 +75,24 @@ def update_feeds(
 
     Stored records from pages that were fetched before ``cutover`` are history.
     """
+
+    def fetch_from(feed: Feed) -> datetime | None:
+        seed_feed(run, feed)
+        table = run.store.table(RAW, feed.table)
+        return run.fetch_from(table, record_time(feed, table.read())) if feed.time_key and table.exists() else None
+
+    found, errors = attempt_all(run.store.spark, {feed.table: partial(fetch_from, feed) for feed in feeds})
+    ready = [feed for feed in feeds if feed.table in found]
+    starts = {feed: found[feed.table] for feed in ready if found[feed.table]}
     with scratch_folder(run.store.spark) as scratch:
-        staged = StagedPages(materialise(page_entries(pages), scratch))
+        staged = StagedPages(materialise(page_entries(pages, starts=starts), scratch))
 
         def update(feed: Feed, table: Table) -> Load:
-            seed_feed(run, feed)
-            has_mark = feed.time_key and table.exists()
-            start = run.fetch_from(table, record_time(feed, table.read())) if has_mark else None
-            rows = enrich(feed, staged.table(feed, fields_of(table), start))
+            rows = enrich(feed, staged.table(feed, fields_of(table)))
             change = upsert_newer(table, rows, feed.id_field.column, record_time(feed, rows), cutover)
-            return Load(feed.table, change, start, staged.set_aside(feed))
+            return Load(feed.table, change, starts.get(feed), staged.set_aside(feed))
 
-        return land_feeds(staged, run.store, feeds[0].provider, feeds, update)
+        return failed_loads(errors) | land_feeds(staged, run.store, feeds[0].provider, ready, update)
 
 
 def land_feeds(
@@ -95,7 +102,10 @@ def land_feeds(
     rejects = f"{source}.rejects"
 
     def keep_rejects() -> Loads:
-        store.table(LOGS, rejects).upsert(staged.rejected, RECORD_ORDER, dated_by="fetched_at")
+        # Every run meets the old rejections again; writing only the new ones leaves the log's other months alone.
+        log, new = store.table(LOGS, rejects), staged.rejected
+        new = new.join(log.read(), [*RECORD_ORDER], "left_anti") if log.exists() else new
+        log.upsert(new, RECORD_ORDER, dated_by="fetched_at")
         return {}
 
     steps = {feed.table: partial(land, feed, store.table(RAW, feed.table)) for feed in feeds}

@@ -1,6 +1,6 @@
 """API pages parsed once into packed records, from which each feed then takes its own."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
@@ -8,8 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.dates import is_recent
-from tallyhouse.functions.expressions import by_value, literal, named
-from tallyhouse.functions.json_text import restore_numbers
+from tallyhouse.functions.expressions import by_value, literal, named, one_of
+from tallyhouse.functions.json_text import member, restore_numbers
 from tallyhouse.functions.parsing import parse_time
 from tallyhouse.operators.projection import Field
 from tallyhouse.operators.ranking import latest_per_key
@@ -26,11 +26,14 @@ class SetAside(NamedTuple):
     rejected_records: int = 0
 
 
-def page_entries(pages: DataFrame, typed_feeds: Iterable[Feed] = (CARD_TRANSACTIONS,)) -> DataFrame:
+def page_entries(
+    pages: DataFrame, typed_feeds: Iterable[Feed] = (CARD_TRANSACTIONS,), starts: Mapping[Feed, datetime] | None = None
+) -> DataFrame:
     """One packed row per record, and one for each page without any, at position -1.
 
     ``rejection`` says why a page or record cannot land. In ``typed_feeds`` an id must also parse.
-    Only a failed page keeps its payload.
+    Only a failed page keeps its payload. A feed in ``starts`` has just its rejections and the records dated
+    from then on, so older ones are neither packed nor written.
     """
     # With each feed's rows together in the written files, reading one feed skips the others.
     opened = api_pages.open_pages(pages.sortWithinPartitions("provider", "feed"))
@@ -49,6 +52,10 @@ def page_entries(pages: DataFrame, typed_feeds: Iterable[Feed] = (CARD_TRANSACTI
         WHEN record_id IS NULL THEN 'no id'
         WHEN {by_value('table_name', is_unusable)} THEN 'unusable id'
     END"""
+    if starts:
+        recent = {f.table: is_recent(parse_time(member("record", f.time_key)), start) for f, start in starts.items()}
+        is_wanted = f"NOT {one_of('table_name', recent)} OR {by_value('table_name', recent)}"
+        entries = entries.where(f"{is_wanted} OR {rejection} IS NOT NULL")
     verdict = named(page_position="coalesce(page_position, -1)", rejection=rejection)
     return entries.select("table_name", *page, "payload", "record_id", *verdict, records.packed_values(restore_numbers))
 
@@ -74,8 +81,8 @@ class StagedPages:
     def set_aside(self, feed: Feed) -> SetAside:
         return self._set_aside.get((feed.provider, feed.name), SetAside())
 
-    def table(self, feed: Feed, stored: Iterable[Field] = (), start: datetime | None = None) -> DataFrame:
-        """The latest record of each id, among those dated from ``start`` on, with all of its keys.
+    def table(self, feed: Feed, stored: Iterable[Field] = ()) -> DataFrame:
+        """The latest record of each id, with all of its keys.
 
         Keys among the ``stored`` fields keep the columns that they already have.
         """
@@ -83,8 +90,7 @@ class StagedPages:
         known = [*feed.fields, *(field for field in stored if field.key not in declared)]
         fields = records.plan_fields(known, self._keys.get(feed.table, {}))
         packed = self.accepted.where(f"table_name = {literal(feed.table)}")
-        recent = packed.where(is_recent(parse_time(records.packed_value(feed.time_key)), start))
-        rows = recent.select(records.unpacked_columns(fields), *FETCH_COLUMNS, "page_position")
+        rows = packed.select(records.unpacked_columns(fields), *FETCH_COLUMNS, "page_position")
         return latest_per_key(rows, [feed.id_field.column], RECORD_ORDER).drop("page_position")
 
 

@@ -4,7 +4,7 @@ A table whose rows have a time is partitioned by its month. A write never touche
 partitions in a new folder, and then a small version file that lists the table's current partitions. Until
 that appears, readers see the previous version, so a job that stops midway leaves the table as it was.
 
-An upsert looks its keys up once, and rewrites only the months that lose or gain a row. A table has one writer
+An upsert scans the stored keys once, and rewrites only the months that lose or gain a row. A table has one writer
 at a time.
 """
 
@@ -187,8 +187,12 @@ class Table:
         arriving, finder = self.scan(schema, batch.paths), matching.of_groups()
         sizes, matched = finder.look_up(self._partitions(schema, stored.paths), arriving)
         if matching.resolve:
-            rivals = finder.join(self.scan(schema, _in_months(stored.paths, matched)), arriving, "left_semi")
+            contested, arrived = self._partitions(schema, _in_months(stored.paths, matched)), batch.rows
+            rivals = finder.join(contested.drop(*PARTITION_COLUMNS), arriving, "left_semi")
             batch = self._write(conform(matching.resolve(arriving, rivals), schema), dated_by)
+            if 0 < batch.rows < arrived and matched.difference(map(_month_of, batch.paths)):
+                # A wide window that is read again meets many months, and changes few of them.
+                _, matched = matching.look_up(contested, self.scan(schema, batch.paths))
         # Months that only gain rows are rewritten too, so that no month is ever spread over many folders.
         touched = matched.union(map(_month_of, batch.paths))
         stale, intact = _in_months(stored.paths, touched), sizes.keys() - touched

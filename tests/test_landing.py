@@ -103,6 +103,22 @@ def test_a_load_after_a_backfill_brings_back_no_earlier_status(spark, store, tmp
         assert rows_of(stored, "txn_id", "txn_status") == [("a", "successful"), ("b", "failed")]
 
 
+def test_a_wide_window_rewrites_only_the_months_that_change(spark, store, tmp_path):
+    payments = [{"id": month, "status": "ongoing", "created_at": f"2025-0{month}-01"} for month in (1, 2, 3)]
+    pages = [page(1, [*payments, {"status": "without an id"}])]
+    table, rejects = store.table(RAW, "card.transactions"), store.table(LOGS, "card.rejects")
+    jobs.card_gateway_incremental_load(spark, write_exports(tmp_path, api_pages=pages), out_dir=store.folder)
+    months, logged_rejects = set(table.version().paths), rejects.version()
+
+    pages += [page(2, [payments[1] | {"status": "success"}, {"id": 9, "created_at": "2023-01-01", "retired": 1}])]
+    data_dir = write_exports(tmp_path, api_pages=pages)
+    landed = jobs.card_gateway_incremental_load(spark, data_dir, out_dir=store.folder, lookback_days=365)
+    assert rows_of(landed, "txn_id", "action") == [(1, "kept"), (2, "updated"), (3, "kept")]
+    assert [path.rpartition("=")[2] for path in months.difference(table.version().paths)] == ["2025-02-01"]
+    assert table.version().rows == 3 and "retired" not in table.read().columns
+    assert rejects.version() == logged_rejects
+
+
 def test_a_resumed_full_load_takes_pages_that_came_late(spark, store, tmp_path):
     pages = [page(load_seq, [{"id": load_seq}]) for load_seq in (5, 2)]
     with failing(Table, "upsert", "card.transactions"), pytest.raises(StepsFailed):
