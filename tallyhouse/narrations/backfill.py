@@ -28,10 +28,10 @@ def backfill_categories(exports: Exports, store: Store) -> DataFrame:
 
 
 def _recategorise(table: Table, rules: RuleBook) -> Change:
-    """Once the table has categories, only the months in which one changes are rewritten."""
-    stored = table.read()
-    if "category" not in stored.columns:
-        return table.replace(rules.categorise(stored), dated_by=table.version().dated_by)
+    """Of a table that has months and categories, only the months in which a category changes are rewritten."""
+    stored, dated_by = table.read(), table.version().dated_by
+    if not dated_by or "category" not in stored.columns:
+        return table.replace(rules.categorise(stored), dated_by=dated_by)
     previous = spare_name("previous", stored)
     judged = rules.categorise(stored.withColumnRenamed("category", previous))
     changed = judged.where(f"category IS DISTINCT FROM {previous}").drop(previous)
