@@ -45,9 +45,11 @@ FURNITURE_WORDS = frozenset(
     " side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 
+_LABELS = ("aria-label", "itemprop")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Names such as "has-sidebar" or "tag-social" say something about the article, not that it is furniture.
 _DESCRIPTIONS = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
+_ARTICLE_HEADER = re.compile(r"(?i)\b(?:article|entry|post|story)[-_]*header\b")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # The parser would raise on a number that is too long to convert.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
@@ -161,9 +163,10 @@ class _LineReader(HTMLParser):
             element.article = element
         if outer.furniture and (is_article or tag == "h1"):
             outer.furniture.holds_article = True
-        if tag in HEADINGS and outer.furniture is outer and outer.tag == "header" and outer.article:
+        if tag in HEADINGS and _in_article_header(outer):
             # The title in an article's own header is part of the article.
-            element.furniture, element.group = outer.outer_group.furniture, outer.outer_group
+            element.group = outer.furniture.outer_group
+            element.furniture = element.group.furniture
         self._open.append(element)
         self._open_counts[tag] += 1
 
@@ -175,6 +178,16 @@ class _LineReader(HTMLParser):
         return element
 
 
+def _in_article_header(element: Element) -> bool:
+    """Whether the furniture around ``element`` heads an article. Deep in a header of ``main`` is the site's name."""
+    header = element.furniture
+    if header is None:
+        return False
+    if header.tag == "header" and header.article and (header is element or header.article.tag == "article"):
+        return True
+    return bool(_ARTICLE_HEADER.search(header.kind))
+
+
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return bool(attributes) and (
         "hidden" in attributes
@@ -188,6 +201,9 @@ def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
         return True
     if not attributes or tag in ("html", "body", "main"):
         return False
+    # A label may be a whole title, so it counts only if it is the one word.
+    if tag in GROUPS and any(attributes.get(name, "").lower() in FURNITURE_WORDS for name in _LABELS):
+        return True
     # The id of a heading is usually its own text.
     names = f"{attributes.get('class', '')} {'' if tag in HEADINGS else attributes.get('id', '')}"
     words = map(str.lower, _NAME_WORDS.findall(_DESCRIPTIONS.sub("", names)))

@@ -126,6 +126,10 @@ def _content_regions(lines: Sequence[Line], dense: np.ndarray, titles: Sequence[
     if not main.article and main not in titled and main.outer_group.tag not in ("", "body"):
         # Nothing says that this region is the whole article, so the dense ones beside it belong to it too.
         parts.update(other for other in contenders if main.outer_group in (other, other.outer_group))
+    if main.tag == "article" and main in contenders:
+        # Articles inside one that has a text of its own are how HTML marks up comments on it.
+        own = parts | {main.article}
+        return _within(lines, parts) & [line.block.article in own for line in lines]
     return _within(lines, parts)
 
 

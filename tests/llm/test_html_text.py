@@ -42,6 +42,15 @@ LAYOUTS = {
     + PARAGRAPHS.replace("<p>So.", f"</div><div class='b'>{NOTE}</div><div class='c'><p>So.")
     + f"</div></div><div>{NOTE}</div>",
     "line breaks": f"<div>{MENU}</div><div class='text'>{'<br><br>'.join(BLOCKS)}</div><div>{NOTE}</div>",
+    "title deep in a header": f"<article><header><div><hgroup>{TITLE}</hgroup></div>{NOTE}</header>{PARAGRAPHS}",
+    "named header": f"{MENU}<article><div class='entry-header'>{TITLE}{NOTE}</div><div>{PARAGRAPHS}</div></article>",
+    "named header, no article": f"{MENU}<div><div class='post__header'>{TITLE}</div><div>{PARAGRAPHS}</div></div>",
+    "site name in main": f"<main><header><div><h1>Site</h1></div></header><article>{STORY}</article>{CHATTER}</main>",
+    "comments as articles": f"<article>{STORY}<section>{CHATTER.replace('div>', 'article>')}</section></article>",
+    "body as an article": f"{MENU}<article>{TITLE}<article>{PARAGRAPHS}</article></article>",
+    "labelled": f"<main>{STORY}<div aria-label='Advertisement'>{NOTE}</div><section aria-label='Comments'>{CHATTER}",
+    "label that is a title": f"{MENU}<section aria-label='A cookie a day'>{'<p>'.join(BLOCKS)}</section>",
+    "microdata": f"<div>{STORY}{CHATTER.replace('<div>', '<div itemprop=comment>')}</div>",
     "teasers": f"<div>{STORY}</div><div class='more'><article>{NOTE}</article><article>{NOTE}</article></div>",
 }
 
