@@ -3,14 +3,19 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import identifier, literal, named
 from tallyhouse.llm.columns import text_of
+from tallyhouse.llm.numbering import with_positions
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.sources.folders import materialise
 
 UNKNOWN_SPEAKER = "unknown"
 
+# The order of a conversation's turns. It is short whatever the text, as a distributed sort collects samples of it.
+_PLACE = "struct(turn IS NULL AS unnumbered, turn, speaker, left(text, 64) AS start, xxhash64(text) AS rest)"
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -36,37 +41,37 @@ def rotate_perspectives(
     speaker_column: str = "role",
     text_column: str = "text",
     turns_per_part: int = 512,
+    context_turns: int = 8,
 ) -> DataFrame:
-    """One example for each conversation and participant: ``conv_id``, ``part``, ``piece``, ``speaker`` and its view.
+    """One example for each conversation and participant: ``conv_id``, ``part``, ``speaker`` and its view.
 
     In ``text``, the participant's messages have the header ``assistant``, everyone else's ``user name=<speaker>``,
     and those of the system, which is no participant, ``system``. The mask is ``loss_spans``: the ``start`` and
     exclusive ``end``, in code points, of each assistant text with its closing marker. ``n_turns`` counts the
     messages and ``n_loss_chars`` the code points in the spans. Every turn of a participant is learned once.
 
-    No conversation is gathered whole: it is cut into parts of ``turns_per_part`` turn numbers, and a part rotates
-    through those who speak in it. A part that has over twice as many turns, because they share numbers, is dealt
-    into pieces. Both are 0 for an ordinary conversation.
+    A conversation of up to ``turns_per_part`` turns is whole in part 0, however they are numbered. A longer one is
+    cut into parts of that many consecutive turns, each of which rotates through those who speak in it. Later parts
+    first repeat the opening system message and the last ``context_turns`` of the part before, outside the mask.
 
-    Repeated rows count once. Turns with one number are ordered by speaker and text, and those without a number end
-    the first part. A null speaker is ``unknown``, a null text is empty, and turns without a conversation id form
-    one conversation. Other columns are left out.
+    Repeated rows count once. Turns with one number are ordered by speaker and by the start of their text, and those
+    without a number come last. A null speaker is ``unknown``, a null text is empty, and turns without a
+    conversation id form one conversation. Other columns are left out, and an empty table gives no rows.
     """
-    turn = identifier(turn_column)
     turns = turns.select(
         *named(
             conv_id=identifier(conversation_column),
-            part=f"coalesce(greatest({turn}, 0) DIV {turns_per_part}, 0)",
-            turn=turn,
+            turn=identifier(turn_column),
             speaker=f"coalesce(CAST({identifier(speaker_column)} AS STRING), {literal(UNKNOWN_SPEAKER)})",
             text=text_of(text_column),
         )
-    )
-    messages = "sort_array(collect_set(struct(turn IS NULL AS unnumbered, turn, speaker, text)))"
-    dialogues = _with_pieces(turns, turns_per_part).groupBy("conv_id", "part", "piece").agg(*named(messages=messages))
-    participants = f"explode(array_remove(array_distinct(messages.speaker), {literal(template.system_speaker)}))"
+    ).select("conv_id", "speaker", "text", *named(place=_PLACE))
+    parts = _in_parts(turns, template, turns_per_part, context_turns).groupBy("conv_id", "part")
+    dialogues = parts.agg(*named(messages="sort_array(collect_set(struct(place, speaker, text, is_context)))"))
+    speakers = "array_distinct(filter(messages, message -> NOT message.is_context).speaker)"
+    participants = f"explode(array_remove({speakers}, {literal(template.system_speaker)}))"
     views = dialogues.select("*", *named(speaker=participants))
-    rendered = views.select("conv_id", "part", "piece", "speaker", *named(messages=_rendered_messages(template)))
+    rendered = views.select("conv_id", "part", "speaker", *named(messages=_rendered_messages(template)))
     return rendered.select(
         "*",
         *named(
@@ -78,13 +83,29 @@ def rotate_perspectives(
     ).drop("messages")
 
 
-def _with_pieces(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add ``piece``, from a count of distinct turns that shuffles only their hashes."""
-    turns = turns.select("*", *named(turn_hash="xxhash64(turn, speaker, text)"))
-    sizes = turns.groupBy("conv_id", "part").agg(*named(pieces=f"ceil(count(DISTINCT turn_hash) / {turns_per_part})"))
-    crowded = materialise(sizes.where("pieces > 2"))
-    joined = balanced_join(turns, crowded, ["conv_id", "part"], "left", spread_by=["turn_hash"], nulls_match=True)
-    return joined.select("*", *named(piece="coalesce(pmod(turn_hash, pieces), 0)"))
+def _in_parts(turns: DataFrame, template: ChatTemplate, size: int, context_turns: int) -> DataFrame:
+    """Each turn with its ``part``, and again for each part that it ``is_context`` of."""
+
+    def placed(rows: DataFrame, part: str, is_context: bool) -> DataFrame:
+        return rows.select(*turns.columns, *named(part=part), F.lit(is_context).alias("is_context"))
+
+    def by_conversation(rows: DataFrame, other: DataFrame, how: str, spread_by: str) -> DataFrame:
+        return balanced_join(rows, other, ["conv_id"], how, spread_by=[spread_by], nulls_match=True)
+
+    # Only conversations that may have a second part need their turns numbered.
+    long_ids = materialise(turns.groupBy("conv_id").count().where(f"count > {size}").select("conv_id"))
+    short, long = (by_conversation(turns, long_ids, how, "place") for how in ("left_anti", "left_semi"))
+    long, part = with_positions(long.distinct(), ["conv_id"], [F.col("place")]), f"position DIV {size}"
+
+    endings = long.where(f"position % {size} >= {size - context_turns}")
+    later_parts = long.where(f"position > 0 AND position % {size} = 0").select("conv_id", *named(part=part))
+    prompts = long.where(f"position = 0 AND speaker = {literal(template.system_speaker)}")
+    return (
+        placed(short, "0L", is_context=False)
+        .union(placed(long, part, is_context=False))
+        .union(placed(endings, f"{part} + 1", is_context=True))
+        .union(placed(by_conversation(later_parts, prompts, "inner", "part"), "part", is_context=True))
+    )
 
 
 def _rendered_messages(template: ChatTemplate) -> str:
@@ -95,7 +116,7 @@ def _rendered_messages(template: ChatTemplate) -> str:
     )
     header = f"concat({literal(template.opening)}, {role}, '\\n')"
     body = f"concat({template.defused('message.text')}, {literal(template.closing)})"
-    parts = f"struct({header} AS header, {body} AS body, message.speaker = speaker AS own)"
+    parts = f"struct({header} AS header, {body} AS body, message.speaker = speaker AND NOT message.is_context AS own)"
     return f"transform(messages, message -> {parts})"
 
 

@@ -3,7 +3,7 @@
 from tallyhouse.llm.chat import rotate_perspectives
 from tallyhouse.llm.jobs import chat_perspectives
 from tests.llm.corpus import with_clashing_columns
-from tests.support import rows_of
+from tests.support import rows_of, settings
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
@@ -56,6 +56,34 @@ def test_huge_conversations_are_cut_up_and_lose_no_turn(spark):
     assert sorted(int(text) for view in views for text in learned(view)) == list(range(2000))
 
 
+def test_a_short_conversation_is_whole_however_it_is_numbered_or_repeated(spark):
+    rows = [(1, 1_700_000_000 + 9000 * turn, "ab"[turn % 2], str(turn)) for turn in range(3)]
+    rows += [(2, 3, "a", "0"), (2, 4, "b", "1"), (2, 5, "a", "2")] * 5
+    views = rotate_perspectives(spark.createDataFrame(rows, TURNS), turns_per_part=4)
+    assert rows_of(views, "conv_id", "part", "speaker", "n_turns") == [(c, 0, who, 3) for c in (1, 2) for who in "ab"]
+
+
+def test_later_parts_open_with_the_prompt_and_the_turns_before_them_outside_the_mask(spark):
+    speakers = ["system", "a", "b", "c", "b", "a", "b", "a"]
+    rows = [(None, 10 * turn, speaker, f"t{turn}") for turn, speaker in enumerate(speakers)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        views = rotate_perspectives(spark.createDataFrame(rows, TURNS), turns_per_part=4, context_turns=2)
+        views = views.orderBy("part", "speaker").collect()
+    assert [(view.part, view.speaker, learned(view)) for view in views] == [
+        (0, "a", ["t1"]),
+        (0, "b", ["t2"]),
+        (0, "c", ["t3"]),
+        (1, "a", ["t5", "t7"]),
+        (1, "b", ["t4", "t6"]),
+    ]
+    assert views[-1].text.startswith(
+        "<|im_start|>system\nt0<|im_end|>\n"
+        "<|im_start|>assistant\nt2<|im_end|>\n"
+        "<|im_start|>user name=c\nt3<|im_end|>\n"
+        "<|im_start|>assistant\nt4<|im_end|>\n"
+    )
+
+
 def test_every_turn_of_the_sample_is_learned_once(spark, sample_dir):
     spoken = spark.read.parquet(f"{sample_dir}/conversations.parquet").where("role != 'system'")
     views = chat_perspectives(spark, sample_dir).collect()
