@@ -28,9 +28,9 @@ from tallyhouse.sources.folders import materialise, scratch_folder
 TOLERANCE = 1e-6
 _MAX_ITERATIONS = 200
 
-# Rounding ranks documents in bins, and finds each source's cut among them in two passes of this many steps.
-_STEPS = 256
-_BINS = _STEPS * _STEPS
+# Rounding queues a source's documents in this many bins, and then lets a few bins change sides to close the gap.
+_BINS = 1 << 16
+_CORRECTIONS = 4
 _WORDS = word_count(text_of("text"))
 
 
@@ -66,9 +66,9 @@ def mix_sources(
     """Add ``size``, ``source_size``, the source's ``target``, the document's ``rate`` and its whole ``copies``.
 
     ``size`` is the SQL expression for a document's tokens, by default the words of ``text``. A document gets its
-    rate rounded down or up. The ranking for that is a hash of its id and the seed, so reruns agree, and each
-    source is cut where its tokens come nearest to the target. Repeated rows get equal copies. Null is a source
-    like any other, a null size is 0, and a source without a positive weight gets nothing.
+    rate rounded down or up, such that its source's tokens come near the target. The ranking for that is a hash of
+    its id and the seed, so reruns agree and repeated rows get equal copies. Null is a source like any other, a
+    null size is 0, and a source without a positive weight gets nothing.
     """
     share = spare_name("share", docs)
     return unpack(_with_shares(docs, share, mix, size, id_column, source_column), share)
@@ -86,17 +86,19 @@ def draw_mix(
 def share_out(sources: DataFrame, total_share: float, max_copies: int) -> DataFrame:
     """Add each source's ``target``: its ``weight`` times a common level, or its cap if that is less.
 
-    Sources reach their caps in the order of cap per weight. Whichever sources are taken to be full, the level
-    that would share the rest among the others is at most the true one, so the true one is the greatest of them.
+    The sum of all targets is a concave and piecewise linear function of the level. Newton's method climbs it from
+    0 and reaches the level exactly: each step is one aggregation, which shares among the sources that are not
+    full yet what the full ones leave over.
     """
-    sources = sources.withColumn("weight", F.expr("greatest(CAST(weight AS DOUBLE), 0)"))
-    cap, room = f"{max_copies}D * source_size", "try_divide(source_size, weight)"
-    earlier_caps = f"sum({cap}) OVER (ORDER BY {room} NULLS LAST, source ROWS UNBOUNDED PRECEDING) - {cap}"
-    left_over = f"{total_share!r}D * sum(source_size) OVER () - ({earlier_caps})"
-    # Summed in reverse order, since Spark takes quadratic time over a frame of following rows.
-    open_weight = f"sum(weight) OVER (ORDER BY {room} DESC NULLS FIRST, source DESC ROWS UNBOUNDED PRECEDING)"
-    levels = sources.select("*", *named(level=f"try_divide({left_over}, {open_weight})"))
-    return levels.select("*", *named(target=f"least({cap}, weight * coalesce(max(level) OVER (), 0))")).drop("level")
+    sources = sources.withColumn("weight", F.expr("greatest(nanvl(CAST(weight AS DOUBLE), 0), 0)"))
+    cap, level = f"{max_copies}D * source_size", 0.0
+    while True:
+        is_full = f"{cap} <= weight * {level!r}D"
+        left_over = f"{total_share!r}D * sum(source_size) - sum(IF({is_full}, {cap}, 0))"
+        (raised,) = sources.selectExpr(f"try_divide({left_over}, sum(IF({is_full}, 0, weight)))").first()
+        if raised is None or raised <= level:
+            return sources.select("*", *named(target=f"least({cap}, weight * {level!r}D)"))
+        level = raised
 
 
 def _with_shares(docs: DataFrame, share: str, mix: Mix, size: str, id_column: str, source_column: str) -> DataFrame:
@@ -111,20 +113,19 @@ def _with_shares(docs: DataFrame, share: str, mix: Mix, size: str, id_column: st
             *named(source_size="sum(docs * size)", mean_size="greatest(sum(docs * size) / sum(docs), 1)")
         )
         weighted = _by_source(sources, mix.weights(sources).select("source", "weight"), "left")
-        targets = share_out(weighted, mix.total_share, mix.max_copies)
-        plans = _solve(histogram, targets, mix, folder).withColumn("cut", F.lit(0))
-        plans = materialise(_advance_cuts(sized, plans, mix, _STEPS), folder)
-        plans = materialise(_advance_cuts(sized, plans, mix, 1))
+        targets = share_out(materialise(weighted, folder), mix.total_share, mix.max_copies)
+        plans = materialise(_with_rounding(sized, _solve(histogram, targets, mix, folder), mix))
 
     plans = plans.selectExpr(*aliased({source_column: "source", plan: "struct(*)"}))
     planned = balanced_join(docs, plans, [source_column], "inner", spread_by=[id_column], nulls_match=True)
     rate = mix.rate(tokens, f"{plan}.")
+    rounds_up = f"({_bin(rate, draw)} < {plan}.cut) != array_contains({plan}.exceptions, {_bin(rate, draw)})"
     fields = named(
         size=tokens,
         source_size=f"{plan}.source_size",
         target=f"{plan}.target",
         rate=rate,
-        copies=f"CAST(floor({rate}) + IF({_bin(rate, draw)} < {plan}.cut, 1, 0) AS INT)",
+        copies=f"CAST(floor({rate}) + IF({rounds_up}, 1, 0) AS INT)",
     )
     return planned.withColumn(share, F.struct(*fields)).drop(tokens, plan)
 
@@ -177,16 +178,27 @@ def _bin(rate: str, draw: str) -> str:
     return f"coalesce(floor({_BINS} / (1 + (1 - {draw}) * {fraction} / ({draw} * (1 - {fraction})))), {_BINS})"
 
 
-def _advance_cuts(sized: DataFrame, plans: DataFrame, mix: Mix, stride: int) -> DataFrame:
-    """Move each source's ``cut``, the first bin that is not rounded up, in steps of ``stride`` bins.
+def _with_rounding(sized: DataFrame, plans: DataFrame, mix: Mix) -> DataFrame:
+    """Add each source's ``cut``, the first bin that is not rounded up, and the few bins that are ``exceptions``.
 
-    Long steps stop short of the target, and single ones at the nearest point to it.
+    The cut is where the tokens come nearest to the target, which can miss it by half a long document. To come
+    nearer, the queue is stopped short and the gap is filled with the largest bins that fit, of which only the last
+    may overshoot. A source's windows see one row per bin.
     """
-    rate = mix.rate()
-    step = f"least(greatest(floor(({_bin(rate, 'draw')} - cut) / {stride}), -1), {_STEPS})"
-    steps = _by_source(sized, plans).groupBy(*plans.columns, *named(step=step))
-    steps = steps.agg(*named(certain=f"sum(size * floor({rate}))", extra="sum(size)"))
-    reached = "sum(certain) OVER (PARTITION BY source) + sum(extra) OVER (PARTITION BY source ORDER BY step)"
-    too_far = named(too_far=f"step >= 0 AND {reached} - {'extra / 2' if stride == 1 else 0} > target")
-    moved = named(moved=f"least(cut + {stride} * coalesce(min(step) FILTER (WHERE too_far), {_STEPS}), {_BINS})")
-    return steps.select("*", *too_far).groupBy(*plans.columns).agg(*moved).drop("cut").withColumnRenamed("moved", "cut")
+    rate, in_source = mix.rate(), "OVER (PARTITION BY source)"
+    bins = _by_source(sized, plans).groupBy(*plans.columns, *named(bin=_bin(rate, "draw")))
+    bins = bins.agg(*named(certain=f"sum(size * floor({rate}))", extra="sum(size)"))
+    reached = "sum(extra) OVER (PARTITION BY source ORDER BY bin)"
+    bins = bins.select("*", *named(wanted=f"target - sum(certain) {in_source}", reached=reached, free=f"bin < {_BINS}"))
+    bins = bins.select("*", *named(in_cut="free AND reached - extra / 2 <= wanted", up="free AND reached <= wanted"))
+    for may_turn in ["free AND extra <= gap"] * (_CORRECTIONS - 1) + ["free"]:
+        bins = bins.withColumn("gap", F.expr(f"wanted - sum(IF(up, extra, 0)) {in_source}"))
+        bins = bins.withColumn("gain", F.expr(f"IF({may_turn}, abs(gap) - abs(gap + IF(up, extra, -extra)), 0)"))
+        bins = bins.withColumn("up", F.expr(f"up != (gain > 0 AND bin = max_by(bin, struct(gain, bin)) {in_source})"))
+    filled_miss, cut_miss = (f"abs(max(wanted) - sum(IF({chosen}, extra, 0)))" for chosen in ("up", "in_cut"))
+    return bins.groupBy(*plans.columns).agg(
+        *named(
+            cut=f"coalesce(min(bin) FILTER (WHERE NOT in_cut), {_BINS})",
+            exceptions=f"IF({filled_miss} < {cut_miss}, collect_list(bin) FILTER (WHERE up != in_cut), array())",
+        )
+    )

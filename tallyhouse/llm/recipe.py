@@ -1,10 +1,12 @@
 """The settings that the corpus is built with, which the single jobs and the pipeline share."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
 from tallyhouse.llm.columns import text_of, without_white_space
 from tallyhouse.llm.mixing import Mix
+from tallyhouse.llm.numbering import with_positions
 
 # Texts that differ only in white space are copies, and the longest keeps the most of its layout.
 EQUAL_TEXTS = {"content": without_white_space(text_of("text")), "rank": f"-length({text_of('text')})"}
@@ -30,8 +32,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def cycling_weights(sources: DataFrame) -> DataFrame:
     """Give the sources the weights of ``WEIGHT_CYCLE`` in turn, in order of their names with null last."""
-    place = f"(row_number() OVER (ORDER BY source NULLS LAST) - 1) % {len(WEIGHT_CYCLE)}"
-    return sources.select("*", *named(weight=f"array{WEIGHT_CYCLE}[{place}]"))
+    ordered = with_positions(sources, [], [F.asc_nulls_last("source")])
+    return ordered.select("*", *named(weight=f"array{WEIGHT_CYCLE}[position % {len(WEIGHT_CYCLE)}]")).drop("position")
 
 
 # The mix is half as large again as the corpus, and holds no document more than twice.

@@ -78,6 +78,14 @@ def test_reruns_agree_whatever_the_plan_and_seeds_differ(spark):
     assert sum(n for *_, n in drawn) == pytest.approx(1.5 * 60 * sum(range(50)), rel=1e-3)
 
 
+def test_short_documents_close_the_gap_that_long_ones_leave(spark):
+    docs = spark.range(1200).selectExpr("id AS doc_id", "id % 20 AS source", "1 + id DIV 20 * (id DIV 20) AS n")
+    mix = Mix(lambda sources: sources.withColumn("weight", F.lit(1)), total_share=1.4)
+    for rows in by_source(mix_sources(docs, mix, size="n").collect()).values():
+        assert abs(sum(row.size * row.copies for row in rows) - rows[0].target) < max(row.size for row in rows) / 50
+        assert all(math.floor(row.rate) <= row.copies <= math.ceil(row.rate) for row in rows)
+
+
 def test_a_hundred_thousand_sources_share_the_whole_total(spark):
     sources = spark.range(100_000).selectExpr("id AS source", "id % 97 AS source_size", "1 + id % 3 AS weight")
     targets, sizes = share_out(sources, 1.5, 2).selectExpr("sum(target)", "sum(source_size)").first()
