@@ -12,15 +12,18 @@ any row, and a memory-mapped file gives it out without a copy.
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 
 from tallyhouse.llm.batches import as_lists, flat, offsets_of
 
 IDS_PER_BATCH = 1 << 20
+MAX_OPEN_FILES = 256
 
 _START = pa.struct([("doc_id", pa.int64()), ("offset", pa.int64()), ("length", pa.int64())])
 
@@ -124,3 +127,30 @@ class SequenceFile:
             ids = self._reader.get_batch(batch).column("input_ids").values.to_numpy()
             parts.append(ids[max(start - batch * size, 0) : end - batch * size])
         return np.concatenate(parts, dtype=np.int32, casting="unsafe")
+
+
+class SequenceDataset:
+    """All files that a folder's manifest lists, as one list of sequences for a training loop.
+
+    It needs no Spark session and can be pickled for loader processes, each of which opens the files it reads.
+    """
+
+    def __init__(self, folder: str):
+        files, path = _locate(folder)
+        manifest = pq.read_table(f"{path}/manifest", filesystem=files).sort_by("shard")
+        self._paths = [f"{folder}/{name}" for name in manifest["file"].to_pylist()]
+        self._starts = offsets_of(manifest["n_sequences"].to_numpy())
+
+    def __len__(self) -> int:
+        return int(self._starts[-1])
+
+    def __getitem__(self, row: int) -> tuple[np.ndarray, pa.BooleanArray]:
+        """The ids and the mask of a sequence, both as views of its file."""
+        row = range(len(self))[row]
+        file = self._starts.searchsorted(row, "right") - 1
+        return _opened(self._paths[file])[row - self._starts[file]]
+
+
+@lru_cache(maxsize=MAX_OPEN_FILES)
+def _opened(path: str) -> SequenceFile:
+    return SequenceFile(path)

@@ -1,5 +1,6 @@
 """Token files: an exact round trip, random access, and tasks that fail halfway."""
 
+import pickle
 import zlib
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 from tallyhouse.llm import token_output
 from tallyhouse.llm.jobs import token_files
 from tallyhouse.llm.recipe import WORD_TOKENIZER
-from tallyhouse.llm.sequence_files import SequenceFile, SequenceWriter
+from tallyhouse.llm.sequence_files import SequenceDataset, SequenceFile, SequenceWriter
 from tallyhouse.llm.token_output import read_documents, write_sequences
 from tallyhouse.llm.vocabulary import tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -46,6 +47,18 @@ def test_documents_and_sequences_hold_the_ids_of_the_library(spark, tmp_path, na
     assert ids[masks].tolist() == [one for *_, own in expected for one in own] and set(ids[~masks]) == {9}
 
 
+@pytest.mark.parametrize("n_documents", [0, 40])
+def test_a_dataset_reaches_every_sequence_of_every_file_by_its_number(spark, tmp_path, n_documents):
+    docs, folder = documents(spark, (prose(seed, 30) for seed in range(n_documents))), str(tmp_path)
+    with settings(spark, SEVERAL_FILES):
+        manifest = write_sequences(docs, folder, tokenizer_file(WORD_TOKENIZER), end_id=1, length=16).collect()
+    expected = [ids.tolist() for shard in manifest for ids, _ in SequenceFile(shard.path)]
+    dataset = pickle.loads(pickle.dumps(SequenceDataset(folder)))
+    assert [dataset[row][0].tolist() for row in range(-len(dataset), len(dataset))] == 2 * expected
+    with pytest.raises(IndexError):
+        dataset[len(expected)]
+
+
 def test_rows_of_a_file_with_many_batches_are_views_and_wide_ids_fit(tmp_path):
     path = str(tmp_path / "ids.arrow")
     lists = [np.arange(size, dtype=np.int32) % 99_000 for size in (5, 2_500_000, 0, 7)]
