@@ -28,9 +28,10 @@ from tallyhouse.sources.folders import materialise, scratch_folder
 TOLERANCE = 1e-6
 _MAX_ITERATIONS = 200
 
-# Rounding queues a source's documents in this many bins, and then lets a few bins change sides to close the gap.
-_BINS = 1 << 16
-_CORRECTIONS = 4
+# Rounding queues documents in bins, and finds each source's cut among them in two passes of this many steps.
+_STEPS = 256
+_BINS = _STEPS * _STEPS
+_SIZE_CLASSES_PER_DOUBLING = 8
 _WORDS = word_count(text_of("text"))
 
 
@@ -114,12 +115,16 @@ def _with_shares(docs: DataFrame, share: str, mix: Mix, size: str, id_column: st
         )
         weighted = _by_source(sources, mix.weights(sources).select("source", "weight"), "left")
         targets = share_out(materialise(weighted, folder), mix.total_share, mix.max_copies)
-        plans = materialise(_with_rounding(sized, _solve(histogram, targets, mix, folder), mix))
+        plans = _solve(histogram, targets, mix, folder).withColumn("cut", F.lit(0))
+        bins = materialise(_queued(sized, plans, mix), folder)
+        for stride in (_STEPS, 1):
+            plans = materialise(_advance_cuts(bins, plans, stride), folder)
+        plans = materialise(_with_fillers(bins, plans))
 
     plans = plans.selectExpr(*aliased({source_column: "source", plan: "struct(*)"}))
     planned = balanced_join(docs, plans, [source_column], "inner", spread_by=[id_column], nulls_match=True)
     rate = mix.rate(tokens, f"{plan}.")
-    rounds_up = f"({_bin(rate, draw)} < {plan}.cut) != array_contains({plan}.exceptions, {_bin(rate, draw)})"
+    rounds_up = f"{_bin(rate, draw)} < {plan}.cut OR array_contains({plan}.fillers, {_bin(rate, draw)})"
     fields = named(
         size=tokens,
         source_size=f"{plan}.source_size",
@@ -178,27 +183,44 @@ def _bin(rate: str, draw: str) -> str:
     return f"coalesce(floor({_BINS} / (1 + (1 - {draw}) * {fraction} / ({draw} * (1 - {fraction})))), {_BINS})"
 
 
-def _with_rounding(sized: DataFrame, plans: DataFrame, mix: Mix) -> DataFrame:
-    """Add each source's ``cut``, the first bin that is not rounded up, and the few bins that are ``exceptions``.
+def _queued(sized: DataFrame, plans: DataFrame, mix: Mix) -> DataFrame:
+    """Each source's bins, with the tokens that are ``certain`` and the ``extra`` ones if the bin is rounded up."""
+    bins = _by_source(sized, plans).groupBy("source", *named(bin=_bin(mix.rate(), "draw")))
+    return bins.agg(*named(certain=f"sum(size * floor({mix.rate()}))", extra="sum(size)"))
 
-    The cut is where the tokens come nearest to the target, which can miss it by half a long document. To come
-    nearer, the queue is stopped short and the gap is filled with the largest bins that fit, of which only the last
-    may overshoot. A source's windows see one row per bin.
+
+def _advance_cuts(bins: DataFrame, plans: DataFrame, stride: int) -> DataFrame:
+    """Move each source's ``cut``, before which all bins are rounded up, in strides that stop short of the target."""
+    step = f"least(greatest(floor((bin - cut) / {stride}), -1), {_STEPS})"
+    steps = _by_source(bins, plans).groupBy(*plans.columns, *named(step=step))
+    steps = steps.agg(*named(certain="sum(certain)", extra="sum(extra)"))
+    reached = "sum(certain) OVER (PARTITION BY source) + sum(extra) OVER (PARTITION BY source ORDER BY step)"
+    too_far = named(too_far=f"step >= 0 AND {reached} > target")
+    moved = named(moved=f"least(cut + {stride} * coalesce(min(step) FILTER (WHERE too_far), {_STEPS}), {_BINS})")
+    return steps.select("*", *too_far).groupBy(*plans.columns).agg(*moved).drop("cut").withColumnRenamed("moved", "cut")
+
+
+def _with_fillers(bins: DataFrame, plans: DataFrame) -> DataFrame:
+    """Add each source's ``fillers``: a few bins beyond the cut that are rounded up too, to close the gap it leaves.
+
+    Each class of sizes offers the bin that is next in the queue, so a source has a few hundred offers at most.
     """
-    rate, in_source = mix.rate(), "OVER (PARTITION BY source)"
-    bins = _by_source(sized, plans).groupBy(*plans.columns, *named(bin=_bin(rate, "draw")))
-    bins = bins.agg(*named(certain=f"sum(size * floor({rate}))", extra="sum(size)"))
-    reached = "sum(extra) OVER (PARTITION BY source ORDER BY bin)"
-    bins = bins.select("*", *named(wanted=f"target - sum(certain) {in_source}", reached=reached, free=f"bin < {_BINS}"))
-    bins = bins.select("*", *named(in_cut="free AND reached - extra / 2 <= wanted", up="free AND reached <= wanted"))
-    for may_turn in ["free AND extra <= gap"] * (_CORRECTIONS - 1) + ["free"]:
-        bins = bins.withColumn("gap", F.expr(f"wanted - sum(IF(up, extra, 0)) {in_source}"))
-        bins = bins.withColumn("gain", F.expr(f"IF({may_turn}, abs(gap) - abs(gap + IF(up, extra, -extra)), 0)"))
-        bins = bins.withColumn("up", F.expr(f"up != (gain > 0 AND bin = max_by(bin, struct(gain, bin)) {in_source})"))
-    filled_miss, cut_miss = (f"abs(max(wanted) - sum(IF({chosen}, extra, 0)))" for chosen in ("up", "in_cut"))
-    return bins.groupBy(*plans.columns).agg(
-        *named(
-            cut=f"coalesce(min(bin) FILTER (WHERE NOT in_cut), {_BINS})",
-            exceptions=f"IF({filled_miss} < {cut_miss}, collect_list(bin) FILTER (WHERE up != in_cut), array())",
-        )
+    size_class = f"IF(bin >= cut AND bin < {_BINS}, floor({_SIZE_CLASSES_PER_DOUBLING} * log2(extra)), NULL)"
+    classes = _by_source(bins, plans).groupBy(*plans.columns, *named(size_class=size_class))
+    classes = classes.agg(*named(taken="sum(certain + IF(bin < cut, extra, 0))", offer="min_by((extra, bin), bin)"))
+    offers = "sort_array(collect_list(offer) FILTER (WHERE size_class IS NOT NULL), false)"
+    sources = classes.groupBy(*plans.columns).agg(*named(gap="target - sum(taken)", offers=offers))
+    return sources.select(*plans.columns, *named(fillers=_FILLERS))
+
+
+# Takes every offer that fits the gap, the largest first, and keeps the choice that came nearest from either side.
+_FILLERS = """aggregate(
+    offers,
+    struct(gap, CAST(array() AS array<bigint>) AS fitted, abs(gap) AS miss, CAST(array() AS array<bigint>) AS best),
+    (so_far, offer) -> struct(
+        so_far.gap - IF(offer.extra <= so_far.gap, offer.extra, 0) AS gap,
+        IF(offer.extra <= so_far.gap, array_append(so_far.fitted, offer.bin), so_far.fitted) AS fitted,
+        least(abs(so_far.gap - offer.extra), so_far.miss) AS miss,
+        IF(abs(so_far.gap - offer.extra) < so_far.miss, array_append(so_far.fitted, offer.bin), so_far.best) AS best
     )
+).best"""
