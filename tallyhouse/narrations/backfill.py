@@ -6,6 +6,7 @@ from tallyhouse.functions.expressions import spare_name
 from tallyhouse.landing.feeds import as_history, record_time
 from tallyhouse.narrations.review import category_shares
 from tallyhouse.narrations.rules import RuleBook
+from tallyhouse.operators.joins import is_large
 from tallyhouse.sources.api_pages import BANK_TRANSACTIONS
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.registry import RAW, REPORTS
@@ -31,7 +32,7 @@ def _recategorise(table: Table, rules: RuleBook) -> Change:
     """Of a table that has months and categories, only the months in which a category changes are rewritten."""
     stored, dated_by = table.read(), table.version().dated_by
     if not dated_by or "category" not in stored.columns:
-        return table.replace(rules.categorise(stored), dated_by=dated_by)
+        return table.replace(rules.categorise(stored), dated_by=dated_by, rebalance=not is_large(stored))
     previous = spare_name("previous", stored)
     judged = rules.categorise(stored.withColumnRenamed("category", previous))
     changed = judged.where(f"category IS DISTINCT FROM {previous}").drop(previous)

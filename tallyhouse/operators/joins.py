@@ -18,6 +18,9 @@ from tallyhouse.functions.expressions import identifier, named, spare_name
 # Pieces fall into partitions at random, so they must be a good deal smaller than a partition.
 _PIECES_PER_PARTITION = 8
 
+# From this size on, it is worth some more files or a further small job to spare a table a shuffle.
+LARGE_BYTES = 32 << 20
+
 # The hash of each hot key, with the number of pieces that it is cut into.
 HotKeys = Mapping[int, int]
 
@@ -68,9 +71,12 @@ def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, *,
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's limit, so that it will broadcast."""
-    limit = _settings(frame).autoBroadcastJoinThreshold()
-    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= limit
+    return _estimated_bytes(frame) <= _settings(frame).autoBroadcastJoinThreshold()
+
+
+def is_large(frame: DataFrame) -> bool:
+    """Whether Spark's size estimate, which for a scan is the size of its files, exceeds ``LARGE_BYTES``."""
+    return _estimated_bytes(frame) > LARGE_BYTES
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], *, weight: str = "1") -> dict[int, int]:
@@ -86,6 +92,10 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], *, weight: str = "1") -> dict
     return {key: 2 ** ceil(log2(size / piece)) for key, size in sizes if key is not None and size > piece}
 
 
+def _estimated_bytes(frame: DataFrame) -> int:
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _settings(frame: DataFrame) -> JavaObject:
     """The session's settings as Spark has parsed them, with units and fallbacks resolved."""
     return frame.sparkSession._jsparkSession.sessionState().conf()

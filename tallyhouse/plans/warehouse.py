@@ -5,16 +5,19 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 from graphlib import TopologicalSorter
+from threading import Event
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.gold.models import gold_models
+from tallyhouse.gold.models import RECEIPTS, gold_models
 from tallyhouse.narrations.rules import RuleBook
+from tallyhouse.operators.joins import is_large
 from tallyhouse.operators.shaping import small_frame
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.folders import scratch_folder
 from tallyhouse.sources.incremental import Incremental
-from tallyhouse.sources.registry import BUSINESS_VAULT, GOLD, LOGS, RAW_VAULT
+from tallyhouse.sources.procurement import order_lines
+from tallyhouse.sources.registry import BUSINESS_VAULT, GOLD, LOGS, ORDER_LINES, RAW_VAULT
 from tallyhouse.sources.tables import Change, Store
 from tallyhouse.steps import StepsFailed, attempt_all, utc_now
 from tallyhouse.vault.business import ENTITIES, REFRESH_RULES
@@ -67,26 +70,32 @@ def build_warehouse(
 
 
 def build_models(store: Store, models: Sequence[Model], *, incrementally: bool) -> DataFrame:
-    """Write ``models`` in dependency order, those that do not depend on each other at once."""
+    """Write ``models`` in dependency order, each as soon as the tables that it reads are written."""
     by_path = {model.path: model for model in models}
     built: dict[str, Change] = {}
-    errors: dict[str, str] = {}
+    finished = {path: Event() for path in by_path}
 
     def write(model: Model) -> Change:
         table = store.table(model.layer, model.name)
-        rows = model.build(*(built[path].read() for path in model.reads))
+        inputs = [built[path].read() for path in model.reads]
+        rows = model.build(*inputs)
         if incrementally and model.incremental:
             return model.incremental.refresh(table, rows)
-        return table.replace(rows, dated_by=model.incremental.dated_by if model.incremental else model.dated_by)
-
-    order = TopologicalSorter({model.path: model.reads for model in models})
-    order.prepare()
-    while ready := order.get_ready():
-        possible = [path for path in ready if all(read in built for read in by_path[path].reads)]
-        changes, failures = attempt_all(store.spark, {p: partial(write, by_path[p]) for p in possible})
-        built |= changes
-        errors |= failures
-        order.done(*ready)
+        dated_by = model.incremental.dated_by if model.incremental else model.dated_by
+        return table.replace(rows, dated_by=dated_by, rebalance=not any(map(is_large, inputs)))
+
+    def write_when_ready(model: Model) -> None:
+        try:
+            for path in model.reads:
+                finished[path].wait()
+            if all(path in built for path in model.reads):
+                built[model.path] = write(model)
+        finally:
+            finished[model.path].set()
+
+    # Steps start in this order, so one that waits never keeps a table that it reads from starting.
+    order = TopologicalSorter({model.path: model.reads for model in models}).static_order()
+    _, errors = attempt_all(store.spark, {path: partial(write_when_ready, by_path[path]) for path in order})
 
     log = _build_log(store, models, built, errors, incrementally)
     logged = store.table(LOGS, BUILD_LOG).upsert(log, ["run_at", "layer", "table_name"], dated_by="run_at")
@@ -115,7 +124,13 @@ def _models(
     def copy(table: str) -> DataFrame:
         return stamped(table, read(table), load_time)
 
-    models = [Model(RAW_VAULT, table, partial(copy, table)) for table in sources]
+    def raw_model(table: str) -> Model:
+        if table == ORDER_LINES and RECEIPTS in sources:
+            # The written receipts are already current and parsed.
+            return Model(RAW_VAULT, table, order_lines, [f"{RAW_VAULT}/{RECEIPTS}"])
+        return Model(RAW_VAULT, table, partial(copy, table))
+
+    models = [raw_model(table) for table in sources]
     models += [
         Model(BUSINESS_VAULT, m.name, partial(typed, m.name), [m.path], REFRESH_RULES.get(m.name))
         for m in models

@@ -6,7 +6,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+_PARQUET_OPTIONS = {
+    # Every file tries a dictionary for each column. A small one is soon given up for ids and JSON text.
+    "parquet.dictionary.page.size": 64 << 10,
+}
 
 
 class SharedPath:
@@ -78,6 +83,11 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         SharedPath(spark, folder).delete()
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer with the options that all tables and intermediate results share."""
+    return rows.write.options(**_PARQUET_OPTIONS)
+
+
 def materialise(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write ``rows`` once and read them back: no lineage to recompute, and a size Spark knows.
 
@@ -85,7 +95,7 @@ def materialise(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{folder}/{uuid.uuid4().hex}" if folder else new_folder(spark)
-    rows.write.parquet(path)
+    parquet_writer(rows).parquet(path)
     if not folder:
         SharedPath(spark, path).delete_on_exit()
     return spark.read.schema(rows.schema).parquet(path)

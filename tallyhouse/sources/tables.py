@@ -27,8 +27,8 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.expressions import literal, named, spare_name
 from tallyhouse.operators.evolution import changes_types, conform, merged_schema
-from tallyhouse.operators.joins import join_on
-from tallyhouse.sources.folders import SharedPath, new_folder
+from tallyhouse.operators.joins import is_large, join_on
+from tallyhouse.sources.folders import SharedPath, new_folder, parquet_writer
 
 # The two levels of folders beneath a table's data, and Spark's name for the partition of rows without a month.
 PARTITION_COLUMNS = WRITE, MONTH = "_write", "_month"
@@ -99,9 +99,14 @@ class Table:
         """The rows of some of the table's partitions. Columns added after one was written are null."""
         return self._partitions(schema, paths).drop(*PARTITION_COLUMNS)
 
-    def replace(self, rows: DataFrame, *, dated_by: str | None = None, progress: int | None = None) -> Change:
-        """Make ``rows`` the whole table."""
-        return self._commit(self._replacement(self.version(), rows, dated_by, progress))
+    def replace(
+        self, rows: DataFrame, *, dated_by: str | None = None, progress: int | None = None, rebalance: bool = True
+    ) -> Change:
+        """Make ``rows`` the whole table.
+
+        Without ``rebalance`` the rows are not shuffled by month, and each task writes a file for every month it holds.
+        """
+        return self._commit(self._replacement(self.version(), rows, dated_by, progress, rebalance))
 
     def append(self, rows: DataFrame, *, dated_by: str | None = None) -> Change:
         """Add ``rows`` to the table, creating or widening it as needed."""
@@ -156,8 +161,10 @@ class Table:
             unused += sorted(set(months) - used) if used.intersection(months) else [write]
         return [f"{self.folder}/{path}" for path in (*versions[:-kept_versions], *(f"data/{path}" for path in unused))]
 
-    def _replacement(self, old: Version | None, rows: DataFrame, dated_by: str | None, progress: int | None) -> Change:
-        batch = self._write(rows, dated_by)
+    def _replacement(
+        self, old: Version | None, rows: DataFrame, dated_by: str | None, progress: int | None, rebalance: bool = True
+    ) -> Change:
+        batch = self._write(rows, dated_by, rebalance)
         return Change(self, old, Version(old.number + 1 if old else 1, rows.schema, *batch, dated_by, progress), *batch)
 
     def _merge(self, rows: DataFrame, matching: _Matching | None, dated_by: str | None, progress: int | None) -> Change:
@@ -198,8 +205,9 @@ class Table:
         stale, intact = _in_months(stored.paths, touched), sizes.keys() - touched
         if not (batch.rows and stale):
             return stored, batch, []
-        survivors = matching.join(self.scan(schema, stale), self.scan(schema, batch.paths), "left_anti")
-        rewritten = self._write(conform(survivors, schema), dated_by)
+        outdated = self.scan(schema, stale)
+        survivors = matching.join(outdated, self.scan(schema, batch.paths), "left_anti")
+        rewritten = self._write(conform(survivors, schema), dated_by, rebalance=not is_large(outdated))
         paths = [*_in_months(stored.paths, intact), *rewritten.paths]
         return _Written(paths, sum(map(sizes.get, intact)) + rewritten.rows), batch, stale
 
@@ -221,15 +229,16 @@ class Table:
     def _months_written(self, write: str) -> list[str]:
         return [f"{write}/{name}" for name in self._path(f"data/{write}/{MONTH}=*").matching_names()]
 
-    def _write(self, rows: DataFrame, dated_by: str | None) -> _Written:
+    def _write(self, rows: DataFrame, dated_by: str | None, rebalance: bool = True) -> _Written:
         write, counted = f"{WRITE}={uuid.uuid4().hex}", Observation()
         folder, (count,) = f"{self.folder}/data/{write}", named(rows="count(1)")
         if dated_by:
+            dated = rows.withColumn(MONTH, F.expr(month_start(dated_by)))
             # Rebalancing gives each month files of a good size, however many tasks it takes to write them.
-            by_month = rows.withColumn(MONTH, F.expr(month_start(dated_by))).hint("rebalance", MONTH)
-            by_month.observe(counted, count).write.partitionBy(MONTH).parquet(folder)
+            by_month = dated.hint("rebalance", MONTH) if rebalance else dated
+            parquet_writer(by_month.observe(counted, count)).partitionBy(MONTH).parquet(folder)
         else:
-            rows.observe(counted, count).write.parquet(f"{folder}/{MONTH}={_NO_MONTH}")
+            parquet_writer(rows.observe(counted, count)).parquet(f"{folder}/{MONTH}={_NO_MONTH}")
         paths = self._months_written(write)
         self._own_paths.update(paths)
         if not paths:
