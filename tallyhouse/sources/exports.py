@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.expressions import identifier, literal, named
 from tallyhouse.functions.parsing import as_text
 from tallyhouse.operators.ranking import latest_per_key, latest_where
+from tallyhouse.sources.fetches import latest_fetches
 from tallyhouse.sources.folders import SharedPath
 from tallyhouse.sources.schemas import FETCH_LOGS, SCHEMAS, VERSIONED_BY
 
@@ -64,15 +65,18 @@ class Exports:
             return rows.where(_with_skipping(rows, where or "true"))
         return rows
 
-    def current(self, name: str) -> DataFrame:
-        """One row per id: the last one fetched, where the export holds several."""
+    def current(self, name: str, *, whole_rows: bool = False) -> DataFrame:
+        """One row per id: the last one fetched, where the export holds several.
+
+        For a caller that will read ``whole_rows``, a pass over the ids spares the other columns their shuffle.
+        """
         rows = self.read(name)
         if name not in VERSIONED_BY:
             return rows
         if self.orders_updated_after and "updated_at" in rows.columns:
             changed = f"updated_at > CAST({literal(self.orders_updated_after)} AS TIMESTAMP_NTZ)"
             return latest_where(rows, [VERSIONED_BY[name]], _with_skipping(rows, changed))
-        return latest_per_key(rows, [VERSIONED_BY[name]])
+        return latest_fetches(rows, VERSIONED_BY[name]) if whole_rows else latest_per_key(rows, [VERSIONED_BY[name]])
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """An export as a stream of the files that arrive in it."""

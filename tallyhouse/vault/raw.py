@@ -73,7 +73,7 @@ class RawSources:
             return self.documents().table(COLLECTION_TABLES[table])
         if table in FEED_TABLES:
             return self._pages().table(FEED_TABLES[table])
-        return self._exports.with_all_columns().current(EXPORTED_TABLES[table])
+        return self._exports.with_all_columns().current(EXPORTED_TABLES[table], whole_rows=True)
 
 
 def _declared_schema(table: str) -> str:

@@ -6,8 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.operators import joins
+from tallyhouse.operators.ranking import latest_per_key
+from tallyhouse.operators.shaping import small_frame
 from tallyhouse.plans.warehouse import Model, build_models
-from tests.support import rows_of
+from tallyhouse.sources import fetches
+from tallyhouse.sources.exports import Exports
+from tallyhouse.vault.raw import RawSources
+from tests.support import plan_of, rows_of, write_exports
 
 
 @pytest.fixture
@@ -46,3 +51,24 @@ def test_a_slow_table_holds_up_only_the_tables_that_read_it(spark, store):
     models = [Model("a", "slow", slow), Model("a", "fast", lambda: spark.range(2)), Model("b", "c", child, ["a/fast"])]
     log = build_models(store, models, incrementally=False)
     assert rows_of(log, "table_name", "row_count") == [("c", 2), ("fast", 2), ("slow", 1)]
+
+
+def test_the_raw_vault_takes_the_latest_orders_without_shuffling_them(spark, tmp_path, all_large):
+    orders = [{"order_id": str(n % 3), "load_seq": n * 40} for n in range(7)]
+    exports = Exports(spark, write_exports(tmp_path, market_orders=orders))
+    current = RawSources(exports, str(tmp_path / "scratch")).read("marketplace.orders")
+    assert rows_of(current, "order_id", "load_seq") == [("0", 240), ("1", 160), ("2", 200)]
+    assert "hashpartitioning" not in plan_of(current)
+
+
+@pytest.mark.parametrize(
+    ("more", "max_words"),
+    [([], 100), ([], 1), ([("e", 1)], 100), ([("e", None), ("a", None)], 100), ([("a", None)], 100)],
+)
+def test_the_latest_fetches_are_exact_for_copies_nulls_and_shared_places(
+    spark, monkeypatch, all_large, more, max_words
+):
+    monkeypatch.setattr(fetches, "MAX_WORDS", max_words)
+    rows = [("a", 1), ("a", 1), ("a", 63), *[("b", 64)] * 3, ("c", -1), ("c", -65), ("d", 2**63 - 1), (None, 5)]
+    log = small_frame(spark, [*rows, (None, 0), *more], "key string, load_seq bigint")
+    assert rows_of(fetches.latest_fetches(log, "key")) == rows_of(latest_per_key(log, ["key"]))
