@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import identifier, literal, named
 from tallyhouse.functions.parsing import parse_time
-from tallyhouse.landing.loads import Increment, Load, Loads, failed_loads, load_whole, run_loads, upsert_newer
+from tallyhouse.landing.loads import Increment, Load, Loads, failed_loads, run_loads, upsert_newer
 from tallyhouse.operators.projection import Field, stored_text, typed_values
 from tallyhouse.operators.shaping import clear_sentinels
 from tallyhouse.sources.api_pages import RECORD_ORDER, Feed
@@ -60,8 +60,8 @@ def seed_feed(run: Increment, feed: Feed) -> Loads:
     export = EXPORTED_TABLES.get(feed.table)
     if export not in VERSIONED_BY or run.store.table(RAW, feed.table).exists() or not run.exports.has(export):
         return {}
-    rows = as_history(clear_sentinels(run.exports.current(export), keep=[feed.id_field.column]))
-    return {feed.table: load_whole(run.store, feed.table, rows, dated_by=record_time(feed, rows))}
+    rows = as_history(clear_sentinels(run.exports.current(export, whole_rows=True), keep=[feed.id_field.column]))
+    return run.land_history(feed.table, export, rows, record_time(feed, rows))
 
 
 def update_feeds(

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import is_recent
 from tallyhouse.functions.expressions import named, spare_name
-from tallyhouse.operators.ranking import latest_per_key
+from tallyhouse.operators.joins import is_large
 from tallyhouse.operators.shaping import small_frame
 from tallyhouse.sources.exports import Exports
+from tallyhouse.sources.fetches import latest_fetches
 from tallyhouse.sources.registry import LOGS, RAW
 from tallyhouse.sources.schemas import VERSIONED_BY
 from tallyhouse.sources.staged_pages import SetAside
@@ -164,8 +165,13 @@ class Increment:
         """Fill the raw table ``name`` with the history of an export, unless it exists."""
         if self.store.table(RAW, name).exists():
             return {}
-        history = shape(self.history.with_all_columns().current(export))
-        return {name: load_whole(self.store, name, history, dated_by=ORDER_TIME)}
+        history = shape(self.history.with_all_columns().current(export, whole_rows=True))
+        return self.land_history(name, export, history, ORDER_TIME)
+
+    def land_history(self, name: str, export: str, rows: DataFrame, dated_by: str) -> Loads:
+        """Make ``rows``, which come from ``export``, the whole raw table ``name``."""
+        table, rebalance = self.store.table(RAW, name), not is_large(self.exports.read(export))
+        return {name: Load(name, table.replace(rows, dated_by=dated_by, rebalance=rebalance))}
 
     def update_orders(
         self,
@@ -178,16 +184,16 @@ class Increment:
         """Upsert the orders of an export that were updated since the mark of the raw table ``name``.
 
         ``shape`` turns orders into the table's rows, and ``shape_batch`` then adjusts the new ones.
-        Columns that the export has gained are added as text.
+        Columns that the export has gained are added as text. Orders that yield to the stored ones are left out
+        first, so a wide window shapes and writes only what it changes.
         """
         self.seed_orders(name, export, shape)
         table = self.store.table(RAW, name)
         start, order_id = self.fetch_from(table, ORDER_TIME), VERSIONED_BY[export]
         changed = self.news.with_all_columns().read(export, is_recent(ORDER_TIME, start))
-        batch = shape_batch(shape(latest_per_key(changed, [order_id])))
-        later = partial(fetched_later, key=order_id, cutover=self.cutover)
-        group_key = None if key == order_id else order_id
-        return Load(name, table.upsert(batch, [key], dated_by=ORDER_TIME, resolve=later, group_key=group_key), start)
+        later = partial(fetched_later, stored=table.read(), key=order_id, cutover=self.cutover)
+        batch = shape_batch(shape(latest_fetches(changed, order_id, later)))
+        return Load(name, table.upsert(batch, [key], dated_by=ORDER_TIME), start)
 
     def fetch_from(self, table: Table, time: str) -> datetime | None:
         """The stored table's high-water mark less the lookback, or None if it has no mark."""

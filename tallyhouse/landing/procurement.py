@@ -85,5 +85,5 @@ def _load_snapshot(run: Increment, name: str, default_time: datetime | None) ->
 
 
 def _distinct_lines(orders: DataFrame) -> DataFrame:
-    # The orders are already partitioned by id, so naming it here saves a second shuffle.
+    # Where the orders are already partitioned by id, naming it here saves a second shuffle.
     return latest_per_key(raw_lines(orders), ["order_id", "line_key"], ["line_no"])

@@ -1,18 +1,21 @@
 """Large tables are shuffled and written no more often than they must be. All rows are made up for the tests."""
 
+from datetime import datetime
 from threading import Event
 
 import pyarrow.parquet as pq
 import pytest
 
+from tallyhouse.landing.loads import Increment
 from tallyhouse.operators import joins
 from tallyhouse.operators.ranking import latest_per_key
 from tallyhouse.operators.shaping import small_frame
+from tallyhouse.plans import jobs, sql
 from tallyhouse.plans.warehouse import Model, build_models
 from tallyhouse.sources import fetches
 from tallyhouse.sources.exports import Exports
 from tallyhouse.vault.raw import RawSources
-from tests.support import plan_of, rows_of, write_exports
+from tests.support import assert_matches_sql, plan_of, rows_of, write_exports
 
 
 @pytest.fixture
@@ -72,3 +75,22 @@ def test_the_latest_fetches_are_exact_for_copies_nulls_and_shared_places(
     rows = [("a", 1), ("a", 1), ("a", 63), *[("b", 64)] * 3, ("c", -1), ("c", -65), ("d", 2**63 - 1), (None, 5)]
     log = small_frame(spark, [*rows, (None, 0), *more], "key string, load_seq bigint")
     assert rows_of(fetches.latest_fetches(log, "key")) == rows_of(latest_per_key(log, ["key"]))
+
+
+@pytest.mark.parametrize("large_bytes", [0, 1 << 30])
+def test_a_wide_window_does_not_shape_the_orders_that_are_stored(spark, store, tmp_path, monkeypatch, large_bytes):
+    monkeypatch.setattr(joins, "LARGE_BYTES", large_bytes)
+
+    def land(ids, note):
+        orders = [dict(order_id=key, load_seq=n, updated_at=datetime(2025, 5, 9 - n)) for n, key in enumerate(ids)]
+        run = Increment(Exports(spark, write_exports(tmp_path, market_orders=orders)), store, None, 365)
+        return run.update_orders("orders", "market_orders", "order_id", lambda rows: rows.selectExpr("*", note)).change
+
+    land("ab", "'first' AS note")
+    change = land("abbc", "IF(load_seq < 2, raise_error('shaped again'), 'late') AS note")
+    landed = rows_of(change.with_action("order_id"), "order_id", "note", "action")
+    assert landed == [("a", "first", "kept"), ("b", "late", "updated"), ("c", "late", "inserted")]
+
+
+def test_a_catch_up_on_large_logs_matches_its_sql(spark, awkward_dir, all_large):
+    assert_matches_sql(jobs.landing_catch_up(spark, awkward_dir), sql.LANDING_CATCH_UP, awkward_dir)
