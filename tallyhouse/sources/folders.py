@@ -9,6 +9,10 @@ from functools import cache
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _PARQUET_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    # A row group is read by one task, and JSON text unpacks to ten times its stored size.
+    "parquet.block.size": 16 << 20,
     # Every file tries a dictionary for each column. A small one is soon given up for ids and JSON text.
     "parquet.dictionary.page.size": 64 << 10,
 }

@@ -37,6 +37,9 @@ _NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 # A run that keeps writing a table, as a stream does, removes its own versions once they are this many behind.
 KEPT_VERSIONS = 100
 
+# The keys of a larger batch are never broadcast. Spark would go by their packed size, a fraction of that in memory.
+MAX_BROADCAST_ROWS = 500_000
+
 # Given a batch and the stored rows of its keys, returns the rows to write. These may have only the batch's keys.
 Resolve = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -191,7 +194,7 @@ class Table:
         self, stored: _Written, batch: _Written, matching: _Matching, schema: StructType, dated_by: str | None
     ) -> tuple[_Written, _Written, list[str]]:
         """The stored rows that outlive the batch, the batch as resolved, and the partitions that were rewritten."""
-        arriving, finder = self.scan(schema, batch.paths), matching.of_groups()
+        arriving, finder = self._for_joining(schema, batch), matching.of_groups()
         sizes, matched = finder.look_up(self._partitions(schema, stored.paths), arriving)
         if matching.resolve:
             contested, arrived = self._partitions(schema, _in_months(stored.paths, matched)), batch.rows
@@ -199,18 +202,22 @@ class Table:
             batch = self._write(conform(matching.resolve(arriving, rivals), schema), dated_by)
             if 0 < batch.rows < arrived and matched.difference(map(_month_of, batch.paths)):
                 # A wide window that is read again meets many months, and changes few of them.
-                _, matched = matching.look_up(contested, self.scan(schema, batch.paths))
+                _, matched = matching.look_up(contested, self._for_joining(schema, batch))
         # Months that only gain rows are rewritten too, so that no month is ever spread over many folders.
         touched = matched.union(map(_month_of, batch.paths))
         stale, intact = _in_months(stored.paths, touched), sizes.keys() - touched
         if not (batch.rows and stale):
             return stored, batch, []
         outdated = self.scan(schema, stale)
-        survivors = matching.join(outdated, self.scan(schema, batch.paths), "left_anti")
+        survivors = matching.join(outdated, self._for_joining(schema, batch), "left_anti")
         rewritten = self._write(conform(survivors, schema), dated_by, rebalance=not is_large(outdated))
         paths = [*_in_months(stored.paths, intact), *rewritten.paths]
         return _Written(paths, sum(map(sizes.get, intact)) + rewritten.rows), batch, stale
 
+    def _for_joining(self, schema: StructType, batch: _Written) -> DataFrame:
+        rows = self.scan(schema, batch.paths)
+        return rows.hint("merge") if batch.rows > MAX_BROADCAST_ROWS else rows
+
     def _current(self) -> Version:
         version = self.version()
         if version is None:

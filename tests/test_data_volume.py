@@ -12,8 +12,9 @@ from tallyhouse.operators.ranking import latest_per_key
 from tallyhouse.operators.shaping import small_frame
 from tallyhouse.plans import jobs, sql
 from tallyhouse.plans.warehouse import Model, build_models
-from tallyhouse.sources import fetches
+from tallyhouse.sources import fetches, tables
 from tallyhouse.sources.exports import Exports
+from tallyhouse.sources.folders import materialise
 from tallyhouse.vault.raw import RawSources
 from tests.support import assert_matches_sql, plan_of, rows_of, write_exports
 
@@ -94,3 +95,23 @@ def test_a_wide_window_does_not_shape_the_orders_that_are_stored(spark, store, t
 
 def test_a_catch_up_on_large_logs_matches_its_sql(spark, awkward_dir, all_large):
     assert_matches_sql(jobs.landing_catch_up(spark, awkward_dir), sql.LANDING_CATCH_UP, awkward_dir)
+
+
+def test_tables_and_intermediate_results_are_packed_tightly(spark, store):
+    rows = spark.range(0, 10, 1, 1).selectExpr("DATE '2025-01-09' AS day")
+    table = store.table("layer", "days")
+    for written in (table.replace(rows).read(), table.replace(rows, dated_by="day").read(), materialise(rows)):
+        assert first_row_group(written).column(0).compression == "ZSTD"
+
+
+def test_a_batch_too_large_to_broadcast_replaces_its_keys(spark, store, monkeypatch, all_large):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_ROWS", 1)
+    table = store.table("layer", "numbers")
+    table.replace(spark.range(3).selectExpr("id", "1 AS month"), dated_by="make_date(2025, month, 9)")
+    table.upsert(spark.range(1, 4).selectExpr("id", "2 AS month"), ["id"])
+    table.replace_keys(spark.range(3, 5).selectExpr("id", "3 AS month"), ["id"])
+    assert rows_of(table.read()) == [(0, 1), (1, 2), (2, 2), (3, 3), (4, 3)]
+
+
+def test_a_warehouse_of_large_tables_matches_its_sql(spark, awkward_dir, all_large):
+    assert_matches_sql(jobs.warehouse_build(spark, awkward_dir), sql.WAREHOUSE_BUILD, awkward_dir)
