@@ -5,8 +5,9 @@ fractions through a double. Parsing to a variant does none of that, and knows a
 bare one.
 """
 
+import json
 import secrets
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from tallyhouse.functions.expressions import identifier, literal
 
@@ -16,6 +17,10 @@ _NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 # Text that no input can contain, since it is drawn anew by every process.
 _MARK = secrets.token_hex(8)
 
+_STRICT_OPTIONS = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
+)
+
 
 def parse_json(text: str, data_type: str = "variant") -> str:
     """JSON ``text`` as ``data_type``: null if it is invalid, and null in each part that won't fit.
@@ -29,6 +34,21 @@ def parse_json(text: str, data_type: str = "variant") -> str:
     return f"transform(array({wrapped}), wrapped -> IF({is_whole}, {value}, NULL))[0]"
 
 
+def parse_string_objects(text: str, keys: Sequence[str]) -> str:
+    """A JSON array of objects as ``parse_json`` reads their ``keys``, for a caller that has use only for strings.
+
+    Numbers and nested values may be spelled differently. In return, a regular array is read by a strict
+    ``from_json``, which is much quicker than a variant. All other text is left to ``parse_json``.
+    """
+    objects = f"array<{text_struct(keys)}>"
+    before, after = f'{{"{_MARK}":[', f",{json.dumps([{keys[0]: _MARK}])}]}}"
+    schema = f"struct<{identifier(_MARK)}: array<{objects}>, corrupt: string>"
+    wrapped = f"from_json(concat({literal(before)}, {text}, {literal(after)}), {literal(schema)}, {_STRICT_OPTIONS})"
+    value, mark = (f"get(read.{identifier(_MARK)}, {position})" for position in (0, 1))
+    is_regular = f"read.corrupt IS NULL AND get({mark}, 0).{identifier(keys[0])} = '{_MARK}'"
+    return f"transform(array({wrapped}), read -> IF({is_regular}, {value}, {parse_json(text, objects)}))[0]"
+
+
 def text_struct(keys: Iterable[str], **nested: str) -> str:
     """The type of an object whose ``keys`` are read as text, beside any ``nested`` types."""
     types = {**dict.fromkeys(keys, "string"), **nested}

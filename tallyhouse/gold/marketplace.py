@@ -7,14 +7,17 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.amounts import as_total
 from tallyhouse.functions.dates import day_of, minutes_between
 from tallyhouse.functions.expressions import literal, named
-from tallyhouse.functions.json_text import bare_nan_to_null, parse_json, text_struct
+from tallyhouse.functions.json_text import bare_nan_to_null, parse_json, parse_string_objects, text_struct
 from tallyhouse.functions.parsing import INT, parse_as, parse_money, parse_time
 from tallyhouse.functions.text import full_name
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.shaping import evaluate_once
 
-_DISH_TYPE = text_struct(("name", "category", "branch", "customer", "unit", "discounts"))
+# Each key that is read from JSON costs time, so the dishes' totals and the line items name only their own.
+_DISH_TYPE = text_struct(("name", "category", "branch", "customer", "unit"))
 _LINE_TYPE = text_struct(("product", "quantity", "price", "unit"), productDetails=_DISH_TYPE)
-_STEP_TYPE = text_struct(("title", "createdAt", "updatedAt"))
+_ITEM_TYPE = text_struct(("product", "quantity", "price"), productDetails=text_struct(("name", "discounts")))
+_STEP_KEYS = ("title", "createdAt", "updatedAt")
 
 # The title of each milestone's step in an order's timeline, and which of the step's times counts.
 MILESTONES = {
@@ -59,17 +62,7 @@ def orders(vault_orders: DataFrame, restaurants: DataFrame, branches: DataFrame)
 
 def order_lines(vault_orders: DataFrame) -> DataFrame:
     """One row per element of an order's products, with the order's columns and the ``dish``."""
-    lines = parse_json("products", f"array<{_LINE_TYPE}>")
-    exploded = vault_orders.selectExpr("*", f"posexplode({lines}) AS (line_index, line)")
-    line_columns = named(
-        line_no="line_index + 1",
-        product_id="line.product",
-        quantity=parse_as("line.quantity", INT),
-        price=parse_money("line.price"),
-        unit="coalesce(line.unit, line.productDetails.unit)",
-        dish="line.productDetails",
-    )
-    return exploded.select("*", *line_columns).drop("products", "line_index", "line")
+    return _each_line(_with_lines(vault_orders, _LINE_TYPE), unit="coalesce(line.unit, line.productDetails.unit)")
 
 
 def product_details(vault_orders: DataFrame, menu_categories: DataFrame) -> DataFrame:
@@ -100,7 +93,8 @@ def line_items(
 ) -> DataFrame:
     """Every order line with diner, restaurant, a friendly date and its amount.
 
-    Names are joined before the lines are exploded, once for each order.
+    Names are joined before the lines are exploded, once for each order, but after they are parsed, so that a join
+    never shuffles the JSON text.
     """
     names = {
         "customer_id": restaurants.select("customer_id", "business_name"),
@@ -112,7 +106,7 @@ def line_items(
         WHEN {literal(today - timedelta(days=1))} THEN 'Yesterday'
         ELSE date_format({day}, 'MMM dd, yyyy')
     END"""
-    return order_lines(lookup(vault_orders, names)).select(
+    return _each_line(lookup(_with_lines(vault_orders, _ITEM_TYPE), names)).select(
         "order_id",
         "line_no",
         "order_ref",
@@ -136,7 +130,7 @@ def line_items(
 
 def with_milestones(vault_orders: DataFrame) -> DataFrame:
     """Add the time of each milestone, from the first step with its title, and the minutes taken."""
-    steps = named(steps=parse_json("timeline", f"array<{_STEP_TYPE}>"))
+    steps = named(steps=parse_string_objects("timeline", _STEP_KEYS))
     times = {
         f"{title}_at": parse_time(
             f"get(steps, CAST(array_position(steps.title, {literal(title)}) AS INT) - 1).{time}"
@@ -189,6 +183,23 @@ def wallet_balances(wallets: DataFrame, restaurants: DataFrame, branches: DataFr
     return with_names.select(*owner, "created_date", "customer_name", "branch_name", *sums)
 
 
+def _with_lines(vault_orders: DataFrame, line_type: str) -> DataFrame:
+    return evaluate_once(vault_orders, lines=parse_json("products", f"array<{line_type}>")).drop("products")
+
+
+def _each_line(parsed_orders: DataFrame, **more_columns: str) -> DataFrame:
+    exploded = parsed_orders.selectExpr("*", "posexplode(lines) AS (line_index, line)")
+    line_columns = named(
+        line_no="line_index + 1",
+        product_id="line.product",
+        quantity=parse_as("line.quantity", INT),
+        price=parse_money("line.price"),
+        **more_columns,
+        dish="line.productDetails",
+    )
+    return exploded.select("*", *line_columns).drop("lines", "line_index", "line")
+
+
 def _with_names(rows: DataFrame, restaurants: DataFrame, branches: DataFrame) -> DataFrame:
     names = {
         "customer_id": restaurants.select("customer_id", *named(customer_name="business_name")),

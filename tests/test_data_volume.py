@@ -6,6 +6,9 @@ from threading import Event
 import pyarrow.parquet as pq
 import pytest
 
+from tallyhouse.defaults import TODAY
+from tallyhouse.functions.json_text import parse_json, parse_string_objects
+from tallyhouse.gold.marketplace import line_items
 from tallyhouse.landing.loads import Increment
 from tallyhouse.operators import joins
 from tallyhouse.operators.ranking import latest_per_key
@@ -16,7 +19,7 @@ from tallyhouse.sources import fetches, tables
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.folders import materialise
 from tallyhouse.vault.raw import RawSources
-from tests.support import assert_matches_sql, plan_of, rows_of, write_exports
+from tests.support import assert_matches_sql, plan_of, rows_of, settings, write_exports
 
 
 @pytest.fixture
@@ -115,3 +118,27 @@ def test_a_batch_too_large_to_broadcast_replaces_its_keys(spark, store, monkeypa
 
 def test_a_warehouse_of_large_tables_matches_its_sql(spark, awkward_dir, all_large):
     assert_matches_sql(jobs.warehouse_build(spark, awkward_dir), sql.WAREHOUSE_BUILD, awkward_dir)
+
+
+def test_line_items_are_parsed_before_their_names_are_joined(spark, awkward_dir):
+    exports = Exports(spark, awkward_dir)
+    diners = small_frame(spark, [("u", "A", "B")], "user_id string, first_name string, last_name string")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.debug.maxToStringFields": "1000"}):
+        plan = plan_of(line_items(exports.read("market_orders"), exports.read("market_customers"), diners, TODAY))
+    after_shuffle, before_shuffle = plan.split("Exchange hashpartitioning(customer_id", 1)
+    assert "products#" in before_shuffle and "products#" not in after_shuffle
+
+
+def test_string_objects_are_read_as_strictly_as_a_variant(spark):
+    # Odd and corrupted JSON, made up for the test.
+    good = '[{"a": "x", "b": "y"}]'
+    texts = [good, None, "", " ", "[]", "null", "5", '"x"', good[1:-1], good[:-1], f"[{good}]", good.replace('"', "'")]
+    texts += [good + rest for rest in (" ", " x", "]", "]}", ",", f",{good}", f'],"v":[{good}')]
+    texts += [f'[{first}, {{"a": "x"}}]' for first in ("null", "1", '""', '"x"', "[]", "{}", '{"A": "y"}')]
+    values = ("NaN", "-Infinity", "01", "+1", '"\t"', r'"\q"', "[1,]", '{"a": "z"}', "1e999")
+    texts += [f'[{{"a": "x", "other": {value}}}]' for value in values]
+    texts += [f'[{{"a": "x", "a": {value}}}]' for value in ("null", '"y"', '""', "true", "7", r'"é\ud83c"')]
+    rows = small_frame(spark, [(text,) for text in texts], "text string")
+    exact = parse_json("text", "array<struct<a: string, b: string>>")
+    for text, found, expected in rows.selectExpr("text", parse_string_objects("text", ["a", "b"]), exact).collect():
+        assert found == expected, text
